@@ -23,21 +23,28 @@ def month_diff(start: Column, end: Column) -> Column:
     return year_diff(start, end) * 12 + F.month(end) - F.month(start)
 
 
+def has_eight_digits(value: Column) -> Column:
+    """Whether an integer has the length of a ``yyyymmdd`` date."""
+    return value.between(10_000_000, 99_999_999)
+
+
 def parse_int_date(value: Column, strict: bool = False) -> Column:
     """Turn an eight-digit ``yyyymmdd`` integer into a date, and anything else into null.
 
-    With ``strict``, eight digits that name no real day raise an error instead. The digits are
-    taken apart by arithmetic, which is several times cheaper than formatting and parsing text.
+    With ``strict``, eight digits that name no real day raise an error instead.
+
+    Months and days are counted off from the end of year 0, which is several times cheaper than
+    parsing text and never throws. An impossible month or day gives itself away by running over
+    into another month.
     """
     year, month, day = (value / 10_000).cast("int"), (value / 100).cast("int") % 100, value % 100
-    last_day = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
-    parsed = F.when(
-        month.between(1, 12) & (day >= 1),
-        F.when((day <= 28) | (day <= last_day), F.make_date(year, month, day)),
-    )
+    month_before = F.add_months(F.lit("0000-12-31").cast("date"), year * 12 + month - 13)
+    counted = F.date_add(month_before, day)
+    parsed = F.when(has_eight_digits(value) & (F.month(counted) == month), counted)
     if strict:
-        parsed = F.coalesce(parsed, F.raise_error(F.format_string("%d is no real day", value)))
-    return F.when(value.between(10_000_000, 99_999_999), parsed)
+        error = F.raise_error(F.format_string("%d is no real day", value))
+        parsed = parsed.when(has_eight_digits(value), error)
+    return parsed
 
 
 def is_recent(day: Column, as_of: datetime, years: int) -> Column:

@@ -38,7 +38,9 @@ def as_first_load(rows: DataFrame) -> DataFrame:
 
 
 def _catch_up(
-    table: BatchedTable, deliveries: DataFrame, changes: Callable[[DataFrame], DataFrame]
+    table: BatchedTable,
+    deliveries: DataFrame,
+    changes: Callable[[DataFrame], DataFrame] = lambda delivery: delivery,
 ) -> DataFrame:
     for number, delivery in each_delivery(deliveries):
         table.apply(number, partial(changes, delivery))
@@ -68,7 +70,7 @@ def merge_product_versions(target: str, first_load: DataFrame, deliveries: DataF
     """
     table = BatchedTable(first_load.sparkSession, target, BRONZE["crm_prd_info"], key="prd_id")
     table.start(lambda: first_load)
-    return clean_products(_catch_up(table, deliveries, lambda delivery: delivery))
+    return clean_products(_catch_up(table, deliveries))
 
 
 def order_lines_table(spark: SparkSession, target: str) -> BatchedTable:
@@ -80,7 +82,7 @@ def merge_sales_deliveries(target: str, first_load: DataFrame, deliveries: DataF
     """Keep the cleaned order lines, in which a delivered order replaces all its stored lines."""
     table = order_lines_table(first_load.sparkSession, target)
     table.start(lambda: as_first_load(clean_sales(first_load)))
-    return _catch_up(table, deliveries, clean_sales)
+    return _catch_up(table, clean_sales(deliveries))
 
 
 def extend_customer_keys(target: str, first_load: DataFrame, deliveries: DataFrame) -> DataFrame:

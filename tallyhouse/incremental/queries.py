@@ -4,49 +4,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.incremental import merges
-from tallyhouse.incremental.restatements import MonthlySales
-from tallyhouse.sources.inputs import read_input
+from tallyhouse.incremental import merges, restatements
+from tallyhouse.sources.inputs import read_feed
 from tallyhouse.sources.scratch import scratch_folder
 
-# The table that holds the later deliveries of each source table.
-DELIVERY_TABLES = {
-    "crm_cust_info": "crm_cust_delta",
-    "crm_prd_info": "crm_prd_delta",
-    "crm_sales_details": "crm_sales_delta",
-}
-
-
-def _feed(spark: SparkSession, folder: str, table: str) -> tuple[DataFrame, DataFrame]:
-    return read_input(spark, folder, table), read_input(spark, folder, DELIVERY_TABLES[table])
-
 
 def upsert_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned customers after all deliveries, each with the delivery that it came from."""
     target = scratch_folder(spark, "customers")
-    return merges.upsert_customers(target, *_feed(spark, folder, "crm_cust_info"))
+    return merges.upsert_customers(target, *read_feed(spark, folder, "crm_cust_info"))
 
 
 def merge_product_versions(spark: SparkSession, folder: str) -> DataFrame:
     """The product history after all new, back-dated and corrected versions are merged in."""
     target = scratch_folder(spark, "products")
-    return merges.merge_product_versions(target, *_feed(spark, folder, "crm_prd_info"))
+    return merges.merge_product_versions(target, *read_feed(spark, folder, "crm_prd_info"))
 
 
 def merge_sales_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned order lines after all new, late and corrected orders are merged in."""
     target = scratch_folder(spark, "sales")
-    return merges.merge_sales_deliveries(target, *_feed(spark, folder, "crm_sales_details"))
+    return merges.merge_sales_deliveries(target, *read_feed(spark, folder, "crm_sales_details"))
 
 
 def extend_customer_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Stable surrogate keys for all customers, each with the delivery that introduced it."""
     target = scratch_folder(spark, "customer-keys")
-    return merges.extend_customer_keys(target, *_feed(spark, folder, "crm_cust_info"))
+    return merges.extend_customer_keys(target, *read_feed(spark, folder, "crm_cust_info"))
 
 
 def restate_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
     """How each delivery changes the sales of the months that it touches."""
-    sales = MonthlySales(spark, scratch_folder(spark, "monthly-sales"))
-    sales.catch_up(*_feed(spark, folder, "crm_sales_details"))
-    return sales.restatements()
+    target = scratch_folder(spark, "monthly-sales")
+    return restatements.restate_monthly_sales(target, *read_feed(spark, folder, "crm_sales_details"))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,11 +44,8 @@ class MonthlySales:
         """Store the first load if it is missing, and apply the deliveries not applied yet."""
         self.lines.start(lambda: as_first_load(clean_sales(first_load)))
         self._months.start(lambda: self._restate(None, added=self.lines.read()))
-        for number, delivery in each_delivery(deliveries):
-            added = clean_sales(delivery)
-            # The months go first, because they need the lines that the delivery is about to replace.
-            self._months.apply(number, partial(self._restate_delivery, number, added))
-            self.lines.apply(number, partial(clean_sales, delivery))
+        for number, added in each_delivery(clean_sales(deliveries)):
+            self._apply(number, added)
         self.lines.compact(COMPACT_AFTER)
 
     def summary(self) -> DataFrame:
@@ -62,9 +57,14 @@ class MonthlySales:
         """What each delivery did to each month that it touched."""
         return self._months.read().where(F.col(DELIVERY_NO).isNotNull())
 
-    def _restate_delivery(self, number: int, added: DataFrame) -> DataFrame:
-        removed = with_match(self.lines.read(), added, "sls_ord_num")
-        return self._restate(number, added=added, removed=removed)
+    def _apply(self, number: int, added: DataFrame) -> None:
+        def restated() -> DataFrame:
+            removed = with_match(self.lines.read(), added, "sls_ord_num")
+            return self._restate(number, added=added, removed=removed)
+
+        # The months go first, because they need the lines that the delivery is about to replace.
+        self._months.apply(number, restated)
+        self.lines.apply(number, lambda: added)
 
     def _restate(self, number: int | None, **movements: DataFrame) -> DataFrame:
         parts = {
@@ -94,3 +94,10 @@ class MonthlySales:
             )
             .where(F.col("lines_added") + F.col("lines_removed") > 0)
         )
+
+
+def restate_monthly_sales(target: str, first_load: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Bring the monthly summary at ``target`` up to date, and return all its restatements."""
+    sales = MonthlySales(first_load.sparkSession, target)
+    sales.catch_up(first_load, deliveries)
+    return sales.restatements()

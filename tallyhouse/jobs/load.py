@@ -12,12 +12,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.load_log import append_log, has_log, read_log
+from tallyhouse.sources.load_log import TOTAL, append_log, has_log, read_log
 from tallyhouse.sources.schemas import LAYERS
 from tallyhouse.sources.warehouse import Warehouse
 
-TOTAL = "total"
-
 _logger = logging.getLogger(__name__)
 
 
@@ -61,6 +59,8 @@ class Load:
             if entry.status == "loaded"
         }
         self._unsaved: list[dict[str, object]] = []
+        if self._finished:
+            warehouse.register_all()
 
     def run_layer(
         self, layer: str, load_table: Callable[[str], Counts], keep_finished: bool = True

@@ -31,31 +31,29 @@ _RANKS_PER_PIECE = 1_000
 
 def recommend_products(sales: DataFrame, cutoff: date, n: int = 10) -> DataFrame:
     """For each customer, the ``n`` best products that they had not bought before ``cutoff``."""
-    history = materialize(
-        sales.where(F.col("sls_order_dt") < F.lit(cutoff))
-        .dropna(subset=["sls_cust_id", "sls_prd_key"])
-        .select("sls_ord_num", "sls_prd_key", "sls_cust_id")
+    history = sales.where(F.col("sls_order_dt") < F.lit(cutoff)).dropna(
+        subset=["sls_cust_id", "sls_prd_key"]
     )
     rules, (owned, customers, popularity) = in_parallel(
         sales.sparkSession, lambda learn: learn(history), [_association_rules, _ownership]
     )
     # A customer's own products join the candidates only to mark them, which saves an anti join.
     candidates = (
-        _rule_candidates(owned, rules)
+        _rule_candidates(owned, customers, rules, popularity)
         .unionByName(_popular_candidates(customers, popularity, n), allowMissingColumns=True)
         .unionByName(owned.withColumn("owned", F.lit(True)), allowMissingColumns=True)
-        .groupBy("customer_id", "product_number")
-        .agg(F.sum("confidence").alias("confidence"), F.max("owned").alias("owned"))
-        .where(F.col("owned").isNull())
     )
-    described = join_lookups(
-        materialize(candidates.drop("owned")),
-        Lookup(popularity, "product_number"),
-        Lookup(customers, "customer_id"),
+    affinity = F.zeroifnull(F.sum("confidence").cast("double") / F.max("products"))
+    scored = (
+        candidates.groupBy("customer_id", "product_number")
+        .agg(
+            (F.max("buyers") / customers.count() + affinity).alias("score"),
+            F.max("owned").alias("owned"),
+        )
+        .where(F.col("owned").isNull())
     )
-    affinity = F.zeroifnull("confidence").cast("double") / F.col("products")
-    scored = described.withColumn("score", F.col("buyers") / customers.count() + affinity)
-    best = top_n_per_group(scored, ["customer_id"], [F.desc("score"), "rank"], n, "list_rank")
+    best_first = [F.desc("score"), "product_number"]
+    best = top_n_per_group(scored, ["customer_id"], best_first, n, "list_rank")
     return best.select("customer_id", "list_rank", "product_number", "score")
 
 
@@ -91,11 +89,17 @@ def _association_rules(history: DataFrame) -> DataFrame:
     return materialize(rules.where(F.col("confidence") >= MIN_CONFIDENCE))
 
 
-def _rule_candidates(owned: DataFrame, rules: DataFrame) -> DataFrame:
+def _rule_candidates(
+    owned: DataFrame, customers: DataFrame, rules: DataFrame, popularity: DataFrame
+) -> DataFrame:
+    """One row for each rule that leads from a product of the customer's."""
+    buyers = popularity.select(F.col("product_number").alias("suggested"), "buyers")
+    rules = materialize(join_lookups(rules, Lookup(buyers, "suggested")))
     return (
-        join_lookups(owned, Lookup(rules, "product_number"))
-        .select("customer_id", F.col("suggested").alias("product_number"), "confidence")
-        .dropna()
+        join_lookups(owned, Lookup(customers, "customer_id"), Lookup(rules, "product_number"))
+        .dropna(subset=["suggested"])
+        .drop("product_number")
+        .withColumnRenamed("suggested", "product_number")
     )
 
 
@@ -110,5 +114,4 @@ def _popular_candidates(customers: DataFrame, popularity: DataFrame, n: int) ->
         .repartition("customer_id", first)
         .select("customer_id", F.explode(F.sequence(first, last)).alias("rank"))
     )
-    ranked = Lookup(popularity.select("rank", "product_number"), "rank")
-    return join_lookups(ranks, ranked).select("customer_id", "product_number").dropna()
+    return join_lookups(ranks, Lookup(popularity, "rank")).dropna().drop("rank")

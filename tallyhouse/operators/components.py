@@ -9,22 +9,20 @@ from tallyhouse.operators.joins import Lookup, join_lookups
 from tallyhouse.sources.scratch import materialize
 
 
-def link_to_hubs(
-    rows: DataFrame, node: str, value: str, may_be_hub: Column | None = None
-) -> DataFrame:
+def link_to_hubs(rows: DataFrame, node: str, value: str, having: Column | None = None) -> DataFrame:
     """Distinct edges from each ``node`` to the ``hub``, the smallest node, of each of its values.
 
     Nodes that share a value are connected by one edge each rather than pair by pair, so a value
-    that millions share costs no more than as many rare ones. Null values link nothing. With
-    ``may_be_hub``, only rows that meet it become hubs, and values without such a row link nothing.
+    that millions share costs no more than as many rare ones. Null values link nothing, and neither
+    do values whose rows fail the aggregate condition ``having``.
     """
     rows = rows.dropna(subset=[value])
-    eligible = F.col(node) if may_be_hub is None else F.when(may_be_hub, F.col(node))
+    links = F.min(node) < F.max(node)
     hubs = (
         rows.groupBy(value)
-        .agg(F.min(eligible).alias("hub"), (F.min(node) < F.max(node)).alias("_shared"))
-        .where(F.col("_shared") & F.col("hub").isNotNull())
-        .drop("_shared")
+        .agg(F.min(node).alias("hub"), (links if having is None else links & having).alias("_links"))
+        .where("_links")
+        .drop("_links")
     )
     linked = join_lookups(rows.select(node, value), Lookup(materialize(hubs), value))
     return linked.where(F.col(node) != F.col("hub")).select(node, "hub").distinct()

@@ -11,16 +11,33 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans import gold, reports
 from tallyhouse.plans.silver import silver_table
-from tallyhouse.plans.star import Star, StoredDimension
+from tallyhouse.plans.star import Dimension, Star, StoredDimension
 from tallyhouse.sources.inputs import DEFAULT_AS_OF, read_input
-from tallyhouse.sources.load_log import has_log, read_log
+from tallyhouse.sources.load_log import TOTAL, has_log, read_log
 from tallyhouse.sources.schemas import GOLD
 from tallyhouse.sources.warehouse import Warehouse
 
 Tables = Callable[[str], DataFrame]
 
 
-class DerivedLayers:
+class Layers:
+    """What checks and analyses read: the tables of each layer, the star, and the run time."""
+
+    as_of: datetime
+    bronze: Tables
+    silver: Tables
+    gold: Tables
+    customers: Dimension
+    products: Dimension
+    star: Star
+
+    def table(self, name: str) -> DataFrame:
+        """A table by its full name, such as ``silver.crm_cust_info``."""
+        layer, _, table = name.partition(".")
+        return {"bronze": self.bronze, "silver": self.silver, "gold": self.gold}[layer](table)
+
+
+class DerivedLayers(Layers):
     """Layers that are computed when they are read, from the tables ``bronze`` returns by name.
 
     Pass ``silver`` as well where the cleaned tables exist already.
@@ -51,7 +68,7 @@ class DerivedLayers:
         return builders[table]()
 
 
-class StoredLayers:
+class StoredLayers(Layers):
     """The tables of a warehouse. All of gold comes from one version, even if a load intervenes."""
 
     def __init__(self, warehouse: Warehouse, gold_version: str | None = None) -> None:
@@ -78,11 +95,12 @@ class StoredLayers:
 
     @cached_property
     def as_of(self) -> datetime:
-        """The run time of the latest load."""
-        return read_log(self.warehouse).agg(F.max_by("as_of", "entry_no")).first()[0]
-
-
-Layers = DerivedLayers | StoredLayers
+        """The run time of the load that last published gold, or else of the latest load."""
+        published = (
+            (F.col("layer") == "gold") & (F.col("table_name") == TOTAL) & (F.col("status") == "loaded")
+        )
+        latest = F.max_by("as_of", F.struct(published, "entry_no"))
+        return read_log(self.warehouse).agg(latest).first()[0]
 
 
 def open_layers(spark: SparkSession, folder: str) -> Layers:

@@ -16,9 +16,7 @@ def table_scan(
     order_by: Sequence[str] = ("product_number",),
 ) -> DataFrame:
     """Any ``layer.table`` for inspection, sorted if wanted; by default the catalogue by number."""
-    layers = open_layers(spark, folder)
-    layer, _, name = table.partition(".")
-    rows = {"bronze": layers.bronze, "silver": layers.silver, "gold": layers.gold}[layer](name)
+    rows = open_layers(spark, folder).table(table)
     return rows.orderBy(*order_by) if order_by else rows
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import repair_amount, repair_price
 from tallyhouse.functions.arithmetic import fill_default
-from tallyhouse.functions.dates import null_recent_date, parse_int_date
+from tallyhouse.functions.dates import has_eight_digits, null_recent_date, parse_int_date
 from tallyhouse.functions.text import decode_codes, normalize_values, strip_chars, strip_prefix
 from tallyhouse.operators.shaping import audit_stamp, split_composite_key, trim_columns
 from tallyhouse.operators.versions import derive_validity, latest_per_key
@@ -114,7 +114,7 @@ def clean_sales(
     """
     repairs = sales_repairs(strict_dates)
     if due_on_shipment:
-        has_due_date = F.col("sls_due_dt").between(10_000_000, 99_999_999)
+        has_due_date = has_eight_digits(F.col("sls_due_dt"))
         repairs["sls_due_dt"] = F.when(has_due_date, repairs["sls_ship_dt"])
     return raw.withColumns(repairs)
 

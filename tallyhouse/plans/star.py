@@ -75,7 +75,7 @@ class DerivedDimension:
             return Lookup(materialize(self._rows.select(link, *wanted)), self.link)
         repeated = self._rows.groupBy(link).count().where(F.col("count") > 1).dropna()
         copies = repeated.select(self.link, F.explode(F.sequence(F.lit(1), "count")))
-        return Lookup(materialize(copies.select(self.link)), self.link)
+        return Lookup(materialize(copies).select(self.link), self.link)
 
 
 Dimension = StoredDimension | DerivedDimension

@@ -13,7 +13,19 @@ from tallyhouse.sources.schemas import INPUTS
 # ages, recency and load stamps come out the same on every run.
 DEFAULT_AS_OF = datetime(2026, 2, 1, 12, 0, 0)
 
+# The table that holds the later deliveries of each source table.
+DELIVERY_TABLES = {
+    "crm_cust_info": "crm_cust_delta",
+    "crm_prd_info": "crm_prd_delta",
+    "crm_sales_details": "crm_sales_delta",
+}
+
 
 def read_input(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read one table of a data folder with its declared schema."""
     return read_parquet(spark, INPUTS[table], f"{folder}/{table}.parquet")
+
+
+def read_feed(spark: SparkSession, folder: str, table: str) -> tuple[DataFrame, DataFrame]:
+    """The first load of a source table, and its later deliveries."""
+    return read_input(spark, folder, table), read_input(spark, folder, DELIVERY_TABLES[table])

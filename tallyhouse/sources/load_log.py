@@ -10,6 +10,9 @@ from tallyhouse.sources import files
 from tallyhouse.sources.schemas import Schema
 from tallyhouse.sources.warehouse import Warehouse
 
+# The table name of the entry that sums up a layer.
+TOTAL = "total"
+
 LOG_SCHEMA: Schema = {
     "entry_no": "bigint",
     "load_id": "string",
