@@ -59,7 +59,8 @@ class MonthlySales:
 
     def _apply(self, number: int, added: DataFrame) -> None:
         def restated() -> DataFrame:
-            removed = with_match(self.lines.read(), added, "sls_ord_num")
+            stored = self.lines.read("sls_ord_num", "sls_order_dt", "sls_sales")
+            removed = with_match(stored, added, "sls_ord_num")
             return self._restate(number, added=added, removed=removed)
 
         # The months go first, because they need the lines that the delivery is about to replace.

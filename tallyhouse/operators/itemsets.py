@@ -157,7 +157,8 @@ def _grow(pairs: DataFrame, ranked: DataFrame, min_baskets: int, max_size: int)
 
 def _count_sets(candidates: DataFrame, size: int, ranked: DataFrame) -> DataFrame:
     """Take the baskets of each set's rarest member, and keep those that hold the others too."""
-    holders = candidates.withColumn("rank", F.get("ranks", 0)).join(ranked, "rank")
+    by_rarest = Lookup(candidates.withColumn("rank", F.get("ranks", 0)), "rank")
+    holders = join_lookups(ranked, by_rarest).where(F.col("ranks").isNotNull())
     for position in range(1, size):
         member = holders.withColumn("rank", F.get("ranks", position))
         holders = member.join(ranked, ["basket", "rank"], "left_semi")

@@ -12,9 +12,15 @@ from pyspark.sql import functions as F
 # is left to adaptive query execution.
 HOT_SHARE = 0.01
 
+# Salts reach partitions by hash, so it takes several per partition to load them evenly.
+_SALTS_PER_PARTITION = 8
+
 _SALT = "_salt"
 _MATCHED = "_matched"
 
+# The approximate number of rows of each hot key, by the key's hash.
+HotKeys = dict[int, int]
+
 
 class Lookup(NamedTuple):
     """A table to join, and the key column it shares, by name and type, with the other side."""
@@ -33,8 +39,8 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def hot_keys(rows: DataFrame, keys: Iterable[str]) -> dict[str, list[int]]:
-    """The hashes of the hot values, null included, of each key column.
+def hot_keys(rows: DataFrame, keys: Iterable[str]) -> dict[str, HotKeys]:
+    """The hot values, null included, of each key column.
 
     One pass fills a fixed-size frequent-items sketch per column; no rows are shuffled.
     """
@@ -43,9 +49,8 @@ def hot_keys(rows: DataFrame, keys: Iterable[str]) -> dict[str, list[int]]:
     if not sketches:
         return {}
     total, *found = rows.agg(F.count("*"), *sketches.values()).first()
-    least = max(total * HOT_SHARE, 2)
     return {
-        key: [entry["item"] for entry in entries or () if entry["count"] >= least]
+        key: {value: count for value, count in entries or () if count >= total * HOT_SHARE}
         for key, entries in zip(sketches, found)
     }
 
@@ -68,21 +73,24 @@ def join_lookups(rows: DataFrame, *lookups: Lookup) -> DataFrame:
 
 
 def _salted_join(
-    rows: DataFrame, table: DataFrame, on: str, hot_in_rows: list[int], hot_in_table: list[int]
+    rows: DataFrame, table: DataFrame, on: str, in_rows: HotKeys, in_table: HotKeys
 ) -> DataFrame:
     """Split each hot key by a salt on its heavy side, and repeat the other side for every salt."""
     if rows.schema[on].dataType.simpleString() != table.schema[on].dataType.simpleString():
         raise TypeError(f"Both sides of the join must hold {on} in the same type.")
-    if not hot_in_rows and not hot_in_table:
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _SALTS_PER_PARTITION
+    # A key is split only if it has a row per salt, so the repeats never outnumber the result.
+    of_rows = [key for key, n in in_rows.items() if n >= max(salts, in_table.get(key, 0))]
+    of_table = [key for key, n in in_table.items() if n >= salts and key not in of_rows]
+    if not of_rows and not of_table:
         return rows.join(table, on, "left")
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    split_rows = F.xxhash64(on).isin(hot_in_rows)
-    split_table = F.xxhash64(on).isin(hot_in_table) & ~split_rows
+    split_rows, split_table = F.xxhash64(on).isin(of_rows), F.xxhash64(on).isin(of_table)
 
     def salted(side: DataFrame, split: Column, repeat: Column) -> DataFrame:
-        # The input partition serves as the salt: unlike a random number it is the same when a
-        # task runs again, and unlike a hash of the row it also separates identical rows.
-        own = side.withColumn(_SALT, F.when(split, F.spark_partition_id() % salts).otherwise(0))
+        # Unlike a random number, this salt is the same when a task has to run again. The input
+        # partition is part of it so that even identical rows are spread.
+        salt = F.pmod(F.hash(F.spark_partition_id(), *side.columns), F.lit(salts))
+        own = side.withColumn(_SALT, F.when(split, salt).otherwise(0))
         every = F.when(repeat, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(_SALT))
         return own.withColumn(_SALT, F.explode(every))
 

@@ -63,6 +63,8 @@ class Warehouse:
 
     def new_version(self, layer: str) -> str:
         """A version later than any that a table of the layer has or was about to get."""
+        if files.literally(self.root) != self.root:
+            raise ValueError(f"Spark's catalog would take part of {self.root} for a wildcard.")
         return files.next_serial(self.spark, f"{self.root}/{layer}", depth=2)
 
     def write(self, layer: str, table: str, version: str, rows: DataFrame) -> int:
