@@ -27,13 +27,20 @@ def _at_every_level(rows: DataFrame, axes: Sequence[str]) -> DataFrame:
 def _members_per_cell(lines: DataFrame, axes: Sequence[str], member: str, name: str) -> DataFrame:
     """The number of distinct members in every cell of the cube.
 
-    A built-in cube would shuffle each line once per level and distinct count. Here a member's
-    finest cells are brought together first, and its copies for all levels merge within that task.
-    Even a hot member has no more rows than the cube has cells.
+    A built-in cube would shuffle each line once per level. Here a member is first reduced to the
+    set of finest cells that it occurs in, which even for a hot member cannot outgrow the cube.
+    Members with the same set are counted together, and only those groups go up the levels.
     """
-    finest = lines.select(member, *axes).dropna(subset=[member]).distinct().repartition(member)
-    cells = _at_every_level(finest, axes).distinct()
-    return cells.groupBy(LEVEL, *axes).agg(F.count("*").alias(name))
+    alike = (
+        lines.dropna(subset=[member])
+        .groupBy(member)
+        .agg(F.sort_array(F.collect_set(F.struct(*axes))).alias("cells"))
+        .groupBy("cells")
+        .agg(F.min(member).alias("group"), F.count("*").alias("members"))
+        .select("group", "members", F.inline("cells"))
+    )
+    cells = _at_every_level(alike, axes).distinct()
+    return cells.groupBy(LEVEL, *axes).agg(F.sum("members").alias(name))
 
 
 def sales_cube(star: Star, axes: Sequence[str] = AXES) -> DataFrame:

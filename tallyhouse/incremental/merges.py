@@ -53,8 +53,8 @@ def upsert_customers(target: str, first_load: DataFrame, deliveries: DataFrame)
     table = BatchedTable(first_load.sparkSession, target, CUSTOMERS, key="cst_id")
 
     def changes(delivery: DataFrame) -> DataFrame:
-        stored = table.read().select("cst_id", F.col("cst_create_date").alias("_stored_date"))
-        delivered_date, stored_date = F.col("cst_create_date"), F.col("_stored_date")
+        stored = table.read("cst_id", "cst_create_date", only=delivery).toDF("cst_id", "_stored")
+        delivered_date, stored_date = F.col("cst_create_date"), F.col("_stored")
         is_current = stored_date.isNull() | (delivered_date >= stored_date)
         return clean_customers(delivery).join(stored, "cst_id", "left").where(is_current)
 

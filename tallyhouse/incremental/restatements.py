@@ -11,7 +11,6 @@ from tallyhouse.incremental.merges import (
     each_delivery,
     order_lines_table,
 )
-from tallyhouse.operators.joins import with_match
 from tallyhouse.operators.shaping import union_labelled
 from tallyhouse.operators.versions import last_per_group
 from tallyhouse.plans.silver import clean_sales
@@ -59,8 +58,7 @@ class MonthlySales:
 
     def _apply(self, number: int, added: DataFrame) -> None:
         def restated() -> DataFrame:
-            stored = self.lines.read("sls_ord_num", "sls_order_dt", "sls_sales")
-            removed = with_match(stored, added, "sls_ord_num")
+            removed = self.lines.read("sls_order_dt", "sls_sales", only=added)
             return self._restate(number, added=added, removed=removed)
 
         # The months go first, because they need the lines that the delivery is about to replace.

@@ -62,11 +62,14 @@ class Baskets:
             .select("basket", "rank")
             .dropna()
         )
-        pairs = self._pair_counts(ranked, min_baskets).where(F.col("baskets") >= min_baskets)
-        found = [pairs.select(F.array("a", "b").alias("ranks"), "baskets")]
         if max_size > 2:
-            found = _grow(materialize(found[0]), materialize(ranked), min_baskets, max_size)
-        return _with_members(union_all(found), items)
+            ranked = materialize(ranked)
+        pairs = materialize(
+            self._pair_counts(ranked, min_baskets)
+            .where(F.col("baskets") >= min_baskets)
+            .select(F.array("a", "b").alias("ranks"), "baskets")
+        )
+        return _with_members(union_all(_grow(pairs, ranked, min_baskets, max_size)), items)
 
     def _pair_counts(self, ranked: DataFrame, min_baskets: int) -> DataFrame:
         """The exact count of every pair ``a`` < ``b`` that could be frequent."""
@@ -95,7 +98,8 @@ def _listed_pairs(ranked: DataFrame) -> DataFrame:
     """One row for each pair in each basket. The baskets must be of bounded size."""
     later = F.slice("ranks", F.col("position") + 2, F.size("ranks"))
     return (
-        ranked.groupBy("basket")
+        ranked.repartition("basket")
+        .groupBy("basket")
         .agg(F.sort_array(F.collect_list("rank")).alias("ranks"))
         .select("ranks", F.posexplode("ranks").alias("position", "a"))
         .select("a", F.explode(later).alias("b"), F.lit(1).alias("baskets"))

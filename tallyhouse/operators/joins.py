@@ -8,6 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.session import in_parallel
+
 # A key is hot from this share of a table's rows, so a table has at most 100 hot keys. Milder skew
 # is left to adaptive query execution.
 HOT_SHARE = 0.01
@@ -61,17 +63,24 @@ def join_lookups(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     Spark broadcasts the lookups that are small enough. The others are joined by shuffle, with the
     hot keys of either side spread over all partitions.
     """
-    small = [fits_broadcast(lookup.table) for lookup in lookups]
-    hot_in_rows = hot_keys(rows, {on for (_, on), fits in zip(lookups, small) if not fits})
-    for (table, on), fits in zip(lookups, small):
-        if fits:
-            rows = rows.join(table, on, "left")
+    large = [at for at, lookup in enumerate(lookups) if not fits_broadcast(lookup.table)]
+    probes = [(rows, {lookups[at].on for at in large})]
+    probes += [(_with_key(lookups[at]), {lookups[at].on}) for at in large]
+    in_rows, *in_tables = in_parallel(rows.sparkSession, lambda probe: hot_keys(*probe), probes)
+    in_table = dict(zip(large, in_tables))
+    for at, lookup in enumerate(lookups):
+        on = lookup.on
+        if at in large:
+            rows = _salted_join(rows, _with_key(lookup), on, in_rows[on], in_table[at][on])
         else:
-            table = table.where(F.col(on).isNotNull())
-            rows = _salted_join(rows, table, on, hot_in_rows[on], hot_keys(table, [on])[on])
+            rows = rows.join(lookup.table, on, "left")
     return rows
 
 
+def _with_key(lookup: Lookup) -> DataFrame:
+    return lookup.table.where(F.col(lookup.on).isNotNull())
+
+
 def _salted_join(
     rows: DataFrame, table: DataFrame, on: str, in_rows: HotKeys, in_table: HotKeys
 ) -> DataFrame:
@@ -103,21 +112,10 @@ def _salted_join(
     return joined.where(F.col(_MATCHED).isNotNull() | ~split_table).drop(_SALT, _MATCHED)
 
 
-def flag_matches(rows: DataFrame, others: DataFrame, on: str, name: str) -> DataFrame:
-    """Add the column ``name``: whether the row's key occurs in ``others``. Null never does."""
-    known = others.select(on).distinct().withColumn(name, F.lit(True))
-    flagged = join_lookups(rows, Lookup(known, on))
-    return flagged.select(*rows.columns, F.col(name).isNotNull().alias(name))
-
-
-def with_match(rows: DataFrame, others: DataFrame, on: str) -> DataFrame:
-    """The rows whose key occurs in ``others``: a semi join that tolerates hot keys."""
-    return flag_matches(rows, others, on, "_found").where("_found").drop("_found")
-
-
 def without_match(rows: DataFrame, others: DataFrame, on: str) -> DataFrame:
-    """The rows whose key does not occur in ``others``: an anti join that tolerates hot keys."""
-    return flag_matches(rows, others, on, "_found").where("NOT _found").drop("_found")
+    """The rows whose key is null or does not occur in ``others``: an anti join for hot keys."""
+    known = others.select(on).distinct().withColumn("_found", F.lit(True))
+    return join_lookups(rows, Lookup(known, on)).where("_found IS NULL").select(*rows.columns)
 
 
 def as_of_join(rows: DataFrame, versions: DataFrame, on: str, day: str) -> DataFrame:

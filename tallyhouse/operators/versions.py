@@ -48,15 +48,21 @@ def current_rows(rows: DataFrame, end: str) -> DataFrame:
     return rows.where(F.col(end).isNull())
 
 
-def replace_by_key(stored: DataFrame, changes: DataFrame, key: str, batch: str) -> DataFrame:
+def replace_by_key(
+    stored: DataFrame, changes: DataFrame, key: str, batch: str, only: DataFrame | None = None
+) -> DataFrame:
     """Apply batches of changes, each of which replaces all earlier rows of the keys it holds.
 
     ``changes`` has the columns of ``stored`` and the ascending number ``batch``. Rows with a null
-    key replace nothing and are never replaced.
+    key replace nothing and are never replaced. With ``only``, the same join also leaves out all
+    keys that do not occur in that table.
     """
-    newest = changes.groupBy(key).agg(F.max(batch).alias("_newest"))
+    marks, wanted = changes.select(key, batch, F.lit(False).alias("_wanted")), F.lit(True)
+    if only is not None:
+        marks, wanted = marks.union(only.select(key, F.lit(None), F.lit(True))), F.col("_wanted")
+    keys = marks.groupBy(key).agg(F.max(batch).alias("_newest"), F.max("_wanted").alias("_wanted"))
     return (
-        join_lookups(stored.unionByName(changes, allowMissingColumns=True), Lookup(newest, key))
-        .where(F.col("_newest").isNull() | (F.col(batch) == F.col("_newest")))
+        join_lookups(stored.unionByName(changes, allowMissingColumns=True), Lookup(keys, key))
+        .where(wanted & (F.col("_newest").isNull() | (F.col(batch) == F.col("_newest"))))
         .select(*stored.columns)
     )

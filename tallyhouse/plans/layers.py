@@ -23,6 +23,7 @@ Tables = Callable[[str], DataFrame]
 class Layers:
     """What checks and analyses read: the tables of each layer, the star, and the run time."""
 
+    is_derived: bool
     as_of: datetime
     bronze: Tables
     silver: Tables
@@ -43,6 +44,8 @@ class DerivedLayers(Layers):
     Pass ``silver`` as well where the cleaned tables exist already.
     """
 
+    is_derived = True
+
     def __init__(self, bronze: Tables, as_of: datetime, silver: Tables | None = None) -> None:
         self.as_of = as_of
         self.bronze = bronze
@@ -71,6 +74,8 @@ class DerivedLayers(Layers):
 class StoredLayers(Layers):
     """The tables of a warehouse. All of gold comes from one version, even if a load intervenes."""
 
+    is_derived = False
+
     def __init__(self, warehouse: Warehouse, gold_version: str | None = None) -> None:
         self.warehouse = warehouse
         self.bronze: Tables = partial(warehouse.table, "bronze")

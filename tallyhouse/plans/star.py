@@ -113,21 +113,22 @@ class Star:
     def totals(self, by: Sequence[str], **amounts: Column | str) -> DataFrame:
         """Sum amounts of the fact per combination of ``by``, columns of the fact or a dimension.
 
-        Lines are summed per key before they meet the last dimension, so that join sees one row
-        for a best seller or a walk-in customer rather than all their lines.
+        Where just one dimension describes the groups, lines are summed per key before they meet
+        it, so that the join sees one row for a best seller rather than all its lines.
         """
-        lookups = sorted(self._lookups(by), key=lambda lookup: len(lookup.table.columns))
+        lookups = self._lookups(by)
         measured = self.derive(
             **{name: F.col(a) if isinstance(a, str) else a for name, a in amounts.items()}
         )
         rows = measured._narrow_lines([*by, *amounts], lookups)
         sums = [F.sum(name).alias(name) for name in amounts]
-        if lookups:
-            *others, last = lookups
-            rows = join_lookups(rows, *others)
-            grain = [name for name in rows.columns if name == last.on or name in by]
-            rows = rows.groupBy(*grain).agg(*sums).join(last.table, last.on, "left")
-        return rows.groupBy(*by).agg(*sums)
+        describing = [lookup for lookup in lookups if lookup.table.columns != [lookup.on]]
+        if len(describing) != 1:
+            return join_lookups(rows, *lookups).groupBy(*by).agg(*sums)
+        (last,) = describing
+        rows = join_lookups(rows, *(lookup for lookup in lookups if lookup is not last))
+        per_key = rows.groupBy(*(name for name in rows.columns if name in (last.on, *by)))
+        return per_key.agg(*sums).join(last.table, last.on, "left").groupBy(*by).agg(*sums)
 
     def _lookups(self, columns: Sequence[str]) -> list[Lookup]:
         lookups = in_parallel(

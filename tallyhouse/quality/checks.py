@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import is_recent
 from tallyhouse.functions.text import match_key
 from tallyhouse.operators.joins import Lookup, join_lookups, without_match
+from tallyhouse.session import in_parallel
 from tallyhouse.sources.scratch import materialize
 
 # The range in which a yyyymmdd date, and the day from which a birth date, is plausible.
@@ -126,26 +127,35 @@ def check_join_fanout(
 
 def lacks(key: str) -> Column:
     """In a result of :func:`find_orphans`: whether the row has no dimension row for ``key``."""
-    return F.col(f"_has_{key}").isNull()
+    return F.col(f"_lacks_{key}")
 
 
-def find_orphans(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """The fact rows that miss a dimension row, with markers for :func:`lacks`.
+def find_orphans(
+    fact: DataFrame, dimensions: Mapping[str, DataFrame], trust_keys: bool = False
+) -> DataFrame:
+    """The fact rows that miss a dimension row, stored, with markers for :func:`lacks`.
 
-    ``dimensions`` holds each dimension under the name of its unique key. The large fact meets only
-    the keys, and the few orphans are stored for whatever follows.
+    ``dimensions`` holds each dimension under the name of its unique key. Only the fact's distinct
+    keys meet a dimension, so the fact itself is not shuffled unless many of them point nowhere.
+    ``trust_keys`` skips that search, for keys that were only just taken from the dimensions.
     """
-    known = [
-        Lookup(rows.select(key, F.lit(True).alias(f"_has_{key}")), key)
-        for key, rows in dimensions.items()
-    ]
-    return materialize(join_lookups(fact, *known).where(reduce(or_, map(lacks, dimensions))))
 
+    def dangling(key: str) -> Lookup:
+        unknown = fact.select(key).distinct().join(dimensions[key], key, "left_anti")
+        return Lookup(materialize(unknown.withColumn(f"_lacks_{key}", F.lit(True))), key)
+
+    markers = {f"_lacks_{key}": F.col(key).isNull() for key in dimensions}
+    if not trust_keys:
+        fact = join_lookups(fact, *in_parallel(fact.sparkSession, dangling, dimensions))
+        markers = {name: F.coalesce(name, is_null) for name, is_null in markers.items()}
+    return materialize(fact.withColumns(markers).where(reduce(or_, map(lacks, dimensions))))
 
-def check_foreign_keys(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """The fact rows that miss a dimension row, with what the other dimensions know about them."""
+
+def check_foreign_keys(
+    fact: DataFrame, dimensions: Mapping[str, DataFrame], trust_keys: bool = False
+) -> DataFrame:
+    """The rows of :func:`find_orphans`, with what the other dimensions know about them."""
     attributes = [name for key, rows in dimensions.items() for name in rows.columns if name != key]
-    described = join_lookups(
-        find_orphans(fact, dimensions), *(Lookup(rows, key) for key, rows in dimensions.items())
-    )
+    lookups = [Lookup(rows, key) for key, rows in dimensions.items()]
+    described = join_lookups(find_orphans(fact, dimensions, trust_keys), *lookups)
     return described.select(*fact.columns, *attributes)

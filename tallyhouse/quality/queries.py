@@ -74,11 +74,9 @@ def check_join_fanout(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows that lack their customer or product, with what the other dimension knows."""
-    gold = open_layers(spark, folder).gold
-    return checks.check_foreign_keys(
-        gold("fact_sales"),
-        {"customer_key": gold("dim_customers"), "product_key": gold("dim_products")},
-    )
+    layers = open_layers(spark, folder)
+    fact = layers.gold("fact_sales")
+    return checks.check_foreign_keys(fact, rules.dimensions(layers), trust_keys=layers.is_derived)
 
 
 def silver_quality_suite(

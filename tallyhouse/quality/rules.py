@@ -27,6 +27,11 @@ def before_and_after_cleaning(
     return union_labelled("layer", found)
 
 
+def dimensions(layers: Layers) -> dict[str, DataFrame]:
+    """The dimension that each foreign key of the fact must point into."""
+    return {"customer_key": layers.gold("dim_customers"), "product_key": layers.gold("dim_products")}
+
+
 def unsound_ids(layers: Layers) -> DataFrame:
     """Null and repeated values of the raw product and customer ids."""
     found = {

@@ -51,13 +51,16 @@ def run_silver_suite(spark: SparkSession, layers: Layers, findings: str) -> Data
 def run_gold_suite(spark: SparkSession, layers: Layers, findings: str) -> DataFrame:
     """Check the star for multiplied customers, contradicting genders and orphaned sales."""
     fact = layers.gold("fact_sales")
-    dimensions = (layers.customers, layers.products)
-    orphans = checks.find_orphans(fact, {each.key: each.select(each.key) for each in dimensions})
+    orphans = checks.find_orphans(fact, rules.dimensions(layers), trust_keys=layers.is_derived)
+
+    def lacking(key: str) -> DataFrame:
+        return orphans.where(checks.lacks(key)).select(*fact.columns)
+
     suite = {
         "join_fanout": partial(rules.multiplied_customers, layers),
         "gender_conflict": partial(rules.contradicting_genders, layers),
-        "missing_customer": lambda: orphans.where(checks.lacks("customer_key")).select(fact.columns),
-        "missing_product": lambda: orphans.where(checks.lacks("product_key")).select(fact.columns),
-        "missing_dimension": lambda: orphans.select(fact.columns),
+        "missing_customer": partial(lacking, "customer_key"),
+        "missing_product": partial(lacking, "product_key"),
+        "missing_dimension": partial(orphans.select, *fact.columns),
     }
     return run_suite(spark, suite, findings)

@@ -12,12 +12,13 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Loads and analyses run many short jobs, so these settings cut the fixed cost of each.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Spare the fact a sort wherever each partition of the dimension turns out this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording the Python call site of every column operation costs more than the operation.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Generated code, which the jobs largely share, is compiled once and kept.
+    # Generated code, which the many short jobs of a load largely share, is compiled only once.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.artifact.isolation.enabled": "false",
 }
@@ -44,6 +45,9 @@ def in_parallel(
 
     The calls inherit the caller's job group and tags, so cancelling the caller cancels them too.
     """
+    items = list(items)
+    if len(items) == 1:
+        return [work(items[0])]
     with ThreadPoolExecutor() as pool:
         calls = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [call.result() for call in calls]

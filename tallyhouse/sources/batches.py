@@ -61,16 +61,16 @@ class BatchedTable:
         self._write(rows(), _FULL if replace_all else _CHANGES, batch)
         return True
 
-    def read(self, *columns: str) -> DataFrame:
-        """The table's current rows, with the named columns or all."""
+    def read(self, *columns: str, only: DataFrame | None = None) -> DataFrame:
+        """The current rows with the named columns or all; with ``only``, just that table's keys."""
         columns = columns or tuple(self.schema)
         needed = {name: kind for name, kind in self.schema.items() if name in (*columns, self.key)}
         full, changes = self._live_paths()
-        if self.key is None or not changes:
+        if only is None and not (self.key and changes):
             return files.read_parquet(self.spark, needed, *full, *changes).select(*columns)
         stored = files.read_parquet(self.spark, needed, *full)
         changed = files.read_parquet(self.spark, {**needed, _BATCH: "bigint"}, *changes)
-        return replace_by_key(stored, changed, self.key, _BATCH).select(*columns)
+        return replace_by_key(stored, changed, self.key, _BATCH, only).select(*columns)
 
     def compact(self, min_batches: int = 1) -> None:
         """Fold the changes into a new full folder, once ``min_batches`` of them have piled up."""

@@ -48,6 +48,10 @@ class TestBatchedTable:
         assert stored.apply(6, lambda: rows.withColumn("v", F.lit("newer")))
         assert_rows(stored.read().where("k > 1"), [(2, "newer"), (3, "newer")])
 
+    def test_some_keys_can_be_read_alone(self, spark, stored):
+        keys = table(spark, "k int", [(1,), (1,), (9,), (None,)])
+        assert_rows(stored.read("v", only=keys), [("new",)])
+
     def test_compacting_keeps_the_rows_and_the_record(self, spark, stored):
         stored.compact()
         assert all(".full/" in path for path in stored.read().inputFiles())

@@ -69,11 +69,10 @@ class TestLookupJoin:
         with pytest.raises(TypeError, match="same type"):
             join_lookups(table(large_scale, "k int", [(1,)]), lookup)
 
-    def test_semi_and_anti_joins_keep_repeats_and_match_no_null(self, large_scale):
-        rows = table(large_scale, "k int", [(1,), (1,), (2,), (None,)])
+    def test_anti_join_keeps_repeats_and_matches_no_null(self, large_scale):
+        rows = table(large_scale, "k int", [(1,), (2,), (2,), (None,)])
         others = table(large_scale, "k int", [(1,), (1,), (None,)])
-        assert_rows(joins.with_match(rows, others, "k"), [(1,), (1,)])
-        assert_rows(joins.without_match(rows, others, "k"), [(2,), (None,)])
+        assert_rows(joins.without_match(rows, others, "k"), [(2,), (2,), (None,)])
 
 
 def test_as_of_join_takes_the_latest_version_begun_by_the_day(spark):
