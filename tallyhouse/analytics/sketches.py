@@ -1,4 +1,4 @@
-"""Estimates from summaries of fixed size, for questions whose exact answer needs a large shuffle."""
+"""Estimates from summaries of fixed size, where the exact answer would need a large shuffle."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.shaping import union_labelled
 from tallyhouse.sources import files
 
 # A sketch with 2**14 registers takes about 16 kB, and has a standard error of 0.8%.
@@ -28,7 +29,7 @@ TRACKED_VALUES = 4_000
 
 
 def monthly_sketches(sales: DataFrame) -> DataFrame:
-    """One row per month of cleaned order lines, with HyperLogLog sketches of customers and orders."""
+    """One row per month of order lines, with HyperLogLog sketches of customers and orders."""
 
     def sketch(column: str) -> Column:
         # The sketch would pass over empty text, which is an order number like any other.
@@ -54,19 +55,18 @@ def store_monthly_sketches(sales: DataFrame, target: str) -> DataFrame:
 
 def distinct_counts(sketches: DataFrame) -> DataFrame:
     """Estimated customers and orders per month, per year and overall, from the sketches alone."""
-    grain = F.get(F.lit(["month", "year", "all"]), F.bit_count(F.grouping_id()))
-    return (
-        sketches.withColumn("order_year", F.trunc("order_month", "YYYY"))
-        .rollup("order_year", "order_month")
-        .agg(
-            grain.alias("grain"),
-            F.coalesce("order_month", "order_year").alias("period_start"),
-            F.sum("line_count").alias("line_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("approx_customers"),
-            F.hll_sketch_estimate(F.hll_union_agg("orders")).alias("approx_orders"),
-        )
-        .drop("order_year", "order_month")
+    starts = {"month": F.col("order_month"), "year": F.trunc("order_month", "YYYY")}
+    figures = (
+        F.zeroifnull(F.sum("line_count")).alias("line_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("approx_customers"),
+        F.hll_sketch_estimate(F.hll_union_agg("orders")).alias("approx_orders"),
     )
+    periods = {
+        grain: sketches.groupBy(start.alias("period_start")).agg(*figures)
+        for grain, start in starts.items()
+    }
+    overall = sketches.agg(F.lit(None).alias("period_start"), *figures)
+    return union_labelled("grain", {**periods, "all": overall})
 
 
 def order_value_quantiles(sales: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:

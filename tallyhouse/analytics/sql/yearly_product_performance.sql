@@ -22,6 +22,7 @@ SELECT
         AS previous_year_change,
     mean AS avg_sales,
     revenue - mean AS diff_avg,
-    if(revenue > mean, 'Above Average', if(revenue < mean, 'Below Average', 'Average')) AS avg_change
+    if(revenue > mean, 'Above Average', if(revenue < mean, 'Below Average', 'Average'))
+        AS avg_change
 FROM compared
 ORDER BY product_name NULLS FIRST, order_year

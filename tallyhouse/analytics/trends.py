@@ -13,6 +13,8 @@ from tallyhouse.functions.arithmetic import int_avg
 from tallyhouse.functions.labels import sign_label
 from tallyhouse.plans.star import Star
 
+_EVENT = "struct<day: date, sold: boolean, amount: bigint, joined: int>"
+
 
 def sales_by_month(star: Star) -> DataFrame:
     """Sales, distinct customers and units of each month with sales, in time order."""
@@ -76,36 +78,39 @@ def rolling_daily_sales(sales: DataFrame, sales_days: int = 7, active_days: int
     makes its customer active until it expires or the next one takes over. Counting +1 at the start
     and -1 at the end of each such spell makes the active customers a running sum.
     """
-    purchases = (
-        sales.groupBy(F.col("sls_order_dt").alias("order_date"), "sls_cust_id")
-        .agg(F.sum("sls_sales").alias("amount"))
-        .dropna(subset=["order_date"])
-    )
-    next_purchase = F.lead("order_date").over(Window.partitionBy("sls_cust_id").orderBy("order_date"))
-    known = F.col("sls_cust_id").isNotNull().cast("int")
-    start = F.struct("order_date", "amount", known.alias("joined"), F.lit(True).alias("sold"))
-    end = F.struct(
-        F.col("until").alias("order_date"),
-        F.lit(None).alias("amount"),
-        (-known).alias("joined"),
-        F.lit(False).alias("sold"),
-    )
-    events = (
-        purchases.withColumn("until", F.least(next_purchase, F.date_add("order_date", active_days)))
-        .select(F.inline(F.array(start, end)))
-        .groupBy(F.col("order_date").alias("day"))
-        .agg(F.sum("amount").alias("amount"), F.sum("joined").alias("joined"), F.max("sold").alias("sold"))
-    )
     calendar = Window.orderBy("order_date")
-    week = calendar.rowsBetween(1 - sales_days, Window.currentRow)
-    return _every_day(events).select(
+    trailing = calendar.rowsBetween(1 - sales_days, Window.currentRow)
+    return _every_day(_eventful_days(sales, active_days)).select(
         "order_date",
         F.col("amount").alias("total_sales"),
-        F.sum("amount").over(week).alias(f"sales_{sales_days}d"),
+        F.sum("amount").over(trailing).alias(f"sales_{sales_days}d"),
         F.sum("joined").over(calendar).alias(f"customers_{active_days}d"),
     )
 
 
+def _eventful_days(sales: DataFrame, active_days: int) -> DataFrame:
+    """Per ``day``: whether anything ``sold``, the ``amount``, and net customers who ``joined``."""
+    next_purchase = F.lead("day").over(Window.partitionBy("sls_cust_id").orderBy("day"))
+    spells = (
+        sales.groupBy(F.col("sls_order_dt").alias("day"), "sls_cust_id")
+        .agg(F.sum("sls_sales").alias("amount"))
+        .dropna(subset=["day"])
+        .withColumn("until", F.least(next_purchase, F.date_add("day", active_days)))
+    )
+    one = F.col("sls_cust_id").isNotNull().cast("int")
+    start = F.struct("day", F.lit(True), "amount", one).cast(_EVENT)
+    end = F.struct("until", F.lit(False), F.lit(0), -one).cast(_EVENT)
+    return (
+        spells.select(F.inline(F.array(start, end)))
+        .groupBy("day")
+        .agg(
+            F.max("sold").alias("sold"),
+            F.sum("amount").alias("amount"),
+            F.sum("joined").alias("joined"),
+        )
+    )
+
+
 def _every_day(events: DataFrame) -> DataFrame:
     """Stretch one row per eventful ``day`` to all days up to the last sale, with zeros between."""
     day = F.col("day")

@@ -55,7 +55,8 @@ def _show(rows: DataFrame) -> None:
 
 def _refresh(options: Namespace) -> int:
     """Rebuild the layers of a warehouse from CSV extracts."""
-    load = Load(Warehouse(get_session(), options.warehouse, options.prefix), options.as_of, options.load_id)
+    warehouse = Warehouse(get_session(), options.warehouse, options.prefix)
+    load = Load(warehouse, options.as_of, options.load_id)
     steps = {
         "bronze": lambda: loads.load_bronze(load, options.source, strict=options.strict),
         "silver": lambda: loads.load_silver(load),
@@ -71,6 +72,13 @@ def _refresh(options: Namespace) -> int:
     return 0
 
 
+def _superseded(options: Namespace) -> int:
+    """List the folders of old table versions, which the warehouse no longer needs."""
+    for path in Warehouse(get_session(), options.warehouse).superseded():
+        print(path)
+    return 0
+
+
 def _check(options: Namespace) -> int:
     """Run both quality suites; the exit status is 1 if a check fails."""
     arguments = get_session(), options.folder, options.findings
@@ -136,6 +144,9 @@ def _parser() -> ArgumentParser:
     refresh.add_argument("--prefix", default="", help="prefix of the layers' catalog names")
     refresh.add_argument("--strict", action="store_true", help="fail on a line that does not fit")
 
+    superseded = command("superseded", _superseded)
+    superseded.add_argument("warehouse", help="folder of the stored layers")
+
     check = command("check", _check)
     check.add_argument("folder", help="warehouse or data folder")
     check.add_argument("--findings", help="new folder in which to keep the offending rows")

@@ -36,4 +36,5 @@ def extend_customer_keys(spark: SparkSession, folder: str) -> DataFrame:
 def restate_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
     """How each delivery changes the sales of the months that it touches."""
     target = scratch_folder(spark, "monthly-sales")
-    return restatements.restate_monthly_sales(target, *read_feed(spark, folder, "crm_sales_details"))
+    first_load, deliveries = read_feed(spark, folder, "crm_sales_details")
+    return restatements.restate_monthly_sales(target, first_load, deliveries)

@@ -29,7 +29,9 @@ def ingest_extract(warehouse: Warehouse, table: str, pattern: str, strict: bool
     they fail the load instead. Finding no file is an error, lest a late extract empty the table.
     """
     lines = read_extract(warehouse.spark, pattern, BRONZE[table])
-    stored, rejected = warehouse.replace_extract(table, fail_on_rejected(lines) if strict else lines)
+    if strict:
+        lines = fail_on_rejected(lines)
+    stored, rejected = warehouse.replace_extract(table, lines)
     return Counts(stored, stored + rejected, rejected)
 
 

@@ -16,7 +16,7 @@ def forecast_monthly_sales(star: Star, attribute: str, year: int) -> DataFrame:
 
     The year's total is that of the year before times the usual growth, measured between the same
     months of consecutive years. It is divided among the months by their shares of all earlier
-    sales. Sales of ``year`` itself only fill ``actual_sales``, to judge the forecast by.
+    sales. Sales of ``year`` itself only fill ``actual_sales``, to compare the forecast with.
     """
     monthly = (
         star.dated()
@@ -43,14 +43,15 @@ def forecast_monthly_sales(star: Star, attribute: str, year: int) -> DataFrame:
 
 
 def _seasons(monthly: DataFrame, attribute: str, year: int) -> DataFrame:
-    """Twelve rows for each series that began before ``year``, with the sums that the model needs."""
+    """Twelve rows for each series that began before ``year``, with the sums to forecast from."""
     sold_in, sales = F.col("order_year"), F.col("sales")
     by_month = Window.partitionBy(attribute).orderBy(sold_in * 12 + F.col("sold_month"))
     known = (sold_in < year) & (sales > 0)
     comparable = known & (F.col("year_ago") > 0)
 
     def total(condition: Column, amount: Column = sales) -> Column:
-        return F.zeroifnull(F.sum(F.when(condition & (F.col("sold_month") == F.col("month")), amount)))
+        in_month = F.col("sold_month") == F.col("month")
+        return F.zeroifnull(F.sum(F.when(condition & in_month, amount)))
 
     return (
         monthly.withColumn("year_ago", F.sum(sales).over(by_month.rangeBetween(-12, -12)))

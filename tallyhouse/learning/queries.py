@@ -1,6 +1,6 @@
 """Models of a warehouse or data folder, each as a function of session and folder.
 
-By default they learn up to a day in the past, so that what happened since can judge them.
+By default they learn up to a day in the past, so they can be compared with what happened since.
 """
 
 from __future__ import annotations

@@ -18,9 +18,11 @@ def link_to_hubs(rows: DataFrame, node: str, value: str, having: Column | None =
     """
     rows = rows.dropna(subset=[value])
     links = F.min(node) < F.max(node)
+    if having is not None:
+        links &= having
     hubs = (
         rows.groupBy(value)
-        .agg(F.min(node).alias("hub"), (links if having is None else links & having).alias("_links"))
+        .agg(F.min(node).alias("hub"), links.alias("_links"))
         .where("_links")
         .drop("_links")
     )

@@ -1,15 +1,15 @@
 """Exact frequent pairs and larger sets of items, in baskets of any size.
 
-Items that are rare by themselves are dropped first, and the others are ranked from the rarest. A
-set is always looked up through its rarest member, so best sellers cause no large joins. Pairs are
-listed only within baskets of bounded size; bulk baskets are searched for candidate pairs instead.
+Items that are rare by themselves are dropped first, and the others are ranked from the rarest, so
+that larger sets can be looked up through their rarest member. Only baskets of bounded size are ever
+gathered in one row. Of bulk baskets, the largest are searched for known pairs instead of paired.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import Lookup, join_lookups
@@ -36,16 +36,14 @@ class Baskets:
         self._block_size = block_size
 
     @cached_property
-    def _census(self) -> tuple[int, int]:
-        total, bulk = self._sizes.agg(
-            F.count("*"), F.count_if(F.col("size") > self._block_size)
-        ).first()
-        return total, bulk
+    def _census(self) -> Row:
+        bulk = F.count_if(F.col("size") > self._block_size)
+        return self._sizes.agg(F.count("*").alias("baskets"), bulk.alias("bulk")).first()
 
     @property
     def count(self) -> int:
         """The number of baskets."""
-        return self._census[0]
+        return self._census.baskets
 
     def frequent_sets(self, min_baskets: int, max_size: int) -> DataFrame:
         """Every set of 2 to ``max_size`` items that at least ``min_baskets`` baskets hold.
@@ -72,22 +70,29 @@ class Baskets:
         return _with_members(union_all(_grow(pairs, ranked, min_baskets, max_size)), items)
 
     def _pair_counts(self, ranked: DataFrame, min_baskets: int) -> DataFrame:
-        """The exact count of every pair ``a`` < ``b`` that could be frequent."""
-        if not self._census[1]:
+        """The exact count of every pair ``a`` < ``b`` that could be frequent.
+
+        Each item's ``min_baskets`` - 1 largest bulk baskets are held back from pairing. A frequent
+        pair still meets in the smallest basket that it shares, while the very largest baskets
+        yield no pairs at all. They are only searched for the pairs that have met elsewhere.
+        """
+        if not self._census.bulk:
             return _count_pairs(_listed_pairs(ranked))
         bulk_sizes = materialize(self._sizes.where(F.col("size") > self._block_size))
         sized = materialize(join_lookups(ranked, Lookup(bulk_sizes, "basket")))
-        bulk = sized.where(F.col("size").isNotNull())
-        candidates = materialize(
-            _count_pairs(
-                _listed_pairs(sized.where(F.col("size").isNull())),
-                _bulk_candidates(bulk, min_baskets, self._block_size),
-            )
+        bulk, largest_first = sized.where("size IS NOT NULL"), [F.desc("size"), "basket"]
+        how_many = min(min_baskets - 1, _MOST_HELD_BACK)
+        held = materialize(top_n_per_group(bulk, ["rank"], largest_first, how_many, "place"))
+        exposed = materialize(bulk.join(held, ["basket", "rank"], "left_anti"))
+        met = _count_pairs(
+            _listed_pairs(sized.where("size IS NULL")), _blocked_pairs(exposed, self._block_size)
+        )
+        candidates = materialize(met.where(F.col("baskets") >= min_baskets - self._census.bulk))
+        return _count_pairs(
+            candidates,
+            _sightings(candidates, "a", held, "b", bulk),
+            _sightings(candidates, "b", held, "a", exposed),
         )
-        in_bulk = join_lookups(
-            candidates, Lookup(bulk.select(F.col("rank").alias("a"), "basket"), "a")
-        ).join(bulk.select("basket", F.col("rank").alias("b")), ["basket", "b"], "left_semi")
-        return _count_pairs(candidates, in_bulk.select("a", "b", F.lit(1).alias("baskets")))
 
 
 def _count_pairs(*sightings: DataFrame) -> DataFrame:
@@ -106,17 +111,8 @@ def _listed_pairs(ranked: DataFrame) -> DataFrame:
     )
 
 
-def _bulk_candidates(bulk: DataFrame, min_baskets: int, block_size: int) -> DataFrame:
-    """Every pair that might be frequent through bulk baskets alone, with a count of 0.
-
-    Each item's ``min_baskets`` - 1 largest baskets are held back. A frequent pair still meets in
-    the smallest basket that it shares, while the very largest baskets yield no pairs at all. What
-    is left of a basket is compared in blocks, which spread over all tasks.
-    """
-    held_back = top_n_per_group(
-        bulk, ["rank"], [F.desc("size"), "basket"], min(min_baskets - 1, _MOST_HELD_BACK), "place"
-    )
-    exposed = bulk.join(held_back, ["basket", "rank"], "left_anti")
+def _blocked_pairs(exposed: DataFrame, block_size: int) -> DataFrame:
+    """One row for each pair in what is left of each bulk basket, in blocks spread over tasks."""
     blocks = F.ceil(F.col("size") / block_size)
 
     def side(name: str, own_block: str, other_block: str) -> DataFrame:
@@ -131,7 +127,19 @@ def _bulk_candidates(bulk: DataFrame, min_baskets: int, block_size: int) -> Data
         side("a", "block_a", "block_b")
         .join(side("b", "block_b", "block_a"), ["basket", "block_a", "block_b"])
         .where(F.col("a") < F.col("b"))
-        .select("a", "b", F.lit(0).alias("baskets"))
+        .select("a", "b", F.lit(1).alias("baskets"))
+    )
+
+
+def _sightings(
+    pairs: DataFrame, one: str, with_one: DataFrame, other: str, with_other: DataFrame
+) -> DataFrame:
+    """One row for each pair and each basket that has one member in each of the two tables."""
+    baskets = Lookup(with_one.select(F.col("rank").alias(one), "basket"), one)
+    return (
+        join_lookups(pairs, baskets)
+        .join(with_other.withColumnRenamed("rank", other), ["basket", other], "left_semi")
+        .select("a", "b", F.lit(1).alias("baskets"))
     )
 
 

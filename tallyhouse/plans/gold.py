@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import match_key, prefer_source
 from tallyhouse.operators.joins import Lookup, join_lookups
 from tallyhouse.operators.versions import current_rows
-from tallyhouse.plans.star import DerivedDimension, Star
+from tallyhouse.plans.star import DerivedDimension
 from tallyhouse.sources.schemas import GOLD
 
 # The gold name of each silver column that is taken over unchanged.
@@ -153,6 +153,8 @@ def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> D
     product_keys = products.select(match_key("product_number").alias(_PRODUCT_LINK), "product_key")
     customer_keys = customers.select(F.col("customer_id").alias(_CUSTOMER_LINK), "customer_key")
     keyed = join_lookups(
-        order_lines(sales), Lookup(product_keys, _PRODUCT_LINK), Lookup(customer_keys, _CUSTOMER_LINK)
+        order_lines(sales),
+        Lookup(product_keys, _PRODUCT_LINK),
+        Lookup(customer_keys, _CUSTOMER_LINK),
     )
     return keyed.select(*GOLD["fact_sales"])

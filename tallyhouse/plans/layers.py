@@ -101,9 +101,7 @@ class StoredLayers(Layers):
     @cached_property
     def as_of(self) -> datetime:
         """The run time of the load that last published gold, or else of the latest load."""
-        published = (
-            (F.col("layer") == "gold") & (F.col("table_name") == TOTAL) & (F.col("status") == "loaded")
-        )
+        published = F.expr(f"layer = 'gold' AND table_name = '{TOTAL}' AND status = 'loaded'")
         latest = F.max_by("as_of", F.struct(published, "entry_no"))
         return read_log(self.warehouse).agg(latest).first()[0]
 

@@ -69,7 +69,7 @@ def close_product_versions(raw: DataFrame) -> DataFrame:
 
 
 def split_product_key(rows: DataFrame, column: str = "prd_key") -> DataFrame:
-    """Cut the CRM's product key into ``cat_id``, spelt as in the ERP, and the number ``prd_key``."""
+    """Cut a raw product key into ``cat_id``, spelt as in the ERP, and the number ``prd_key``."""
     parts = split_composite_key(rows, column, PRODUCT_KEY_PARTS)
     return parts.withColumn("cat_id", F.translate("cat_id", "-", "_"))
 

@@ -2,7 +2,9 @@
 SELECT
     translate(cid, '-', '') AS cid,
     coalesce(
-        MAP {'DE': 'Germany', 'US': 'United States', 'USA': 'United States'}[upper(trim(cntry, ' '))],
+        MAP {'DE': 'Germany', 'US': 'United States', 'USA': 'United States'}[
+            upper(trim(cntry, ' '))
+        ],
         nullif(trim(cntry, ' '), ''),
         'n/a'
     ) AS cntry,

@@ -25,7 +25,7 @@ _KEY = "_key"
 
 
 def check_primary_key(rows: DataFrame, keys: Sequence[str], allow_null: bool = False) -> DataFrame:
-    """The keys that repeat or, unless ``allow_null``, are null in part, with their ``row_count``."""
+    """The keys that repeat or, unless ``allow_null``, hold a null, each with its ``row_count``."""
     offences = [F.col("row_count") > 1] + [F.col(key).isNull() for key in keys if not allow_null]
     return rows.groupBy(*keys).agg(F.count("*").alias("row_count")).where(reduce(or_, offences))
 

@@ -131,13 +131,12 @@ def latest_per_key(spark: SparkSession, folder: str) -> DataFrame:
 def derive_validity(spark: SparkSession, folder: str) -> DataFrame:
     """Each product version's end date as the CRM gives it and as its successor implies it."""
     raw = open_layers(spark, folder).bronze("crm_prd_info")
-    return versions.derive_validity(
-        raw, ["prd_key"], "prd_start_dt", "derived_end_dt", [*silver.VERSION_TIE_BREAKERS, "prd_end_dt"]
-    ).select("prd_id", "prd_key", "prd_start_dt", "prd_end_dt", "derived_end_dt")
+    ties = [*silver.VERSION_TIE_BREAKERS, "prd_end_dt"]
+    closed = versions.derive_validity(raw, ["prd_key"], "prd_start_dt", "derived_end_dt", ties)
+    return closed.select("prd_id", "prd_key", "prd_start_dt", "prd_end_dt", "derived_end_dt")
 
 
 def current_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The product versions that count as current, even where the CRM has given them an end."""
-    return versions.current_rows(derive_validity(spark, folder), "derived_end_dt").drop(
-        "derived_end_dt"
-    )
+    closed = derive_validity(spark, folder)
+    return versions.current_rows(closed, "derived_end_dt").drop("derived_end_dt")

@@ -16,6 +16,7 @@ from tallyhouse.quality import checks
 from tallyhouse.sources.schemas import LOAD_STAMP
 
 PRIMARY_KEYS = {"crm_prd_info": "prd_id", "crm_cust_info": "cst_id"}
+FOREIGN_KEYS = {"customer_key": "dim_customers", "product_key": "dim_products"}
 NAME_COLUMNS = {"crm_prd_info": ("prd_nm",), "crm_cust_info": silver.CUSTOMER_NAMES}
 
 
@@ -29,7 +30,7 @@ def before_and_after_cleaning(
 
 def dimensions(layers: Layers) -> dict[str, DataFrame]:
     """The dimension that each foreign key of the fact must point into."""
-    return {"customer_key": layers.gold("dim_customers"), "product_key": layers.gold("dim_products")}
+    return {key: layers.gold(table) for key, table in FOREIGN_KEYS.items()}
 
 
 def unsound_ids(layers: Layers) -> DataFrame:

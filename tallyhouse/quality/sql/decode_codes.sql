@@ -5,7 +5,8 @@ WITH cells (column_name, raw_value, words) AS (
     SELECT 'cst_gndr', cst_gndr, MAP {'F': 'Female', 'M': 'Male'}
     FROM crm_cust_info
     UNION ALL
-    SELECT 'prd_line', prd_line, MAP {'M': 'Mountain', 'R': 'Road', 'S': 'Other Sales', 'T': 'Touring'}
+    SELECT 'prd_line', prd_line,
+        MAP {'M': 'Mountain', 'R': 'Road', 'S': 'Other Sales', 'T': 'Touring'}
     FROM crm_prd_info
     UNION ALL
     SELECT 'gen', gen, MAP {'F': 'Female', 'FEMALE': 'Female', 'M': 'Male', 'MALE': 'Male'}

@@ -46,7 +46,7 @@ class BatchedTable:
 
     def applied_batches(self) -> list[int]:
         """The numbers of the batches that storage records as applied, in order."""
-        return [folder.batch for folder in self._folders() if folder.batch is not None]
+        return sorted({folder.batch for folder in self._folders()} - {None})
 
     def apply(self, batch: int, rows: Callable[[], DataFrame], replace_all: bool = False) -> bool:
         """Store a batch's rows, unless it has been applied before. Returns whether it was new.
@@ -54,12 +54,15 @@ class BatchedTable:
         With ``replace_all``, the rows are the table's whole new contents.
         """
         applied = self.applied_batches()
-        if batch in applied:
-            return False
-        if applied and batch < applied[-1]:
+        if not applied or batch > applied[-1]:
+            self._write(rows(), _FULL if replace_all else _CHANGES, batch)
+            return True
+        # Once superseded folders are gone, the oldest full one speaks for all batches before it.
+        oldest = self._folders()[0]
+        folded_in = oldest.kind == _FULL and oldest.batch is not None and batch < oldest.batch
+        if batch not in applied and not folded_in:
             raise ValueError(f"Batch {batch} comes too late: {self.root} is at {applied[-1]}.")
-        self._write(rows(), _FULL if replace_all else _CHANGES, batch)
-        return True
+        return False
 
     def read(self, *columns: str, only: DataFrame | None = None) -> DataFrame:
         """The current rows with the named columns or all; with ``only``, just that table's keys."""
@@ -76,7 +79,12 @@ class BatchedTable:
         """Fold the changes into a new full folder, once ``min_batches`` of them have piled up."""
         _, changes = self._live_paths()
         if len(changes) >= min_batches:
-            self._write(self.read(), _FULL)
+            self._write(self.read(), _FULL, self.applied_batches()[-1])
+
+    def superseded(self) -> list[str]:
+        """The folders that the table no longer needs. Removing them is left to their owner."""
+        full, changes = self._live_paths()
+        return [folder.path for folder in self._folders() if folder.path not in (*full, *changes)]
 
     def _folders(self) -> list[_Folder]:
         folders = []

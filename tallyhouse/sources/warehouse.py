@@ -2,7 +2,7 @@
 
 Each load of a table goes to a new folder, ``<root>/<layer>/<table>/<version>``, and readers take
 the newest finished one. Replacing a table therefore happens wholly or not at all, and disturbs no
-running query. Old versions are left for the storage's retention rules.
+running query. Old versions can be listed, but removing them is left to their owner.
 """
 
 from __future__ import annotations
@@ -120,6 +120,16 @@ class Warehouse:
             for table in tables:
                 self.register(layer, table)
 
+    def superseded(self) -> list[str]:
+        """The folders, finished or not, that are older than their table's current version."""
+        old = set()
+        for layer, tables in LAYERS.items():
+            for table in tables:
+                current = self.current_version(layer, table) or ""
+                versions = files.find(self.spark, self._folder(layer, table), "[0-9]*")
+                old.update(path for path in versions if path.rpartition("/")[2] < current)
+        return sorted(old)
+
     def _folder(self, layer: str, table: str) -> str:
         return f"{self.root}/{'bronze' if _from_extract(layer, table) else layer}/{table}"
 

@@ -31,7 +31,7 @@ def _table_for(rows: DataFrame, target: str, key: str | None = None) -> BatchedT
 def fact_sales_job(
     lines: DataFrame, target: str, customers: DataFrame, products: DataFrame
 ) -> StreamJob:
-    """Clean arriving order lines, give them the keys of two finished dimensions, and append them."""
+    """Clean arriving order lines, and append them with the keys of two finished dimensions."""
     table = BatchedTable(lines.sparkSession, target, GOLD["fact_sales"])
     to_facts = partial(gold.fact_sales, customers=customers, products=products)
     return StreamJob(silver.clean_sales(lines), table, to_rows=to_facts)
@@ -96,7 +96,7 @@ def _line_rules(known_customer: Column) -> dict[str, Column]:
 
 
 def quality_monitor_job(lines: DataFrame, target: str, customers: DataFrame) -> StreamJob:
-    """Keep running counts of lines with bad dates, repaired values, or an id not in ``customers``."""
+    """Keep running counts of lines with bad dates, repairs, or an id not in ``customers``."""
     ids = customers.select(F.col("cst_id").alias("sls_cust_id"), F.lit(True).alias("_known"))
     known = Lookup(materialize(ids.distinct()), "sls_cust_id")
     rules = _line_rules(known_customer=F.col("_known").isNotNull())

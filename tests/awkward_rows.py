@@ -1,4 +1,4 @@
-"""Rows that are hard to get right. All people, orders and damaged lines are made up for the tests."""
+"""Rows that are hard to get right. Its people, orders and lines are made up for the tests."""
 
 from datetime import date, datetime
 
@@ -15,7 +15,7 @@ _CUSTOMERS = [
     (4, "T4", "ann", "weiss", "S", "M", date(2021, 1, 1)),
     (4, "T4", "ann", "weiss", "S", "M", date(2021, 1, 1)),
     (-5, "", "   ", "🌲", "S", "F", date(1, 1, 1)),
-    (2**62, "T6", "ｚ", " ", "S", "F", date(9999, 12, 31)),
+    (2**62, "T6", "ｚ", "\xa0", "S", "F", date(9999, 12, 31)),
 ]
 
 _PRODUCTS = [

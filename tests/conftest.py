@@ -59,7 +59,9 @@ def medium_folder(test_data) -> str:
 @pytest.fixture(scope="session")
 def awkward_folder(test_data, tmp_path_factory) -> str:
     """The smallest data folder, with nulls, ties, repeats and extreme values added."""
-    return write_data_folder(tmp_path_factory.mktemp("awkward"), AWKWARD_ROWS, test_data / "sf0.001")
+    return write_data_folder(
+        tmp_path_factory.mktemp("awkward"), AWKWARD_ROWS, test_data / "sf0.001"
+    )
 
 
 @pytest.fixture(scope="session")

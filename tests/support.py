@@ -31,7 +31,9 @@ ARROW_TYPES = {
 
 
 def arrow_table(schema: Schema, rows: Rows) -> pa.Table:
-    records = [row if isinstance(row, Mapping) else dict(zip(schema, row, strict=True)) for row in rows]
+    records = [
+        row if isinstance(row, Mapping) else dict(zip(schema, row, strict=True)) for row in rows
+    ]
     assert all(record.keys() <= schema.keys() for record in records)
     fields = [(name, ARROW_TYPES[data_type]) for name, data_type in schema.items()]
     return pa.Table.from_pylist(records, pa.schema(fields))
@@ -45,7 +47,9 @@ def table(spark: SparkSession, schema: Schema | str, rows: Rows) -> DataFrame:
 
 def layers_of(spark: SparkSession, **bronze: Rows) -> DerivedLayers:
     """The layers of the given raw rows; tables that are not given are empty."""
-    return DerivedLayers(lambda name: table(spark, INPUTS[name], bronze.get(name, [])), DEFAULT_AS_OF)
+    return DerivedLayers(
+        lambda name: table(spark, INPUTS[name], bronze.get(name, [])), DEFAULT_AS_OF
+    )
 
 
 def star_of(spark: SparkSession, fact: Rows, customers: Rows = (), products: Rows = ()) -> Star:

@@ -11,7 +11,7 @@ PAIR = {"key": "string", "value": "string"}
 def test_only_the_first_line_of_each_file_is_a_header(spark, tmp_path):
     (tmp_path / "recurring.csv").write_bytes(b"K,V\r\na,1\r\nK,V\r\n")
     (tmp_path / "blank_header.csv").write_bytes(b"\nb,2")
-    (tmp_path / "marked.csv").write_bytes("﻿K,V\nc,3\n".encode())
+    (tmp_path / "marked.csv").write_bytes("\ufeffK,V\nc,3\n".encode())
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"K,V\nd,4\n"))
     (tmp_path / "empty.csv").write_bytes(b"")
     for number in range(20):
@@ -23,7 +23,9 @@ def test_only_the_first_line_of_each_file_is_a_header(spark, tmp_path):
 def test_a_file_read_in_many_blocks_loses_only_its_header(spark, tmp_path):
     lines = [f"line {number}" for number in range(100)]
     (tmp_path / "long.csv").write_text("\n".join(lines))
-    read = rows_of(read_lines(spark, str(tmp_path), block_bytes=64).select("block_start", "line_text"))
+    read = rows_of(
+        read_lines(spark, str(tmp_path), block_bytes=64).select("block_start", "line_text")
+    )
     assert len({start for start, _ in read}) > 10
     assert sorted(text for _, text in read) == sorted(lines[1:])
 

@@ -30,7 +30,9 @@ def test_division_truncates_toward_zero(check):
 
 
 def test_means_skip_nulls(spark):
-    values = table(spark, "k int, v int", [(1, 10), (1, 11), (1, None), (2, -3), (2, -4), (3, None)])
+    values = table(
+        spark, "k int, v int", [(1, 10), (1, 11), (1, None), (2, -3), (2, -4), (3, None)]
+    )
     means = values.groupBy("k").agg(arithmetic.int_avg("v")).orderBy("k")
     assert rows_of(means) == [(1, 10), (2, -3), (3, None)]
 
@@ -61,7 +63,9 @@ def test_differences_count_calendar_boundaries(check):
     new_year = (date(2023, 12, 31), date(2024, 1, 1))
     almost_a_year = (date(2023, 1, 1), date(2023, 12, 31))
     check(dates.year_diff, "date date", [(*new_year, 1), (*almost_a_year, 0)])
-    check(dates.month_diff, "date date", [(*new_year, 1), (*new_year[::-1], -1), (*almost_a_year, 11)])
+    check(
+        dates.month_diff, "date date", [(*new_year, 1), (*new_year[::-1], -1), (*almost_a_year, 11)]
+    )
 
 
 def test_integer_dates_agree_with_the_calendar_on_every_month_and_day(check):
@@ -96,12 +100,24 @@ def test_birth_exactly_twelve_years_ago_stays_except_at_midnight(check, hour, bo
 def test_unknown_codes_are_dropped_but_unknown_countries_are_kept(check):
     codes = [(" f ", "Female"), ("M", "Male"), ("Male", "n/a"), ("\tF", "n/a"), (None, "n/a")]
     check(lambda code: text.decode_codes(code, silver.CRM_GENDERS), "string", codes)
-    countries = [(" de", "Germany"), ("USA", "United States"), (" ", "n/a"), (None, "n/a"), (" peru ", "peru")]
+    countries = [
+        (" de", "Germany"),
+        ("USA", "United States"),
+        (" ", "n/a"),
+        (None, "n/a"),
+        (" peru ", "peru"),
+    ]
     check(lambda value: text.normalize_values(value, silver.COUNTRIES), "string", countries)
 
 
 def test_key_cleaning(check):
-    prefixed = [("NASK1", "K1"), ("nasNASK1", "NASK1"), (" NASK1", " NASK1"), ("NAS", ""), (None, None)]
+    prefixed = [
+        ("NASK1", "K1"),
+        ("nasNASK1", "NASK1"),
+        (" NASK1", " NASK1"),
+        ("NAS", ""),
+        (None, None),
+    ]
     check(lambda key: text.strip_prefix(key, "NAS"), "string", prefixed)
     check(lambda key: text.strip_chars(key, "-"), "string", [("K--1- ", "K1 "), (None, None)])
     check(text.match_key, "string", [(" k1  ", " K1"), ("k\t", "K\t"), ("weiß", "WEISS")])
@@ -113,7 +129,9 @@ def test_leading_source_wins_unless_it_does_not_know(check):
 
 
 def test_full_name_keeps_its_space(check):
-    check(text.full_name, "string string", [("A", "B", "A B"), (None, "B", " B"), (None, None, " ")])
+    check(
+        text.full_name, "string string", [("A", "B", "A B"), (None, "B", " B"), (None, None, " ")]
+    )
 
 
 # Amount, quantity and price as delivered, then the repaired amount and price.
@@ -151,5 +169,11 @@ def test_band_boundaries(check):
 
 
 def test_customer_segment_boundaries(check):
-    cases = [(12, 5001, "VIP"), (12, 5000, "Regular"), (11, 9000, "New"), (12, None, "New"), (None, 9000, "New")]
+    cases = [
+        (12, 5001, "VIP"),
+        (12, 5000, "Regular"),
+        (11, 9000, "New"),
+        (12, None, "New"),
+        (None, 9000, "New"),
+    ]
     check(labels.customer_segment, "int bigint", cases)

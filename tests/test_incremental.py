@@ -1,6 +1,8 @@
 """Tables that change batch by batch, and the merges that keep them."""
 
+import shutil
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,7 +28,9 @@ class TestBatchedTable:
     @pytest.fixture
     def stored(self, spark, tmp_path):
         stored = BatchedTable(spark, str(tmp_path), PAIRS, key="k")
-        stored.start(lambda: table(spark, PAIRS, [(1, "old"), (1, "old"), (2, "old"), (None, "old")]))
+        stored.start(
+            lambda: table(spark, PAIRS, [(1, "old"), (1, "old"), (2, "old"), (None, "old")])
+        )
         stored.apply(5, lambda: table(spark, PAIRS, [(1, "new"), (None, "new")]))
         return stored
 
@@ -59,6 +63,16 @@ class TestBatchedTable:
         assert stored.applied_batches() == [5, 6]
         assert_rows(stored.read(), [(1, "newer"), *self.CURRENT[1:]])
 
+    def test_superseded_folders_are_not_needed(self, spark, stored, tmp_path_factory):
+        assert stored.superseded() == []
+        stored.compact()
+        unneeded = shutil.ignore_patterns(*(Path(path).name for path in stored.superseded()))
+        copy = shutil.copytree(stored.root, tmp_path_factory.mktemp("copy") / "t", ignore=unneeded)
+        trimmed = BatchedTable(spark, str(copy), PAIRS, key="k")
+        assert len(list(copy.iterdir())) == 1
+        assert not trimmed.apply(4, pytest.fail) and not trimmed.apply(5, pytest.fail)
+        assert_rows(trimmed.read(), self.CURRENT)
+
 
 def test_delivered_customer_wins_unless_older(spark, tmp_path):
     def record(cst_id, name, year, **more):
@@ -66,8 +80,13 @@ def test_delivered_customer_wins_unless_older(spark, tmp_path):
         return {"cst_id": cst_id, "cst_firstname": name, "cst_create_date": created, **more}
 
     stored = [record(n, "stored", year) for n, year in enumerate([2020, 2020, 2020, None])]
-    delivered = [record(n, None, year, delivery_no=1) for n, year in enumerate([2020, 2019, None, None, None])]
-    result = merges.upsert_customers(str(tmp_path), *feed(spark, "crm_cust_info", stored, delivered))
+    delivered = [
+        record(n, None, year, delivery_no=1)
+        for n, year in enumerate([2020, 2019, None, None, None])
+    ]
+    result = merges.upsert_customers(
+        str(tmp_path), *feed(spark, "crm_cust_info", stored, delivered)
+    )
     assert_rows(
         result.select("cst_id", "cst_firstname", "delivery_no"),
         [(0, None, 1), (1, "stored", None), (2, "stored", None), (3, None, 1), (4, None, 1)],
@@ -81,16 +100,27 @@ def test_back_dated_and_moved_versions_leave_no_gap(spark, tmp_path):
 
     stored = [version(1, "P", 2020), version(2, "P", 2022), version(3, "P", 2024)]
     delivered = [version(4, "P", 2021, delivery_no=1), version(2, "Q", 2022, delivery_no=2)]
-    history = merges.merge_product_versions(str(tmp_path), *feed(spark, "crm_prd_info", stored, delivered))
+    history = merges.merge_product_versions(
+        str(tmp_path), *feed(spark, "crm_prd_info", stored, delivered)
+    )
     assert_rows(
         history.select("prd_id", "prd_key", "prd_end_dt"),
-        [(1, "P", date(2020, 12, 31)), (4, "P", date(2023, 12, 31)), (3, "P", None), (2, "Q", None)],
+        [
+            (1, "P", date(2020, 12, 31)),
+            (4, "P", date(2023, 12, 31)),
+            (3, "P", None),
+            (2, "Q", None),
+        ],
     )
 
 
 def test_keys_never_shift_when_a_later_run_brings_smaller_ids(spark, tmp_path):
-    delivered = [{"cst_id": n, "delivery_no": d} for n, d in [(20, 1), (5, 1), (None, 1), (5, 2), (1, 2)]]
-    first_load, deliveries = feed(spark, "crm_cust_info", [{"cst_id": 20}, {"cst_id": 10}], delivered)
+    delivered = [
+        {"cst_id": n, "delivery_no": d} for n, d in [(20, 1), (5, 1), (None, 1), (5, 2), (1, 2)]
+    ]
+    first_load, deliveries = feed(
+        spark, "crm_cust_info", [{"cst_id": 20}, {"cst_id": 10}], delivered
+    )
     merges.extend_customer_keys(str(tmp_path), first_load, deliveries.where("delivery_no = 1"))
     keys = merges.extend_customer_keys(str(tmp_path), first_load, deliveries)
     assert_rows(keys, [(10, 1, None), (20, 2, None), (5, 3, 1), (1, 4, 2)])
@@ -113,6 +143,8 @@ def test_moved_order_restates_both_months_once_despite_a_stop(spark, tmp_path, m
     restarted = MonthlySales(spark, str(tmp_path))
     restarted.catch_up(*inputs)
     january, february = date(2024, 1, 1), date(2024, 2, 1)
-    assert_rows(restarted.restatements(), [(1, january, 2, 0, -20, 0, 0), (1, february, 0, 1, 7, 2, 8)])
+    assert_rows(
+        restarted.restatements(), [(1, january, 2, 0, -20, 0, 0), (1, february, 0, 1, 7, 2, 8)]
+    )
     assert_rows(restarted.summary(), [(january, 0, 0), (february, 2, 8)])
     assert_rows(restarted.lines.read("sls_ord_num", "sls_sales"), [("A", 7), ("B", 1)])

@@ -63,7 +63,9 @@ class TestClusters:
     @pytest.mark.parametrize("other_orders", [0, 9])
     def test_fewer_distinct_customers_than_clusters(self, spark, other_orders):
         values = [(-1, 0, None), (0, 0, -5), (0, other_orders, 0)]
-        clustered = rows_of(cluster_customers(table(spark, dict.fromkeys(BEHAVIOUR, "int"), values)))
+        clustered = rows_of(
+            cluster_customers(table(spark, dict.fromkeys(BEHAVIOUR, "int"), values))
+        )
         assert sorted(row[:3] for row in clustered) == [(0, 0, 0), (0, 0, 0), (0, other_orders, 0)]
         assert len({row[3] for row in clustered}) == len(set(clustered)) == 1 + bool(other_orders)
 
@@ -75,7 +77,9 @@ def scores(spark, medium_folder):
 
 class TestRepeatPurchases:
     def test_scores_rank_better_than_recency_and_are_calibrated(self, scores, medium_folder):
-        assert_rows(scores.drop_columns("score"), run_sql(medium_folder, with_dependencies(RETURNS)))
+        assert_rows(
+            scores.drop_columns("score"), run_sql(medium_folder, with_dependencies(RETURNS))
+        )
         frame = scores.to_pandas()
         returned = frame.ordered_again
         assert frame.score.between(0, 1).all()
@@ -105,21 +109,35 @@ class TestForecast:
         frame = queries.category_sales_forecast(spark, medium_folder).toArrow().to_pandas()
         assert set(frame.groupby("product_categories").size()) == {12}
         error, naive_error = (
-            (frame[guess] - frame.actual_sales).abs().sum() for guess in ("forecast_sales", "last_year_sales")
+            (frame[guess] - frame.actual_sales).abs().sum()
+            for guess in ("forecast_sales", "last_year_sales")
         )
         assert error < 0.8 * naive_error
 
     def test_growth_and_season_carry_on_whatever_really_happened(self, spark):
-        sold = [(1, 2023, 7, 100), (1, 2024, 7, 150), (1, 2025, 1, 999), (2, 2024, 1, -5), (3, 2025, 1, 1)]
+        sold = [
+            (1, 2023, 7, 100),
+            (1, 2024, 7, 150),
+            (1, 2025, 1, 999),
+            (2, 2024, 1, -5),
+            (3, 2025, 1, 1),
+        ]
         star = star_of(
             spark,
-            [{"product_key": k, "order_date": date(y, m, 9), "sales_amount": a} for k, y, m, a in sold],
+            [
+                {"product_key": k, "order_date": date(y, m, 9), "sales_amount": a}
+                for k, y, m, a in sold
+            ],
             products=[
                 {"product_key": key, "product_categories": name}
                 for key, name in enumerate(["summer", "refunded", "new"], start=1)
             ],
         )
-        expected = {(name, date(2025, m, 1)): (0, 0, 0.0) for name in ("summer", "refunded") for m in range(1, 13)}
+        expected = {
+            (name, date(2025, m, 1)): (0, 0, 0.0)
+            for name in ("summer", "refunded")
+            for m in range(1, 13)
+        }
         expected["summer", date(2025, 7, 1)] = (0, 150, 225.0)
         expected["summer", date(2025, 1, 1)] = (999, 0, 0.0)
         expected["refunded", date(2025, 1, 1)] = (0, -5, 0.0)
@@ -128,16 +146,20 @@ class TestForecast:
 
 
 class TestRecommendations:
-    def test_lists_are_new_personal_and_about_as_successful_as_best_sellers(self, spark, medium_folder):
+    def test_lists_are_new_personal_and_about_as_successful_as_best_sellers(
+        self, spark, medium_folder
+    ):
         owned, later = defaultdict(set), defaultdict(set)
-        for customer, product, early in rows_of(run_sql(medium_folder, with_dependencies(PURCHASES))):
+        purchases = run_sql(medium_folder, with_dependencies(PURCHASES))
+        for customer, product, early in rows_of(purchases):
             (owned if early else later)[customer].add(product)
         buyers = Counter(product for products in owned.values() for product in products)
         popular = sorted(buyers, key=lambda product: (-buyers[product], product))
         best_sellers = {c: [p for p in popular if p not in own][:10] for c, own in owned.items()}
 
         lists, scores = defaultdict(list), defaultdict(list)
-        for customer, rank, product, score in sorted(rows_of(queries.product_recommendations(spark, medium_folder))):
+        recommended = queries.product_recommendations(spark, medium_folder)
+        for customer, rank, product, score in sorted(rows_of(recommended)):
             lists[customer].append(product)
             scores[customer].append(score)
             assert rank == len(lists[customer])
@@ -155,13 +177,20 @@ class TestRecommendations:
     def test_a_companion_outranks_a_more_popular_product_and_short_lists_stay_short(self, spark):
         orders = [(n, ["tent", "pegs "]) for n in (1, 2, 3)] + [(n, ["map"]) for n in (3, 4, 5, 6)]
         lines = [
-            {"sls_ord_num": str(order), "sls_cust_id": customer, "sls_prd_key": product, "sls_order_dt": date(2025, 1, 1)}
+            {
+                "sls_ord_num": str(order),
+                "sls_cust_id": customer,
+                "sls_prd_key": product,
+                "sls_order_dt": date(2025, 1, 1),
+            }
             for order, (customer, products) in enumerate([*orders, (7, ["Tent", "tent", None])])
             for product in products
         ]
         lines.append({"sls_cust_id": 7, "sls_prd_key": "later", "sls_order_dt": DEFAULT_CUTOFF})
         lists = recommend_products(table(spark, LINES, lines), DEFAULT_CUTOFF)
-        assert_rows(lists.where("customer_id IN (3, 7)").drop("score"), [(7, 1, "PEGS"), (7, 2, "MAP")])
+        assert_rows(
+            lists.where("customer_id IN (3, 7)").drop("score"), [(7, 1, "PEGS"), (7, 2, "MAP")]
+        )
 
 
 class TestCategories:
@@ -172,13 +201,19 @@ class TestCategories:
         assert (test.predicted_category == test.product_categories).mean() > 0.75
 
     def test_held_out_labels_are_not_learned_and_case_does_not_matter(self, spark):
-        named = [(1, "Big Tent", "Camp"), (2, "Big Kayak", ""), (5, "KAYAK", "Secret"), (6, "tent", None)]
+        named = [
+            (1, "Big Tent", "Camp"),
+            (2, "Big Kayak", ""),
+            (5, "KAYAK", "Secret"),
+            (6, "tent", None),
+        ]
         products = [
             {"product_key": key, "product_name": name, "product_categories": category}
             for key, name, category in named
         ]
+        inferred = infer_categories(table(spark, GOLD["dim_products"], products))
         assert_rows(
-            infer_categories(table(spark, GOLD["dim_products"], products)).drop("product_categories"),
+            inferred.drop("product_categories"),
             [(1, "train", "Camp"), (2, "train", ""), (5, "test", ""), (6, "unlabelled", "Camp")],
         )
 

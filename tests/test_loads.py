@@ -32,7 +32,9 @@ def bronze_versions(warehouse):
 
 
 def breakdown(warehouse):
-    return sales_breakdown(StoredLayers(warehouse).star, ["country", "gender", "product_categories"])
+    return sales_breakdown(
+        StoredLayers(warehouse).star, ["country", "gender", "product_categories"]
+    )
 
 
 @pytest.fixture(scope="module")
@@ -131,11 +133,14 @@ def test_reloading_replaces_the_rows_behind_the_name(spark, tmp_path):
         assert_rows(spark.table(warehouse.name("bronze", "erp_loc_a101")), [("K1", country)])
         rejected = spark.table(warehouse.name("quarantine", "erp_loc_a101")).select("line_text")
         assert_rows(rejected, [(f"not a location: {country}",)])
+    assert warehouse.superseded() == [f"{warehouse.root}/bronze/erp_loc_a101/000000001"]
 
 
 def test_root_with_wildcard_characters_is_refused_before_anything_is_written(spark, tmp_path):
     with pytest.raises(ValueError, match="wildcard"):
-        Warehouse(spark, str(tmp_path / "[out]")).full_refresh("silver", "erp_loc_a101", spark.range(1))
+        Warehouse(spark, str(tmp_path / "[out]")).full_refresh(
+            "silver", "erp_loc_a101", spark.range(1)
+        )
     assert not list(tmp_path.iterdir())
 
 

@@ -77,19 +77,31 @@ class TestLookupJoin:
 
 def test_as_of_join_takes_the_latest_version_begun_by_the_day(spark):
     first, second, third = (date(2024, 1, day) for day in (1, 2, 3))
-    rows = table(spark, "k int, day date", [(1, first), (1, second), (1, third), (2, third), (None, third)])
+    rows = table(
+        spark, "k int, day date", [(1, first), (1, second), (1, third), (2, third), (None, third)]
+    )
     prices = [(1, second, 5), (1, third, None), (1, None, 9), (None, first, 7)]
     joined = joins.as_of_join(rows, table(spark, "k int, day date, price int", prices), "k", "day")
-    expected = [(1, first, None), (1, second, 5), (1, third, None), (2, third, None), (None, third, None)]
+    expected = [
+        (1, first, None),
+        (1, second, 5),
+        (1, third, None),
+        (2, third, None),
+        (None, third, None),
+    ]
     assert_rows(joined, expected)
 
 
 class TestOrdering:
     def test_keys_are_dense_and_ordered_across_ranges(self, large_scale, random):
-        values = [(random.choice([None, "a", "é", "🌲", "ｚ"]), random.randrange(99)) for _ in range(600)]
+        values = [
+            (random.choice([None, "a", "é", "🌲", "ｚ"]), random.randrange(99)) for _ in range(600)
+        ]
         values += [("a", None)] * 300
         rows = table(large_scale, "s string, n int", values).repartition(5)
-        expected = [(key, *row) for key, row in enumerate(sorted(values, key=nulls_first), start=11)]
+        expected = [
+            (key, *row) for key, row in enumerate(sorted(values, key=nulls_first), start=11)
+        ]
         keyed = ordering.surrogate_key(rows, ["s", "n"], "key", after=10)
         assert_rows(keyed, expected)
         assert "Exchange" not in physical_plan(keyed)
@@ -122,14 +134,19 @@ class TestOrdering:
 
 class TestVersions:
     def test_latest_per_key_drops_null_keys_and_lets_null_dates_lose(self, spark):
-        rows = table(spark, "k int, at int", [(1, 1), (1, 2), (1, 2), (1, None), (2, None), (None, 9)])
+        rows = table(
+            spark, "k int, at int", [(1, 1), (1, 2), (1, 2), (1, None), (2, None), (None, 9)]
+        )
         latest = versions.latest_per_key(rows, ["k"], ["at"])
         assert_rows(latest, [(1, 2), (2, None)])
         assert "row_number(), 1, Partial" in physical_plan(latest)
 
     def test_validity_equals_looking_at_the_next_version(self, large_scale, random):
         starts = [None] + [datetime(2024, 1, 1) + timedelta(hours=11 * n) for n in range(30)]
-        values = [(random.choice([None, 1, 1, 2]), random.choice(starts), random.randrange(2)) for _ in range(200)]
+        values = [
+            (random.choice([None, 1, 1, 2]), random.choice(starts), random.randrange(2))
+            for _ in range(200)
+        ]
         expected = []
         for _, group in groupby(sorted(values, key=nulls_first), key=lambda row: row[0]):
             history = list(group)
@@ -161,7 +178,11 @@ class TestComponents:
     def test_finds_long_chains_stars_and_cycles(self, spark, random):
         nodes = random.sample(range(-200, 200), 400)
         chain, star, ring = nodes[:100], nodes[100:380], nodes[380:]
-        edges = [*zip(chain, chain[1:]), *((max(star), n) for n in star), *zip(ring, ring[1:] + ring[:1])]
+        edges = [
+            *zip(chain, chain[1:]),
+            *((max(star), n) for n in star),
+            *zip(ring, ring[1:] + ring[:1]),
+        ]
         expected = [(n, min(part)) for part in (chain, star, ring) for n in part if n != min(part)]
         assert_rows(connected_components(table(spark, "a int, b int", edges * 2)), expected)
 
@@ -176,15 +197,21 @@ class TestItemsets:
     def found(session, baskets, min_baskets, max_size, block_size):
         lines = [(number, item) for number, items in enumerate(baskets) for item in items]
         rows = table(session, "b int, i int", lines + lines[:9] + [(None, 1), (1, None)])
-        sets = Baskets(rows, F.col("b"), F.col("i"), block_size).frequent_sets(min_baskets, max_size)
+        contents = Baskets(rows, F.col("b"), F.col("i"), block_size)
+        sets = contents.frequent_sets(min_baskets, max_size)
         return {tuple(items): n for items, n in rows_of(sets.select("members.item", "baskets"))}
 
     @pytest.mark.parametrize("block_size", [4, 100])
-    def test_equal_brute_force_whether_or_not_baskets_count_as_bulk(self, spark, random, block_size):
+    def test_equal_brute_force_whether_or_not_baskets_count_as_bulk(
+        self, spark, random, block_size
+    ):
         baskets = [random.sample(range(12), random.randint(1, 4)) for _ in range(60)]
         baskets += [random.sample(range(24), size) for size in (5, 7, 9, 9, 14, 24)]
         counts = Counter(
-            subset for items in baskets for n in (2, 3, 4) for subset in combinations(sorted(items), n)
+            subset
+            for items in baskets
+            for n in (2, 3, 4)
+            for subset in combinations(sorted(items), n)
         )
         expected = {subset: count for subset, count in counts.items() if count >= 3}
         assert self.found(spark, baskets, 3, 4, block_size) == expected

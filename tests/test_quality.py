@@ -15,7 +15,7 @@ def test_primary_key_must_be_unique_and_present(spark):
 
 
 def test_whitespace_means_spaces_at_either_end(spark):
-    rows = table(spark, "s string", [(" a",), ("a ",), ("a b",), ("\ta ",), ("",), (None,)])
+    rows = table(spark, "s string", [(" a",), ("a ",), ("a b",), ("\ta\xa0",), ("",), (None,)])
     assert_rows(checks.check_whitespace(rows, ["s"]), [("s", " a"), ("s", "a ")])
     assert_rows(checks.check_whitespace(rows, ["s"], allow_trailing=True), [("s", " a")])
 
@@ -26,13 +26,17 @@ def test_zero_is_not_negative(spark):
 
 
 def test_a_null_date_does_not_hide_the_other_comparison(spark):
-    rows = table(spark, "a int, b int, c int", [(2, None, 1), (2, 1, 1), (2, 2, None), (None, 1, 1)])
+    rows = table(
+        spark, "a int, b int, c int", [(2, None, 1), (2, 1, 1), (2, 2, None), (None, 1, 1)]
+    )
     assert_rows(checks.check_date_order(rows, "a", ["b", "c"]), [(2, None, 1), (2, 1, 1)])
     assert_rows(checks.check_interval(rows, "a", "b"), [(2, 1, 1)])
 
 
 def test_integer_dates_are_checked_by_range_only(spark):
-    rows = table(spark, "d int", [(0,), (18991231,), (19000101,), (20230230,), (20500102,), (None,)])
+    rows = table(
+        spark, "d int", [(0,), (18991231,), (19000101,), (20230230,), (20500102,), (None,)]
+    )
     assert_rows(checks.check_int_date(rows, ["d"]), [("d", None), ("d", 18991231), ("d", 20500102)])
 
 

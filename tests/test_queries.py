@@ -79,7 +79,9 @@ def outcomes(request, spark, awkward_folder):
 
 @pytest.fixture(scope="module")
 def warehouse_results(request, spark, awkward_warehouse):
-    return compute_ahead(request, lambda name: QUERIES[name](spark, awkward_warehouse.root).toArrow())
+    return compute_ahead(
+        request, lambda name: QUERIES[name](spark, awkward_warehouse.root).toArrow()
+    )
 
 
 def test_only_estimates_and_models_lack_a_definition():

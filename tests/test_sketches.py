@@ -37,7 +37,9 @@ ORDER_VALUES = """
 
 def test_distinct_counts_are_within_three_percent(spark, medium_folder):
     exact = rows_of(run_sql(medium_folder, with_dependencies(EXACT_COUNTS)))
-    estimated = {row[:2]: row[2:] for row in rows_of(queries.approx_distinct_customers(spark, medium_folder))}
+    estimated = {
+        row[:2]: row[2:] for row in rows_of(queries.approx_distinct_customers(spark, medium_folder))
+    }
     assert len(estimated) == len(exact)
     for grain, period, lines, *distinct in exact:
         assert estimated[grain, period][0] == lines
@@ -58,7 +60,8 @@ def test_percentiles_are_order_values_of_nearly_the_right_rank(spark, medium_fol
     for year, percentile, orders, value in estimated:
         rank, slack = orders * percentile / 100, orders / sketches.PERCENTILE_ACCURACY + 1
         assert orders == len(values[year]) and value in values[year]
-        assert bisect_left(values[year], value) - slack <= rank <= bisect_right(values[year], value) + slack
+        assert bisect_left(values[year], value) <= rank + slack
+        assert bisect_right(values[year], value) >= rank - slack
 
 
 def test_heavy_keys_are_found_among_far_more_values_than_are_tracked(spark):

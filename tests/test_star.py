@@ -67,7 +67,9 @@ def test_customer_report_takes_other_age_bands(spark):
 
 
 def test_product_report_averages_line_prices_and_keeps_undated_sales(spark):
-    lines = [{"product_key": 1, "sales_amount": a, "quantity": q} for a, q in [(10, 1), (60, 3), (5, 0)]]
+    lines = [
+        {"product_key": 1, "sales_amount": a, "quantity": q} for a, q in [(10, 1), (60, 3), (5, 0)]
+    ]
     (row,) = reports.report_products(star_of(spark, lines), DEFAULT_AS_OF).collect()
     assert (row.total_sales, row.avg_selling_price) == (75, 15.0)
     assert (row.avg_order_revenue, row.lifespan, row.avg_monthly_revenue) == (0, None, None)
@@ -80,7 +82,9 @@ def test_running_price_is_a_truncated_mean_of_truncated_means(spark):
 
 
 def test_previous_year_is_the_last_one_with_sales(spark):
-    lines = [{"order_date": date(y, 1, 1), "sales_amount": a} for y, a in [(1998, 100), (2000, 101)]]
+    lines = [
+        {"order_date": date(y, 1, 1), "sales_amount": a} for y, a in [(1998, 100), (2000, 101)]
+    ]
     assert rows_of(trends.yearly_performance(star_of(spark, lines), "product_name")) == [
         (1998, None, 100, None, None, "No change", 100, 0, "Average"),
         (2000, None, 101, 100, 1, "Increase", 100, 1, "Above Average"),
