@@ -17,7 +17,7 @@ SMOOTHING = 0.02
 
 def _terms() -> Column:
     """The words of a product's name, its line, and the order of magnitude of its cost."""
-    name = F.lower(F.coalesce("product_name", F.lit("")))
+    name = F.upper(F.coalesce("product_name", F.lit("")))
     line = F.concat_ws("=", F.lit("line"), "product_line")
     cost = F.concat_ws("=", F.lit("cost"), F.floor(F.log2(F.greatest("cost", F.lit(0)) + 1.0)))
     words = F.regexp_extract_all(name, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)

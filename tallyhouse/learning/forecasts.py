@@ -10,6 +10,9 @@ from tallyhouse.plans.star import Star
 # A few early sales can suggest any growth at all, so the yearly factor is held within these.
 GROWTH_LIMITS = (0.5, 2.0)
 
+# A month is learned from with at most this multiple of what is usual for its year and season.
+SPIKE_FACTOR = 2
+
 
 def forecast_monthly_sales(star: Star, attribute: str, year: int) -> DataFrame:
     """Forecast each month of ``year`` for every value of an attribute that sold before it.
@@ -24,7 +27,7 @@ def forecast_monthly_sales(star: Star, attribute: str, year: int) -> DataFrame:
         .totals([attribute, "order_year", "sold_month"], sales="sales_amount")
         .dropna(subset=[attribute])
     )
-    seasons = _seasons(monthly, attribute, year)
+    seasons = _seasons(_without_spikes(monthly, attribute, year), attribute, year)
 
     def yearly(column: str) -> Column:
         return F.sum(column).over(Window.partitionBy(attribute))
@@ -38,32 +41,42 @@ def forecast_monthly_sales(star: Star, attribute: str, year: int) -> DataFrame:
         F.make_date(F.lit(year), "month", F.lit(1)).alias("order_month"),
         "actual_sales",
         "last_year_sales",
-        (F.greatest(yearly("last_year_sales"), F.lit(0)) * growth * season).alias("forecast_sales"),
+        (yearly("level") * growth * season).alias("forecast_sales"),
     )
 
 
+def _without_spikes(monthly: DataFrame, attribute: str, year: int) -> DataFrame:
+    """Add ``regular``: the positive sales before ``year``, less one-off peaks like a bulk deal."""
+    known = F.when((F.col("order_year") < year) & (F.col("sales") > 0), F.col("sales"))
+    typical = F.col("typical_month")
+    season = F.median(known / typical).over(Window.partitionBy(attribute, "sold_month"))
+    capped = F.least(known, F.ceil(typical * season * SPIKE_FACTOR))
+    return monthly.withColumn(
+        "typical_month", F.median(known).over(Window.partitionBy(attribute, "order_year"))
+    ).withColumn("regular", F.when(known.isNotNull(), capped))
+
+
 def _seasons(monthly: DataFrame, attribute: str, year: int) -> DataFrame:
     """Twelve rows for each series that began before ``year``, with the sums to forecast from."""
-    sold_in, sales = F.col("order_year"), F.col("sales")
+    sold_in = F.col("order_year")
     by_month = Window.partitionBy(attribute).orderBy(sold_in * 12 + F.col("sold_month"))
-    known = (sold_in < year) & (sales > 0)
-    comparable = known & (F.col("year_ago") > 0)
 
-    def total(condition: Column, amount: Column = sales) -> Column:
+    def total(amount: str, condition: Column) -> Column:
         in_month = F.col("sold_month") == F.col("month")
-        return F.zeroifnull(F.sum(F.when(condition & in_month, amount)))
+        return F.zeroifnull(F.sum(F.when(condition & in_month, F.col(amount))))
 
     return (
-        monthly.withColumn("year_ago", F.sum(sales).over(by_month.rangeBetween(-12, -12)))
+        monthly.withColumn("year_ago", F.sum("regular").over(by_month.rangeBetween(-12, -12)))
         .withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
         .groupBy(attribute, "month")
         .agg(
             F.min(sold_in).alias("first_year"),
-            total(sold_in == year).alias("actual_sales"),
-            total(sold_in == year - 1).alias("last_year_sales"),
-            total(known).alias("history"),
-            total(comparable).alias("grown_to"),
-            total(comparable, F.col("year_ago")).alias("grown_from"),
+            total("sales", sold_in == year).alias("actual_sales"),
+            total("sales", sold_in == year - 1).alias("last_year_sales"),
+            total("regular", sold_in == year - 1).alias("level"),
+            total("regular", sold_in < year).alias("history"),
+            total("regular", F.col("year_ago").isNotNull()).alias("grown_to"),
+            total("year_ago", F.col("regular").isNotNull()).alias("grown_from"),
         )
         .where(F.col("first_year") < year)
     )

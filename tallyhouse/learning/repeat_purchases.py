@@ -28,7 +28,7 @@ def _snapshot(cutoff: Column, horizon_months: int) -> Column:
         F.datediff(cutoff, last_order) / 365,
         F.log1p(F.datediff(cutoff, F.min(day))),
         F.log1p(F.count_if(before)),
-        F.log1p(F.count_if(before & (day >= F.add_months(cutoff, -12)))),
+        F.log1p(F.count_if(before & (day >= F.add_months(cutoff, -horizon_months)))),
     )
     ordered_again = F.max(~before & (day < F.add_months(cutoff, horizon_months)))
     return F.struct(

@@ -144,6 +144,16 @@ class TestForecast:
         forecast = forecast_monthly_sales(star, "product_categories", 2025)
         assert_rows(forecast, [(*key, *values) for key, values in expected.items()])
 
+    def test_a_one_off_peak_is_not_expected_again_but_a_yearly_one_is(self, spark):
+        amounts = {(y, m): 900 if m == 12 else 100 for y in range(2021, 2025) for m in range(1, 13)}
+        amounts[2024, 3] = 50_000
+        lines = [{"order_date": date(*month, 1), "sales_amount": a} for month, a in amounts.items()]
+        star = star_of(spark, lines).derive(shop=F.lit("all"))
+        forecast = forecast_monthly_sales(star, "shop", 2025)
+        by_month = dict(rows_of(forecast.select(F.month("order_month"), "forecast_sales")))
+        assert by_month[3] < 150
+        assert by_month[12] == pytest.approx(900, rel=0.1)
+
 
 class TestRecommendations:
     def test_lists_are_new_personal_and_about_as_successful_as_best_sellers(
