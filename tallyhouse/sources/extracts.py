@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordering import offset_in_partition
 from tallyhouse.operators.shaping import union_all
+from tallyhouse.session import with_settings
 from tallyhouse.sources.schemas import BRONZE, MAX_TEXT_LENGTH, REJECTED_LINE, Schema
 
 
@@ -53,12 +54,14 @@ def read_lines(spark: SparkSession, pattern: str, block_bytes: int = _BLOCK_BYTE
     to itself, so a line's offset in its partition is its place in the block. That tells the header
     from a line that only looks like it, without a shuffle or a second pass.
     """
-    reader = spark.newSession()
-    for name, value in spark.conf.getAll.items() - reader.conf.getAll.items():
-        reader.conf.set(name, value)
-    reader.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
-    reader.conf.set("spark.sql.files.openCostInBytes", block_bytes)
-    reader.conf.unset("spark.sql.files.maxPartitionNum")
+    reader = with_settings(
+        spark,
+        {
+            "spark.sql.files.maxPartitionBytes": block_bytes,
+            "spark.sql.files.openCostInBytes": block_bytes,
+            "spark.sql.files.maxPartitionNum": 2**31 - 1,
+        },
+    )
     lines = reader.read.text(pattern, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block_start"),

@@ -10,7 +10,7 @@ import pytest
 from tallyhouse.jobs import layers as loads
 from tallyhouse.jobs.load import Load
 from tallyhouse.plans.layers import open_layers
-from tallyhouse.session import get_session
+from tallyhouse.session import get_session, with_settings
 from tallyhouse.sources.warehouse import Warehouse
 from tests.awkward_rows import AWKWARD_ROWS
 from tests.support import write_data_folder
@@ -39,10 +39,11 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def large_scale(spark):
     """A session that treats tiny tables like huge ones: no broadcasts, no merged partitions."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    return session
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    return with_settings(spark, settings)
 
 
 @pytest.fixture(scope="session")

@@ -20,6 +20,19 @@ def test_only_the_first_line_of_each_file_is_a_header(spark, tmp_path):
     assert_rows(rows, [("a", "1"), ("K", "V"), ("b", "2"), ("c", "3"), ("d", "4")])
 
 
+def test_headers_are_found_whatever_the_settings_and_leave_them_unchanged(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionNum", 1)
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    session.conf.set("spark.executor.memory", "3g")
+    session.conf.unset("spark.sql.legacy.setCommandRejectsSparkCoreConfs")
+    before = session.conf.getAll
+    for name in "abc":
+        (tmp_path / name).write_text(f"header\n{name}")
+    assert_rows(read_lines(session, str(tmp_path)).select("line_text"), [("a",), ("b",), ("c",)])
+    assert session.conf.getAll == before
+
+
 def test_a_file_read_in_many_blocks_loses_only_its_header(spark, tmp_path):
     lines = [f"line {number}" for number in range(100)]
     (tmp_path / "long.csv").write_text("\n".join(lines))
