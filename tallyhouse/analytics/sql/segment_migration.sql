@@ -1,4 +1,8 @@
-WITH years AS (SELECT DISTINCT year(sls_order_dt)::INT AS order_year FROM silver_sales),
+WITH years AS (
+    SELECT DISTINCT year(sls_order_dt)::INT AS order_year
+    FROM silver_sales
+    WHERE sls_cust_id IS NOT NULL
+),
 year_ends AS (
     SELECT
         order_year,

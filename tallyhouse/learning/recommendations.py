@@ -17,6 +17,7 @@ from tallyhouse.analytics.baskets import products_bought_together
 from tallyhouse.functions.text import match_key
 from tallyhouse.operators.joins import Lookup, join_lookups
 from tallyhouse.operators.ordering import surrogate_key, top_n_per_group
+from tallyhouse.operators.shaping import repeat_rows
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.scratch import materialize
 
@@ -25,9 +26,6 @@ from tallyhouse.sources.scratch import materialize
 MIN_CONFIDENCE = 0.05
 PRIOR_ORDERS = 10
 
-# A customer who has bought most of the catalogue is taken through it in pieces of this length.
-_RANKS_PER_PIECE = 1_000
-
 
 def recommend_products(sales: DataFrame, cutoff: date, n: int = 10) -> DataFrame:
     """For each customer, the ``n`` best products that they had not bought before ``cutoff``."""
@@ -105,13 +103,5 @@ def _rule_candidates(
 
 def _popular_candidates(customers: DataFrame, popularity: DataFrame, n: int) -> DataFrame:
     """Enough of the most popular products for ``n`` to remain, whichever the customer owns."""
-    depth, first = F.col("products") + n, F.col("first_rank")
-    last = F.least(first + (_RANKS_PER_PIECE - 1), depth)
-    ranks = (
-        customers.withColumn(
-            "first_rank", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_PIECE)))
-        )
-        .repartition("customer_id", first)
-        .select("customer_id", F.explode(F.sequence(first, last)).alias("rank"))
-    )
+    ranks = repeat_rows(customers, F.col("products") + n, "rank").drop("products")
     return join_lookups(ranks, Lookup(popularity, "rank")).dropna().drop("rank")

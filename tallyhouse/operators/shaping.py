@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import moment
 from tallyhouse.sources.schemas import LOAD_STAMP, Schema
 
+_PIECE = 10_000
+
 
 def conform_schema(rows: DataFrame, schema: Schema, max_length: int | None = None) -> DataFrame:
     """Select the declared columns by name, in their order and types.
@@ -55,6 +57,17 @@ def split_composite_key(
     )
 
 
+def repeat_rows(rows: DataFrame, times: Column, number: str) -> DataFrame:
+    """Repeat each row ``times`` times, at least once, with the copies numbered from 1.
+
+    The numbers are made piece by piece, so that a huge count never becomes one huge array.
+    """
+    first = F.col(number)
+    pieces = rows.withColumn(number, F.explode(F.sequence(F.lit(1), times, F.lit(_PIECE))))
+    last = F.least(first + (_PIECE - 1), times)
+    return pieces.withColumn(number, F.explode(F.sequence(first, last)))
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of tables that have the same column names."""
     return reduce(DataFrame.unionByName, tables)

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import Lookup, join_lookups
 from tallyhouse.operators.ordering import top_n_per_group
 
+# The versions that a key has on one day are split into at most this many groups.
+_GROUPS_PER_DAY = 1024
+
 
 def last_per_group(rows: DataFrame, groups: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The greatest row by ``order_by`` of each group. Null is a group, and the lowest value."""
@@ -30,17 +33,20 @@ def derive_validity(
 ) -> DataFrame:
     """Set ``end`` to the day before the key's next version starts, or null if none follows.
 
-    A key's versions are never sorted in one task. Only the last version of each day needs to see
-    another day, and the calendar bounds their number. All others are superseded on their own day.
+    A key's versions are never sorted in one task. They are first compared within small groups of
+    the same day, where all but the last are superseded on that day. Only the last of each group
+    goes on to see the key's other days, and the calendar bounds their number.
     """
-    versions = rows.drop(end).withColumn("_day", F.col(start).cast("date"))
-    last_of_day = last_per_group(versions, [*keys, "_day"], [start, *tie_breakers])
-    next_day = F.lead("_day").over(Window.partitionBy(*keys).orderBy("_day"))
-    return (
-        last_of_day.withColumn(end, F.date_sub(next_day, 1))
-        .unionByName(versions.exceptAll(last_of_day).withColumn(end, F.date_sub("_day", 1)))
-        .drop("_day")
+    order = [start, *tie_breakers, "_group"]
+    versions = rows.withColumns(
+        {"_day": F.col(start).cast("date"), "_group": F.spark_partition_id() % _GROUPS_PER_DAY}
     )
+    # Superseded versions keep their small group as ``_aside``, and so stay out of the key's window.
+    own_group = Window.partitionBy(*keys, "_day", "_group").orderBy(*order)
+    versions = versions.withColumn("_aside", F.lead(F.struct("_day", "_group")).over(own_group))
+    next_day = F.lead("_day").over(Window.partitionBy(*keys, "_aside").orderBy(*order))
+    successor_day = F.when(F.col("_aside").isNull(), next_day).otherwise(F.col("_day"))
+    return versions.withColumn(end, F.date_sub(successor_day, 1)).drop("_day", "_group", "_aside")
 
 
 def current_rows(rows: DataFrame, end: str) -> DataFrame:

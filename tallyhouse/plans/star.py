@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import Lookup, join_lookups
 from tallyhouse.operators.ordering import surrogate_key
+from tallyhouse.operators.shaping import repeat_rows
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.scratch import materialize
 
@@ -74,7 +75,7 @@ class DerivedDimension:
         if wanted:
             return Lookup(materialize(self._rows.select(link, *wanted)), self.link)
         repeated = self._rows.groupBy(link).count().where(F.col("count") > 1).dropna()
-        copies = repeated.select(self.link, F.explode(F.sequence(F.lit(1), "count")))
+        copies = repeat_rows(repeated, F.col("count"), "copy")
         return Lookup(materialize(copies).select(self.link), self.link)
 
 

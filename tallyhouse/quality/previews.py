@@ -123,9 +123,10 @@ def prefer_source(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_per_key(spark: SparkSession, folder: str) -> DataFrame:
-    """The customer records that a load discards: superseded, repeated or without an id."""
+    """The record that is kept of each customer who has several, and the ``row_count`` of all."""
     raw = open_layers(spark, folder).bronze("crm_cust_info")
-    return silver.standardize_customers(raw).exceptAll(silver.clean_customers(raw))
+    repeated = _counted(raw, "cst_id").where(F.col("row_count") > 1)
+    return silver.clean_customers(raw).join(repeated, "cst_id")
 
 
 def derive_validity(spark: SparkSession, folder: str) -> DataFrame:

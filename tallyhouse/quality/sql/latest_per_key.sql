@@ -1,3 +1,4 @@
-SELECT * FROM standardized_customer_records
-EXCEPT ALL
-SELECT * EXCLUDE (dwh_create_date) FROM silver_customers
+SELECT * EXCLUDE (dwh_create_date)
+FROM silver_customers
+JOIN (SELECT cst_id, count(*) AS row_count FROM crm_cust_info GROUP BY ALL) USING (cst_id)
+WHERE row_count > 1

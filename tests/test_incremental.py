@@ -58,7 +58,7 @@ class TestBatchedTable:
 
     def test_compacting_keeps_the_rows_and_the_record(self, spark, stored):
         stored.compact()
-        assert all(".full/" in path for path in stored.read().inputFiles())
+        assert all(".full.5/" in path for path in stored.read().inputFiles())
         stored.apply(6, lambda: table(spark, PAIRS, [(1, "newer")]))
         assert stored.applied_batches() == [5, 6]
         assert_rows(stored.read(), [(1, "newer"), *self.CURRENT[1:]])

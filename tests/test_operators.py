@@ -155,6 +155,12 @@ class TestVersions:
         rows = table(large_scale, "k int, start timestamp_ntz, n int", values)
         assert_rows(versions.derive_validity(rows, ["k"], "start", "end", ["n"]), expected)
 
+    def test_validity_keeps_a_hot_key_out_of_a_single_task(self, large_scale):
+        start = F.date_add(F.lit(date(2024, 1, 1)), (F.col("id") % 10).cast("int"))
+        rows = large_scale.range(8000, numPartitions=8).withColumns({"k": F.lit(1), "start": start})
+        closed = versions.derive_validity(rows, ["k"], "start", "end", ["id"])
+        assert largest_share_of_a_task(closed.where("end IS NOT NULL")) < 0.3
+
 
 class TestShaping:
     def test_conforming_selects_orders_and_casts(self, spark):
@@ -168,6 +174,12 @@ class TestShaping:
         with pytest.raises(PySparkException, match="name holds more than 3"):
             shaping.conform_schema(rows, {"name": "string"}, max_length=3).collect()
 
+    def test_copies_are_numbered_without_gaps_across_pieces(self, spark):
+        counts = (1, 10_000, 20_001)
+        rows = table(spark, "n bigint", [(n,) for n in counts])
+        expected = [(n, copy) for n in counts for copy in range(1, n + 1)]
+        assert_rows(shaping.repeat_rows(rows, F.col("n"), "copy"), expected)
+
     def test_every_part_is_cut_from_the_original_key(self, spark):
         rows = table(spark, "key string", [("AB-CD-123",), ("AB",), (None,)])
         parts = shaping.split_composite_key(rows, "key", {"key": (7, None), "head": (1, 5)})
