@@ -34,10 +34,10 @@ KEY_METRICS = {
 
 def fact_measures(star: Star, *names: str) -> DataFrame:
     """One row with the named :data:`FACT_MEASURES`, all from a single pass over the fact."""
-    wanted = {name: FACT_MEASURES[name] for name in names}
-    return star.sales(*(column for _, column in wanted.values())).agg(
-        *(aggregate(column).alias(name) for name, (aggregate, column) in wanted.items())
-    )
+    aggregates, columns = zip(*(FACT_MEASURES[name] for name in names))
+    lines = star.sales(*columns, exact_repeats=set(aggregates) != {F.count_distinct})
+    figures = (aggregate(column) for aggregate, column in zip(aggregates, columns))
+    return lines.agg(*figures).toDF(*names)
 
 
 def dimension_size(dimension: Dimension, name: str) -> DataFrame:
@@ -60,13 +60,13 @@ def key_metrics(star: Star) -> DataFrame:
 
 def revenue_by(star: Star, by: Sequence[str], name: str = "total_revenue") -> DataFrame:
     """Revenue for each combination of attributes that sold, highest first."""
-    return star.totals(by, **{name: "sales_amount"}).orderBy(F.desc(name))
+    return star.totals(by, **{name: "sales_amount"}).orderBy(F.desc(name), *by)
 
 
 def sales_and_units_by(star: Star, by: Sequence[str]) -> DataFrame:
     """``total_sales`` and ``sold_items`` for each combination of attributes, best-selling first."""
     totals = star.totals(by, total_sales="sales_amount", sold_items="quantity")
-    return totals.orderBy(F.desc("total_sales"))
+    return totals.orderBy(F.desc("total_sales"), *by)
 
 
 def sales_breakdown(star: Star, by: Sequence[str]) -> DataFrame:
@@ -91,5 +91,5 @@ def share_of_sales(star: Star, attribute: str) -> DataFrame:
         .withColumn(
             "percentage_of_total", percent_label(F.col("total_sales"), F.col("overall_sales"))
         )
-        .orderBy(F.desc("total_sales"))
+        .orderBy(F.desc("total_sales"), attribute)
     )

@@ -32,7 +32,7 @@ def lowest_revenue(star: Star, by: Sequence[str], n: int) -> DataFrame:
 def fewest_order_customers(star: Star, n: int) -> DataFrame:
     """The ``n`` customers with the fewest distinct orders, among those who ordered."""
     orders = (
-        star.sales("customer_key", "order_number")
+        star.sales("customer_key", "order_number", exact_repeats=False)
         .groupBy("customer_key")
         .agg(F.count_distinct("order_number").alias("total_orders"))
         .join(star.customers.select(*CUSTOMER), "customer_key", "left")

@@ -11,11 +11,11 @@ from tallyhouse.quality.profiles import table_profile
 from tallyhouse.sources.extracts import rejected_lines
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.schemas import GOLD
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import TrialWarehouse
 
 
 def _stored_silver(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    warehouse = Warehouse.temporary(spark)
+    warehouse = TrialWarehouse(spark)
     warehouse.full_refresh("silver", table, open_layers(spark, folder).silver(table))
     return warehouse.table("silver", table)
 
@@ -53,7 +53,7 @@ def silver_categories(spark: SparkSession, folder: str) -> DataFrame:
 def load_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Load all six silver tables and return the load log, with a last row for the total."""
     source = open_layers(spark, folder)
-    load = Load(Warehouse.temporary(spark), source.as_of)
+    load = Load(TrialWarehouse(spark), source.as_of)
     jobs.load_silver(load, source.bronze)
     return load.log().select("layer", "table_name", "status", "source_rows", "row_count", "seconds")
 
@@ -61,14 +61,14 @@ def load_silver(spark: SparkSession, folder: str) -> DataFrame:
 def publish_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the star and both reports, then read each by its name and measure it."""
     source = open_layers(spark, folder)
-    warehouse = Warehouse.temporary(spark)
+    warehouse = TrialWarehouse(spark)
     jobs.publish_gold(Load(warehouse, source.as_of), source.silver)
     return table_profile({table: spark.table(warehouse.name("gold", table)) for table in GOLD})
 
 
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return the captured CSV lines that do not fit their table, with the reason."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = TrialWarehouse(spark)
     rejected = rejected_lines(read_input(spark, folder, "extract_lines"))
     warehouse.full_refresh("quarantine", "extract_lines", rejected)
     return warehouse.table("quarantine", "extract_lines")

@@ -103,5 +103,5 @@ def _rule_candidates(
 
 def _popular_candidates(customers: DataFrame, popularity: DataFrame, n: int) -> DataFrame:
     """Enough of the most popular products for ``n`` to remain, whichever the customer owns."""
-    ranks = repeat_rows(customers, F.col("products") + n, "rank").drop("products")
+    ranks = materialize(repeat_rows(customers, F.col("products") + n, "rank").drop("products"))
     return join_lookups(ranks, Lookup(popularity, "rank")).dropna().drop("rank")

@@ -123,9 +123,10 @@ def _blocked_pairs(exposed: DataFrame, block_size: int) -> DataFrame:
             F.explode(F.sequence(F.lit(0), blocks - 1)).alias(other_block),
         )
 
+    # Spark would estimate a side's size from before its rows are repeated, and might broadcast it.
     return (
         side("a", "block_a", "block_b")
-        .join(side("b", "block_b", "block_a"), ["basket", "block_a", "block_b"])
+        .join(side("b", "block_b", "block_a").hint("merge"), ["basket", "block_a", "block_b"])
         .where(F.col("a") < F.col("b"))
         .select("a", "b", F.lit(1).alias("baskets"))
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -21,7 +22,7 @@ _SALT = "_salt"
 _MATCHED = "_matched"
 
 # The approximate number of rows of each hot key, by the key's hash.
-HotKeys = dict[int, int]
+HotKeys = Counter[int]
 
 
 class Lookup(NamedTuple):
@@ -52,7 +53,7 @@ def hot_keys(rows: DataFrame, keys: Iterable[str]) -> dict[str, HotKeys]:
         return {}
     total, *found = rows.agg(F.count("*"), *sketches.values()).first()
     return {
-        key: {value: count for value, count in entries or () if count >= total * HOT_SHARE}
+        key: Counter({value: n for value, n in entries or () if n >= total * HOT_SHARE})
         for key, entries in zip(sketches, found)
     }
 
@@ -63,24 +64,22 @@ def join_lookups(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     Spark broadcasts the lookups that are small enough. The others are joined by shuffle, with the
     hot keys of either side spread over all partitions.
     """
-    large = [at for at, lookup in enumerate(lookups) if not fits_broadcast(lookup.table)]
-    probes = [(rows, {lookups[at].on for at in large})]
-    probes += [(_with_key(lookups[at]), {lookups[at].on}) for at in large]
+    keyed = [Lookup(table.where(table[on].isNotNull()), on) for table, on in lookups]
+    large = [lookup for lookup in keyed if not fits_broadcast(lookup.table)]
+    probes = [(rows, {on for _, on in large}), *((table, [on]) for table, on in large)]
     in_rows, *in_tables = in_parallel(rows.sparkSession, lambda probe: hot_keys(*probe), probes)
     in_table = dict(zip(large, in_tables))
-    for at, lookup in enumerate(lookups):
-        on = lookup.on
-        if at in large:
-            rows = _salted_join(rows, _with_key(lookup), on, in_rows[on], in_table[at][on])
+    for lookup in keyed:
+        table, on = lookup
+        if lookup in in_table:
+            rows = _salted_join(rows, table, on, in_rows[on], in_table[lookup][on])
+            # A key that was hot in the lookup is hot in the rows from now on.
+            in_rows[on] |= in_table[lookup][on]
         else:
-            rows = rows.join(lookup.table, on, "left")
+            rows = rows.join(table, on, "left")
     return rows
 
 
-def _with_key(lookup: Lookup) -> DataFrame:
-    return lookup.table.where(F.col(lookup.on).isNotNull())
-
-
 def _salted_join(
     rows: DataFrame, table: DataFrame, on: str, in_rows: HotKeys, in_table: HotKeys
 ) -> DataFrame:
@@ -89,7 +88,7 @@ def _salted_join(
         raise TypeError(f"Both sides of the join must hold {on} in the same type.")
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _SALTS_PER_PARTITION
     # A key is split only if it has a row per salt, so the repeats never outnumber the result.
-    of_rows = [key for key, n in in_rows.items() if n >= max(salts, in_table.get(key, 0))]
+    of_rows = [key for key, n in in_rows.items() if n >= max(salts, in_table[key])]
     of_table = [key for key, n in in_table.items() if n >= salts and key not in of_rows]
     if not of_rows and not of_table:
         return rows.join(table, on, "left")

@@ -118,7 +118,7 @@ def customer_dimension(silver: Callable[[str], DataFrame]) -> DerivedDimension:
         lambda: describe_customers(
             silver("crm_cust_info"), silver("erp_cust_az12"), silver("erp_loc_a101")
         ),
-        key="customer_key",
+        columns=list(GOLD["dim_customers"]),
         key_order=CUSTOMER_KEY_ORDER,
         natural_key=F.col("customer_id"),
         link=_CUSTOMER_LINK,
@@ -129,7 +129,7 @@ def product_dimension(silver: Callable[[str], DataFrame]) -> DerivedDimension:
     """The product dimension of the silver tables, which ``silver`` returns by name."""
     return DerivedDimension(
         lambda: describe_products(silver("crm_prd_info"), silver("erp_px_cat_g1v2")),
-        key="product_key",
+        columns=list(GOLD["dim_products"]),
         key_order=PRODUCT_KEY_ORDER,
         natural_key=match_key("product_number"),
         link=_PRODUCT_LINK,

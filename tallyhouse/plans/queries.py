@@ -17,7 +17,7 @@ def table_scan(
 ) -> DataFrame:
     """Any ``layer.table`` for inspection, sorted if wanted; by default the catalogue by number."""
     rows = open_layers(spark, folder).table(table)
-    return rows.orderBy(*order_by) if order_by else rows
+    return rows.orderBy(*order_by, *rows.columns) if order_by else rows
 
 
 def dim_customers(spark: SparkSession, folder: str) -> DataFrame:

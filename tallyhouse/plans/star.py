@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,63 +21,76 @@ from tallyhouse.session import in_parallel
 from tallyhouse.sources.scratch import materialize
 
 
-@dataclass
+@dataclass(eq=False)
 class StoredDimension:
     """A published dimension, to which the fact points by the unique surrogate ``key``."""
 
     rows: DataFrame
     key: str
+    multiplies: ClassVar[bool] = False
 
     def select(self, *columns: str) -> DataFrame:
         """The named columns of all dimension rows."""
         return self.rows.select(*columns)
 
-    def lookup(self, columns: Sequence[str]) -> Lookup | None:
-        """What the fact must be joined with to get its share of ``columns``, if anything."""
-        wanted = [name for name in columns if name in self.rows.columns and name != self.key]
-        return Lookup(self.rows.select(self.key, *wanted), self.key) if wanted else None
+    def supplies(self, columns: Sequence[str]) -> list[str]:
+        """Those of the columns that the fact must get from this dimension."""
+        return [name for name in columns if name in self.rows.columns and name != self.key]
+
+    def lookup(self, columns: Sequence[str]) -> Lookup:
+        """What the fact must be joined with to get this dimension's share of the columns."""
+        return Lookup(self.rows.select(self.key, *self.supplies(columns)), self.key)
 
 
-@dataclass
+@dataclass(eq=False)
 class DerivedDimension:
-    """A dimension that is built when asked for, and numbered only if its ``key`` is asked for.
+    """A dimension that is built when asked for, and numbered only if its key is asked for.
 
-    Order lines find their rows by ``natural_key``, which they carry in the column ``link``.
+    ``columns`` starts with that key, and ``build`` gives all the others. Order lines find their
+    rows by ``natural_key``, which they carry in the column ``link``. A natural key with several
+    rows multiplies its lines, whether or not any column of the dimension is wanted.
     """
 
     build: Callable[[], DataFrame]
-    key: str
+    columns: Sequence[str]
     key_order: Sequence[str]
     natural_key: Column
     link: str
-
-    @cached_property
-    def _rows(self) -> DataFrame:
-        return self.build()
-
-    @cached_property
-    def _numbered(self) -> DataFrame:
-        return surrogate_key(self._rows, self.key_order, self.key)
+    multiplies: ClassVar[bool] = True
 
     def select(self, *columns: str) -> DataFrame:
         """The named columns of all dimension rows."""
-        return (self._numbered if self.key in columns else self._rows).select(*columns)
+        return self._rows_with(columns).select(*columns)
+
+    def supplies(self, columns: Sequence[str]) -> list[str]:
+        """Those of the columns that order lines must get from this dimension."""
+        return [name for name in columns if name in self.columns]
 
     def lookup(self, columns: Sequence[str]) -> Lookup:
-        """What order lines must be joined with to get this dimension's share of ``columns``.
+        """What order lines must be joined with to get this dimension's share of the columns.
 
-        A natural key with several rows multiplies its lines, so there is a join even when no
-        column is wanted. It then needs only those few keys.
+        If it has no share, only the few natural keys with several rows are needed.
         """
-        link = self.natural_key.alias(self.link)
-        wanted = [name for name in columns if name in self._rows.columns]
-        if self.key in columns:
-            return Lookup(self._numbered.select(link, self.key, *wanted), self.link)
-        if wanted:
-            return Lookup(materialize(self._rows.select(link, *wanted)), self.link)
-        repeated = self._rows.groupBy(link).count().where(F.col("count") > 1).dropna()
-        copies = repeat_rows(repeated, F.col("count"), "copy")
-        return Lookup(materialize(copies).select(self.link), self.link)
+        wanted, link = self.supplies(columns), self.natural_key.alias(self.link)
+        rows = self._rows_with(wanted)
+        table = rows.select(link, *wanted)
+        if not wanted:
+            repeated = table.dropna().groupBy(self.link).count().where(F.col("count") > 1)
+            table = repeat_rows(repeated, F.col("count"), "copy")
+        # Numbering has stored the rows already; either way Spark learns their true size.
+        stored = materialize(table) if rows is self._unnumbered else table
+        return Lookup(stored.select(self.link, *wanted), self.link)
+
+    def _rows_with(self, columns: Sequence[str]) -> DataFrame:
+        return self._numbered if self.columns[0] in columns else self._unnumbered
+
+    @cached_property
+    def _unnumbered(self) -> DataFrame:
+        return self.build()
+
+    @cached_property
+    def _numbered(self) -> DataFrame:
+        return surrogate_key(self._unnumbered, self.key_order, self.columns[0])
 
 
 Dimension = StoredDimension | DerivedDimension
@@ -106,16 +120,20 @@ class Star:
         """The star of the lines that have an order date, with its year and month."""
         return self.where(F.col("order_date").isNotNull()).with_periods()
 
-    def sales(self, *columns: str) -> DataFrame:
-        """Every fact row, with the named columns of the fact and of either dimension."""
-        lookups = self._lookups(columns)
+    def sales(self, *columns: str, exact_repeats: bool = True) -> DataFrame:
+        """Every fact row, with the named columns of the fact and of either dimension.
+
+        Distinct counts can do without ``exact_repeats``. The same rows then occur, but perhaps less
+        often, because a dimension that supplies no column is not joined just to multiply them.
+        """
+        lookups = self._lookups(columns, exact_repeats)
         return join_lookups(self._narrow_lines(columns, lookups), *lookups).select(*columns)
 
     def totals(self, by: Sequence[str], **amounts: Column | str) -> DataFrame:
         """Sum amounts of the fact per combination of ``by``, columns of the fact or a dimension.
 
-        Where just one dimension describes the groups, lines are summed per key before they meet
-        it, so that the join sees one row for a best seller rather than all its lines.
+        Unless both dimensions describe the groups, lines are summed per key before the last join,
+        which then sees one row for a best seller rather than all its lines.
         """
         lookups = self._lookups(by)
         measured = self.derive(
@@ -123,21 +141,20 @@ class Star:
         )
         rows = measured._narrow_lines([*by, *amounts], lookups)
         sums = [F.sum(name).alias(name) for name in amounts]
-        describing = [lookup for lookup in lookups if lookup.table.columns != [lookup.on]]
-        if len(describing) != 1:
+        if not lookups or (self.customers.supplies(by) and self.products.supplies(by)):
             return join_lookups(rows, *lookups).groupBy(*by).agg(*sums)
-        (last,) = describing
-        rows = join_lookups(rows, *(lookup for lookup in lookups if lookup is not last))
+        *others, last = lookups
+        rows = join_lookups(rows, *others)
         per_key = rows.groupBy(*(name for name in rows.columns if name in (last.on, *by)))
         return per_key.agg(*sums).join(last.table, last.on, "left").groupBy(*by).agg(*sums)
 
-    def _lookups(self, columns: Sequence[str]) -> list[Lookup]:
-        lookups = in_parallel(
-            self.lines.sparkSession,
-            lambda dimension: dimension.lookup(columns),
-            [self.products, self.customers],
-        )
-        return [lookup for lookup in lookups if lookup]
+    def _lookups(self, columns: Sequence[str], exact_repeats: bool = True) -> list[Lookup]:
+        """The joins that the columns need, prepared side by side. Mere multipliers come first."""
+        dimensions = (self.products, self.customers)
+        joined = [each for each in dimensions if each.supplies(columns)]
+        if exact_repeats:
+            joined[:0] = [each for each in dimensions if each.multiplies and each not in joined]
+        return in_parallel(self.lines.sparkSession, lambda each: each.lookup(columns), joined)
 
     def _narrow_lines(self, columns: Sequence[str], lookups: Sequence[Lookup]) -> DataFrame:
         needed = {*columns, *(lookup.on for lookup in lookups)}

@@ -7,6 +7,7 @@ running query. Old versions can be listed, but removing them is left to their ow
 
 from __future__ import annotations
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,9 @@ from tallyhouse.sources.scratch import scratch_folder
 # A bronze table and its rejected lines are the two partitions of a single write.
 _EXTRACT_LAYERS = ("bronze", "quarantine")
 
+# The table property by which a warehouse recognises its own names in the catalog.
+_OWNER = "'tallyhouse.root'"
+
 
 class Warehouse:
     """The bronze, quarantine, silver and gold tables under one root folder.
@@ -29,15 +33,12 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = "") -> None:
+        if not re.fullmatch(r"\w*", prefix, re.ASCII):
+            raise ValueError(f"A prefix may hold only letters, digits and underscores: {prefix!r}")
         self.spark = spark
         self.root = files.qualified(spark, root)
         self.prefix = prefix
 
-    @classmethod
-    def temporary(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse in scratch space, whose names clash with no other's."""
-        return cls(spark, scratch_folder(spark, "warehouse"), f"trial_{uuid4().hex[:12]}_")
-
     def name(self, layer: str, table: str) -> str:
         """The name under which SQL finds a table."""
         return f"{self.prefix}{layer}.{table}"
@@ -101,18 +102,8 @@ class Warehouse:
     def register(self, layer: str, table: str) -> None:
         """Point a table's name at its current version, creating the layer and name if missing."""
         version = self.current_version(layer, table)
-        if version is None:
-            return
-        name, location = self.name(layer, table), _quoted(self._location(layer, table, version))
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {self.prefix}{layer} "
-            f"LOCATION {_quoted(f'{self.root}/{layer}')}"
-        )
-        if self.spark.catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-        else:
-            columns = ddl(LAYERS[layer][table])
-            self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {location}")
+        if version is not None:
+            self._bind_name(layer, table, version)
 
     def register_all(self) -> None:
         """Make every loaded table known to a session whose catalog does not persist."""
@@ -130,6 +121,21 @@ class Warehouse:
                 old.update(path for path in versions if path.rpartition("/")[2] < current)
         return sorted(old)
 
+    def _bind_name(self, layer: str, table: str, version: str) -> None:
+        sql, name = self.spark.sql, self.name(layer, table)
+        location = f"LOCATION {_quoted(self._location(layer, table, version))}"
+        if not self.spark.catalog.tableExists(name):
+            home = _quoted(f"{self.root}/{layer}")
+            sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}{layer} LOCATION {home}")
+            sql(
+                f"CREATE TABLE {name} ({ddl(LAYERS[layer][table])}) USING parquet {location} "
+                f"TBLPROPERTIES ({_OWNER} = {_quoted(self.root)})"
+            )
+        elif sql(f"SHOW TBLPROPERTIES {name} ({_OWNER})").first()["value"] == self.root:
+            sql(f"ALTER TABLE {name} SET {location}")
+        else:
+            raise ValueError(f"{name} does not belong to {self.root}; choose another prefix.")
+
     def _folder(self, layer: str, table: str) -> str:
         return f"{self.root}/{'bronze' if _from_extract(layer, table) else layer}/{table}"
 
@@ -138,6 +144,21 @@ class Warehouse:
         return f"{folder}/layer={layer}" if _from_extract(layer, table) else folder
 
 
+class TrialWarehouse(Warehouse):
+    """A warehouse in scratch space. Its names are temporary views, so it leaves nothing behind."""
+
+    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+        root = root or scratch_folder(spark, "warehouse")
+        super().__init__(spark, root, f"trial_{uuid4().hex[:12]}_")
+
+    def name(self, layer: str, table: str) -> str:
+        """The name under which SQL finds a table in this session."""
+        return f"{self.prefix}{layer}_{table}"
+
+    def _bind_name(self, layer: str, table: str, version: str) -> None:
+        self.table(layer, table, version).createOrReplaceTempView(self.name(layer, table))
+
+
 def _from_extract(layer: str, table: str) -> bool:
     return layer in _EXTRACT_LAYERS and table in BRONZE
 

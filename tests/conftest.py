@@ -11,7 +11,7 @@ from tallyhouse.jobs import layers as loads
 from tallyhouse.jobs.load import Load
 from tallyhouse.plans.layers import open_layers
 from tallyhouse.session import get_session, with_settings
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import TrialWarehouse
 from tests.awkward_rows import AWKWARD_ROWS
 from tests.support import write_data_folder
 
@@ -66,9 +66,9 @@ def awkward_folder(test_data, tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session")
-def awkward_warehouse(spark, awkward_folder) -> Warehouse:
+def awkward_warehouse(spark, awkward_folder) -> TrialWarehouse:
     """Silver and gold of the awkward folder, stored."""
-    source, warehouse = open_layers(spark, awkward_folder), Warehouse.temporary(spark)
+    source, warehouse = open_layers(spark, awkward_folder), TrialWarehouse(spark)
     load = Load(warehouse, source.as_of)
     loads.load_silver(load, source.bronze)
     loads.publish_gold(load)

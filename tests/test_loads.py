@@ -12,7 +12,7 @@ from tallyhouse.plans.layers import StoredLayers, open_layers
 from tallyhouse.quality.profiles import bronze_profile
 from tallyhouse.sources.load_log import read_log
 from tallyhouse.sources.schemas import BRONZE, LAYERS
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import TrialWarehouse, Warehouse
 from tests.sample_extracts import write_extracts
 from tests.support import assert_rows, rows_of
 
@@ -102,6 +102,15 @@ def test_another_catalog_can_learn_the_names_from_storage(spark, resumed):
     assert_rows(spark.table("second_gold.fact_sales"), spark.table("shop_gold.fact_sales"))
 
 
+def test_names_of_another_warehouse_are_not_taken_over(spark, resumed, tmp_path):
+    rows = resumed.warehouse.table("silver", "erp_loc_a101")
+    with pytest.raises(ValueError, match="choose another prefix"):
+        Warehouse(spark, str(tmp_path), "shop_").full_refresh(
+            "silver", "erp_loc_a101", rows.limit(0)
+        )
+    assert_rows(spark.table("shop_silver.erp_loc_a101"), rows)
+
+
 def test_failure_in_the_middle_of_a_write_leaves_the_old_table(resumed):
     before = bronze_versions(resumed.warehouse)
     with pytest.raises(LoadError, match="bronze.crm_cust_info"):
@@ -126,7 +135,7 @@ def test_half_published_gold_is_never_seen(spark, resumed):
 
 
 def test_reloading_replaces_the_rows_behind_the_name(spark, tmp_path):
-    warehouse, extract = Warehouse.temporary(spark), tmp_path / "locations.csv"
+    warehouse, extract = Warehouse(spark, str(tmp_path), "twice_"), tmp_path / "locations.csv"
     for country in ("Peru", "Chile"):
         extract.write_text(f"header\nK1,{country}\nnot a location: {country}")
         loads.ingest_extract(warehouse, "erp_loc_a101", str(extract))
@@ -146,4 +155,4 @@ def test_root_with_wildcard_characters_is_refused_before_anything_is_written(spa
 
 def test_unloaded_table_is_an_error_rather_than_empty(spark):
     with pytest.raises(LookupError, match="has not been loaded"):
-        Warehouse.temporary(spark).table("silver", "crm_cust_info")
+        TrialWarehouse(spark).table("silver", "crm_cust_info")

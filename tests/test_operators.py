@@ -58,6 +58,12 @@ class TestLookupJoin:
         lookup = table(large_scale, "k int, n int", [(1 if n % 2 else n, n) for n in range(8000)])
         assert largest_share_of_a_task(join_lookups(rows, Lookup(lookup, "k"))) < 0.3
 
+    def test_spreads_a_key_that_an_earlier_lookup_made_hot(self, large_scale):
+        rows = table(large_scale, "k int", [(k,) for k in range(2000)])
+        multiplying = Lookup(table(large_scale, "k int, n int", [(1, n) for n in range(2000)]), "k")
+        plain = Lookup(table(large_scale, "k int", [(k,) for k in range(2000)]), "k")
+        assert largest_share_of_a_task(join_lookups(rows, multiplying, plain)) < 0.3
+
     def test_broadcasts_only_within_the_size_limit(self, spark):
         assert joins.fits_broadcast(spark.range(10))
         assert not joins.fits_broadcast(spark.range(10**9))
