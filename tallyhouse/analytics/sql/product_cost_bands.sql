@@ -1,7 +1,11 @@
-SELECT cost_range, count(*) AS total_product
+SELECT
+    CASE
+        WHEN cost < 100 THEN 'Below 100'
+        WHEN cost <= 500 THEN '100-500'
+        WHEN cost <= 1000 THEN '500-1000'
+        ELSE 'Above 1000'
+    END AS cost_range,
+    count(*) AS total_product
 FROM dim_products
-ASOF JOIN (
-    VALUES ('Below 100', -2147483648), ('100-500', 100), ('500-1000', 501), ('Above 1000', 1001)
-) AS bands (cost_range, lowest) ON cost >= lowest
 GROUP BY ALL
 ORDER BY total_product DESC, cost_range

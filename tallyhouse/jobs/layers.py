@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -11,8 +12,7 @@ from tallyhouse.jobs.load import Counts, Load
 from tallyhouse.plans import reports
 from tallyhouse.plans.layers import DerivedLayers, StoredLayers, Tables
 from tallyhouse.plans.silver import silver_table
-from tallyhouse.sources.extracts import EXTRACT_FILES, fail_on_rejected, read_extract
-from tallyhouse.sources.files import literally
+from tallyhouse.sources.extracts import EXTRACT_FILES, fail_on_rejected, find_extracts, read_extract
 from tallyhouse.sources.schemas import BRONZE, GOLD
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -22,13 +22,20 @@ _REPORTS = {
 }
 
 
-def ingest_extract(warehouse: Warehouse, table: str, pattern: str, strict: bool = False) -> Counts:
-    """Replace one bronze table by the CSV files that match a glob pattern, cleaning no value.
+def ingest_extract(
+    warehouse: Warehouse,
+    table: str,
+    source: str,
+    patterns: Mapping[str, str] = EXTRACT_FILES,
+    strict: bool = False,
+) -> Counts:
+    """Replace one bronze table by its CSV files below ``source``, cleaning no value.
 
     Lines that do not fit go to the table of the same name in the quarantine layer; with ``strict``
-    they fail the load instead. Finding no file is an error, lest a late extract empty the table.
+    they fail the load instead.
     """
-    lines = read_extract(warehouse.spark, pattern, BRONZE[table])
+    paths = find_extracts(warehouse.spark, source, patterns[table])
+    lines = read_extract(warehouse.spark, BRONZE[table], *paths)
     if strict:
         lines = fail_on_rejected(lines)
     stored, rejected = warehouse.replace_extract(table, lines)
@@ -39,12 +46,10 @@ def load_bronze(
     load: Load, source: str, patterns: Mapping[str, str] = EXTRACT_FILES, strict: bool = False
 ) -> None:
     """Replace the six bronze tables by the extracts that ``patterns`` find below ``source``."""
-
-    def load_table(table: str) -> Counts:
-        pattern = f"{literally(source)}/{patterns[table]}"
-        return ingest_extract(load.warehouse, table, pattern, strict)
-
-    load.run_layer("bronze", load_table)
+    ingest = partial(
+        ingest_extract, load.warehouse, source=source, patterns=patterns, strict=strict
+    )
+    load.run_layer("bronze", ingest)
 
 
 def load_silver(load: Load, bronze: Tables | None = None) -> None:

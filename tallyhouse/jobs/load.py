@@ -114,7 +114,7 @@ class Load:
         counts: Counts = Counts(),
         error: str | None = None,
     ) -> None:
-        seconds = 0.0 if began is None else time.perf_counter() - began
+        seconds = 0.0 if began is None else round(time.perf_counter() - began, 3)
         _logger.info("%s.%s %s after %.1f s", layer, table, status, seconds)
         self._unsaved.append(
             {

@@ -17,8 +17,13 @@ SELECT
     customer_number,
     coalesce(first_name, '') || ' ' || coalesce(last_name, '') AS customer_name,
     (2026 - year(birthdate))::INT AS age,
-    coalesce(['Under 20', 'Under 20', '20-29', '30-39', '40-49'][age // 10 + 1], '50+ Above')
-        AS age_group,
+    CASE
+        WHEN age < 20 THEN 'Under 20'
+        WHEN age < 30 THEN '20-29'
+        WHEN age < 40 THEN '30-39'
+        WHEN age < 50 THEN '40-49'
+        ELSE '50+ Above'
+    END AS age_group,
     if(months >= 12 AND spend IS NOT NULL, if(spend > 5000, 'VIP', 'Regular'), 'New')
         AS customer_segment,
     date_diff('month', latest, DATE '2026-02-01')::INT AS recency,

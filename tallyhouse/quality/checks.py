@@ -52,7 +52,7 @@ def check_interval(rows: DataFrame, start: str, end: str) -> DataFrame:
 
 def check_date_order(rows: DataFrame, first: str, later: Sequence[str]) -> DataFrame:
     """The rows in which ``first`` lies after one of the dates that should follow it."""
-    return rows.where(reduce(or_, (F.col(first) > F.col(name) for name in later)))
+    return rows.where(F.col(first) > reduce(F.least, map(F.col, later)))
 
 
 def check_int_date(

@@ -6,7 +6,9 @@ the declared types allow, drop lines of spaces unseen, and not say why it refuse
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Mapping
+from fnmatch import fnmatchcase
 from functools import reduce
 from operator import or_
 
@@ -16,21 +18,17 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.ordering import offset_in_partition
 from tallyhouse.operators.shaping import union_all
 from tallyhouse.session import with_settings
+from tallyhouse.sources import files
 from tallyhouse.sources.schemas import BRONZE, MAX_TEXT_LENGTH, REJECTED_LINE, Schema
 
-
-def _in_any_case(pattern: str) -> str:
-    return "".join(f"[{c.lower()}{c.upper()}]" if c.isalpha() else c for c in pattern)
-
-
-# The files of each bronze table, as glob patterns below the source folder.
+# The files of each bronze table, as patterns below the source folder.
 EXTRACT_FILES: Mapping[str, str] = {
-    "crm_cust_info": "source_crm/" + _in_any_case("cust_info*.csv"),
-    "crm_prd_info": "source_crm/" + _in_any_case("prd_info*.csv"),
-    "crm_sales_details": "source_crm/" + _in_any_case("sales_details*.csv"),
-    "erp_cust_az12": "source_erp/" + _in_any_case("cust_az12*.csv"),
-    "erp_loc_a101": "source_erp/" + _in_any_case("loc_a101*.csv"),
-    "erp_px_cat_g1v2": "source_erp/" + _in_any_case("px_cat_g1v2*.csv"),
+    "crm_cust_info": "source_crm/cust_info*.csv",
+    "crm_prd_info": "source_crm/prd_info*.csv",
+    "crm_sales_details": "source_crm/sales_details*.csv",
+    "erp_cust_az12": "source_erp/cust_az12*.csv",
+    "erp_loc_a101": "source_erp/loc_a101*.csv",
+    "erp_px_cat_g1v2": "source_erp/px_cat_g1v2*.csv",
 }
 
 # How a value of each type is written. The cast then checks ranges and the calendar.
@@ -47,8 +45,21 @@ _SPELLINGS = {
 _BLOCK_BYTES = 128 << 20
 
 
-def read_lines(spark: SparkSession, pattern: str, block_bytes: int = _BLOCK_BYTES) -> DataFrame:
-    """Every line but the first of each file that matches a glob pattern, with its position.
+def find_extracts(spark: SparkSession, source: str, pattern: str) -> list[str]:
+    """The files below ``source`` that match a glob pattern, their own names in any letter case.
+
+    Finding none is an error, lest an extract that is late should empty its table.
+    """
+    folder, name = posixpath.split(pattern)
+    candidates = files.find(spark, source, posixpath.join(folder, "*"))
+    found = [p for p in candidates if fnmatchcase(posixpath.basename(p).lower(), name.lower())]
+    if not found:
+        raise FileNotFoundError(f"No file in {source} matches {pattern}")
+    return found
+
+
+def read_lines(spark: SparkSession, *paths: str, block_bytes: int = _BLOCK_BYTES) -> DataFrame:
+    """Every line but the first of each of the files, or of those in the folders, with its position.
 
     Files are read in blocks of ``block_bytes``. A session of its own gives each block a partition
     to itself, so a line's offset in its partition is its place in the block. That tells the header
@@ -62,7 +73,7 @@ def read_lines(spark: SparkSession, pattern: str, block_bytes: int = _BLOCK_BYTE
             "spark.sql.files.maxPartitionNum": 2**31 - 1,
         },
     )
-    lines = reader.read.text(pattern, lineSep="\n").select(
+    lines = reader.read.text([files.literally(path) for path in paths], lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block_start"),
         (offset_in_partition() + 1).alias("line_no"),
@@ -104,9 +115,9 @@ def parse_lines(lines: DataFrame, schema: Schema, max_length: int = MAX_TEXT_LEN
     )
 
 
-def read_extract(spark: SparkSession, pattern: str, schema: Schema) -> DataFrame:
-    """Parse the files that match a glob pattern. Only rejected lines keep their text and origin."""
-    parsed = parse_lines(read_lines(spark, pattern), schema)
+def read_extract(spark: SparkSession, schema: Schema, *paths: str) -> DataFrame:
+    """Parse the lines of CSV files. Only rejected lines keep their text and origin."""
+    parsed = parse_lines(read_lines(spark, *paths), schema)
     rejected = F.col("reason").isNotNull()
     return parsed.withColumns({name: F.when(rejected, F.col(name)) for name in REJECTED_LINE})
 

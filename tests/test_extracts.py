@@ -16,7 +16,7 @@ def test_only_the_first_line_of_each_file_is_a_header(spark, tmp_path):
     (tmp_path / "empty.csv").write_bytes(b"")
     for number in range(20):
         (tmp_path / f"header_only_{number}.csv").write_bytes(b"K,V\n")
-    rows = read_extract(spark, f"{tmp_path}/*.csv*", PAIR).select(*PAIR)
+    rows = read_extract(spark, PAIR, str(tmp_path)).select(*PAIR)
     assert_rows(rows, [("a", "1"), ("K", "V"), ("b", "2"), ("c", "3"), ("d", "4")])
 
 
@@ -45,7 +45,7 @@ def test_a_file_read_in_many_blocks_loses_only_its_header(spark, tmp_path):
 
 def test_text_is_kept_as_it_is_and_rejected_lines_say_where_they_stood(spark, tmp_path):
     (tmp_path / "odd.csv").write_bytes(b'K,V\n "a" ,x\ry\r\n,\n\r\n  \n"b,c",d\r\n')
-    rows = read_extract(spark, str(tmp_path), PAIR)
+    rows = read_extract(spark, PAIR, str(tmp_path))
     assert_rows(rows.where("reason IS NULL").select(*PAIR), [(' "a" ', "x\ry"), (None, None)])
     rejected = rows.where("file_path LIKE '%/odd.csv'").select("line_no", "line_text", "reason")
     assert_rows(rejected, [(5, "  ", "field_count"), (6, '"b,c",d\r', "field_count")])

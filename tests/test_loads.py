@@ -138,7 +138,7 @@ def test_reloading_replaces_the_rows_behind_the_name(spark, tmp_path):
     warehouse, extract = Warehouse(spark, str(tmp_path), "twice_"), tmp_path / "locations.csv"
     for country in ("Peru", "Chile"):
         extract.write_text(f"header\nK1,{country}\nnot a location: {country}")
-        loads.ingest_extract(warehouse, "erp_loc_a101", str(extract))
+        loads.ingest_extract(warehouse, "erp_loc_a101", str(tmp_path), {"erp_loc_a101": "*.CSV"})
         assert_rows(spark.table(warehouse.name("bronze", "erp_loc_a101")), [("K1", country)])
         rejected = spark.table(warehouse.name("quarantine", "erp_loc_a101")).select("line_text")
         assert_rows(rejected, [(f"not a location: {country}",)])

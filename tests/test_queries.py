@@ -8,6 +8,7 @@ import pytest
 
 from tallyhouse.catalog import QUERIES, TOPICS
 from tallyhouse.definitions import definitions, standalone_sql
+from tallyhouse.session import with_settings
 from tests.support import assert_matches_sql, compute_ahead, physical_plan, run_sql
 
 DEFINED = [name for name in QUERIES if name in definitions()]
@@ -110,3 +111,13 @@ def test_rows_come_in_the_defined_order(outcomes, awkward_folder, name):
 def test_plan_has_no_cross_join_and_runs_no_python(outcomes, name):
     forbidden = r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow|ExistingRDD"
     assert not re.findall(forbidden, outcomes[name].result().plan)
+
+
+@pytest.mark.parametrize("name", ["fact_sales", "check_date_order", "shipping_performance"])
+def test_code_that_runs_per_order_line_is_short_enough_to_be_compiled(
+    spark, awkward_folder, capsys, name
+):
+    # The JVM only interprets methods above 8,000 bytes, which makes a scan ten times slower.
+    session = with_settings(spark, {"spark.sql.adaptive.enabled": "false"})
+    QUERIES[name](session, awkward_folder).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
