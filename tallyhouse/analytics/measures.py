@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import int_avg, percent_label
 from tallyhouse.operators.shaping import union_all
 from tallyhouse.plans.star import Dimension, Star
+from tallyhouse.sources.scratch import materialize
 
 # Each measure of the whole fact: its aggregate, and the column that it reads.
 FACT_MEASURES = {
@@ -83,13 +84,11 @@ def sales_breakdown(star: Star, by: Sequence[str]) -> DataFrame:
 
 
 def share_of_sales(star: Star, attribute: str) -> DataFrame:
-    """What each value of a coarse attribute, such as category or country, adds to all sales."""
-    overall = F.sum("total_sales").over(Window.partitionBy())
+    """What each value of an attribute, such as category or country, adds to all sales."""
+    totals = materialize(star.totals([attribute], total_sales="sales_amount"))
+    percentage = percent_label(F.col("total_sales"), F.col("overall_sales"))
     return (
-        star.totals([attribute], total_sales="sales_amount")
-        .withColumn("overall_sales", overall)
-        .withColumn(
-            "percentage_of_total", percent_label(F.col("total_sales"), F.col("overall_sales"))
-        )
+        totals.withColumn("overall_sales", totals.agg(F.sum("total_sales")).scalar())
+        .withColumn("percentage_of_total", percentage)
         .orderBy(F.desc("total_sales"), attribute)
     )

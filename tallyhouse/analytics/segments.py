@@ -115,6 +115,7 @@ def segment_migration(sales: DataFrame) -> DataFrame:
         .groupBy("period", "next_period", "from_segment", "to_segment")
         .count()
     )
+    # Only one row is left per pair of years and pair of segments, so one window can see them all.
     year, period = F.col("order_year"), F.col("period")
     before = F.when(year == period, F.col("from_segment")).otherwise(F.col("to_segment"))
     return (

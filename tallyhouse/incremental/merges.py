@@ -27,7 +27,7 @@ COMPACT_AFTER = 32
 
 
 def each_delivery(deliveries: DataFrame) -> Iterator[tuple[int, DataFrame]]:
-    """The number and rows of each delivery, oldest first."""
+    """The number and rows of each delivery, oldest first. Only the numbers are collected."""
     for number in sorted(row[0] for row in deliveries.select(DELIVERY_NO).distinct().collect()):
         yield number, deliveries.where(F.col(DELIVERY_NO) == number)
 

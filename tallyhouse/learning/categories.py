@@ -39,6 +39,7 @@ def infer_categories(products: DataFrame) -> DataFrame:
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES)
     rows = hashing.transform(products.withColumns({"data_split": split, "terms": _terms()}))
     training = rows.where(F.col("data_split") == "train")
+    # There are no more names than the small category lookup has rows.
     names = sorted(row[0] for row in training.select(category).distinct().collect())
     predicted = F.lit(None).cast("string")
     if names:

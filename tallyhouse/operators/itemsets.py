@@ -7,9 +7,7 @@ gathered in one row. Of bulk baskets, the largest are searched for known pairs i
 
 from __future__ import annotations
 
-from functools import cached_property
-
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import Lookup, join_lookups
@@ -25,25 +23,22 @@ _MOST_HELD_BACK = 1000
 
 
 class Baskets:
-    """The distinct items of each basket, from rows that may repeat or lack either."""
+    """The distinct items of each of ``count`` baskets, from rows that may repeat or lack either."""
 
     def __init__(
         self, rows: DataFrame, basket: Column, item: Column, block_size: int = BLOCK_SIZE
     ) -> None:
         contents = rows.select(basket.alias("basket"), item.alias("item")).dropna().distinct()
         self._contents = materialize(contents)
-        self._sizes = self._contents.groupBy("basket").agg(F.count("*").alias("size"))
         self._block_size = block_size
-
-    @cached_property
-    def _census(self) -> Row:
-        bulk = F.count_if(F.col("size") > self._block_size)
-        return self._sizes.agg(F.count("*").alias("baskets"), bulk.alias("bulk")).first()
-
-    @property
-    def count(self) -> int:
-        """The number of baskets."""
-        return self._census.baskets
+        census, is_bulk = Observation(), F.col("size") > block_size
+        self._bulk_sizes = materialize(
+            self._contents.groupBy("basket")
+            .agg(F.count("*").alias("size"))
+            .observe(census, F.count("*").alias("all"), F.count_if(is_bulk).alias("bulk"))
+            .where(is_bulk)
+        )
+        self.count, self._bulk_count = census.get["all"], census.get["bulk"]
 
     def frequent_sets(self, min_baskets: int, max_size: int) -> DataFrame:
         """Every set of 2 to ``max_size`` items that at least ``min_baskets`` baskets hold.
@@ -76,10 +71,9 @@ class Baskets:
         pair still meets in the smallest basket that it shares, while the very largest baskets
         yield no pairs at all. They are only searched for the pairs that have met elsewhere.
         """
-        if not self._census.bulk:
+        if not self._bulk_count:
             return _count_pairs(_listed_pairs(ranked))
-        bulk_sizes = materialize(self._sizes.where(F.col("size") > self._block_size))
-        sized = materialize(join_lookups(ranked, Lookup(bulk_sizes, "basket")))
+        sized = materialize(join_lookups(ranked, Lookup(self._bulk_sizes, "basket")))
         bulk, largest_first = sized.where("size IS NOT NULL"), [F.desc("size"), "basket"]
         how_many = min(min_baskets - 1, _MOST_HELD_BACK)
         held = materialize(top_n_per_group(bulk, ["rank"], largest_first, how_many, "place"))
@@ -87,7 +81,8 @@ class Baskets:
         met = _count_pairs(
             _listed_pairs(sized.where("size IS NULL")), _blocked_pairs(exposed, self._block_size)
         )
-        candidates = materialize(met.where(F.col("baskets") >= min_baskets - self._census.bulk))
+        candidates = materialize(met.where(F.col("baskets") >= min_baskets - self._bulk_count))
+        # A shared basket that was not paired is held back for a, or else is held back for b.
         return _count_pairs(
             candidates,
             _sightings(candidates, "a", held, "b", bulk),

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.session import in_parallel
+from tallyhouse.session import broadcast_limit, estimated_bytes, in_parallel
 
 # A key is hot from this share of a table's rows, so a table has at most 100 hot keys. Milder skew
 # is left to adaptive query execution.
@@ -33,13 +33,8 @@ class Lookup(NamedTuple):
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table is within the session's size limit for broadcast joins.
-
-    This is the test by which Spark itself decides to broadcast, and it runs no job. The size of a
-    stored table is known from its files; that of a join's result is taken to be large.
-    """
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    """Whether the table is within the size limit by which Spark decides to broadcast it."""
+    return estimated_bytes(table) <= broadcast_limit(table.sparkSession)
 
 
 def hot_keys(rows: DataFrame, keys: Iterable[str]) -> dict[str, HotKeys]:

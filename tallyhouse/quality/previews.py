@@ -40,8 +40,9 @@ def _preview_rule(rows: DataFrame, column: str, rule: Callable[..., Column], *ar
 def trim_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Customer names before and after trimming."""
     raw = open_layers(spark, folder).bronze("crm_cust_info")
-    previews = {name: _preview_rule(raw, name, F.trim) for name in silver.CUSTOMER_NAMES}
-    return shaping.union_labelled("column_name", previews)
+    names = raw.unpivot([], list(silver.CUSTOMER_NAMES), "column_name", "raw_value")
+    twice = names.withColumn("clean_value", F.col("raw_value"))
+    return _counted(shaping.trim_columns(twice, ["clean_value"]), *twice.columns)
 
 
 def decode_codes(spark: SparkSession, folder: str) -> DataFrame:

@@ -81,7 +81,8 @@ def repair_preview(rows: DataFrame, amount: str, quantity: str, price: str) -> D
 def reconcile_sales(layers: Mapping[str, DataFrame]) -> DataFrame:
     """Control totals of the order lines in each layer, and their change from the layer before.
 
-    The tables come in the order of the flow and use the fact's column names.
+    The tables come in the order of the flow and use the fact's column names. Each is reduced to
+    one row before the layers are compared.
     """
 
     def control_totals(position: int, lines: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Starting a Spark session, and running independent jobs on it side by side."""
+"""Starting a Spark session, asking it about sizes, and running jobs on it side by side."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -52,6 +52,19 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Spa
     return session
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a table's size, which takes no job.
+
+    The size of a stored table is known from its files; that of a join is taken to be large.
+    """
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The size in bytes up to which the session broadcasts a side of a join; negative for never."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def in_parallel(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

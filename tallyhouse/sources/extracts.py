@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordering import offset_in_partition
 from tallyhouse.operators.shaping import union_all
-from tallyhouse.session import with_settings
+from tallyhouse.session import estimated_bytes, with_settings
 from tallyhouse.sources import files
 from tallyhouse.sources.schemas import BRONZE, MAX_TEXT_LENGTH, REJECTED_LINE, Schema
 
@@ -42,7 +42,9 @@ _SPELLINGS = {
     "timestamp_ntz": _DATE + "(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?",
 }
 
-_BLOCK_BYTES = 128 << 20
+# Files are read in blocks of between these sizes, so that every core gets some.
+_MIN_BLOCK_BYTES = 4 << 20
+_MAX_BLOCK_BYTES = 128 << 20
 
 
 def find_extracts(spark: SparkSession, source: str, pattern: str) -> list[str]:
@@ -58,13 +60,18 @@ def find_extracts(spark: SparkSession, source: str, pattern: str) -> list[str]:
     return found
 
 
-def read_lines(spark: SparkSession, *paths: str, block_bytes: int = _BLOCK_BYTES) -> DataFrame:
+def read_lines(spark: SparkSession, *paths: str, block_bytes: int | None = None) -> DataFrame:
     """Every line but the first of each of the files, or of those in the folders, with its position.
 
-    Files are read in blocks of ``block_bytes``. A session of its own gives each block a partition
-    to itself, so a line's offset in its partition is its place in the block. That tells the header
-    from a line that only looks like it, without a shuffle or a second pass.
+    A session of its own gives each block of a file a partition to itself, so a line's offset in its
+    partition is its place in the block. That tells the header from a line that only looks like it,
+    without a shuffle or a second pass.
     """
+    escaped = [files.literally(path) for path in paths]
+    if block_bytes is None:
+        size = estimated_bytes(spark.read.text(escaped))
+        cores = spark.sparkContext.defaultParallelism
+        block_bytes = min(max(size // cores, _MIN_BLOCK_BYTES), _MAX_BLOCK_BYTES)
     reader = with_settings(
         spark,
         {
@@ -73,7 +80,7 @@ def read_lines(spark: SparkSession, *paths: str, block_bytes: int = _BLOCK_BYTES
             "spark.sql.files.maxPartitionNum": 2**31 - 1,
         },
     )
-    lines = reader.read.text([files.literally(path) for path in paths], lineSep="\n").select(
+    lines = reader.read.text(escaped, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block_start"),
         (offset_in_partition() + 1).alias("line_no"),

@@ -12,10 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.sources.batches import BatchedTable
 from tallyhouse.sources.schemas import BRONZE, ddl
 
-# Reading a keyed table merges all changes since its last full folder, so they are folded in from
-# this many.
-COMPACT_AFTER = 64
-
 
 def read_arrivals(
     spark: SparkSession, landing: str, table: str, files_per_batch: int = 1000
@@ -30,8 +26,9 @@ class StreamJob:
     """A stream and the table that it keeps current.
 
     ``to_rows`` turns each micro-batch of the stream into the table's changes or, with
-    ``replace_all``, its new contents. Progress is saved inside the table's folder, so a job that
-    is started again on the same folder goes on where it stopped.
+    ``replace_all``, its new contents. A keyed table is compacted every ``compact_after`` batches,
+    to keep reading it cheap. Progress is saved inside the table's folder, so a job that is started
+    again on the same folder goes on where it stopped.
     """
 
     stream: DataFrame
@@ -39,6 +36,7 @@ class StreamJob:
     output_mode: str = "append"
     to_rows: Callable[[DataFrame], DataFrame] = lambda batch: batch
     replace_all: bool = False
+    compact_after: int = 64
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start the job: for good at an interval such as ``1 minute``, or for what has arrived."""
@@ -61,4 +59,4 @@ class StreamJob:
             # The batch was stored just before a stop. It must still run, for Spark to save state.
             batch.write.format("noop").mode("append").save()
         if self.table.key:
-            self.table.compact(COMPACT_AFTER)
+            self.table.compact(self.compact_after)

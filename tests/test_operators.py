@@ -64,6 +64,16 @@ class TestLookupJoin:
         plain = Lookup(table(large_scale, "k int", [(k,) for k in range(2000)]), "k")
         assert largest_share_of_a_task(join_lookups(rows, multiplying, plain)) < 0.3
 
+    def test_a_repeated_task_sends_each_row_to_the_same_place(self, large_scale):
+        rows = table(large_scale, "k int, n int", [(1, n) for n in range(1000)])
+        lookup = Lookup(table(large_scale, "k int", [(1,)]), "k")
+
+        def placed(order):
+            joined = join_lookups(rows.sortWithinPartitions(order), lookup)
+            return joined.select("n", F.spark_partition_id())
+
+        assert_rows(placed(F.asc("n")), placed(F.desc("n")))
+
     def test_broadcasts_only_within_the_size_limit(self, spark):
         assert joins.fits_broadcast(spark.range(10))
         assert not joins.fits_broadcast(spark.range(10**9))

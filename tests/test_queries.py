@@ -8,7 +8,10 @@ import pytest
 
 from tallyhouse.catalog import QUERIES, TOPICS
 from tallyhouse.definitions import definitions, standalone_sql
+from tallyhouse.plans.layers import DerivedLayers
 from tallyhouse.session import with_settings
+from tallyhouse.sources.inputs import DEFAULT_AS_OF, read_input
+from tallyhouse.sources.schemas import GOLD
 from tests.support import assert_matches_sql, compute_ahead, physical_plan, run_sql
 
 DEFINED = [name for name in QUERIES if name in definitions()]
@@ -85,6 +88,14 @@ def warehouse_results(request, spark, awkward_warehouse):
     )
 
 
+@pytest.fixture(scope="module")
+def scattered_layers(large_scale, awkward_folder):
+    def scattered(name):
+        return read_input(large_scale, awkward_folder, name).repartition(5)
+
+    return DerivedLayers(scattered, DEFAULT_AS_OF)
+
+
 def test_only_estimates_and_models_lack_a_definition():
     assert QUERIES.keys() - definitions().keys() == UNDEFINED
 
@@ -101,6 +112,13 @@ def test_stored_warehouse_gives_the_same_answer(warehouse_results, awkward_folde
     assert_matches_sql(warehouse_results[name].result(), awkward_folder, standalone_sql(name))
 
 
+@pytest.mark.parametrize("name", GOLD)
+def test_gold_is_the_same_for_scattered_input_and_salted_joins(
+    scattered_layers, awkward_folder, name
+):
+    assert_matches_sql(scattered_layers.gold(name).toArrow(), awkward_folder, standalone_sql(name))
+
+
 @pytest.mark.parametrize("name", SORTED_BY)
 def test_rows_come_in_the_defined_order(outcomes, awkward_folder, name):
     expected = run_sql(awkward_folder, standalone_sql(name)).select(SORTED_BY[name])

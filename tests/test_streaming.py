@@ -92,7 +92,8 @@ def restarted_streams(request, spark, awkward_folder, awkward_warehouse, tmp_pat
         with pytest.raises(StreamingQueryException, match="power cut"):
             replace(doomed, table=CrashingTable(**vars(doomed.table))).catch_up()
         arrive([FILES - 1])
-        return job().catch_up().toArrow(), doomed.table.applied_batches()
+        restarted = replace(job(), compact_after=3)
+        return restarted.catch_up().toArrow(), restarted.table.applied_batches()
 
     return compute_ahead(request, run)
 
