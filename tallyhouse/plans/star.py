@@ -7,8 +7,7 @@ needs and works on both; joins and key numbering that those columns do not need
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
-from functools import cached_property
+from dataclasses import dataclass, field, replace
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -57,6 +56,7 @@ class DerivedDimension:
     natural_key: Column
     link: str
     multiplies: ClassVar[bool] = True
+    _numbered: DataFrame | None = field(default=None, init=False)
 
     def select(self, *columns: str) -> DataFrame:
         """The named columns of all dimension rows."""
@@ -78,19 +78,15 @@ class DerivedDimension:
             repeated = table.dropna().groupBy(self.link).count().where(F.col("count") > 1)
             table = repeat_rows(repeated, F.col("count"), "copy")
         # Numbering has stored the rows already; either way Spark learns their true size.
-        stored = materialize(table) if rows is self._unnumbered else table
+        stored = table if rows is self._numbered else materialize(table)
         return Lookup(stored.select(self.link, *wanted), self.link)
 
     def _rows_with(self, columns: Sequence[str]) -> DataFrame:
-        return self._numbered if self.columns[0] in columns else self._unnumbered
-
-    @cached_property
-    def _unnumbered(self) -> DataFrame:
-        return self.build()
-
-    @cached_property
-    def _numbered(self) -> DataFrame:
-        return surrogate_key(self._unnumbered, self.key_order, self.columns[0])
+        """Rows that have the columns: the stored, numbered ones if they are needed or at hand."""
+        key = self.columns[0]
+        if key in columns and self._numbered is None:
+            self._numbered = surrogate_key(self.build(), self.key_order, key)
+        return self.build() if self._numbered is None else self._numbered
 
 
 Dimension = StoredDimension | DerivedDimension

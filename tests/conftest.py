@@ -31,7 +31,7 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
-    session = get_session("local[*]", settings)
+    session = get_session("local[8]", settings)
     yield session
     session.stop()
 

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date
+from random import Random
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from tallyhouse.learning.categories import infer_categories
 from tallyhouse.learning.clusters import BEHAVIOUR, cluster_customers
 from tallyhouse.learning.forecasts import forecast_monthly_sales
 from tallyhouse.learning.queries import DEFAULT_CUTOFF
-from tallyhouse.learning.recommendations import recommend_products
+from tallyhouse.learning.recommendations import MIN_CONFIDENCE, PRIOR_ORDERS, recommend_products
 from tallyhouse.learning.repeat_purchases import repeat_purchase_scores
 from tallyhouse.plans.layers import open_sales
 from tallyhouse.sources.schemas import CLEANED, GOLD
@@ -155,6 +156,19 @@ class TestForecast:
         assert by_month[12] == pytest.approx(900, rel=0.1)
 
 
+def order_lines(orders):
+    return [
+        {
+            "sls_ord_num": str(number),
+            "sls_cust_id": customer,
+            "sls_prd_key": product,
+            "sls_order_dt": date(2025, 1, 1),
+        }
+        for number, (customer, products) in enumerate(orders)
+        for product in products
+    ]
+
+
 class TestRecommendations:
     def test_lists_are_new_personal_and_about_as_successful_as_best_sellers(
         self, spark, medium_folder
@@ -184,18 +198,36 @@ class TestRecommendations:
         assert hits(lists) >= 0.95 * hits(best_sellers)
         assert sum(lists[c] != best_sellers[c] for c in owned) > len(owned) / 2
 
+    def test_lists_equal_scoring_the_whole_catalogue(self, large_scale):
+        random = Random(5)
+        orders = [
+            (random.randrange(60), set(random.choices("AAABBCDEFGHIJ", k=3))) for _ in range(90)
+        ]
+        owned = defaultdict(set)
+        for customer, products in orders:
+            owned[customer] |= products
+        buyers = Counter(product for products in owned.values() for product in products)
+
+        def confidence(given, other):
+            together = sum({given, other} <= products for _, products in orders)
+            share = together / (sum(given in products for _, products in orders) + PRIOR_ORDERS)
+            return round(share, 7) if together >= 3 and share >= MIN_CONFIDENCE else 0
+
+        expected = {}
+        for customer, own in owned.items():
+            scores = Counter()
+            for product in sorted(buyers.keys() - own):
+                affinity = sum(confidence(given, product) for given in own) / len(own)
+                scores[customer, product] = round(buyers[product] / len(owned) + affinity, 9)
+            expected.update(scores.most_common(2))
+        lists = recommend_products(
+            table(large_scale, LINES, order_lines(orders)), DEFAULT_CUTOFF, n=2
+        )
+        assert {(c, product): s for c, _, product, s in rows_of(lists)} == pytest.approx(expected)
+
     def test_a_companion_outranks_a_more_popular_product_and_short_lists_stay_short(self, spark):
         orders = [(n, ["tent", "pegs "]) for n in (1, 2, 3)] + [(n, ["map"]) for n in (3, 4, 5, 6)]
-        lines = [
-            {
-                "sls_ord_num": str(order),
-                "sls_cust_id": customer,
-                "sls_prd_key": product,
-                "sls_order_dt": date(2025, 1, 1),
-            }
-            for order, (customer, products) in enumerate([*orders, (7, ["Tent", "tent", None])])
-            for product in products
-        ]
+        lines = order_lines([*orders, (7, ["Tent", "tent", None])])
         lines.append({"sls_cust_id": 7, "sls_prd_key": "later", "sls_order_dt": DEFAULT_CUTOFF})
         lists = recommend_products(table(spark, LINES, lines), DEFAULT_CUTOFF)
         assert_rows(
