@@ -139,7 +139,8 @@ def rejected_lines(captured: DataFrame, schemas: Mapping[str, Schema] = BRONZE)
     """The lines that do not fit their table, with the ``reason``, from a table of captured lines.
 
     ``captured`` names each line's table in ``feed``, and holds ``line_no`` and ``line_text``.
-    Headers and lines of other feeds are passed over.
+    Headers and lines of other feeds are passed over. Each feed has a filtered scan of its own,
+    because the checks of all feeds together make more code than the JVM will compile.
     """
     body = captured.where(F.col("line_no") != 1)
     return union_all(
