@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -53,17 +53,19 @@ def hot_keys(rows: DataFrame, keys: Iterable[str]) -> dict[str, HotKeys]:
     }
 
 
-def join_lookups(rows: DataFrame, *lookups: Lookup) -> DataFrame:
+def join_lookups(rows: DataFrame, *lookups: Lookup, even_rows: bool = False) -> DataFrame:
     """Left-join each lookup to ``rows``, with the result of ordinary left joins.
 
     Spark broadcasts the lookups that are small enough. The others are joined by shuffle, with the
-    hot keys of either side spread over all partitions.
+    hot keys of either side spread over all partitions. Finding them takes an extra pass over both,
+    which ``even_rows`` spares for rows that are known to have none, such as totals per key.
     """
     keyed = [Lookup(table.where(table[on].isNotNull()), on) for table, on in lookups]
     large = [lookup for lookup in keyed if not fits_broadcast(lookup.table)]
-    probes = [(rows, {on for _, on in large}), *((table, [on]) for table, on in large)]
-    in_rows, *in_tables = in_parallel(rows.sparkSession, lambda probe: hot_keys(*probe), probes)
-    in_table = dict(zip(large, in_tables))
+    row_keys = {on for _, on in large if not even_rows}
+    probes = [(rows, row_keys), *((table, [on]) for table, on in large)]
+    found, *in_tables = in_parallel(rows.sparkSession, lambda probe: hot_keys(*probe), probes)
+    in_rows, in_table = defaultdict(Counter, found), dict(zip(large, in_tables))
     for lookup in keyed:
         table, on = lookup
         if lookup in in_table:

@@ -142,7 +142,7 @@ class Star:
         *others, last = lookups
         rows = join_lookups(rows, *others)
         per_key = rows.groupBy(*(name for name in rows.columns if name in (last.on, *by)))
-        return per_key.agg(*sums).join(last.table, last.on, "left").groupBy(*by).agg(*sums)
+        return join_lookups(per_key.agg(*sums), last, even_rows=True).groupBy(*by).agg(*sums)
 
     def _lookups(self, columns: Sequence[str], exact_repeats: bool = True) -> list[Lookup]:
         """The joins that the columns need, prepared side by side. Mere multipliers come first."""
