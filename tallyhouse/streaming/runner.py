@@ -17,7 +17,8 @@ def read_arrivals(
     spark: SparkSession, landing: str, table: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """The Parquet files that arrive in ``landing`` for a bronze table, as a stream of raw rows."""
-    reader = spark.readStream.schema(ddl(BRONZE[table]))
+    # By default Spark would pass over a file that arrives with a time stamp more than a week old.
+    reader = spark.readStream.schema(ddl(BRONZE[table])).option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
 

@@ -1,5 +1,6 @@
 """Each streaming job, stopped at the worst moment and restarted, against its batch definition."""
 
+import os
 from dataclasses import replace
 from random import Random
 
@@ -16,6 +17,9 @@ from tests.support import assert_rows, compute_ahead, run_sql
 
 FILES = 4
 
+# The last file arrives with this old time stamp, as a file restored from a backup would.
+LONG_AGO = 1_000_000_000
+
 EXPECTED = {
     "fact": "FROM fact_sales",
     "customers": """
@@ -92,6 +96,7 @@ def restarted_streams(request, spark, awkward_folder, awkward_warehouse, tmp_pat
         with pytest.raises(StreamingQueryException, match="power cut"):
             replace(doomed, table=CrashingTable(**vars(doomed.table))).catch_up()
         arrive([FILES - 1])
+        os.utime(landing / f"{FILES - 1}.parquet", (LONG_AGO, LONG_AGO))
         restarted = replace(job(), compact_after=3)
         return restarted.catch_up().toArrow(), restarted.table.applied_batches()
 
