@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.definitions import with_dependencies
+from tallyhouse.definitions import standalone_sql
 from tallyhouse.learning import queries
 from tallyhouse.learning.categories import infer_categories
 from tallyhouse.learning.clusters import BEHAVIOUR, cluster_customers
@@ -22,34 +22,11 @@ from tests.support import assert_rows, rows_of, run_sql, star_of, table
 
 LINES = CLEANED["crm_sales_details"]
 
-REPORTED_BEHAVIOUR = """
-    SELECT customer_key, greatest(recency, 0), total_orders, greatest(total_sales, 0)
-    FROM report_customers
-    WHERE customer_key IS NOT NULL
-"""
-
-PURCHASES = """
-    SELECT DISTINCT sls_cust_id, upper(rtrim(sls_prd_key, ' ')), sls_order_dt < DATE '2025-07-01'
-    FROM silver_sales
-    WHERE sls_cust_id IS NOT NULL AND sls_prd_key IS NOT NULL AND sls_order_dt IS NOT NULL
-"""
-
-RETURNS = """
-    SELECT
-        sls_cust_id,
-        max(sls_order_dt) FILTER (sls_order_dt < DATE '2025-07-01') AS latest,
-        bool_or(sls_order_dt BETWEEN DATE '2025-07-01' AND DATE '2025-12-31')
-    FROM silver_sales
-    WHERE sls_cust_id IS NOT NULL
-    GROUP BY ALL
-    HAVING latest IS NOT NULL
-"""
-
 
 class TestClusters:
     def test_five_compact_clusters_are_found(self, spark, medium_folder):
         result = queries.customer_clusters(spark, medium_folder).toArrow()
-        reported = run_sql(medium_folder, with_dependencies(REPORTED_BEHAVIOUR))
+        reported = run_sql(medium_folder, standalone_sql("customer_behaviour"))
         assert_rows(result.drop_columns("cluster_id"), reported)
 
         points = np.log1p(result.select(BEHAVIOUR).to_pandas().to_numpy())
@@ -79,7 +56,7 @@ def scores(spark, medium_folder):
 class TestRepeatPurchases:
     def test_scores_rank_better_than_recency_and_are_calibrated(self, scores, medium_folder):
         assert_rows(
-            scores.drop_columns("score"), run_sql(medium_folder, with_dependencies(RETURNS))
+            scores.drop_columns("score"), run_sql(medium_folder, standalone_sql("repeat_purchases"))
         )
         frame = scores.to_pandas()
         returned = frame.ordered_again
@@ -174,7 +151,7 @@ class TestRecommendations:
         self, spark, medium_folder
     ):
         owned, later = defaultdict(set), defaultdict(set)
-        purchases = run_sql(medium_folder, with_dependencies(PURCHASES))
+        purchases = run_sql(medium_folder, standalone_sql("purchases_around_cutoff"))
         for customer, product, early in rows_of(purchases):
             (owned if early else later)[customer].add(product)
         buyers = Counter(product for products in owned.values() for product in products)

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from tallyhouse.definitions import with_dependencies
+from tallyhouse.definitions import standalone_sql
 from tallyhouse.matching import queries
 from tallyhouse.matching.fuzzy import probable_duplicates
 from tallyhouse.matching.identity import identity_clusters
@@ -14,15 +14,6 @@ PERSON = (
 )
 BORN = date(1980, 3, 4)
 
-ONE_EDIT_APART = """
-    SELECT DISTINCT a.customer_id, b.customer_id
-    FROM dim_customers AS a
-    JOIN dim_customers AS b ON a.birthdate = b.birthdate AND a.customer_id < b.customer_id
-    WHERE a.country = b.country AND year(a.birthdate) >= 1924 AND damerau_levenshtein(
-        lower(a.first_name || ' ' || a.last_name), lower(b.first_name || ' ' || b.last_name)
-    ) <= 1
-"""
-
 
 def person(customer_id, name, born=BORN, number=None, country="Peru", gender="Female"):
     first, _, last = name.rpartition(" ")
@@ -80,7 +71,7 @@ def test_many_copies_of_a_person_give_one_pair_each(spark):
 
 
 def test_everyone_whom_comparing_all_pairs_would_find_is_listed(spark, medium_folder):
-    expected = rows_of(run_sql(medium_folder, with_dependencies(ONE_EDIT_APART)))
+    expected = rows_of(run_sql(medium_folder, standalone_sql("customers_one_edit_apart")))
     pairs = queries.fuzzy_customer_matching(spark, medium_folder)
     listed = {row[:2] for row in rows_of(pairs)}
 

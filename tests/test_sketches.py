@@ -7,36 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics import queries, sketches
-from tallyhouse.definitions import with_dependencies
+from tallyhouse.definitions import standalone_sql
 from tallyhouse.sources.schemas import CLEANED
 from tests.support import assert_rows, rows_of, run_sql, table
 
-EXACT_COUNTS = """
-    SELECT grain, period, count(*), count(DISTINCT sls_cust_id), count(DISTINCT sls_ord_num)
-    FROM silver_sales, (
-        VALUES
-            ('month', date_trunc('month', sls_order_dt)::DATE),
-            ('year', date_trunc('year', sls_order_dt)::DATE),
-            ('all', NULL)
-    ) AS periods (grain, period)
-    WHERE sls_order_dt IS NOT NULL
-    GROUP BY ALL
-"""
-
-ORDER_VALUES = """
-    SELECT began, list(value ORDER BY value)
-    FROM (
-        SELECT year(min(sls_order_dt)) AS began, sum(sls_sales)::BIGINT AS value
-        FROM silver_sales
-        WHERE sls_ord_num IS NOT NULL AND sls_order_dt IS NOT NULL AND sls_sales IS NOT NULL
-        GROUP BY sls_ord_num
-    )
-    GROUP BY ALL
-"""
-
 
 def test_distinct_counts_are_within_three_percent(spark, medium_folder):
-    exact = rows_of(run_sql(medium_folder, with_dependencies(EXACT_COUNTS)))
+    exact = rows_of(run_sql(medium_folder, standalone_sql("exact_distinct_counts")))
     estimated = {
         row[:2]: row[2:] for row in rows_of(queries.approx_distinct_customers(spark, medium_folder))
     }
@@ -54,7 +31,7 @@ def test_nulls_are_not_counted_but_empty_text_is(spark):
 
 
 def test_percentiles_are_order_values_of_nearly_the_right_rank(spark, medium_folder):
-    values = dict(rows_of(run_sql(medium_folder, with_dependencies(ORDER_VALUES))))
+    values = dict(rows_of(run_sql(medium_folder, standalone_sql("order_values_by_year"))))
     estimated = rows_of(queries.approx_order_value_quantiles(spark, medium_folder))
     assert len(estimated) == len(values) * len(sketches.PERCENTILES)
     for year, percentile, orders, value in estimated:

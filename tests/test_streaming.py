@@ -9,51 +9,23 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.cli import STREAMS
-from tallyhouse.definitions import with_dependencies
+from tallyhouse.definitions import standalone_sql
 from tallyhouse.plans.layers import StoredLayers
 from tallyhouse.sources.batches import BatchedTable
 from tallyhouse.streaming.runner import read_arrivals
-from tests.support import assert_rows, compute_ahead, run_sql
+from tests.support import assert_matches_sql, compute_ahead
 
 FILES = 4
 
 # The last file arrives with this old time stamp, as a file restored from a backup would.
 LONG_AGO = 1_000_000_000
 
-EXPECTED = {
-    "fact": "FROM fact_sales",
-    "customers": """
-        SELECT * EXCLUDE (dwh_create_date)
-        FROM silver_customers
-        JOIN (SELECT cst_id, count(*) FROM crm_cust_info GROUP BY ALL) USING (cst_id)
-    """,
-    "daily-sales": """
-        SELECT sls_order_dt, count(*), sum(sls_sales)::BIGINT, sum(sls_quantity)::BIGINT
-        FROM silver_sales
-        GROUP BY ALL
-    """,
-    "segments": """
-        SELECT sls_cust_id, sum(sls_sales)::BIGINT AS spend, min(sls_order_dt), max(sls_order_dt),
-            date_diff('month', min(sls_order_dt), max(sls_order_dt)) AS months,
-            if(months >= 12 AND spend IS NOT NULL, if(spend > 5000, 'VIP', 'Regular'), 'New')
-        FROM silver_sales
-        WHERE sls_cust_id IS NOT NULL
-        GROUP BY sls_cust_id
-    """,
-    "monitor": """
-        SELECT *, (SELECT count(*) FROM crm_sales_details)
-        FROM (
-            SELECT 'bad_date', count(*) FROM silver_sales
-            WHERE sls_order_dt IS NULL OR sls_ship_dt IS NULL OR sls_due_dt IS NULL
-            UNION ALL SELECT 'date_order', count(*) FROM check_date_order
-            UNION ALL SELECT 'amount_repaired', sum(row_count)::BIGINT FROM repair_amount
-            WHERE clean_value IS DISTINCT FROM sls_sales
-            UNION ALL SELECT 'price_repaired', sum(row_count)::BIGINT FROM repair_price
-            WHERE clean_value IS DISTINCT FROM sls_price
-            UNION ALL SELECT 'unknown_customer', count(*) FROM crm_sales_details
-            ANTI JOIN crm_cust_info ON cst_id = sls_cust_id
-        )
-    """,
+DEFINITIONS = {
+    "fact": "fact_sales",
+    "customers": "latest_customer_records",
+    "daily-sales": "daily_sales",
+    "segments": "segment_per_customer",
+    "monitor": "order_line_violations",
 }
 
 
@@ -107,4 +79,4 @@ def restarted_streams(request, spark, awkward_folder, awkward_warehouse, tmp_pat
 def test_stream_loses_and_doubles_nothing(restarted_streams, awkward_folder, name):
     rows, batches = restarted_streams[name].result()
     assert batches == list(range(FILES))
-    assert_rows(rows, run_sql(awkward_folder, with_dependencies(EXPECTED[name])))
+    assert_matches_sql(rows, awkward_folder, standalone_sql(DEFINITIONS[name]))
