@@ -9,12 +9,14 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import fits_broadcast
 from tallyhouse.plans import gold, reports
 from tallyhouse.plans.silver import silver_table
 from tallyhouse.plans.star import Dimension, Star, StoredDimension
 from tallyhouse.sources.inputs import DEFAULT_AS_OF, read_input
 from tallyhouse.sources.load_log import TOTAL, has_log, read_log
 from tallyhouse.sources.schemas import GOLD
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
 Tables = Callable[[str], DataFrame]
@@ -50,7 +52,7 @@ class DerivedLayers(Layers):
         self.as_of = as_of
         self.bronze = bronze
         self.silver = silver or (lambda table: silver_table(table, bronze(table), as_of))
-        self.customers = gold.customer_dimension(self.silver)
+        self.customers = gold.customer_dimension(silver or self._silver_to_join)
         self.products = gold.product_dimension(self.silver)
 
     @cached_property
@@ -70,6 +72,11 @@ class DerivedLayers(Layers):
         }
         return builders[table]()
 
+    def _silver_to_join(self, table: str) -> DataFrame:
+        """Large customer tables are stored, lest the search for hot keys deduplicate them again."""
+        rows = self.silver(table)
+        return materialize(rows) if table == "crm_cust_info" and not fits_broadcast(rows) else rows
+
 
 class StoredLayers(Layers):
     """The tables of a warehouse. All of gold comes from one version, even if a load intervenes."""
