@@ -26,7 +26,7 @@ def link_to_hubs(rows: DataFrame, node: str, value: str, having: Column | None =
         .where("_links")
         .drop("_links")
     )
-    linked = join_lookups(rows.select(node, value), Lookup(materialize(hubs), value))
+    linked = join_lookups(rows.select(node, value), Lookup.unique(materialize(hubs), value))
     return linked.where(F.col(node) != F.col("hub")).select(node, "hub").distinct()
 
 
@@ -59,8 +59,8 @@ def _tighten(edges: DataFrame) -> DataFrame:
     parents = edges.groupBy("high").agg(F.min("low"))
     joined = join_lookups(
         edges,
-        Lookup(parents.toDF("high", "high_parent"), "high"),
-        Lookup(parents.toDF("low", "low_parent"), "low"),
+        Lookup.unique(parents.toDF("high", "high_parent"), "high"),
+        Lookup.unique(parents.toDF("low", "low_parent"), "low"),
     )
     leads_to_parent = F.col("low") == F.col("high_parent")
     moved = _ordered(

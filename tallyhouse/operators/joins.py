@@ -2,34 +2,72 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Iterable
+import math
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.session import broadcast_limit, estimated_bytes, in_parallel
+from tallyhouse.operators.shaping import spare_name
+from tallyhouse.session import (
+    broadcast_limit,
+    estimated_bytes,
+    in_parallel,
+    shuffle_partitions,
+    takes_shuffle,
+)
+from tallyhouse.sources.scratch import materialize
 
-# A key is hot from this share of a table's rows, so a table has at most 100 hot keys. Milder skew
-# is left to adaptive query execution.
-HOT_SHARE = 0.01
+# A key is hot from this part of the rows that a task would get if all tasks got alike. So a table
+# has at most twice as many hot keys as the session has shuffle partitions.
+_HOT_LOAD = 0.5
 
-# Salts reach partitions by hash, so it takes several per partition to load them evenly.
-_SALTS_PER_PARTITION = 8
+# Fewer rows are never worth splitting, however small the table.
+_LEAST_HOT_ROWS = 16
 
-_SALT = "_salt"
-_MATCHED = "_matched"
+# Hot keys are found in a sample of this many rows per partition, where each has about a hundred.
+_SAMPLE_PER_PARTITION = 200
 
-# The approximate number of rows of each hot key, by the key's hash.
-HotKeys = Counter[int]
+# Salts reach partitions by hash, so it takes several per task's worth of rows to load them evenly.
+_SALTS_PER_LOAD = 8
+
+
+class Heat(NamedTuple):
+    """About how many rows a hot key has, and into how many salts they should be split."""
+
+    rows: int = 0
+    salts: int = 1
+
+
+# By the hash of the key.
+HotKeys = Mapping[int, Heat]
 
 
 class Lookup(NamedTuple):
-    """A table to join, and the key column it shares, by name and type, with the other side."""
+    """A table to join, and the key column it shares, by name and type, with the other side.
+
+    Where its ``hot`` keys are known, they are not searched for.
+    """
 
     table: DataFrame
     on: str
+    hot: HotKeys | None = None
+
+    @classmethod
+    def unique(cls, table: DataFrame, on: str) -> Lookup:
+        """A table with one row per key."""
+        return cls(table, on, {})
+
+    def surveyed(self) -> Lookup:
+        """The lookup with its hot keys found, for as many joins as follow."""
+        if self.hot is not None or fits_broadcast(self.table):
+            return self._replace(hot=self.hot or {})
+        table = _cheap_to_reread(self.table)
+        hot = {} if fits_broadcast(table) else hot_keys(table, [self.on])[self.on]
+        return Lookup(table, self.on, hot)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -38,80 +76,104 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def hot_keys(rows: DataFrame, keys: Iterable[str]) -> dict[str, HotKeys]:
-    """The hot values, null included, of each key column.
-
-    One pass fills a fixed-size frequent-items sketch per column; no rows are shuffled.
-    """
-    most = F.lit(int(1 / HOT_SHARE))
-    sketches = {key: F.call_function("approx_top_k", F.xxhash64(key), most) for key in keys}
-    if not sketches:
-        return {}
-    total, *found = rows.agg(F.count("*"), *sketches.values()).first()
-    return {
-        key: Counter({value: n for value, n in entries or () if n >= total * HOT_SHARE})
-        for key, entries in zip(sketches, found)
-    }
+    """The values of each key column, null included, that would overload the task they go to."""
+    found: dict[str, dict[int, Heat]] = {key: {} for key in keys}
+    load = rows.count() / shuffle_partitions(rows.sparkSession) if found else 0
+    if not load:
+        return found
+    fraction = min(1.0, _SAMPLE_PER_PARTITION / load)
+    counts = (
+        rows.sample(fraction, seed=0)
+        .select(F.posexplode(F.array(*map(F.xxhash64, found))).alias("index", "hash"))
+        .groupBy("index", "hash")
+        .agg(F.ceil(F.count("*") / fraction).alias("rows"))
+        .where(F.col("rows") >= max(_HOT_LOAD * load, _LEAST_HOT_ROWS))
+    )
+    for index, value, count in counts.collect():
+        salts = 2 ** math.ceil(math.log2(_SALTS_PER_LOAD * count / load))
+        found[list(found)[index]][value] = Heat(count, salts)
+    return found
 
 
 def join_lookups(rows: DataFrame, *lookups: Lookup, even_rows: bool = False) -> DataFrame:
     """Left-join each lookup to ``rows``, with the result of ordinary left joins.
 
     Spark broadcasts the lookups that are small enough. The others are joined by shuffle, with the
-    hot keys of either side spread over all partitions. Finding them takes an extra pass over both,
-    which ``even_rows`` spares for rows that are known to have none, such as totals per key.
+    hot keys of either side spread over as many tasks as they fill. ``even_rows`` spares the search
+    in rows that are known to have none, such as totals per key.
     """
-    keyed = [Lookup(table.where(table[on].isNotNull()), on) for table, on in lookups]
-    large = [lookup for lookup in keyed if not fits_broadcast(lookup.table)]
-    row_keys = {on for _, on in large if not even_rows}
-    probes = [(rows, row_keys), *((table, [on]) for table, on in large)]
-    found, *in_tables = in_parallel(rows.sparkSession, lambda probe: hot_keys(*probe), probes)
-    in_rows, in_table = defaultdict(Counter, found), dict(zip(large, in_tables))
-    for lookup in keyed:
-        table, on = lookup
-        if lookup in in_table:
-            rows = _salted_join(rows, table, on, in_rows[on], in_table[lookup][on])
+    lookups = in_parallel(rows.sparkSession, Lookup.surveyed, lookups)
+    large = [not fits_broadcast(lookup.table) for lookup in lookups]
+    row_keys = [lookup.on for lookup, wanted in zip(lookups, large) if wanted and not even_rows]
+    rows = _cheap_to_reread(rows) if row_keys else rows
+    in_rows = defaultdict(dict, hot_keys(rows, row_keys))
+    for (table, on, in_table), is_large in zip(lookups, large):
+        table = table.where(table[on].isNotNull())
+        if is_large:
+            rows = _salted_join(rows, table, on, in_rows[on], in_table)
             # A key that was hot in the lookup is hot in the rows from now on.
-            in_rows[on] |= in_table[lookup][on]
+            in_rows[on] = {**in_table, **in_rows[on]}
         else:
             rows = rows.join(table, on, "left")
     return rows
 
 
+def _cheap_to_reread(rows: DataFrame) -> DataFrame:
+    """Store rows that take a shuffle to compute, so that searching them does not repeat it."""
+    return materialize(rows) if takes_shuffle(rows) else rows
+
+
 def _salted_join(
     rows: DataFrame, table: DataFrame, on: str, in_rows: HotKeys, in_table: HotKeys
 ) -> DataFrame:
     """Split each hot key by a salt on its heavy side, and repeat the other side for every salt."""
     if rows.schema[on].dataType.simpleString() != table.schema[on].dataType.simpleString():
         raise TypeError(f"Both sides of the join must hold {on} in the same type.")
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _SALTS_PER_PARTITION
-    # A key is split only if it has a row per salt, so the repeats never outnumber the result.
-    of_rows = [key for key, n in in_rows.items() if n >= max(salts, in_table[key])]
-    of_table = [key for key, n in in_table.items() if n >= salts and key not in of_rows]
+    of_rows = {key: heat for key, heat in in_rows.items() if heat >= in_table.get(key, Heat())}
+    of_table = {key: heat for key, heat in in_table.items() if key not in of_rows}
     if not of_rows and not of_table:
         return rows.join(table, on, "left")
-    split_rows, split_table = F.xxhash64(on).isin(of_rows), F.xxhash64(on).isin(of_table)
-
-    def salted(side: DataFrame, split: Column, repeat: Column) -> DataFrame:
-        # Unlike a random number, this salt is the same when a task has to run again. The input
-        # partition is part of it so that even identical rows are spread.
-        salt = F.pmod(F.hash(F.spark_partition_id(), *side.columns), F.lit(salts))
-        own = side.withColumn(_SALT, F.when(split, salt).otherwise(0))
-        every = F.when(repeat, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(_SALT))
-        return own.withColumn(_SALT, F.explode(every))
-
-    joined = salted(rows, split_rows, split_table).join(
-        salted(table, split_table, split_rows).withColumn(_MATCHED, F.lit(True)),
-        [on, _SALT],
-        "left",
+    row_salts, table_salts = _salts(on, of_rows), _salts(on, of_table)
+    salt, matched = spare_name(rows, "_salt"), spare_name(rows, "_matched")
+
+    def salted(side: DataFrame, split: Column, repeats: Column) -> DataFrame:
+        own = F.when(split > 1, F.pmod(_row_hash(side), split)).otherwise(0)
+        repeated = (repeats > 1) & F.col(on).isNotNull()
+        every = F.when(repeated, F.sequence(F.lit(0), repeats - 1)).otherwise(F.array(salt))
+        return side.withColumn(salt, own).withColumn(salt, F.explode(every))
+
+    joined = salted(rows, row_salts, table_salts).join(
+        salted(table, table_salts, row_salts).withColumn(matched, F.lit(True)), [on, salt], "left"
     )
     # A repeated row is known to have matches, so its copies for unused salts are not orphans.
-    return joined.where(F.col(_MATCHED).isNotNull() | ~split_table).drop(_SALT, _MATCHED)
+    wanted = F.col(matched).isNotNull() | (table_salts == 1) | F.col(on).isNull()
+    return joined.where(wanted).drop(salt, matched)
+
+
+def _salts(on: str, hot: HotKeys) -> Column:
+    """The number of salts of each row's key. There are few such numbers, so this stays short."""
+    keys_with, salts = defaultdict(list), F.lit(1)
+    for key, heat in hot.items():
+        keys_with[heat.salts].append(f"{key}L")
+    for count, keys in keys_with.items():
+        salts = F.when(F.expr(f"xxhash64(`{on}`) IN ({','.join(keys)})"), count).otherwise(salts)
+    return salts
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    """Unlike a random number, this is the same when a task has to run again.
+
+    The input partition is part of it, so that even identical rows differ.
+    """
+    names = (name for name, kind in rows.dtypes if not re.search("map<|variant", kind))
+    return F.hash(F.spark_partition_id(), *(f"`{name.replace('`', '``')}`" for name in names))
 
 
 def without_match(rows: DataFrame, others: DataFrame, on: str) -> DataFrame:
     """The rows whose key is null or does not occur in ``others``: an anti join for hot keys."""
     known = others.select(on).distinct().withColumn("_found", F.lit(True))
-    return join_lookups(rows, Lookup(known, on)).where("_found IS NULL").select(*rows.columns)
+    joined = join_lookups(rows, Lookup.unique(known, on))
+    return joined.where("_found IS NULL").select(*rows.columns)
 
 
 def as_of_join(rows: DataFrame, versions: DataFrame, on: str, day: str) -> DataFrame:

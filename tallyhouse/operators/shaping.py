@@ -68,6 +68,14 @@ def repeat_rows(rows: DataFrame, times: Column, number: str) -> DataFrame:
     return pieces.withColumn(number, F.explode(F.sequence(first, last)))
 
 
+def spare_name(rows: DataFrame, name: str = "_result") -> str:
+    """A name for a working column that none of the table's own columns has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of tables that have the same column names."""
     return reduce(DataFrame.unionByName, tables)

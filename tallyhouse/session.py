@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
@@ -65,6 +66,17 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Over how many tasks the session deals the rows of a join or an aggregation."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def takes_shuffle(rows: DataFrame) -> bool:
+    """Whether Spark plans to move the rows between tasks to compute them."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return re.search(r"\bExchange ", plan) is not None
+
+
 def in_parallel(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
