@@ -30,13 +30,13 @@ from tallyhouse.llm.columns import (
     let,
     replace_spans,
     running,
-    spare_name,
     unpack,
     whole_text,
 )
 from tallyhouse.llm.suffix_automaton import SuffixAutomaton
 from tallyhouse.llm.workers import per_text
 from tallyhouse.operators.joins import Lookup, join_lookups
+from tallyhouse.operators.shaping import spare_name
 from tallyhouse.sources.scratch import materialize
 
 # It counts as a word, so the words around a cut cannot join into a new match.
@@ -103,7 +103,7 @@ def _with_findings(docs: DataFrame, items: DataFrame, limits: Limits) -> tuple[D
         hits = reduce(DataFrame.union, (_hits(docs, scan(shard)) for shard in range(1, shards)))
         hits = hits.groupBy("key").agg(F.collect_list("found")).toDF(key, more)
         keyed = rows.withColumn(key, fingerprint(whole_text()))
-        rows = join_lookups(keyed, Lookup(materialize(hits), key))
+        rows = join_lookups(keyed, Lookup.unique(materialize(hits), key))
         rows = rows.withColumn(name, F.concat(name, F.coalesce(more, F.array()))).drop(key, more)
     return rows.withColumn(name, _combined(F.col(name))), name
 

@@ -12,16 +12,105 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import bpe, decontamination, quality_rules, token_store
+from tallyhouse.llm import (
+    bpe,
+    chats,
+    decontamination,
+    language,
+    near_duplicates,
+    personal_data,
+    quality_rules,
+    token_store,
+    toxicity,
+    url_filter,
+)
 from tallyhouse.sources import files
 from tallyhouse.sources.scratch import scratch_folder
 
+# The crawl's policy: verdict, host and beginning of the path.
+SITE_RULES = (
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+)
+
+# Marks of gambling, adult and spam sites, blocked where the policy above says nothing.
+BLOCKED_PATTERNS = (
+    *("^casino^", "^poker^", "^bets^", "^betting^", "^porn^", "^xxx^", "^escorts^"),
+    *("^viagra^", "^cheap^*^pills^", "^payday^*^loans^", "^warez^"),
+)
+
+TOXIC_FROM = 0.3
+
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read ``<table>.parquet`` of a data folder."""
     return spark.read.parquet(files.literally(f"{folder}/{table}.parquet"))
 
 
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data of each document, with counts and a digest of what the detectors found."""
+    found = personal_data.find_personal_data(_texts(spark, folder))
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(entries, ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(counted, personal_data.DETECTORS),
+        F.sha2(listed(of_kind(*personal_data.DETECTORS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        counted(personal_data.DISCOVERED),
+    )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page is allowed, and by which site ``rule`` or blocked ``pattern``, if any."""
+    sites = files.small_table(spark, dict.fromkeys(("verdict", "host", "path"), "string"), SITE_RULES)
+    blocked = [(url_filter.BLOCK, pattern) for pattern in BLOCKED_PATTERNS]
+    patterns = files.small_table(spark, dict.fromkeys(("verdict", "pattern"), "string"), blocked)
+    rules = url_filter.site_rules(sites).union(url_filter.wildcard_rules(patterns))
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    by_site = F.col("rule_kind") == "site"
+    return url_filter.judge_urls(pages, rules).select(
+        *("page_id", "host", "path"),
+        F.when(by_site, F.col("rule")).alias("rule"),
+        "verdict",
+        F.when(~by_site, F.col("rule")).alias("pattern"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic each document is, by a model that has seen no label of the held-out quarter."""
+    docs, labels = _texts(spark, folder), read_table(spark, folder, "labels")
+    model = toxicity.train_toxicity_model(docs, labels.where(~_held_out()))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, by a model that has seen nothing of the held-out quarter."""
+    docs = read_table(spark, folder, "documents")
+    model = language.train_language_model(docs.where(~_held_out()))
+    return language.identify_languages(docs, model).select(
+        "doc_id",
+        _held_out().alias("held_out"),
+        "lang_pred",
+        "score",
+        F.size("segments").alias("n_segments"),
+    )
+
+
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text they decode to."""
     encoded = bpe.round_trip(read_table(spark, folder, "documents"), bpe.Vocabulary())
@@ -58,6 +147,11 @@ def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of exact and near copies, named by its smallest ``doc_id``."""
+    return near_duplicates.duplicate_classes(_texts(spark, folder))
+
+
 def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Store all documents' ids, each ending in 0, and read back their places and checksums."""
     store = scratch_folder(spark, "tokens")
@@ -66,6 +160,20 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", _crc32("token_ids").alias("ids_crc32"))
 
 
+def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """The conversations that no other one repeats or continues, rendered as ChatML."""
+    return chats.format_chats(read_table(spark, folder, "conversations"))
+
+
+def _texts(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "documents").select("doc_id", "text")
+
+
+def _held_out() -> Column:
+    """The quarter of the documents on which models are measured."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
 def _crc32(ids: str) -> Column:
     """The checksum of ids as little-endian 32-bit integers."""
 
