@@ -43,6 +43,6 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
         .join(followers, "customer_id", "left")
         .withColumn("cluster_id", F.coalesce("cluster_id", "customer_id"))
     )
-    return join_lookups(clustered, Lookup(sizes, "cluster_id")).select(
+    return join_lookups(clustered, Lookup.unique(sizes, "cluster_id")).select(
         "customer_id", "cluster_id", F.coalesce("cluster_size", F.lit(1)).alias("cluster_size")
     )

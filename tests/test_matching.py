@@ -1,6 +1,9 @@
 """Finding the ids of one person. All people here are made up for the tests."""
 
 from datetime import date
+from functools import cache
+from itertools import combinations
+from random import Random
 
 from tallyhouse.definitions import standalone_sql
 from tallyhouse.matching import queries
@@ -48,6 +51,10 @@ def test_each_kind_of_slip_is_found_and_strangers_are_not(spark):
         person(22, "Ida Namesake", None),
         *(person(23, "Jo Abroad", None), person(24, "Jo Abroad", country="Chile")),
         *(person(25, " "), person(26, " ")),
+        person(30, "Ann Lee", country="Chile", gender="Male"),
+        *(person(31, "Ann Lee", date(1980, 3, 5)), person(32, "Ann Lee", date(1980, 3, 6))),
+        *(person(33, "Ann Miller"), person(34, "Anna Millar")),
+        *(person(35, "Kim Double"), person(36, "Kim Dobble", date(1980, 3, 14))),
     ]
     pairs = probable_duplicates(table(spark, PERSON, people))
     assert_rows(
@@ -60,8 +67,60 @@ def test_each_kind_of_slip_is_found_and_strangers_are_not(spark):
             (9, 10, "same", "similar", 80),
             (11, 12, "same", "unknown", 60),
             (13, 14, "partly", "same", 100),
+            (20, 22, "same", "unknown", 60),
+            (21, 22, "same", "unknown", 60),
+            (31, 32, "same", "similar", 80),
+            (33, 34, "similar", "same", 90),
+            (35, 36, "similar", "similar", 70),
         ],
     )
+    assert_rows(pairs.where("ambiguous").select("customer_id_a"), [(20,), (21,)])
+
+
+@cache
+def edits(one, other):
+    if not one or not other:
+        return len(one + other)
+    changed = edits(one[1:], other[1:]) + (one[0] != other[0])
+    return min(changed, edits(one[1:], other) + 1, edits(one, other[1:]) + 1)
+
+
+def score(a, b):
+    """The points of two records of number, first name, last name, birth date, country and gender."""
+
+    def points(one, other, same, different):
+        return 0 if None in (one, other) else same if one == other else different
+
+    number, name = points(a[0], b[0], 35, 0), -45
+    names = [None if None in record[1:3] else " ".join(record[1:3]) for record in (a, b)]
+    if None not in names and edits(*names) <= (2 if max(map(len, names)) >= 6 else 1):
+        name = points(*names, 45, 35)
+    elif number and (points(a[1], b[1], 1, 0) or points(a[2], b[2], 1, 0)):
+        name = 15
+    elif number and None in names:
+        name = 0
+    born = points(a[3], b[3], 40, -20)
+    if born < 0 and (edits(str(a[3]), str(b[3])) == 1 or f"{a[3]:%Y%d%m}" == f"{b[3]:%Y%m%d}"):
+        born = 20
+    return min(100, name + born + number + points(a[4], b[4], 10, -10) + points(a[5], b[5], 5, -15))
+
+
+def test_pairs_equal_scoring_all_distinct_records(large_scale):
+    dates = [date(y, m, d) for y in (1980, 1981) for m in (3, 4) for d in (3, 4, 14)]
+    choices = (
+        [None, "K1", "K2"],
+        [None, "a", "an", "ann", "nan", "anna", "bob"],
+        [None, "le", "lee", "lea", "miller"],
+        [None, None, *dates],
+        [None, "Peru", "Chile"],
+        [None, "Female", "Male"],
+    )
+    random = Random(1)
+    records = list(dict.fromkeys(tuple(map(random.choice, choices)) for _ in range(300)))
+    scores = [(i, j, score(a, b)) for (i, a), (j, b) in combinations(enumerate(records), 2)]
+    people = table(large_scale, PERSON, [(n, *record) for n, record in enumerate(records)])
+    pairs = probable_duplicates(people).select("customer_id_a", "customer_id_b", "score")
+    assert_rows(pairs, [pair for pair in scores if pair[2] >= 55])
 
 
 def test_many_copies_of_a_person_give_one_pair_each(spark):
@@ -73,10 +132,10 @@ def test_many_copies_of_a_person_give_one_pair_each(spark):
 def test_everyone_whom_comparing_all_pairs_would_find_is_listed(spark, medium_folder):
     expected = rows_of(run_sql(medium_folder, standalone_sql("customers_one_edit_apart")))
     pairs = queries.fuzzy_customer_matching(spark, medium_folder)
-    listed = {row[:2] for row in rows_of(pairs)}
-
-    def with_hubs(customer):
-        return {customer} | {hub for hub, other in listed if other == customer}
-
+    listed = rows_of(pairs.select("customer_id_a", "customer_id_b", "score"))
     assert len(expected) > 10
-    assert [(a, b) for a, b in expected if not with_hubs(a) & with_hubs(b)] == []
+    copies = {b: a for a, b, points in sorted(listed, reverse=True) if points == 100}
+    paired = {frozenset(row[:2]) for row in listed}
+    for a, b in expected:
+        firsts = frozenset({copies.get(a, a), copies.get(b, b)})
+        assert {a, b} in paired or firsts in paired or len(firsts) == 1
