@@ -1,4 +1,8 @@
-"""A year of monthly sales, forecast from growth and season. All series are fitted in one plan."""
+"""A year of monthly sales, forecast from growth and season. All series are fitted in one plan.
+
+Every estimate is a median, so a one-off peak such as a bulk deal moves none of them, and neither
+sales nor growth need a limit.
+"""
 
 from __future__ import annotations
 
@@ -7,76 +11,61 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans.star import Star
 
-# A few early sales can suggest any growth at all, so the yearly factor is held within these.
-GROWTH_LIMITS = (0.5, 2.0)
-
-# A month is learned from with at most this multiple of what is usual for its year and season.
-SPIKE_FACTOR = 2
-
 
 def forecast_monthly_sales(star: Star, attribute: str, year: int) -> DataFrame:
     """Forecast each month of ``year`` for every value of an attribute that sold before it.
 
-    The year's total is that of the year before times the usual growth, measured between the same
-    months of consecutive years. It is divided among the months by their shares of all earlier
-    sales. Sales of ``year`` itself only fill ``actual_sales``, to compare the forecast with.
+    Growth is the median ratio between the same months of consecutive years. Each earlier month is
+    carried forward to ``year`` by it, and their median is what is usual for that month. That is
+    scaled by how the last year's months typically compared. Sales of ``year`` itself only fill
+    ``actual_sales``, to compare the forecast with.
     """
-    monthly = (
-        star.dated()
-        .derive(sold_month=F.month("order_date"))
-        .totals([attribute, "order_year", "sold_month"], sales="sales_amount")
-        .dropna(subset=[attribute])
-    )
-    seasons = _seasons(_without_spikes(monthly, attribute, year), attribute, year)
+    series = Window.partitionBy(attribute)
+    same_month = Window.partitionBy(attribute, "month")
+    sold_in, sales, known = F.col("order_year"), F.col("sales"), F.col("known")
+    year_ago = F.sum(known).over(same_month.orderBy(sold_in).rangeBetween(-1, -1))
+    growth = F.coalesce(F.median("ratio").over(series), F.lit(1.0))
+    lately = F.when(sold_in == year - 1, F.try_divide("carried", "usual"))
 
-    def yearly(column: str) -> Column:
-        return F.sum(column).over(Window.partitionBy(attribute))
+    def sales_of(wanted: int) -> Column:
+        return F.zeroifnull(F.sum(F.when(sold_in == wanted, sales)))
 
-    slowest, fastest = map(F.lit, GROWTH_LIMITS)
-    measured = F.coalesce(F.try_divide(yearly("grown_to"), yearly("grown_from")), F.lit(1.0))
-    growth = F.least(F.greatest(measured, slowest), fastest)
-    season = F.zeroifnull(F.try_divide("history", yearly("history")))
-    return seasons.select(
-        attribute,
-        F.make_date(F.lit(year), "month", F.lit(1)).alias("order_month"),
-        "actual_sales",
-        "last_year_sales",
-        (yearly("level") * growth * season).alias("forecast_sales"),
+    return (
+        _whole_years(star, attribute, year)
+        .withColumn("ratio", F.when(known > 0, F.try_divide(known, year_ago)))
+        .withColumn("carried", known * F.pow(growth, year - sold_in))
+        .withColumn("usual", F.median("carried").over(same_month))
+        .withColumn("forecast", F.col("usual") * F.median(lately).over(series))
+        .groupBy(attribute, F.make_date(F.lit(year), "month", F.lit(1)).alias("order_month"))
+        .agg(
+            sales_of(year).alias("actual_sales"),
+            sales_of(year - 1).alias("last_year_sales"),
+            F.zeroifnull(F.max("forecast")).alias("forecast_sales"),
+        )
     )
 
 
-def _without_spikes(monthly: DataFrame, attribute: str, year: int) -> DataFrame:
-    """Add ``regular``: the positive sales before ``year``, less one-off peaks like a bulk deal."""
-    known = F.when((F.col("order_year") < year) & (F.col("sales") > 0), F.col("sales"))
-    typical = F.col("typical_month")
-    season = F.median(known / typical).over(Window.partitionBy(attribute, "sold_month"))
-    capped = F.least(known, F.ceil(typical * season * SPIKE_FACTOR))
-    return monthly.withColumn(
-        "typical_month", F.median(known).over(Window.partitionBy(attribute, "order_year"))
-    ).withColumn("regular", F.when(known.isNotNull(), capped))
-
-
-def _seasons(monthly: DataFrame, attribute: str, year: int) -> DataFrame:
-    """Twelve rows for each series that began before ``year``, with the sums to forecast from."""
-    sold_in = F.col("order_year")
-    by_month = Window.partitionBy(attribute).orderBy(sold_in * 12 + F.col("sold_month"))
-
-    def total(amount: str, condition: Column) -> Column:
-        in_month = F.col("sold_month") == F.col("month")
-        return F.zeroifnull(F.sum(F.when(condition & in_month, F.col(amount))))
+def _whole_years(star: Star, attribute: str, year: int) -> DataFrame:
+    """Twelve rows of ``sales`` for each year in which a series that began before ``year`` sold.
 
+    ``known`` is what is learned from: the sales, or 0 if there were none, of the months before
+    ``year`` since the series last began to sell year after year. Mistyped years lie outside that.
+    """
+    series, sold_in = Window.partitionBy(attribute), F.col("order_year")
+    earlier = F.when(sold_in < year, sold_in)
+    unbroken = F.count(earlier).over(series.orderBy(sold_in.desc())) == year - earlier
+    period = sold_in * 12 + F.col("month")
+    began = F.min(F.when(F.col("unbroken") & (F.col("sales") > 0), period)).over(series)
     return (
-        monthly.withColumn("year_ago", F.sum("regular").over(by_month.rangeBetween(-12, -12)))
-        .withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
-        .groupBy(attribute, "month")
-        .agg(
-            F.min(sold_in).alias("first_year"),
-            total("sales", sold_in == year).alias("actual_sales"),
-            total("sales", sold_in == year - 1).alias("last_year_sales"),
-            total("regular", sold_in == year - 1).alias("level"),
-            total("regular", sold_in < year).alias("history"),
-            total("regular", F.col("year_ago").isNotNull()).alias("grown_to"),
-            total("year_ago", F.col("regular").isNotNull()).alias("grown_from"),
-        )
+        star.dated()
+        .derive(month=F.month("order_date"))
+        .totals([attribute, "order_year", "month"], sales="sales_amount")
+        .dropna(subset=[attribute])
+        .groupBy(attribute, sold_in)
+        .agg(F.map_from_entries(F.collect_list(F.struct("month", "sales"))).alias("by_month"))
+        .withColumns({"unbroken": unbroken, "first_year": F.min(sold_in).over(series)})
         .where(F.col("first_year") < year)
+        .withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
+        .withColumn("sales", F.zeroifnull(F.try_element_at("by_month", "month")))
+        .withColumn("known", F.when(period.between(began, year * 12), F.greatest("sales", F.lit(0))))
     )

@@ -1,16 +1,19 @@
 """Product recommendations from what is popular and from what goes with a customer's purchases.
 
 A product's score for a customer is the share of all customers who bought it, plus the mean
-confidence of the association rules that lead to it from the customer's own products. The lists
-are the exact best by that score, although no customer is ever paired with the whole catalogue: a
-product to which no rule leads can only be among the best by popularity alone.
+confidence of the association rules that lead to it from the customer's own products. Customers
+whose products start no such rule get weaker ones instead: what the buyers of those products bought
+next. The lists are the exact best by that score, although no customer is ever paired with the whole
+catalogue: a product to which no rule leads can only be among the best by popularity alone.
 """
 
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.baskets import products_bought_together
@@ -21,26 +24,42 @@ from tallyhouse.operators.shaping import repeat_rows
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.scratch import materialize
 
-# A rule holds from this confidence. That is measured as if the product had this many further
-# orders with nothing else in them, which discounts coincidences among rarely sold products.
-MIN_CONFIDENCE = 0.05
-PRIOR_ORDERS = 10
 
+class RuleSettings(NamedTuple):
+    """Which rules are believed, and how much.
 
-def recommend_products(sales: DataFrame, cutoff: date, n: int = 10) -> DataFrame:
+    An association rule holds from ``min_orders`` shared orders and ``min_confidence``. That is
+    measured as if its product had ``prior_orders`` more orders with nothing else in them, which
+    discounts coincidences. ``prior_buyers`` does the same for what is bought next; it is far
+    larger, because those rules count from a single buyer.
+    """
+
+    min_orders: int = 3
+    min_confidence: float = 0.05
+    prior_orders: int = 10
+    prior_buyers: int = 1000
+
+
+def recommend_products(
+    sales: DataFrame, cutoff: date, n: int = 10, settings: RuleSettings = RuleSettings()
+) -> DataFrame:
     """For each customer, the ``n`` best products that they had not bought before ``cutoff``."""
     history = sales.where(F.col("sls_order_dt") < F.lit(cutoff)).dropna(
         subset=["sls_cust_id", "sls_prd_key"]
     )
-    rules, (owned, customers, popularity) = in_parallel(
-        sales.sparkSession, lambda learn: learn(history), [_association_rules, _ownership]
+    learners = partial(_association_rules, settings=settings), _ownership
+    rules, (purchases, customers, popularity) = in_parallel(
+        sales.sparkSession, lambda learn: learn(history), learners
     )
-    # A customer's own products join the candidates only to mark them, which saves an anti join.
-    candidates = (
-        _rule_candidates(owned, customers, rules, popularity)
-        .unionByName(_popular_candidates(customers, popularity, n), allowMissingColumns=True)
-        .unionByName(owned.withColumn("owned", F.lit(True)), allowMissingColumns=True)
+    owned = purchases.drop("first_bought")
+    without_rule = _without_rule(owned, rules)
+    suggested = _rule_candidates(owned, customers, rules, popularity).unionByName(
+        _rule_candidates(without_rule, customers, _bought_next(purchases, settings), popularity)
     )
+    # A customer's own products join the candidates only to mark them, which saves an anti join.
+    candidates = suggested.unionByName(
+        _popular_candidates(customers, popularity, n), allowMissingColumns=True
+    ).unionByName(owned.withColumn("owned", F.lit(True)), allowMissingColumns=True)
     affinity = F.zeroifnull(F.sum("confidence").cast("double") / F.max("products"))
     scored = (
         candidates.groupBy("customer_id", "product_number")
@@ -58,17 +77,17 @@ def recommend_products(sales: DataFrame, cutoff: date, n: int = 10) -> DataFrame
 def _ownership(history: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Who bought what, how many ``products`` each did, and the products ranked by ``buyers``."""
     owned = materialize(
-        history.select(
+        history.groupBy(
             F.col("sls_cust_id").alias("customer_id"),
             match_key("sls_prd_key").alias("product_number"),
-        ).distinct()
+        ).agg(F.min("sls_order_dt").alias("first_bought"))
     )
     customers = materialize(owned.groupBy("customer_id").agg(F.count("*").alias("products")))
     buyers = owned.groupBy("product_number").agg(F.count("*").alias("buyers"))
     return owned, customers, surrogate_key(buyers, [F.desc("buyers"), "product_number"], "rank")
 
 
-def _association_rules(history: DataFrame) -> DataFrame:
+def _association_rules(history: DataFrame, settings: RuleSettings) -> DataFrame:
     """Rules that orders of one product also hold a ``suggested`` one, with their ``confidence``.
 
     Confidences are decimals, whose sums do not depend on the order in which they are added.
@@ -77,14 +96,40 @@ def _association_rules(history: DataFrame) -> DataFrame:
         F.struct(
             F.col(f"product_{given}").alias("product_number"),
             F.col(f"product_{other}").alias("suggested"),
-            (F.col("pair_orders") / (F.col(f"orders_{given}") + PRIOR_ORDERS))
+            (F.col("pair_orders") / (F.col(f"orders_{given}") + settings.prior_orders))
             .cast("decimal(8,7)")
             .alias("confidence"),
         )
         for given, other in ("ab", "ba")
     ]
-    rules = products_bought_together(history).select(F.inline(F.array(*directions)))
-    return materialize(rules.where(F.col("confidence") >= MIN_CONFIDENCE))
+    pairs = products_bought_together(history, settings.min_orders)
+    rules = pairs.select(F.inline(F.array(*directions)))
+    return materialize(rules.where(F.col("confidence") >= settings.min_confidence))
+
+
+def _bought_next(purchases: DataFrame, settings: RuleSettings) -> DataFrame:
+    """Rules from each product to those that its buyers tried next; at most one per purchase.
+
+    The catalogue bounds both windows, whoever the customer.
+    """
+    in_order = Window.partitionBy("customer_id").orderBy("first_bought", "product_number")
+    buyers = F.sum("count").over(Window.partitionBy("product_number"))
+    confidence = (F.col("count") / (buyers + settings.prior_buyers)).cast("decimal(8,7)")
+    return (
+        purchases.withColumn("suggested", F.lead("product_number").over(in_order))
+        .groupBy("product_number", "suggested")
+        .count()
+        .select("product_number", "suggested", confidence.alias("confidence"))
+        .dropna(subset=["suggested"])
+    )
+
+
+def _without_rule(owned: DataFrame, rules: DataFrame) -> DataFrame:
+    """The purchases of the customers none of whose products starts a rule."""
+    starts = rules.select("product_number", F.lit(True).alias("starts_rule")).distinct()
+    has_rule = F.max("starts_rule").over(Window.partitionBy("customer_id"))
+    marked = join_lookups(owned, Lookup.unique(starts, "product_number"))
+    return marked.withColumn("has_rule", has_rule).where("has_rule IS NULL").select(*owned.columns)
 
 
 def _rule_candidates(

@@ -14,7 +14,7 @@ from tallyhouse.learning.categories import infer_categories
 from tallyhouse.learning.clusters import BEHAVIOUR, cluster_customers
 from tallyhouse.learning.forecasts import forecast_monthly_sales
 from tallyhouse.learning.queries import DEFAULT_CUTOFF
-from tallyhouse.learning.recommendations import MIN_CONFIDENCE, PRIOR_ORDERS, recommend_products
+from tallyhouse.learning.recommendations import RuleSettings, recommend_products
 from tallyhouse.learning.repeat_purchases import repeat_purchase_scores
 from tallyhouse.plans.layers import open_sales
 from tallyhouse.sources.schemas import CLEANED, GOLD
@@ -132,6 +132,13 @@ class TestForecast:
         assert by_month[3] < 150
         assert by_month[12] == pytest.approx(900, rel=0.1)
 
+    def test_a_series_that_triples_is_expected_to_triple_again(self, spark):
+        sold = [(date(2021 + n, m, 1), m * 3**n) for n in range(4) for m in range(1, 13)]
+        lines = [{"order_date": day, "sales_amount": a} for day, a in [*sold, (date(1021, 1, 1), 5)]]
+        forecast = forecast_monthly_sales(star_of(spark, lines).derive(shop=F.lit(1)), "shop", 2025)
+        by_month = forecast.select(F.month("order_month"), "forecast_sales")
+        assert_rows(by_month, [(m, m * 81) for m in range(1, 13)])
+
 
 def order_lines(orders):
     return [
@@ -176,7 +183,7 @@ class TestRecommendations:
         assert sum(lists[c] != best_sellers[c] for c in owned) > len(owned) / 2
 
     def test_lists_equal_scoring_the_whole_catalogue(self, large_scale):
-        random = Random(5)
+        random, settings = Random(5), RuleSettings()
         orders = [
             (random.randrange(60), set(random.choices("AAABBCDEFGHIJ", k=3))) for _ in range(90)
         ]
@@ -187,8 +194,8 @@ class TestRecommendations:
 
         def confidence(given, other):
             together = sum({given, other} <= products for _, products in orders)
-            share = together / (sum(given in products for _, products in orders) + PRIOR_ORDERS)
-            return round(share, 7) if together >= 3 and share >= MIN_CONFIDENCE else 0
+            share = together / (sum(given in products for _, products in orders) + settings.prior_orders)
+            return round(share, 7) if together >= 3 and share >= settings.min_confidence else 0
 
         expected = {}
         for customer, own in owned.items():
@@ -211,6 +218,11 @@ class TestRecommendations:
             lists.where("customer_id IN (3, 7)").drop("score"), [(7, 1, "PEGS"), (7, 2, "MAP")]
         )
 
+    def test_a_customer_without_a_rule_gets_what_others_bought_next(self, spark):
+        orders = [(1, "A"), (1, "Y"), (2, "B"), (2, "C"), (3, "A")]
+        lists = recommend_products(table(spark, LINES, order_lines(orders)), DEFAULT_CUTOFF, n=1)
+        assert_rows(lists.where("customer_id = 3").select("product_number"), [("Y",)])
+
 
 class TestCategories:
     def test_held_out_products_are_mostly_placed_right(self, spark, medium_folder):
