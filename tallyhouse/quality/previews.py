@@ -124,10 +124,12 @@ def prefer_source(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_per_key(spark: SparkSession, folder: str) -> DataFrame:
-    """The record that is kept of each customer who has several, and the ``row_count`` of all."""
+    """The customer records that a load discards: superseded, repeated or without an id."""
     raw = open_layers(spark, folder).bronze("crm_cust_info")
-    repeated = _counted(raw, "cst_id").where(F.col("row_count") > 1)
-    return silver.clean_customers(raw).join(repeated, "cst_id")
+    given = silver.standardize_customers(raw).withColumn("row_count", F.lit(1))
+    kept = silver.clean_customers(raw).withColumn("row_count", F.lit(-1))
+    balance = given.union(kept).groupBy(*raw.columns).agg(F.sum("row_count").alias("row_count"))
+    return balance.where(F.col("row_count") > 0)
 
 
 def derive_validity(spark: SparkSession, folder: str) -> DataFrame:

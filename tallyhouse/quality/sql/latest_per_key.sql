@@ -1,4 +1,7 @@
-SELECT * EXCLUDE (dwh_create_date)
-FROM silver_customers
-JOIN (SELECT cst_id, count(*) AS row_count FROM crm_cust_info GROUP BY ALL) USING (cst_id)
-WHERE row_count > 1
+SELECT *, count(*) AS row_count
+FROM (
+    SELECT * FROM standardized_customer_records
+    EXCEPT ALL
+    SELECT * EXCLUDE (dwh_create_date) FROM silver_customers
+)
+GROUP BY ALL
