@@ -12,7 +12,7 @@ from fnmatch import fnmatchcase
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordering import offset_in_partition
@@ -64,12 +64,12 @@ def read_lines(spark: SparkSession, *paths: str, block_bytes: int | None = None)
     """Every line but the first of each of the files, or of those in the folders, with its position.
 
     A session of its own gives each block of a file a partition to itself, so a line's offset in its
-    partition is its place in the block. That tells the header from a line that only looks like it,
-    without a shuffle or a second pass.
+    partition is its place in the block. Where files take several blocks, a first pass counts their
+    lines, so that ``line_no`` is the line's number in its file. No line is shuffled.
     """
     escaped = [files.literally(path) for path in paths]
+    size = estimated_bytes(spark.read.text(escaped))
     if block_bytes is None:
-        size = estimated_bytes(spark.read.text(escaped))
         cores = spark.sparkContext.defaultParallelism
         block_bytes = min(max(size // cores, _MIN_BLOCK_BYTES), _MAX_BLOCK_BYTES)
     reader = with_settings(
@@ -86,7 +86,21 @@ def read_lines(spark: SparkSession, *paths: str, block_bytes: int | None = None)
         (offset_in_partition() + 1).alias("line_no"),
         F.col("value").alias("line_text"),
     )
-    return lines.where((F.col("block_start") > 0) | (F.col("line_no") > 1))
+    return (_numbered_by_file(lines) if size > block_bytes else lines).where(F.col("line_no") > 1)
+
+
+def _numbered_by_file(lines: DataFrame) -> DataFrame:
+    """Add the lines of a file's earlier blocks to the numbers within each block."""
+    earlier = F.sum("count").over(Window.partitionBy("file_path").orderBy("block_start"))
+    block = F.xxhash64("file_path", "block_start").alias("block")
+    offsets = (
+        lines.groupBy("file_path", "block_start")
+        .count()
+        .select(block, (earlier - F.col("count")).alias("offset"))
+    )
+    # Two numbers per block: less than the list of those blocks, which Spark holds anyway.
+    placed = lines.select("*", block).join(F.broadcast(offsets), "block")
+    return placed.withColumn("line_no", F.col("line_no") + F.col("offset")).select(*lines.columns)
 
 
 def parse_lines(lines: DataFrame, schema: Schema, max_length: int = MAX_TEXT_LENGTH) -> DataFrame:

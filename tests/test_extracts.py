@@ -2,6 +2,10 @@
 
 import gzip
 
+import pytest
+from pyspark.errors import PySparkException
+
+from tallyhouse.sources import extracts
 from tallyhouse.sources.extracts import parse_lines, read_extract, read_lines
 from tests.support import assert_rows, rows_of, table
 
@@ -43,6 +47,18 @@ def test_a_file_read_in_many_blocks_loses_only_its_header(spark, tmp_path):
     assert sorted(text for _, text in read) == sorted(lines[1:])
 
 
+@pytest.mark.parametrize("block_bytes", [200, 1000])
+def test_a_rejected_line_is_numbered_within_its_file(spark, tmp_path, monkeypatch, block_bytes):
+    monkeypatch.setattr(extracts, "_MAX_BLOCK_BYTES", block_bytes)
+    for name, bad in ("a.csv", 190), ("b.csv", 2):
+        lines = ["damaged" if n == bad else f"key,{n}" * (n % 7 > 0) for n in range(1, 201)]
+        (tmp_path / name).write_text("\n".join(lines))
+    rejected = read_extract(spark, PAIR, str(tmp_path)).dropna(subset=["reason"])
+    assert_rows(rejected.selectExpr("right(file_path, 5)", "line_no"), [("a.csv", 190), ("b.csv", 2)])
+    with pytest.raises(PySparkException, match="field_count in line 190 of .*a.csv"):
+        extracts.fail_on_rejected(read_extract(spark, PAIR, str(tmp_path / "a.csv"))).collect()
+
+
 def test_text_is_kept_as_it_is_and_rejected_lines_say_where_they_stood(spark, tmp_path):
     (tmp_path / "odd.csv").write_bytes(b'K,V\n "a" ,x\ry\r\n,\n\r\n  \n"b,c",d\r\n')
     rows = read_extract(spark, PAIR, str(tmp_path))
