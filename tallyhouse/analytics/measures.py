@@ -4,23 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.arithmetic import int_avg, percent_label
+from tallyhouse.functions.arithmetic import int_div, percent_label
 from tallyhouse.operators.shaping import union_all
 from tallyhouse.plans.star import Dimension, Star
 from tallyhouse.sources.scratch import materialize
 
-# Each measure of the whole fact: its aggregate, and the column that it reads.
-FACT_MEASURES = {
-    "total_sales": (F.sum, "sales_amount"),
-    "total_quantity": (F.sum, "quantity"),
-    "average_price": (int_avg, "price"),
-    "total_orders": (F.count_distinct, "order_number"),
-    "ordering_customers": (F.count_distinct, "customer_key"),
-}
-
 # The captions of the headline figures.
 KEY_METRICS = {
     "total_sales": "Total Sales",
@@ -34,22 +25,45 @@ KEY_METRICS = {
 
 
 def fact_measures(star: Star, *names: str) -> DataFrame:
-    """One row with the named :data:`FACT_MEASURES`, all from a single pass over the fact."""
-    aggregates, columns = zip(*(FACT_MEASURES[name] for name in names))
-    lines = star.sales(*columns, exact_repeats=set(aggregates) != {F.count_distinct})
-    figures = (aggregate(column) for aggregate, column in zip(aggregates, columns))
-    return lines.agg(*figures).toDF(*names)
+    """One row with any of total sales and quantity, average price and ordering customers."""
+    sums = star.sums_and_customers(
+        [], total_sales="sales_amount", total_quantity="quantity", **price_sums()
+    )
+    figures = {"average_price": average_price(), "ordering_customers": F.col("customers")}
+    return sums.withColumns(figures).select(*names)
+
+
+def price_sums() -> dict[str, Column]:
+    """What to sum over order lines for their :func:`average_price`."""
+    return {"prices": F.col("price"), "priced": F.col("price").isNotNull().cast("int")}
+
+
+def average_price() -> Column:
+    """The truncated mean price, from the sums of :func:`price_sums`."""
+    return int_div(F.col("prices"), F.col("priced"))
+
+
+def total_orders(star: Star) -> DataFrame:
+    """One row with the number of distinct orders, which no join can change."""
+    return star.lines.agg(F.count_distinct("order_number").alias("total_orders"))
+
+
+def ordering_customers(star: Star) -> DataFrame:
+    """One row with the number of customer keys that have an order line."""
+    ordering = star.customers.with_key_count(star.lines.select(star.customers.link).distinct())
+    return ordering.agg(F.zeroifnull(F.sum("keys")).alias("ordering_customers"))
 
 
 def dimension_size(dimension: Dimension, name: str) -> DataFrame:
     """One row with the number of rows, and thus of keys, of a dimension."""
-    return dimension.select().agg(F.count("*").alias(name))
+    return dimension.size().toDF(name)
 
 
 def key_metrics(star: Star) -> DataFrame:
     """The seven headline figures, one per row."""
     figures = (
-        fact_measures(star, *FACT_MEASURES),
+        fact_measures(star, "total_sales", "total_quantity", "average_price", "ordering_customers"),
+        total_orders(star),
         dimension_size(star.products, "total_products"),
         dimension_size(star.customers, "total_customers"),
     )

@@ -83,12 +83,12 @@ def average_price(spark: SparkSession, folder: str) -> DataFrame:
 
 def total_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The number of distinct orders."""
-    return measures.fact_measures(open_star(spark, folder), "total_orders")
+    return measures.total_orders(open_star(spark, folder))
 
 
 def ordering_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The number of customers who have placed an order."""
-    return measures.fact_measures(open_star(spark, folder), "ordering_customers")
+    return measures.ordering_customers(open_star(spark, folder))
 
 
 def total_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,6 +195,11 @@ def yearly_product_performance(spark: SparkSession, folder: str) -> DataFrame:
     return trends.yearly_performance(open_star(spark, folder), "product_name")
 
 
+def revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's change in yearly sales, split into volume, price, new and lost products."""
+    return trends.revenue_bridge(open_star(spark, folder), "product_categories")
+
+
 def rolling_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Daily sales without gaps, with trailing weekly sales and 30-day active customers."""
     return trends.rolling_daily_sales(open_sales(spark, folder))

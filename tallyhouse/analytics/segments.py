@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_diff
 from tallyhouse.functions.labels import COST_BANDS, Bands, customer_segment
+from tallyhouse.operators.grouping import merged
 from tallyhouse.operators.ordering import quantile_scores
-from tallyhouse.plans.reports import lifespan, recency
+from tallyhouse.plans.reports import recency
 from tallyhouse.plans.star import Dimension, Star
 
 RFM_SCORES = 5
@@ -28,12 +29,20 @@ def product_cost_bands(products: Dimension, bands: Bands = COST_BANDS) -> DataFr
 
 def customer_segments(star: Star) -> DataFrame:
     """The number of VIP, regular and new customers. Undated sales count toward their spend."""
+    history = {
+        "first": (F.min, "order_date"),
+        "last": (F.max, "order_date"),
+        "spend": (F.sum, "sales_amount"),
+    }
+    # Lines without a customer count as one history, whatever ids they name.
+    customer = F.when(F.col("keys") > 0, F.col(star.customers.link))
+    segment = customer_segment(month_diff(F.col("first"), F.col("last")), F.col("spend"))
     return (
-        star.sales("customer_key", "order_date", "sales_amount")
-        .groupBy("customer_key")
-        .agg(customer_segment(lifespan(), F.sum("sales_amount")).alias("customer_segment"))
-        .groupBy("customer_segment")
-        .agg(F.count("customer_key").alias("total_customers"))
+        star.per_customer([], history)
+        .groupBy(customer, "keys")
+        .agg(*merged(history))
+        .groupBy(segment.alias("customer_segment"))
+        .agg(F.sum("keys").alias("total_customers"))
     )
 
 

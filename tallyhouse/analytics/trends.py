@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.arithmetic import int_avg
+from tallyhouse.analytics.measures import average_price, price_sums
+from tallyhouse.functions.arithmetic import exact, int_avg, int_div
 from tallyhouse.functions.labels import sign_label
 from tallyhouse.plans.star import Star
+from tallyhouse.sources.scratch import materialize
 
 _EVENT = "struct<day: date, sold: boolean, amount: bigint, joined: int>"
 
@@ -20,13 +22,8 @@ def sales_by_month(star: Star) -> DataFrame:
     """Sales, distinct customers and units of each month with sales, in time order."""
     return (
         star.dated()
-        .sales("order_month", "customer_key", "sales_amount", "quantity")
-        .groupBy(F.col("order_month").alias("order_date"))
-        .agg(
-            F.sum("sales_amount").alias("total_sales"),
-            F.count_distinct("customer_key").alias("total_customers"),
-            F.sum("quantity").alias("total_quantity"),
-        )
+        .sums_and_customers(["order_month"], total_sales="sales_amount", total_quantity="quantity")
+        .withColumnsRenamed({"order_month": "order_date", "customers": "total_customers"})
         .select(
             "order_date",
             F.year("order_date").alias("order_year"),
@@ -45,9 +42,9 @@ def cumulative_sales(star: Star) -> DataFrame:
     so_far = Window.orderBy("order_date")
     return (
         star.dated()
-        .sales("order_month", "sales_amount", "price")
-        .groupBy(F.col("order_month").alias("order_date"))
-        .agg(F.sum("sales_amount").alias("total_sales"), int_avg("price").alias("average_price"))
+        .sums_and_customers(["order_month"], total_sales="sales_amount", **price_sums())
+        .select("order_month", "total_sales", average_price())
+        .toDF("order_date", "total_sales", "average_price")
         .withColumn("running_total_sales", F.sum("total_sales").over(so_far))
         .withColumn("moving_average_price", int_avg("average_price", over=so_far))
     )
@@ -71,6 +68,39 @@ def yearly_performance(star: Star, attribute: str) -> DataFrame:
     )
 
 
+def revenue_bridge(star: Star, attribute: str) -> DataFrame:
+    """Explain each year's change in sales, per value of a product attribute.
+
+    Products that sold in only one of two consecutive years are new or lost. For the others, the
+    volume effect is the change in units at the old price, and the price effect is the rest.
+    """
+    year = F.col("order_year")
+    sold = star.dated().where(F.col("sales_amount").isNotNull() & (F.col("quantity") > 0))
+    yearly = sold.totals([attribute, "product_key", "order_year"], sales="sales_amount", units="quantity")
+    now, before = (F.max(F.when(F.col("age") == age, F.struct("sales", "units"))) for age in (0, 1))
+    # Each year of a product is looked at twice: as itself, and as the one before the next.
+    paired = (
+        yearly.dropna(subset=["product_key"])
+        .withColumn("age", F.explode(F.lit([0, 1])))
+        .groupBy(attribute, "product_key", (year + F.col("age")).alias("order_year"))
+        .agg(now.alias("now"), before.alias("before"))
+    )
+    sales, old_sales = F.col("now.sales"), F.col("before.sales")
+    at_old_price = int_div(exact(F.col("now.units")) * exact(old_sales), F.col("before.units"))
+    parts = {
+        "previous_sales": old_sales,
+        "new_sales": F.when(old_sales.isNull(), sales),
+        "lost_sales": F.when(sales.isNull(), old_sales),
+        "volume_effect": at_old_price - old_sales,
+        "price_effect": sales - at_old_price,
+        "current_sales": sales,
+    }
+    sums = (F.zeroifnull(F.sum(part)).alias(name) for name, part in parts.items())
+    bridge = materialize(paired.groupBy(attribute, year).agg(*sums))
+    first, beyond = (bridge.agg(edge(year)).scalar() for edge in (F.min, F.max))
+    return bridge.where((year > first) & (year < beyond))
+
+
 def rolling_daily_sales(sales: DataFrame, sales_days: int = 7, active_days: int = 30) -> DataFrame:
     """A gap-free daily series of cleaned order lines, with trailing sales and active customers.
 

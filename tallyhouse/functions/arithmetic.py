@@ -24,13 +24,13 @@ def int_avg(value: Column | str, over: WindowSpec | None = None) -> Column:
     return int_div(total, count)
 
 
-def rounded_avg(value: Column, decimals: int) -> Column:
-    """Mean of floating values to ``decimals`` places, halves away from zero.
+def stable_round(mean: Column, decimals: int) -> Column:
+    """Round a mean of floating values to ``decimals`` places, halves away from zero.
 
     The last bits of a floating sum depend on the order of its terms. They are rounded off first,
     so a mean that lies exactly on a half goes the same way under every partitioning.
     """
-    return F.round(F.round(F.avg(value), decimals + 8), decimals)
+    return F.round(F.round(mean, decimals + 8), decimals)
 
 
 def exact(value: Column) -> Column:

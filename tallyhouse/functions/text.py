@@ -15,6 +15,11 @@ def match_key(text: Column | str) -> Column:
     return F.upper(F.rtrim(text))
 
 
+def never_null(value: Column | str) -> Column:
+    """A value as a key that joins can match even if it is null, and then only with null."""
+    return F.coalesce(F.concat(F.lit("="), value), F.lit(""))
+
+
 def _spell_out(code: Column, labels: Mapping[str, str]) -> Column:
     table = F.create_map(*(F.lit(text) for entry in labels.items() for text in entry))
     return F.try_element_at(table, F.upper(F.trim(code)))

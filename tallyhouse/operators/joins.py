@@ -2,48 +2,16 @@
 
 from __future__ import annotations
 
-import math
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.shaping import spare_name
-from tallyhouse.session import (
-    broadcast_limit,
-    estimated_bytes,
-    in_parallel,
-    shuffle_partitions,
-    takes_shuffle,
-)
-from tallyhouse.sources.scratch import materialize
-
-# A key is hot from this part of the rows that a task would get if all tasks got alike. So a table
-# has at most twice as many hot keys as the session has shuffle partitions.
-_HOT_LOAD = 0.5
-
-# Fewer rows are never worth splitting, however small the table.
-_LEAST_HOT_ROWS = 16
-
-# Hot keys are found in a sample of this many rows per partition, where each has about a hundred.
-_SAMPLE_PER_PARTITION = 200
-
-# Salts reach partitions by hash, so it takes several per task's worth of rows to load them evenly.
-_SALTS_PER_LOAD = 8
-
-
-class Heat(NamedTuple):
-    """About how many rows a hot key has, and into how many salts they should be split."""
-
-    rows: int = 0
-    salts: int = 1
-
-
-# By the hash of the key.
-HotKeys = Mapping[int, Heat]
+from tallyhouse.operators.skew import Heat, HotKeys, cheap_to_reread, hot_keys, salts_of
+from tallyhouse.session import broadcast_limit, estimated_bytes, in_parallel
 
 
 class Lookup(NamedTuple):
@@ -65,7 +33,7 @@ class Lookup(NamedTuple):
         """The lookup with its hot keys found, for as many joins as follow."""
         if self.hot is not None or fits_broadcast(self.table):
             return self._replace(hot=self.hot or {})
-        table = _cheap_to_reread(self.table)
+        table = cheap_to_reread(self.table)
         hot = {} if fits_broadcast(table) else hot_keys(table, [self.on])[self.on]
         return Lookup(table, self.on, hot)
 
@@ -75,56 +43,37 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= broadcast_limit(table.sparkSession)
 
 
-def hot_keys(rows: DataFrame, keys: Iterable[str]) -> dict[str, HotKeys]:
-    """The values of each key column, null included, that would overload the task they go to."""
-    found: dict[str, dict[int, Heat]] = {key: {} for key in keys}
-    load = rows.count() / shuffle_partitions(rows.sparkSession) if found else 0
-    if not load:
-        return found
-    fraction = min(1.0, _SAMPLE_PER_PARTITION / load)
-    counts = (
-        rows.sample(fraction, seed=0)
-        .select(F.posexplode(F.array(*map(F.xxhash64, found))).alias("index", "hash"))
-        .groupBy("index", "hash")
-        .agg(F.ceil(F.count("*") / fraction).alias("rows"))
-        .where(F.col("rows") >= max(_HOT_LOAD * load, _LEAST_HOT_ROWS))
-    )
-    for index, value, count in counts.collect():
-        salts = 2 ** math.ceil(math.log2(_SALTS_PER_LOAD * count / load))
-        found[list(found)[index]][value] = Heat(count, salts)
-    return found
-
-
-def join_lookups(rows: DataFrame, *lookups: Lookup, even_rows: bool = False) -> DataFrame:
+def join_lookups(
+    rows: DataFrame, *lookups: Lookup, even_rows: bool = False, salt: str | None = None
+) -> DataFrame:
     """Left-join each lookup to ``rows``, with the result of ordinary left joins.
 
     Spark broadcasts the lookups that are small enough. The others are joined by shuffle, with the
     hot keys of either side spread over as many tasks as they fill. ``even_rows`` spares the search
     in rows that are known to have none, such as totals per key.
+
+    ``salt`` names a column to add, which is 0 unless the last join has split the row's key.
+    Grouping by that key and the salt then takes no further shuffle.
     """
     lookups = in_parallel(rows.sparkSession, Lookup.surveyed, lookups)
     large = [not fits_broadcast(lookup.table) for lookup in lookups]
     row_keys = [lookup.on for lookup, wanted in zip(lookups, large) if wanted and not even_rows]
-    rows = _cheap_to_reread(rows) if row_keys else rows
+    rows = cheap_to_reread(rows) if row_keys else rows
     in_rows = defaultdict(dict, hot_keys(rows, row_keys))
+    column = salt or spare_name(rows, "_salt")
     for (table, on, in_table), is_large in zip(lookups, large):
-        table = table.where(table[on].isNotNull())
+        table, rows = table.where(table[on].isNotNull()), rows.drop(column)
         if is_large:
-            rows = _salted_join(rows, table, on, in_rows[on], in_table)
+            rows = _salted_join(rows, table, on, column, in_rows[on], in_table)
             # A key that was hot in the lookup is hot in the rows from now on.
             in_rows[on] = {**in_table, **in_rows[on]}
         else:
-            rows = rows.join(table, on, "left")
-    return rows
-
-
-def _cheap_to_reread(rows: DataFrame) -> DataFrame:
-    """Store rows that take a shuffle to compute, so that searching them does not repeat it."""
-    return materialize(rows) if takes_shuffle(rows) else rows
+            rows = rows.join(table, on, "left").withColumn(column, F.lit(0))
+    return rows if salt else rows.drop(column)
 
 
 def _salted_join(
-    rows: DataFrame, table: DataFrame, on: str, in_rows: HotKeys, in_table: HotKeys
+    rows: DataFrame, table: DataFrame, on: str, salt: str, in_rows: HotKeys, in_table: HotKeys
 ) -> DataFrame:
     """Split each hot key by a salt on its heavy side, and repeat the other side for every salt."""
     if rows.schema[on].dataType.simpleString() != table.schema[on].dataType.simpleString():
@@ -132,32 +81,21 @@ def _salted_join(
     of_rows = {key: heat for key, heat in in_rows.items() if heat >= in_table.get(key, Heat())}
     of_table = {key: heat for key, heat in in_table.items() if key not in of_rows}
     if not of_rows and not of_table:
-        return rows.join(table, on, "left")
-    row_salts, table_salts = _salts(on, of_rows), _salts(on, of_table)
-    salt, matched = spare_name(rows, "_salt"), spare_name(rows, "_matched")
+        return rows.join(table, on, "left").withColumn(salt, F.lit(0))
+    row_salts = salts_of(on, of_rows)
+    table_salts = F.when(F.col(on).isNull(), 1).otherwise(salts_of(on, of_table))
+    matched = spare_name(rows, "_matched")
 
     def salted(side: DataFrame, split: Column, repeats: Column) -> DataFrame:
-        own = F.when(split > 1, F.pmod(_row_hash(side), split)).otherwise(0)
-        repeated = (repeats > 1) & F.col(on).isNotNull()
-        every = F.when(repeated, F.sequence(F.lit(0), repeats - 1)).otherwise(F.array(salt))
+        own = F.when(split > 1, F.pmod(_row_hash(side), split) + 1).otherwise(0)
+        every = F.when(repeats > 1, F.sequence(F.lit(1), repeats)).otherwise(F.array(salt))
         return side.withColumn(salt, own).withColumn(salt, F.explode(every))
 
     joined = salted(rows, row_salts, table_salts).join(
         salted(table, table_salts, row_salts).withColumn(matched, F.lit(True)), [on, salt], "left"
     )
     # A repeated row is known to have matches, so its copies for unused salts are not orphans.
-    wanted = F.col(matched).isNotNull() | (table_salts == 1) | F.col(on).isNull()
-    return joined.where(wanted).drop(salt, matched)
-
-
-def _salts(on: str, hot: HotKeys) -> Column:
-    """The number of salts of each row's key. There are few such numbers, so this stays short."""
-    keys_with, salts = defaultdict(list), F.lit(1)
-    for key, heat in hot.items():
-        keys_with[heat.salts].append(f"{key}L")
-    for count, keys in keys_with.items():
-        salts = F.when(F.expr(f"xxhash64(`{on}`) IN ({','.join(keys)})"), count).otherwise(salts)
-    return salts
+    return joined.where(F.col(matched).isNotNull() | (table_salts == 1)).drop(matched)
 
 
 def _row_hash(rows: DataFrame) -> Column:
@@ -169,11 +107,19 @@ def _row_hash(rows: DataFrame) -> Column:
     return F.hash(F.spark_partition_id(), *(f"`{name.replace('`', '``')}`" for name in names))
 
 
+def with_match(rows: DataFrame, others: DataFrame, on: str) -> DataFrame:
+    """The rows whose key occurs in ``others``: a semi join for hot keys."""
+    return _marked(rows, others, on).where("_found").select(*rows.columns)
+
+
 def without_match(rows: DataFrame, others: DataFrame, on: str) -> DataFrame:
     """The rows whose key is null or does not occur in ``others``: an anti join for hot keys."""
+    return _marked(rows, others, on).where("_found IS NULL").select(*rows.columns)
+
+
+def _marked(rows: DataFrame, others: DataFrame, on: str) -> DataFrame:
     known = others.select(on).distinct().withColumn("_found", F.lit(True))
-    joined = join_lookups(rows, Lookup.unique(known, on))
-    return joined.where("_found IS NULL").select(*rows.columns)
+    return join_lookups(rows, Lookup.unique(known, on))
 
 
 def as_of_join(rows: DataFrame, versions: DataFrame, on: str, day: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import int_div
+from tallyhouse.operators.joins import Lookup, join_lookups
 from tallyhouse.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -78,6 +79,14 @@ def surrogate_key(rows: DataFrame, order_by: Order, name: str, after: int = 0) -
     return numbered.select((F.col(name) + after).alias(name), *rows.columns)
 
 
+def position_in_group(rows: DataFrame, group: str, order_by: Order, name: str) -> DataFrame:
+    """Number the rows of each group from 1, however large it is. ``group`` must not be null."""
+    numbered = surrogate_key(rows, [group, *order_by], name)
+    before = numbered.groupBy(group).agg((F.min(name) - 1).alias(_OFFSET))
+    joined = join_lookups(numbered, Lookup.unique(before, group))
+    return joined.select(*rows.columns, (F.col(name) - F.col(_OFFSET)).alias(name))
+
+
 def top_n(rows: DataFrame, order_by: Order, n: int, rank: str | None = None) -> DataFrame:
     """The first ``n`` rows of an order, if wanted with their position as first column ``rank``.
 

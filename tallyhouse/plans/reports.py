@@ -11,21 +11,19 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.arithmetic import int_div_or_zero, rounded_avg
+from tallyhouse.functions.arithmetic import int_div_or_zero, stable_round
 from tallyhouse.functions.dates import moment, month_diff, year_diff
 from tallyhouse.functions.labels import AGE_BANDS, PERFORMANCE_BANDS, Bands, customer_segment
 from tallyhouse.functions.text import full_name
 from tallyhouse.plans.star import Star
 from tallyhouse.sources.schemas import GOLD
 
-_FACT_COLUMNS = (
-    "order_number",
-    "product_key",
-    "customer_key",
-    "order_date",
-    "sales_amount",
-    "quantity",
-)
+_TOTALS = {
+    "total_sales": (F.sum, "sales_amount"),
+    "total_quantity": (F.sum, "quantity"),
+    "first_order_date": (F.min, "order_date"),
+    "last_order_date": (F.max, "order_date"),
+}
 
 
 def lifespan(order_date: str = "order_date") -> Column:
@@ -40,20 +38,8 @@ def recency(as_of: datetime, order_date: str = "order_date") -> Column:
 
 def report_customers(star: Star, as_of: datetime, age_bands: Bands = AGE_BANDS) -> DataFrame:
     """Age group, segment, recency, orders, spend and lifespan of each customer's dated sales."""
-    activity = (
-        star.dated()
-        .sales(*_FACT_COLUMNS)
-        .groupBy("customer_key")
-        .agg(
-            F.count_distinct("order_number").alias("total_orders"),
-            F.count_distinct("product_key").alias("total_products"),
-            F.sum("sales_amount").alias("total_sales"),
-            F.sum("quantity").alias("quantity_sold"),
-            F.max("order_date").alias("last_order_date"),
-            lifespan().alias("lifespan"),
-            recency(as_of).alias("recency"),
-        )
-    )
+    distinct = {"total_orders": "order_number", "total_products": "product_key"}
+    activity = _with_months(star.dated().activity("customer_key", _TOTALS, distinct), as_of)
     customers = star.customers.select(
         "customer_key", "customer_number", "first_name", "last_name", "birthdate"
     )
@@ -66,6 +52,7 @@ def report_customers(star: Star, as_of: datetime, age_bands: Bands = AGE_BANDS)
         "customer_segment": customer_segment(months, sales),
         "avg_order_value": int_div_or_zero(sales, F.col("total_orders")),
         "avg_monthly_spend": int_div_or_zero(sales, months),
+        "quantity_sold": F.col("total_quantity"),
     }
     described = activity.join(customers, "customer_key", "left")
     return described.withColumns(figures).select(*GOLD["report_customers"])
@@ -73,28 +60,27 @@ def report_customers(star: Star, as_of: datetime, age_bands: Bands = AGE_BANDS)
 
 def report_products(star: Star, as_of: datetime, segments: Bands = PERFORMANCE_BANDS) -> DataFrame:
     """Segment, recency, orders, customers, revenue and price of each product, undated sales too."""
-    activity = (
-        star.sales(*_FACT_COLUMNS)
-        .groupBy("product_key")
-        .agg(
-            F.count_distinct("order_number").alias("total_order"),
-            F.count_distinct("customer_key").alias("total_customers"),
-            F.sum("sales_amount").alias("total_sales"),
-            F.sum("quantity").alias("total_quantity"),
-            F.max("order_date").alias("last_order_date"),
-            lifespan().alias("lifespan"),
-            recency(as_of).alias("recency_in_months"),
-            rounded_avg(F.try_divide("sales_amount", "quantity"), 1).alias("avg_selling_price"),
-        )
-    )
+    price = F.try_divide("sales_amount", "quantity")
+    prices = {"prices": (F.sum, price), "priced": (F.sum, price.isNotNull().cast("int"))}
+    distinct = {"total_order": "order_number", "total_customers": "customer_key"}
+    activity = _with_months(star.activity("product_key", _TOTALS | prices, distinct), as_of)
     products = star.products.select(
         "product_key", "product_name", "product_categories", "subcategories", "cost"
     )
     sales = F.col("total_sales")
     figures = {
         "product_segment": segments.label(sales),
+        "avg_selling_price": stable_round(F.try_divide("prices", "priced"), 1),
         "avg_order_revenue": int_div_or_zero(sales, F.col("total_order")),
         "avg_monthly_revenue": int_div_or_zero(sales, F.col("lifespan")),
     }
     described = activity.join(products, "product_key", "left")
     return described.withColumns(figures).select(*GOLD["report_products"])
+
+
+def _with_months(activity: DataFrame, as_of: datetime) -> DataFrame:
+    first, last = F.col("first_order_date"), F.col("last_order_date")
+    idle = month_diff(last, moment(as_of))
+    return activity.withColumns(
+        {"lifespan": month_diff(first, last), "recency": idle, "recency_in_months": idle}
+    )

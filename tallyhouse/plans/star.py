@@ -6,13 +6,14 @@ needs and works on both; joins and key numbering that those columns do not need
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.grouping import Totals, aggregates, totals_per_match
 from tallyhouse.operators.joins import Lookup, join_lookups
 from tallyhouse.operators.ordering import surrogate_key
 from tallyhouse.operators.shaping import repeat_rows
@@ -38,7 +39,20 @@ class StoredDimension:
 
     def lookup(self, columns: Sequence[str]) -> Lookup:
         """What the fact must be joined with to get this dimension's share of the columns."""
-        return Lookup(self.rows.select(self.key, *self.supplies(columns)), self.key)
+        return Lookup.unique(self.rows.select(self.key, *self.supplies(columns)), self.key)
+
+    @property
+    def link(self) -> str:
+        """The column by which the fact finds its row."""
+        return self.key
+
+    def with_key_count(self, totals: DataFrame) -> DataFrame:
+        """Add to totals per ``link`` how many ``keys`` each stands for: one, or none for null."""
+        return totals.withColumn("keys", F.col(self.key).isNotNull().cast("bigint"))
+
+    def size(self) -> DataFrame:
+        """One row with the number of rows."""
+        return self.rows.agg(F.count("*"))
 
 
 @dataclass(eq=False)
@@ -57,6 +71,7 @@ class DerivedDimension:
     link: str
     multiplies: ClassVar[bool] = True
     _numbered: DataFrame | None = field(default=None, init=False)
+    _counted: DataFrame | None = field(default=None, init=False)
 
     def select(self, *columns: str) -> DataFrame:
         """The named columns of all dimension rows."""
@@ -71,15 +86,32 @@ class DerivedDimension:
 
         If it has no share, only the few natural keys with several rows are needed.
         """
-        wanted, link = self.supplies(columns), self.natural_key.alias(self.link)
-        rows = self._rows_with(wanted)
-        table = rows.select(link, *wanted)
+        wanted = self.supplies(columns)
         if not wanted:
-            repeated = table.dropna().groupBy(self.link).count().where(F.col("count") > 1)
-            table = repeat_rows(repeated, F.col("count"), "copy")
+            repeated = repeat_rows(self._key_counts().where("keys > 1"), F.col("keys"), "copy")
+            return Lookup(materialize(repeated.select(self.link).dropna()), self.link)
+        rows = self._rows_with(wanted)
+        table = rows.select(self.natural_key.alias(self.link), *wanted)
         # Numbering has stored the rows already; either way Spark learns their true size.
-        stored = table if rows is self._numbered else materialize(table)
-        return Lookup(stored.select(self.link, *wanted), self.link)
+        return Lookup(table if rows is self._numbered else materialize(table), self.link)
+
+    def key_counts(self, name: str) -> Lookup:
+        """How many rows, and thus surrogate keys, each natural key has."""
+        return Lookup.unique(self._key_counts().withColumnRenamed("keys", name), self.link)
+
+    def with_key_count(self, totals: DataFrame) -> DataFrame:
+        """Add to totals per ``link`` how many ``keys`` each stands for; all get the same lines."""
+        return join_lookups(totals, self.key_counts("keys"), even_rows=True).fillna(0, ["keys"])
+
+    def size(self) -> DataFrame:
+        """One row with the number of rows."""
+        return self._key_counts().agg(F.zeroifnull(F.sum("keys")))
+
+    def _key_counts(self) -> DataFrame:
+        if self._counted is None:
+            groups = self._rows_with([]).groupBy(self.natural_key.alias(self.link))
+            self._counted = materialize(groups.agg(F.count("*").alias("keys")))
+        return self._counted
 
     def _rows_with(self, columns: Sequence[str]) -> DataFrame:
         """Rows that have the columns: the stored, numbered ones if they are needed or at hand."""
@@ -132,9 +164,7 @@ class Star:
         which then sees one row for a best seller rather than all its lines.
         """
         lookups = self._lookups(by)
-        measured = self.derive(
-            **{name: F.col(a) if isinstance(a, str) else a for name, a in amounts.items()}
-        )
+        measured = self.derive(**{name: _column(amount) for name, amount in amounts.items()})
         rows = measured._narrow_lines([*by, *amounts], lookups)
         sums = [F.sum(name).alias(name) for name in amounts]
         if not lookups or (self.customers.supplies(by) and self.products.supplies(by)):
@@ -144,6 +174,38 @@ class Star:
         per_key = rows.groupBy(*(name for name in rows.columns if name in (last.on, *by)))
         return join_lookups(per_key.agg(*sums), last, even_rows=True).groupBy(*by).agg(*sums)
 
+    def per_customer(self, by: Sequence[str], totals: Totals) -> DataFrame:
+        """Sums, minima or maxima of the fact's own columns, per ``by`` and customer link.
+
+        Each row holds for as many customer ``keys`` as it says, or for lines without a customer if
+        that is 0. Customers are neither numbered nor joined before the lines are aggregated.
+        """
+        lines, dimensions = self.lines, [self.products, self.customers]
+        if self.products.multiplies:
+            counts = in_parallel(lines.sparkSession, lambda d: d.key_counts("_repeats"), dimensions)
+            lines = join_lookups(lines, counts[0]).fillna(1, ["_repeats"])
+            totals = {
+                name: (merge, F.col("_repeats") * _column(value) if merge is F.sum else value)
+                for name, (merge, value) in totals.items()
+            }
+        groups = lines.groupBy(*by, self.customers.link).agg(*aggregates(totals))
+        return self.customers.with_key_count(groups)
+
+    def sums_and_customers(self, by: Sequence[str], **amounts: Column | str) -> DataFrame:
+        """Sum amounts per ``by``, columns of the fact itself, and count distinct ``customers``."""
+        groups = self.per_customer(by, {name: (F.sum, value) for name, value in amounts.items()})
+        sums = (F.sum(F.col(name) * F.greatest("keys", F.lit(1))).alias(name) for name in amounts)
+        return groups.groupBy(*by).agg(*sums, F.zeroifnull(F.sum("keys")).alias("customers"))
+
+    def activity(self, key: str, totals: Totals, distinct: Mapping[str, str]) -> DataFrame:
+        """Totals and distinct counts of the fact per ``customer_key`` or ``product_key``."""
+        columns = [key, *totals, *distinct.values()]
+        lookups = sorted(self._lookups(columns), key=lambda lookup: key in lookup.table.columns)
+        measured = self.derive(**{name: _column(value) for name, (_, value) in totals.items()})
+        by_name = {name: (merge, name) for name, (merge, _) in totals.items()}
+        lines = measured._narrow_lines(columns, lookups)
+        return totals_per_match(lines, lookups, key, by_name, distinct)
+
     def _lookups(self, columns: Sequence[str], exact_repeats: bool = True) -> list[Lookup]:
         """The joins that the columns need, prepared side by side. Mere multipliers come first."""
         dimensions = (self.products, self.customers)
@@ -155,3 +217,14 @@ class Star:
     def _narrow_lines(self, columns: Sequence[str], lookups: Sequence[Lookup]) -> DataFrame:
         needed = {*columns, *(lookup.on for lookup in lookups)}
         return self.lines.select(*(name for name in self.lines.columns if name in needed))
+
+
+def stored_star(tables: Callable[[str], DataFrame]) -> Star:
+    """The star of the fact and the two dimensions that ``tables`` returns by name."""
+    customers = StoredDimension(tables("dim_customers"), "customer_key")
+    products = StoredDimension(tables("dim_products"), "product_key")
+    return Star(tables("fact_sales"), customers, products)
+
+
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -115,3 +116,15 @@ def compute_ahead(request, compute: Callable[[str], object]) -> dict[str, Future
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def steps_above_scan(rows: DataFrame, marker: str) -> list[str]:
+    """The plan's operators from each scan whose description holds ``marker`` up to the result."""
+    steps, path = [], []
+    for line in physical_plan(rows).splitlines():
+        indent, name = re.match(r"([^A-Za-z]*)(\w*)", line).groups()
+        path = [step for step in path if step[0] < len(indent)] + [(len(indent), name)]
+        if name == "FileScan" and marker in line:
+            steps += [name for _, name in reversed(path)]
+    assert steps, f"No scan shows {marker}"
+    return steps

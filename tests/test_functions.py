@@ -39,7 +39,7 @@ def test_means_skip_nulls(spark):
 
 def test_mean_on_a_half_goes_away_from_zero_despite_floating_error(spark):
     values = table(spark, "v double", [(0.1,), (0.6,), (0.7,), (0.0,)])
-    means = [arithmetic.rounded_avg(sign * F.col("v") * 3, 1) for sign in (1, -1)]
+    means = [arithmetic.stable_round(F.avg(sign * F.col("v") * 3), 1) for sign in (1, -1)]
     assert rows_of(values.agg(*means)) == [(1.1, -1.1)]
 
 

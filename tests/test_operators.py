@@ -13,6 +13,7 @@ from tallyhouse.operators import joins, ordering, shaping, versions
 from tallyhouse.operators.components import connected_components, link_to_hubs
 from tallyhouse.operators.itemsets import Baskets
 from tallyhouse.operators.joins import Lookup, join_lookups
+from tallyhouse.session import with_settings
 from tests.support import assert_rows, physical_plan, rows_of, table
 
 
@@ -64,6 +65,21 @@ class TestLookupJoin:
         plain = Lookup(table(large_scale, "k int", [(k,) for k in range(2000)]), "k")
         assert largest_share_of_a_task(join_lookups(rows, multiplying, plain)) < 0.3
 
+    def test_spreads_half_a_percent_over_many_tasks_in_chained_joins(self, large_scale):
+        session = with_settings(large_scale, {"spark.sql.shuffle.partitions": 300})
+        ids = session.range(40_000, numPartitions=1)
+        rows = ids.selectExpr("if(id % 200 = 0, 0, id) AS k", "id")
+        lookups = [Lookup(ids.selectExpr("id AS k", f"id AS {name}"), "k") for name in "ab"]
+        placed = rows_of(join_lookups(rows, *lookups).select("k", F.spark_partition_id()))
+        tasks = Counter(task for key, task in placed if key == 0)
+        assert (len(placed), tasks.total()) == (40_000, 200)
+        assert max(tasks.values()) < 50
+
+    def test_the_search_for_hot_keys_repeats_no_shuffle(self, large_scale):
+        shuffled = large_scale.range(100).groupBy((F.col("id") % 7).alias("k")).count()
+        joined = join_lookups(shuffled, Lookup(shuffled.toDF("k", "again"), "k"))
+        assert "Aggregate" not in physical_plan(joined)
+
     def test_a_repeated_task_sends_each_row_to_the_same_place(self, large_scale):
         rows = table(large_scale, "k int, n int", [(1, n) for n in range(1000)])
         lookup = Lookup(table(large_scale, "k int", [(1,)]), "k")
