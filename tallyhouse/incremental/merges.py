@@ -2,7 +2,8 @@
 
 Every job takes a target folder, the raw first load, and raw later rows with a ``delivery_no``. It
 stores the first load if the target is empty, then applies the deliveries it has not applied yet,
-in order. Each writes only its own changes. Call a job again when more arrive, or after a stop.
+in order. Each shuffles and writes only its own changes: the stored rows are bucketed, and stay where
+they are. Call a job again when more arrive, or after a stop.
 """
 
 from __future__ import annotations
@@ -13,13 +14,25 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import match_key, never_null
 from tallyhouse.operators.ordering import surrogate_key
-from tallyhouse.plans.silver import clean_customers, clean_products, clean_sales
-from tallyhouse.sources.batches import BatchedTable
+from tallyhouse.operators.shaping import split_composite_key
+from tallyhouse.operators.versions import replace_by_key
+from tallyhouse.plans.silver import (
+    PRODUCT_KEY_PARTS,
+    clean_customers,
+    clean_sales,
+    close_product_versions,
+    standardize_products,
+)
+from tallyhouse.sources.batches import BatchedTable, replacing
 from tallyhouse.sources.schemas import BRONZE, CLEANED, DELIVERY_NO
+from tallyhouse.sources.scratch import materialize
 
 CUSTOMERS = {**CLEANED["crm_cust_info"], DELIVERY_NO: "int"}
 ORDER_LINES = {**CLEANED["crm_sales_details"], DELIVERY_NO: "int"}
+PRODUCT_VERSIONS = {**BRONZE["crm_prd_info"], "prd_end_dt": "date", "filed_as": "string"}
+PRODUCT_IDS = {"prd_id": "bigint", "prd_key": "string"}
 CUSTOMER_KEYS = {"customer_id": "bigint", "customer_key": "bigint", DELIVERY_NO: "int"}
 
 # Reading merges all changes since the last full folder, so they are folded in from this many.
@@ -48,29 +61,76 @@ def _catch_up(
     return table.read()
 
 
-def upsert_customers(target: str, first_load: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Keep one cleaned record per customer. A delivered one wins unless the stored one is newer."""
-    table = BatchedTable(first_load.sparkSession, target, CUSTOMERS, key="cst_id")
+def customers_table(spark: SparkSession, target: str) -> BatchedTable:
+    """The stored customers, one cleaned record each."""
+    return BatchedTable(spark, target, CUSTOMERS, key="cst_id")
 
-    def changes(delivery: DataFrame) -> DataFrame:
-        stored = table.read("cst_id", "cst_create_date", only=delivery).toDF("cst_id", "_stored")
-        delivered_date, stored_date = F.col("cst_create_date"), F.col("_stored")
-        is_current = stored_date.isNull() | (delivered_date >= stored_date)
-        return clean_customers(delivery).join(stored, "cst_id", "left").where(is_current)
 
+def winning_records(customers: BatchedTable, delivery: DataFrame) -> DataFrame:
+    """A delivery's cleaned records, but for those that are older than the stored one."""
+    stored = customers.read("cst_id", "cst_create_date", only=delivery).toDF("cst_id", "_stored")
+    delivered_date, stored_date = F.col("cst_create_date"), F.col("_stored")
+    is_current = stored_date.isNull() | (delivered_date >= stored_date)
+    return clean_customers(delivery).join(stored, "cst_id", "left").where(is_current)
+
+
+def upsert_customers(target: str, first_load: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Keep one cleaned record per customer. A delivered one wins unless the stored one is newer."""
+    table = customers_table(first_load.sparkSession, target)
     table.start(lambda: as_first_load(clean_customers(first_load)))
-    return _catch_up(table, deliveries, changes)
+    return _catch_up(table, deliveries, partial(winning_records, table))
 
 
-def merge_product_versions(target: str, first_load: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Keep the product history, in which a delivered ``prd_id`` replaces the stored one.
+class ProductHistory:
+    """Product versions with their validity, filed by product number below ``target``.
 
-    Versions are stored as delivered, and their intervals are derived on reading. A back-dated or
-    moved version thus fits in without any of its neighbours being rewritten.
+    A delivery rebuilds the intervals of just the products that it touches: its own, and those under
+    which its ``prd_id`` values were filed so far, which a second table remembers.
     """
-    table = BatchedTable(first_load.sparkSession, target, BRONZE["crm_prd_info"], key="prd_id")
-    table.start(lambda: first_load)
-    return clean_products(_catch_up(table, deliveries))
+
+    def __init__(self, spark: SparkSession, target: str) -> None:
+        self.versions = BatchedTable(spark, f"{target}/versions", PRODUCT_VERSIONS, key="filed_as")
+        self.ids = BatchedTable(spark, f"{target}/ids", PRODUCT_IDS, key="prd_id")
+
+    def start(self, first_load: DataFrame) -> None:
+        """Store the first load, unless that has been done."""
+        self.versions.start(lambda: close_product_versions(_filed(first_load)))
+        self.ids.start(lambda: first_load.dropna(subset=["prd_id"]))
+
+    def touched(self, number: int, delivery: DataFrame) -> DataFrame:
+        """How the products are filed that a delivery changes, or has changed."""
+        former = self.ids.after(number - 1).read("prd_key", only=delivery)
+        keys = _filed(delivery.select("prd_key").union(former))
+        return materialize(keys.select("filed_as").distinct())
+
+    def apply(self, number: int, delivery: DataFrame, touched: DataFrame | None = None) -> None:
+        """Merge a delivery in, unless that has been done."""
+
+        def histories() -> DataFrame:
+            keys = self.touched(number, delivery) if touched is None else touched
+            stored = self.versions.read(only=keys).drop("prd_end_dt")
+            delivered = _filed(delivery).select(*stored.columns, DELIVERY_NO)
+            merged = replace_by_key(stored, delivered, "prd_id", DELIVERY_NO)
+            return replacing(keys, close_product_versions(merged))
+
+        self.versions.apply(number, histories)
+        self.ids.apply(number, lambda: delivery.dropna(subset=["prd_id"]))
+
+
+def _filed(versions: DataFrame) -> DataFrame:
+    numbered = split_composite_key(versions, "prd_key", {"filed_as": PRODUCT_KEY_PARTS["prd_key"]})
+    return numbered.withColumn("filed_as", never_null(match_key("filed_as")))
+
+
+def merge_product_versions(target: str, first_load: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Keep the product history, in which a delivered ``prd_id`` replaces the stored one."""
+    history = ProductHistory(first_load.sparkSession, target)
+    history.start(first_load)
+    for number, delivery in each_delivery(deliveries):
+        history.apply(number, delivery)
+    for table in history.versions, history.ids:
+        table.compact(COMPACT_AFTER)
+    return standardize_products(history.versions.read())
 
 
 def order_lines_table(spark: SparkSession, target: str) -> BatchedTable:
@@ -90,16 +150,16 @@ def extend_customer_keys(target: str, first_load: DataFrame, deliveries: DataFra
 
     Unlike the keys of the customer dimension these never shift, so stored facts stay valid.
     """
-    table = BatchedTable(first_load.sparkSession, target, CUSTOMER_KEYS)
+    table = BatchedTable(first_load.sparkSession, target, CUSTOMER_KEYS, key="customer_id")
 
     def ids(records: DataFrame) -> DataFrame:
         named = records.select(F.col("cst_id").alias("customer_id"), DELIVERY_NO)
         return named.dropna(subset=["customer_id"]).distinct()
 
     def changes(delivery: DataFrame) -> DataFrame:
-        known = table.read()
+        known = table.read("customer_id", only=ids(delivery))
         new_ids = ids(delivery).join(known, "customer_id", "left_anti")
-        return surrogate_key(new_ids, ["customer_id"], "customer_key", after=known.count())
+        return surrogate_key(new_ids, ["customer_id"], "customer_key", after=table.stored_rows())
 
     first_ids = ids(as_first_load(first_load))
     table.start(lambda: surrogate_key(first_ids, ["customer_id"], "customer_key"))

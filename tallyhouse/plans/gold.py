@@ -7,14 +7,15 @@ its row, and one without a match keeps the row with nulls. The quality checks re
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import match_key, prefer_source
+from tallyhouse.functions.text import UNKNOWN, match_key, prefer_source
 from tallyhouse.operators.joins import Lookup, join_lookups
-from tallyhouse.operators.versions import current_rows
-from tallyhouse.plans.star import DerivedDimension
+from tallyhouse.operators.versions import current_rows, last_per_group
+from tallyhouse.plans.star import DerivedDimension, Star
 from tallyhouse.sources.schemas import GOLD
 
 # The gold name of each silver column that is taken over unchanged.
@@ -65,8 +66,8 @@ PRODUCT_KEY_ORDER = (
 )
 
 _MATCH = "_match"
-_CUSTOMER_LINK = "_customer"
-_PRODUCT_LINK = "_product"
+CUSTOMER_LINK = "_customer"
+PRODUCT_LINK = "_product"
 
 
 def _lookup_by(table: DataFrame, key: str, *columns: str) -> Lookup:
@@ -121,7 +122,7 @@ def customer_dimension(silver: Callable[[str], DataFrame]) -> DerivedDimension:
         columns=list(GOLD["dim_customers"]),
         key_order=CUSTOMER_KEY_ORDER,
         natural_key=F.col("customer_id"),
-        link=_CUSTOMER_LINK,
+        link=CUSTOMER_LINK,
     )
 
 
@@ -132,7 +133,7 @@ def product_dimension(silver: Callable[[str], DataFrame]) -> DerivedDimension:
         columns=list(GOLD["dim_products"]),
         key_order=PRODUCT_KEY_ORDER,
         natural_key=match_key("product_number"),
-        link=_PRODUCT_LINK,
+        link=PRODUCT_LINK,
     )
 
 
@@ -140,21 +141,37 @@ def order_lines(sales: DataFrame) -> DataFrame:
     """Cleaned order lines under their gold column names, with links to both derived dimensions."""
     return sales.select(
         *(F.col(source).alias(name) for source, name in SALES_COLUMNS.items()),
-        F.col("sls_cust_id").alias(_CUSTOMER_LINK),
-        match_key("sls_prd_key").alias(_PRODUCT_LINK),
+        F.col("sls_cust_id").alias(CUSTOMER_LINK),
+        match_key("sls_prd_key").alias(PRODUCT_LINK),
     )
 
 
-def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Give cleaned order lines the keys of two finished dimensions.
+def deduplicated_star(silver: Callable[[str], DataFrame]) -> Star:
+    """The star with one whole dimension row per natural key, so that no line is multiplied.
+
+    A customer keeps the row with the most known values, and otherwise, like a product, its last.
+    """
+    customers, products = customer_dimension(silver), product_dimension(silver)
+    values = (F.nullif(name, F.lit(UNKNOWN)) for name in ("country", "gender"))
+    known = sum(F.isnotnull(value).cast("int") for value in (*values, "birthdate"))
+
+    def best_rows(dimension: DerivedDimension, merit: Column) -> DerivedDimension:
+        def build() -> DataFrame:
+            rated = dimension.build().withColumns({_MATCH: dimension.natural_key, "_merit": merit})
+            best = last_per_group(rated, [_MATCH], ["_merit", *dimension.key_order])
+            return best.drop(_MATCH, "_merit")
+
+        return replace(dimension, build=build)
+
+    lines = order_lines(silver("crm_sales_details"))
+    return Star(lines, best_rows(customers, known), best_rows(products, F.lit(0)))
+
+
+def key_lookups(customers: DataFrame, products: DataFrame) -> list[Lookup]:
+    """What gives :func:`order_lines` the keys of two finished dimensions.
 
     A line takes the product's current version, whatever the date of the order.
     """
-    product_keys = products.select(match_key("product_number").alias(_PRODUCT_LINK), "product_key")
-    customer_keys = customers.select(F.col("customer_id").alias(_CUSTOMER_LINK), "customer_key")
-    keyed = join_lookups(
-        order_lines(sales),
-        Lookup(product_keys, _PRODUCT_LINK),
-        Lookup(customer_keys, _CUSTOMER_LINK),
-    )
-    return keyed.select(*GOLD["fact_sales"])
+    product_keys = products.select(match_key("product_number").alias(PRODUCT_LINK), "product_key")
+    customer_keys = customers.select(F.col("customer_id").alias(CUSTOMER_LINK), "customer_key")
+    return [Lookup(product_keys, PRODUCT_LINK), Lookup(customer_keys, CUSTOMER_LINK)]

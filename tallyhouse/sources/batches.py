@@ -1,8 +1,10 @@
-"""A stored table that changes batch by batch, at a cost that follows the size of the batch."""
+"""A stored table that changes batch by batch, and shuffles only what the batches bring."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from copy import copy
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,26 +13,40 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.shaping import conform_schema
 from tallyhouse.operators.versions import replace_by_key
 from tallyhouse.sources import files
+from tallyhouse.sources.buckets import Bucketed, read_bucketed, write_bucketed
 from tallyhouse.sources.schemas import Schema
 
+# As a point in a table's history, this lies before all batches.
+FIRST_LOAD = float("-inf")
+
 _FULL = "full"
 _CHANGES = "changes"
 _BATCH = "_batch"
+_REMOVED = "_removed"
 
 
 class _Folder(NamedTuple):
+    """A folder of a higher ``level`` holds the changes of the lower ones right before it."""
+
     path: str
     kind: str
-    batch: int | None
+    batch: float = FIRST_LOAD
+    level: int = 0
+
+
+def replacing(keys: DataFrame, rows: DataFrame) -> DataFrame:
+    """A batch that removes the rows of ``keys``, even of those for which it has no new ``rows``."""
+    return rows.unionByName(keys.withColumn(_REMOVED, F.lit(True)), allowMissingColumns=True)
 
 
 class BatchedTable:
-    """A table kept as one full Parquet folder and one folder of changes per later batch.
+    """A table kept as one full folder and one folder of changes per later batch.
 
-    With a ``key``, a batch's rows replace all earlier rows of their keys; without one, or where it
-    is null, they are added. Folders are named ``<serial>.<full|changes>[.<batch>]`` and count only
-    once finished. So the write that applies a batch is also its record, and a batch is applied
-    wholly or not at all. Only one job may write to a table at a time.
+    With a ``key``, a batch's rows replace all earlier rows of their keys, and the full folder is
+    bucketed by it. Without one, or where it is null, rows are added. Folders are named
+    ``<serial>/<full|changes>[.<batch>[.<level>]]`` and count only once finished. So the write that
+    applies a batch is also its record, and a batch is applied wholly or not at all. Only one job
+    may write to a table at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: Schema, key: str | None = None):
@@ -38,15 +54,28 @@ class BatchedTable:
         self.root = root
         self.schema = schema
         self.key = key
+        self._until = float("inf")
+        self._known: tuple[int, list[_Folder]] | None = None
+        self._base: tuple[str, Bucketed] | None = None
+
+    def after(self, batch: float) -> BatchedTable:
+        """The table, for reading, as it was after a batch or the :data:`FIRST_LOAD`."""
+        earlier = copy(self)
+        earlier._until = batch
+        return earlier
+
+    def is_started(self) -> bool:
+        """Whether anything has been stored."""
+        return bool(self._folders())
 
     def start(self, first_load: Callable[[], DataFrame]) -> None:
         """Store the first load, unless the table holds something already."""
-        if not self._folders():
+        if not self.is_started():
             self._write(first_load(), _FULL)
 
     def applied_batches(self) -> list[int]:
         """The numbers of the batches that storage records as applied, in order."""
-        return sorted({folder.batch for folder in self._folders()} - {None})
+        return sorted({folder.batch for folder in self._folders()} - {FIRST_LOAD})
 
     def apply(self, batch: int, rows: Callable[[], DataFrame], replace_all: bool = False) -> bool:
         """Store a batch's rows, unless it has been applied before. Returns whether it was new.
@@ -57,54 +86,117 @@ class BatchedTable:
         if not applied or batch > applied[-1]:
             self._write(rows(), _FULL if replace_all else _CHANGES, batch)
             return True
-        # Once superseded folders are gone, the oldest full one speaks for all batches before it.
-        oldest = self._folders()[0]
-        folded_in = oldest.kind == _FULL and oldest.batch is not None and batch < oldest.batch
-        if batch not in applied and not folded_in:
+        # Once superseded folders are gone, a compacted one speaks for the batches before it.
+        following = next(folder for folder in self._folders() if folder.batch >= batch)
+        if following.batch > batch and following.kind != _FULL and not following.level:
             raise ValueError(f"Batch {batch} comes too late: {self.root} is at {applied[-1]}.")
         return False
 
     def read(self, *columns: str, only: DataFrame | None = None) -> DataFrame:
         """The current rows with the named columns or all; with ``only``, just that table's keys."""
-        columns = columns or tuple(self.schema)
-        needed = {name: kind for name, kind in self.schema.items() if name in (*columns, self.key)}
-        full, changes = self._live_paths()
-        if only is None and not (self.key and changes):
-            return files.read_parquet(self.spark, needed, *full, *changes).select(*columns)
-        stored = files.read_parquet(self.spark, needed, *full)
-        changed = files.read_parquet(self.spark, {**needed, _BATCH: "bigint"}, *changes)
-        return replace_by_key(stored, changed, self.key, _BATCH, only).select(*columns)
+        columns, live = columns or tuple(self.schema), self._live()
+        if not self.key or not live:
+            paths = (folder.path for folder in live)
+            return files.read_parquet(self.spark, self.schema, *paths).select(*columns)
+        marked = {**self.schema, _BATCH: "bigint", _REMOVED: "boolean"}
+        changes = [folder.path for folder in live if folder.kind == _CHANGES]
+        changed = files.read_parquet(self.spark, marked, *changes)
+        stored, untouched = changed.limit(0), changed.limit(0)
+        if live[0].kind == _FULL:
+            base = self._bucketed(live[0].path)
+            if only is not None:
+                stored = base.matching(only)
+            else:
+                untouched = base.matching(changed, "anti") if changes else base.rows()
+        if changes:
+            needed = list(dict.fromkeys([self.key, *columns]))
+            stored = stored.select(*needed, F.lit(None).cast("boolean").alias(_REMOVED))
+            changed = changed.select(*needed, _REMOVED, _BATCH)
+            stored = replace_by_key(stored, changed, self.key, _BATCH, only)
+            stored = stored.where(F.col(_REMOVED).isNull())
+        return untouched.select(*columns).union(stored.select(*columns))
+
+    def brought_by(self, batch: int) -> DataFrame:
+        """The rows that a batch has added."""
+        own = (f.path for f in self._folders() if (f.kind, f.batch, f.level) == (_CHANGES, batch, 0))
+        rows = files.read_parquet(self.spark, {**self.schema, _REMOVED: "boolean"}, *own)
+        return rows.where(F.col(_REMOVED).isNull()).drop(_REMOVED)
+
+    def stored_rows(self) -> int:
+        """How many rows the live folders hold, replaced ones included. No data is read."""
+        return sum(
+            self._bucketed(folder.path).rows().count()
+            if self.key and folder.kind == _FULL
+            else files.read_parquet(self.spark, self.schema, folder.path).count()
+            for folder in self._live()
+        )
 
     def compact(self, min_batches: int = 1) -> None:
-        """Fold the changes into a new full folder, once ``min_batches`` of them have piled up."""
-        _, changes = self._live_paths()
-        if len(changes) >= min_batches:
-            self._write(self.read(), _FULL, self.applied_batches()[-1])
+        """Fold folders of changes together, once ``min_batches`` of them have piled up.
+
+        A keyed table gets a new full folder. One that only grows merges folders of equal level, so
+        that each row is rewritten only a few times however long the table lives.
+        """
+        changes = [folder for folder in self._live() if folder.kind == _CHANGES]
+        if self.key:
+            if len(changes) >= min_batches:
+                self._write(self.read(), _FULL, changes[-1].batch)
+            return
+        alike = list(takewhile(lambda folder: folder.level == changes[-1].level, changes[::-1]))
+        if len(alike) >= max(min_batches, 2):
+            rows = files.read_parquet(self.spark, self.schema, *(folder.path for folder in alike))
+            self._write(rows, _CHANGES, changes[-1].batch, changes[-1].level + 1)
+            self.compact(min_batches)
 
     def superseded(self) -> list[str]:
         """The folders that the table no longer needs. Removing them is left to their owner."""
-        full, changes = self._live_paths()
-        return [folder.path for folder in self._folders() if folder.path not in (*full, *changes)]
+        live = self._live()
+        return [folder.path.rpartition("/")[0] for folder in self._folders() if folder not in live]
+
+    def _bucketed(self, path: str) -> Bucketed:
+        if self._base is None or self._base[0] != path:
+            self._base = path, read_bucketed(self.spark, self.schema, path)
+        return self._base[1]
+
+    def _listing(self) -> tuple[int, list[_Folder]]:
+        """The next free serial and the finished folders.
+
+        They are listed again only if someone else has taken that serial, or was still writing.
+        """
+        known = self._known
+        if known is None or files.exists(self.spark, f"{self.root}/{known[0]:09d}"):
+            serial, folders, finished = int(files.next_serial(self.spark, self.root)), [], 0
+            for name in files.finished_folders(self.spark, self.root, depth=2):
+                finished, kind, *numbers = name.replace("/", ".").split(".")
+                folders.append(_Folder(f"{self.root}/{name}", kind, *map(int, numbers)))
+            known = serial, folders
+            self._known = known if int(finished) + 1 == serial else None
+        return known
 
     def _folders(self) -> list[_Folder]:
-        folders = []
-        for name in files.finished_folders(self.spark, self.root):
-            _, kind, *batch = name.split(".")
-            folders.append(_Folder(f"{self.root}/{name}", kind, int(batch[0]) if batch else None))
-        return folders
-
-    def _live_paths(self) -> tuple[list[str], list[str]]:
-        full, changes = [], []
+        return [folder for folder in self._listing()[1] if folder.batch <= self._until]
+
+    def _live(self) -> list[_Folder]:
+        live: list[_Folder] = []
         for folder in self._folders():
             if folder.kind == _FULL:
-                full, changes = [folder.path], []
-            else:
-                changes.append(folder.path)
-        return full, changes
-
-    def _write(self, rows: DataFrame, kind: str, batch: int | None = None) -> None:
-        name = f"{files.next_serial(self.spark, self.root)}.{kind}"
-        stored = conform_schema(rows, self.schema)
-        if batch is not None:
-            name, stored = f"{name}.{batch}", stored.withColumn(_BATCH, F.lit(batch).cast("bigint"))
-        files.write_parquet(stored, f"{self.root}/{name}")
+                live.clear()
+            while live and live[-1].kind == _CHANGES and live[-1].level < folder.level:
+                live.pop()
+            live.append(folder)
+        return live
+
+    def _write(self, rows: DataFrame, kind: str, *numbers: int) -> None:
+        serial, folders = self._listing()
+        name = ".".join([kind, *map(str, numbers)])
+        folder = _Folder(f"{self.root}/{serial:09d}/{name}", kind, *numbers)
+        if kind == _CHANGES:
+            removals = {_REMOVED: "boolean"} if _REMOVED in rows.columns else {}
+            stored = conform_schema(rows, {**self.schema, **removals})
+            stamped = stored.withColumn(_BATCH, F.lit(folder.batch).cast("bigint"))
+            files.write_parquet(stamped, folder.path)
+        elif self.key:
+            write_bucketed(conform_schema(rows, self.schema), folder.path, self.key)
+        else:
+            files.write_parquet(conform_schema(rows, self.schema), folder.path)
+        self._known = serial + 1, [*folders, folder]

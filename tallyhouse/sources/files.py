@@ -42,9 +42,10 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(located) or ())
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """The sorted names of the completely written folders in ``parent``."""
-    return [path.split("/")[-2] for path in find(spark, parent, f"*/{_SUCCESS_MARKER}")]
+def finished_folders(spark: SparkSession, parent: str, depth: int = 1) -> list[str]:
+    """The sorted relative paths of the finished folders ``depth`` levels below ``parent``."""
+    markers = find(spark, parent, "*/" * depth + _SUCCESS_MARKER)
+    return ["/".join(path.split("/")[-1 - depth : -1]) for path in markers]
 
 
 def next_serial(spark: SparkSession, parent: str, depth: int = 1) -> str:
@@ -72,6 +73,24 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small file."""
+    file_system, located = _locate(spark, path)
+    with closing(file_system.open(located)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path; nothing is listed."""
+    file_system, located = _locate(spark, path)
+    return file_system.exists(located)
+
+
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Let a folder that took several writes count as written."""
+    write_bytes(spark, f"{folder}/{_SUCCESS_MARKER}", b"")
+
+
 def read_parquet(spark: SparkSession, schema: Schema, *paths: str) -> DataFrame:
     """Read Parquet files or folders with a declared schema; no paths give no rows."""
     if not paths:

@@ -53,11 +53,9 @@ BRONZE: dict[str, Schema] = {
     },
 }
 
-# A CSV line that did not fit its bronze table. Large files are read in blocks: ``block_start`` is
-# the block's byte offset, and ``line_no`` counts from 1 within the block.
+# A CSV line that did not fit its bronze table. The header is line 1 of its file.
 REJECTED_LINE: Schema = {
     "file_path": "string",
-    "block_start": "bigint",
     "line_no": "bigint",
     "line_text": "string",
     "reason": "string",
@@ -166,6 +164,30 @@ GOLD: dict[str, Schema] = {
     },
 }
 
+# One record per person, and the person behind each customer id.
+MASTER: dict[str, Schema] = {
+    "accounts": {"customer_id": "bigint", "person_id": "bigint", "account_count": "bigint"},
+    "customers": {
+        "person_id": "bigint",
+        "account_count": "bigint",
+        **dict(list(GOLD["dim_customers"].items())[2:]),
+        "total_orders": "bigint",
+        "total_sales": "bigint",
+        "customer_segment": "string",
+    },
+}
+
+# Each state that a customer has had, with the sales that fell into it.
+CUSTOMER_HISTORY: Schema = {
+    "cst_id": "bigint",
+    "version_no": "int",
+    **dict(list(CLEANED["crm_cust_info"].items())[1:-1]),
+    "valid_from": "date",
+    "valid_to": "date",
+    "line_count": "bigint",
+    "total_sales": "bigint",
+}
+
 DELIVERY_NO = "delivery_no"
 
 # The Parquet tables of a data folder: a full extract, later deliveries, and captured CSV lines.
@@ -192,9 +214,17 @@ LAYERS: dict[str, dict[str, Schema]] = {
     },
     "silver": SILVER,
     "gold": GOLD,
+    "deduplicated": {name: GOLD[name] for name in ("dim_customers", "dim_products", "fact_sales")},
+    "master": MASTER,
+    "history": {"customers": CUSTOMER_HISTORY},
 }
 
 
 def ddl(schema: Schema) -> str:
     """The schema as the column list that readers and ``CREATE TABLE`` take."""
     return ", ".join(f"`{name}` {data_type}" for name, data_type in schema.items())
+
+
+def quoted(text: str) -> str:
+    """A string as a literal for the statements that take no parameters."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

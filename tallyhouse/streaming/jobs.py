@@ -6,19 +6,20 @@ kept to one small row per day or customer, which micro-batches reach after parti
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.labels import customer_segment
-from tallyhouse.operators.joins import Lookup, join_lookups
+from tallyhouse.operators.joins import Lookup, fits_broadcast
 from tallyhouse.plans import gold, silver
 from tallyhouse.plans.reports import lifespan
 from tallyhouse.sources.batches import BatchedTable
+from tallyhouse.sources.buckets import read_bucketed, write_bucketed
 from tallyhouse.sources.files import small_table
 from tallyhouse.sources.schemas import CLEANED, GOLD
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, scratch_folder
 from tallyhouse.streaming.runner import StreamJob
 
 RULE_COUNTS = {"rule_name": "string", "violations": "bigint", "lines_seen": "bigint"}
@@ -28,13 +29,24 @@ def _table_for(rows: DataFrame, target: str, key: str | None = None) -> BatchedT
     return BatchedTable(rows.sparkSession, target, dict(rows.dtypes), key)
 
 
+def _laid_out(lookup: Lookup) -> Callable[[DataFrame], DataFrame]:
+    """Store a fixed table once, in such a way that no micro-batch has to search or shuffle it."""
+    table = materialize(lookup.table.dropna(subset=[lookup.on]))
+    if fits_broadcast(table):
+        return lambda batch: batch.join(table, lookup.on, "left")
+    folder = scratch_folder(table.sparkSession, "lookup")
+    write_bucketed(table, folder, lookup.on)
+    return read_bucketed(table.sparkSession, dict(table.dtypes), folder).look_up
+
+
 def fact_sales_job(
     lines: DataFrame, target: str, customers: DataFrame, products: DataFrame
 ) -> StreamJob:
     """Clean arriving order lines, and append them with the keys of two finished dimensions."""
     table = BatchedTable(lines.sparkSession, target, GOLD["fact_sales"])
-    to_facts = partial(gold.fact_sales, customers=customers, products=products)
-    return StreamJob(silver.clean_sales(lines), table, to_rows=to_facts)
+    with_product, with_customer = map(_laid_out, gold.key_lookups(customers, products))
+    cleaned = gold.order_lines(silver.clean_sales(lines))
+    return StreamJob(cleaned, table, to_rows=lambda batch: with_customer(with_product(batch)))
 
 
 def latest_customers_job(records: DataFrame, target: str) -> StreamJob:
@@ -98,14 +110,14 @@ def _line_rules(known_customer: Column) -> dict[str, Column]:
 def quality_monitor_job(lines: DataFrame, target: str, customers: DataFrame) -> StreamJob:
     """Keep running counts of lines with bad dates, repairs, or an id not in ``customers``."""
     ids = customers.select(F.col("cst_id").alias("sls_cust_id"), F.lit(True).alias("_known"))
-    known = Lookup(materialize(ids.distinct()), "sls_cust_id")
+    with_known = _laid_out(Lookup(ids.distinct(), "sls_cust_id"))
     rules = _line_rules(known_customer=F.col("_known").isNotNull())
     table = BatchedTable(lines.sparkSession, target, RULE_COUNTS)
 
     def running_counts(batch: DataFrame) -> DataFrame:
         broken = (F.count_if(rule).alias(name) for name, rule in rules.items())
         return (
-            join_lookups(batch, known)
+            with_known(batch)
             .agg(F.count("*").alias("lines_seen"), *broken)
             .unpivot("lines_seen", list(rules), "rule_name", "violations")
             .unionByName(table.read())

@@ -27,7 +27,7 @@ class StreamJob:
     """A stream and the table that it keeps current.
 
     ``to_rows`` turns each micro-batch of the stream into the table's changes or, with
-    ``replace_all``, its new contents. A keyed table is compacted every ``compact_after`` batches,
+    ``replace_all``, its new contents. The table is compacted every ``compact_after`` batches,
     to keep reading it cheap. Progress is saved inside the table's folder, so a job that is started
     again on the same folder goes on where it stopped.
     """
@@ -59,5 +59,4 @@ class StreamJob:
         if not self.table.apply(number, partial(self.to_rows, batch), self.replace_all):
             # The batch was stored just before a stop. It must still run, for Spark to save state.
             batch.write.format("noop").mode("append").save()
-        if self.table.key:
-            self.table.compact(self.compact_after)
+        self.table.compact(self.compact_after)

@@ -2,6 +2,7 @@
 
 import shutil
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -9,10 +10,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.incremental import merges
 from tallyhouse.incremental.restatements import MonthlySales
-from tallyhouse.sources.batches import BatchedTable
+from tallyhouse.sources import files
+from tallyhouse.sources.batches import BatchedTable, replacing
+from tallyhouse.sources.buckets import read_bucketed, write_bucketed
 from tallyhouse.sources.inputs import DELIVERY_TABLES
 from tallyhouse.sources.schemas import INPUTS
-from tests.support import assert_rows, table
+from tests.support import assert_rows, steps_above_scan, table
 
 PAIRS = {"k": "int", "v": "string"}
 
@@ -58,7 +61,7 @@ class TestBatchedTable:
 
     def test_compacting_keeps_the_rows_and_the_record(self, spark, stored):
         stored.compact()
-        assert all(".full.5/" in path for path in stored.read().inputFiles())
+        assert all("/full.5/" in path for path in stored.read().inputFiles())
         stored.apply(6, lambda: table(spark, PAIRS, [(1, "newer")]))
         assert stored.applied_batches() == [5, 6]
         assert_rows(stored.read(), [(1, "newer"), *self.CURRENT[1:]])
@@ -73,6 +76,43 @@ class TestBatchedTable:
         assert not trimmed.apply(4, pytest.fail) and not trimmed.apply(5, pytest.fail)
         assert_rows(trimmed.read(), self.CURRENT)
 
+    def test_keys_can_be_removed_and_earlier_states_read(self, spark, stored):
+        keys, rows = table(spark, "k int", [(1,), (2,)]), table(spark, PAIRS, [(2, "newer")])
+        stored.apply(6, lambda: replacing(keys, rows))
+        assert_rows(stored.read(), [(2, "newer"), *self.CURRENT[2:]])
+        assert_rows(stored.after(5).read(), self.CURRENT)
+
+    def test_stored_rows_are_never_shuffled_even_with_a_hot_key(self, large_scale, tmp_path):
+        rows = [(k, "old") for k in [*range(100), *[0, 1, None] * 100]]
+        stored = BatchedTable(large_scale, str(tmp_path), PAIRS, key="k")
+        stored.start(lambda: table(large_scale, PAIRS, rows))
+        delivery = table(large_scale, PAIRS, [(1, "new"), (2, "new")])
+        replaced = stored.read(only=delivery)
+        stored.apply(1, lambda: delivery)
+        for result in replaced, stored.read():
+            assert "Exchange" not in steps_above_scan(result, "Bucketed: true")
+        assert_rows(replaced, [row for row in rows if row[0] in (1, 2)])
+        assert_rows(stored.read(), [(1, "new"), (2, "new"), *(r for r in rows if r[0] not in (1, 2))])
+
+    def test_a_growing_table_stays_in_few_folders_and_lists_none(self, spark, tmp_path, monkeypatch):
+        stored = BatchedTable(spark, str(tmp_path), PAIRS)
+        for batch in range(7):
+            stored.apply(batch, partial(table, spark, PAIRS, [(batch, "new")]))
+            stored.compact(2)
+            monkeypatch.setattr(files, "find", pytest.fail)
+        monkeypatch.undo()
+        rows = BatchedTable(spark, str(tmp_path), PAIRS).read()
+        assert len({Path(path).parent for path in rows.inputFiles()}) == 3
+        assert_rows(rows, [(batch, "new") for batch in range(7)])
+
+
+def test_a_bucketed_lookup_equals_a_left_join(large_scale, tmp_path):
+    known = table(large_scale, PAIRS, [(k, f"{n}") for n, k in enumerate([*range(50), *[7] * 50])])
+    write_bucketed(known, str(tmp_path / "lookup"), "k")
+    lookup = read_bucketed(large_scale, PAIRS, str(tmp_path / "lookup"))
+    rows = table(large_scale, "k int", [(k,) for k in [*range(60), *[3, None] * 50]])
+    assert_rows(lookup.look_up(rows), rows.join(known, "k", "left"))
+
 
 def test_delivered_customer_wins_unless_older(spark, tmp_path):
     def record(cst_id, name, year, **more):
