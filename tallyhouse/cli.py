@@ -8,11 +8,13 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.catalog import QUERIES, TOPICS
 from tallyhouse.incremental import merges
+from tallyhouse.incremental.live import LiveWarehouse
 from tallyhouse.incremental.restatements import restate_monthly_sales
 from tallyhouse.jobs import layers as loads
 from tallyhouse.jobs.load import Load, LoadError
@@ -20,7 +22,7 @@ from tallyhouse.plans.layers import open_layers
 from tallyhouse.quality.queries import gold_quality_suite, silver_quality_suite
 from tallyhouse.session import get_session
 from tallyhouse.sources.files import write_parquet
-from tallyhouse.sources.inputs import read_feed
+from tallyhouse.sources.inputs import read_deliveries, read_feed, read_input
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import jobs as streams
 from tallyhouse.streaming.runner import read_arrivals
@@ -46,6 +48,8 @@ STREAMS = {
     "monitor": ("crm_sales_details", streams.quality_monitor_job, ("bronze.crm_cust_info",)),
 }
 
+_MAIN_LAYERS = ("bronze", "silver", "gold")
+
 _SHOWN_ROWS = 50
 
 
@@ -59,11 +63,13 @@ def _refresh(options: Namespace) -> int:
     load = Load(warehouse, options.as_of, options.load_id)
     steps = {
         "bronze": lambda: loads.load_bronze(load, options.source, strict=options.strict),
-        "silver": lambda: loads.load_silver(load),
+        "silver": lambda: loads.load_silver(load, strict=options.strict),
         "gold": lambda: loads.publish_gold(load),
+        "deduplicated": lambda: loads.publish_deduplicated_star(load),
+        "master": lambda: loads.publish_master_customers(load),
     }
     try:
-        for layer in [options.only] if options.only else steps:
+        for layer in [options.only] if options.only else _MAIN_LAYERS:
             steps[layer]()
     except LoadError as error:
         print(f"{error}\nTo go on from there, add --load-id {load.load_id}", file=sys.stderr)
@@ -113,6 +119,16 @@ def _merge(options: Namespace) -> int:
     return 0
 
 
+def _follow(options: Namespace) -> int:
+    """Carry a data folder's new deliveries through all layers of a warehouse, under lasting keys."""
+    spark = get_session()
+    first_load = partial(read_input, spark, options.folder)
+    deliveries = read_deliveries(spark, options.folder)
+    warehouse = LiveWarehouse(spark, options.warehouse)
+    warehouse.catch_up(first_load, deliveries, options.as_of or datetime.now())
+    return 0
+
+
 def _stream(options: Namespace) -> int:
     """Keep a stored table current from the Parquet files that arrive in a landing folder."""
     source_table, make_job, lookups = STREAMS[options.table]
@@ -140,9 +156,10 @@ def _parser() -> ArgumentParser:
     refresh.add_argument("warehouse", help="folder of the stored layers")
     refresh.add_argument("--as-of", type=datetime.fromisoformat, help="run time (default: now)")
     refresh.add_argument("--load-id", help="name of the load; repeat it to resume after a stop")
-    refresh.add_argument("--only", choices=["bronze", "silver", "gold"], help="a single layer")
+    layers = [*_MAIN_LAYERS, "deduplicated", "master"]
+    refresh.add_argument("--only", choices=layers, help="a single layer (default: the first three)")
     refresh.add_argument("--prefix", default="", help="prefix of the layers' catalog names")
-    refresh.add_argument("--strict", action="store_true", help="fail on a line that does not fit")
+    refresh.add_argument("--strict", action="store_true", help="fail on a row that does not fit")
 
     superseded = command("superseded", _superseded)
     superseded.add_argument("warehouse", help="folder of the stored layers")
@@ -163,6 +180,11 @@ def _parser() -> ArgumentParser:
     merge.add_argument("folder", help="data folder with the first load and the deliveries")
     merge.add_argument("target", help="folder of the stored table")
 
+    follow = command("follow", _follow)
+    follow.add_argument("folder", help="data folder with the first load and the deliveries")
+    follow.add_argument("warehouse", help="folder of the stored layers; not one that refresh fills")
+    follow.add_argument("--as-of", type=datetime.fromisoformat, help="run time of the first load")
+
     stream = command("stream", _stream)
     stream.add_argument("table", choices=STREAMS)
     stream.add_argument("landing", help="folder in which the source table's files arrive")

@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.incremental import merges, restatements
-from tallyhouse.sources.inputs import read_feed
-from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.incremental.live import LiveWarehouse
+from tallyhouse.operators.versions import replace_by_key
+from tallyhouse.plans import history
+from tallyhouse.plans.silver import clean_sales
+from tallyhouse.quality.profiles import key_profile
+from tallyhouse.sources.inputs import DEFAULT_AS_OF, read_deliveries, read_feed, read_input
+from tallyhouse.sources.schemas import DELIVERY_NO
+from tallyhouse.sources.scratch import materialize, scratch_folder
+from tallyhouse.sources.warehouse import TrialWarehouse
 
 
 def upsert_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,3 +47,22 @@ def restate_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
     target = scratch_folder(spark, "monthly-sales")
     first_load, deliveries = read_feed(spark, folder, "crm_sales_details")
     return restatements.restate_monthly_sales(target, first_load, deliveries)
+
+
+def refresh_gold_incrementally(spark: SparkSession, folder: str) -> DataFrame:
+    """Carry all deliveries through to gold, and show what is stored under each lasting key."""
+    warehouse = LiveWarehouse(spark, scratch_folder(spark, "warehouse"))
+    first_load = partial(read_input, spark, folder)
+    warehouse.catch_up(first_load, read_deliveries(spark, folder), DEFAULT_AS_OF)
+    return key_profile(partial(warehouse.table, "gold"))
+
+
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Store and return every state that a customer has had, with the sales made in it."""
+    records, later_records = read_feed(spark, folder, "crm_cust_info")
+    lines = replace_by_key(*read_feed(spark, folder, "crm_sales_details"), "sls_ord_num", DELIVERY_NO)
+    versions = history.customer_versions(merges.as_first_load(records).unionByName(later_records))
+    warehouse = TrialWarehouse(spark)
+    credited = history.with_sales(materialize(versions), clean_sales(lines))
+    warehouse.full_refresh("history", "customers", credited)
+    return warehouse.table("history", "customers")

@@ -9,11 +9,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tallyhouse.jobs.load import Counts, Load
+from tallyhouse.matching.identity import identity_clusters
+from tallyhouse.matching.master import master_records
 from tallyhouse.plans import reports
-from tallyhouse.plans.layers import DerivedLayers, StoredLayers, Tables
+from tallyhouse.plans.gold import deduplicated_star
+from tallyhouse.plans.layers import DerivedLayers, Layers, StoredLayers, Tables
 from tallyhouse.plans.silver import silver_table
+from tallyhouse.plans.star import stored_star
+from tallyhouse.quality.limits import enforce_limits
 from tallyhouse.sources.extracts import EXTRACT_FILES, fail_on_rejected, find_extracts, read_extract
-from tallyhouse.sources.schemas import BRONZE, GOLD
+from tallyhouse.sources.schemas import BRONZE, GOLD, MASTER
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
 _REPORTS = {
@@ -52,15 +58,18 @@ def load_bronze(
     load.run_layer("bronze", ingest)
 
 
-def load_silver(load: Load, bronze: Tables | None = None) -> None:
+def load_silver(load: Load, bronze: Tables | None = None, strict: bool = False) -> None:
     """Replace the six silver tables by cleaned rows, stamped with the run time.
 
     They are made from the warehouse's bronze layer, or from the tables ``bronze`` returns by name.
+    With ``strict``, a table with overlong text or an impossible date fails before any of it is stored.
     """
     bronze = bronze or StoredLayers(load.warehouse).bronze
 
     def load_table(table: str) -> Counts:
         raw = bronze(table)
+        if strict:
+            enforce_limits(table, raw, load.as_of)
         stored = load.warehouse.full_refresh("silver", table, silver_table(table, raw, load.as_of))
         return Counts(stored, source_rows=raw.count())
 
@@ -74,19 +83,41 @@ def publish_gold(load: Load, silver: Tables | None = None) -> None:
     and no name moves before all are stored. They are made from the warehouse's silver layer, or
     from the tables ``silver`` returns by name.
     """
-    warehouse = load.warehouse
-    version = warehouse.new_version("gold")
-    stored = StoredLayers(warehouse, version)
+    stored = StoredLayers(load.warehouse)
     derived = DerivedLayers(stored.bronze, load.as_of, silver or stored.silver)
 
-    def load_table(table: str) -> Counts:
+    def build(table: str, new: Tables) -> DataFrame:
         report = _REPORTS.get(table)
-        rows = report(stored.star, load.as_of) if report else derived.gold(table)
-        return Counts(warehouse.write("gold", table, version, rows))
+        return report(stored_star(new), load.as_of) if report else derived.gold(table)
+
+    load.publish("gold", build)
+
+
+def publish_deduplicated_star(load: Load, silver: Tables | None = None) -> None:
+    """Publish a second star, with one row per customer id and per product number.
+
+    Its fact has exactly one row per order line, so its totals are those of silver.
+    """
+    star = deduplicated_star(silver or StoredLayers(load.warehouse).silver)
+    builders = {
+        "dim_customers": star.customers.select,
+        "dim_products": star.products.select,
+        "fact_sales": star.sales,
+    }
+    load.publish("deduplicated", lambda table, _: builders[table](*GOLD[table]))
+
+
+def publish_master_customers(load: Load, source: Layers | None = None) -> None:
+    """Publish the person behind each customer id, and one master record per person."""
+    source = source or StoredLayers(load.warehouse)
+    customers = materialize(source.customers.select(*list(GOLD["dim_customers"])[1:]))
+
+    def build(table: str, new: Tables) -> DataFrame:
+        if table == "accounts":
+            return identity_clusters(customers).toDF(*MASTER["accounts"])
+        return master_records(new("accounts"), customers, source.silver("crm_sales_details"))
 
-    load.run_layer("gold", load_table, keep_finished=False)
-    for table in GOLD:
-        warehouse.register("gold", table)
+    load.publish("master", build)
 
 
 def refresh_warehouse(
@@ -104,6 +135,6 @@ def refresh_warehouse(
     """
     load = Load(warehouse, as_of, load_id)
     load_bronze(load, source, patterns, strict)
-    load_silver(load)
+    load_silver(load, strict=strict)
     publish_gold(load)
     return load.log()

@@ -6,6 +6,7 @@ import logging
 import time
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -83,6 +84,22 @@ class Load:
         finally:
             self._save()
 
+    def publish(self, layer: str, build: Callable[[str, Callable[[str], DataFrame]], DataFrame]) -> None:
+        """Store a layer's tables as one new version, and only then move their names to it.
+
+        ``build`` gets a table's name, and a function that reads the new tables stored so far.
+        """
+        warehouse = self.warehouse
+        version = warehouse.new_version(layer)
+        stored = partial(warehouse.table, layer, version=version)
+
+        def load_table(table: str) -> Counts:
+            return Counts(warehouse.write(layer, table, version, build(table, stored)))
+
+        self.run_layer(layer, load_table, keep_finished=False)
+        for table in LAYERS[layer]:
+            warehouse.register(layer, table)
+
     def log(self) -> DataFrame:
         """The stored log of all attempts at this load."""
         return read_log(self.warehouse).where(F.col("load_id") == self.load_id)

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+import logging
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import layers as jobs
-from tallyhouse.jobs.load import Load
+from tallyhouse.jobs.load import Load, LoadError
+from tallyhouse.operators.shaping import union_labelled
 from tallyhouse.plans.layers import open_layers
+from tallyhouse.plans.star import stored_star
+from tallyhouse.quality import limits
 from tallyhouse.quality.profiles import table_profile
 from tallyhouse.sources.extracts import rejected_lines
 from tallyhouse.sources.inputs import read_input
-from tallyhouse.sources.schemas import GOLD
+from tallyhouse.sources.schemas import GOLD, SILVER
 from tallyhouse.sources.warehouse import TrialWarehouse
 
+_logger = logging.getLogger(__name__)
+
 
 def _stored_silver(spark: SparkSession, folder: str, table: str) -> DataFrame:
     warehouse = TrialWarehouse(spark)
@@ -58,6 +66,21 @@ def load_silver(spark: SparkSession, folder: str) -> DataFrame:
     return load.log().select("layer", "table_name", "status", "source_rows", "row_count", "seconds")
 
 
+def enforce_silver_limits(spark: SparkSession, folder: str) -> DataFrame:
+    """Load silver strictly, and show for each table what does not fit and whether it was stored."""
+    source = open_layers(spark, folder)
+    load = Load(TrialWarehouse(spark), source.as_of)
+    try:
+        jobs.load_silver(load, source.bronze, strict=True)
+    except LoadError as error:
+        if not isinstance(error.__cause__, limits.LimitError):
+            raise
+        _logger.warning("%s", error)
+    found = {table: limits.misfits(table, source.bronze(table), source.as_of) for table in SILVER}
+    outcomes = load.log().select("table_name", "status", "row_count")
+    return union_labelled("table_name", found).join(outcomes, "table_name")
+
+
 def publish_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the star and both reports, then read each by its name and measure it."""
     source = open_layers(spark, folder)
@@ -66,6 +89,24 @@ def publish_gold(spark: SparkSession, folder: str) -> DataFrame:
     return table_profile({table: spark.table(warehouse.name("gold", table)) for table in GOLD})
 
 
+def deduplicated_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the star without repeated dimension rows, and return its fact with main attributes."""
+    source, warehouse = open_layers(spark, folder), TrialWarehouse(spark)
+    jobs.publish_deduplicated_star(Load(warehouse, source.as_of), source.silver)
+    return stored_star(partial(warehouse.table, "deduplicated")).sales(
+        *GOLD["fact_sales"],
+        *("customer_id", "country", "gender", "birthdate"),
+        *("product_id", "product_number", "product_categories", "subcategories"),
+    )
+
+
+def master_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Store and return one record per person, with orders, spend and segment over all their ids."""
+    source, warehouse = open_layers(spark, folder), TrialWarehouse(spark)
+    jobs.publish_master_customers(Load(warehouse, source.as_of), source)
+    return warehouse.table("master", "customers")
+
+
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return the captured CSV lines that do not fit their table, with the reason."""
     warehouse = TrialWarehouse(spark)

@@ -9,14 +9,13 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import fits_broadcast
+from tallyhouse.incremental.live import LiveWarehouse
 from tallyhouse.plans import gold, reports
 from tallyhouse.plans.silver import silver_table
 from tallyhouse.plans.star import Dimension, Star, StoredDimension
 from tallyhouse.sources.inputs import DEFAULT_AS_OF, read_input
 from tallyhouse.sources.load_log import TOTAL, has_log, read_log
 from tallyhouse.sources.schemas import GOLD
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
 Tables = Callable[[str], DataFrame]
@@ -52,7 +51,7 @@ class DerivedLayers(Layers):
         self.as_of = as_of
         self.bronze = bronze
         self.silver = silver or (lambda table: silver_table(table, bronze(table), as_of))
-        self.customers = gold.customer_dimension(silver or self._silver_to_join)
+        self.customers = gold.customer_dimension(self.silver)
         self.products = gold.product_dimension(self.silver)
 
     @cached_property
@@ -72,24 +71,12 @@ class DerivedLayers(Layers):
         }
         return builders[table]()
 
-    def _silver_to_join(self, table: str) -> DataFrame:
-        """Large customer tables are stored, lest the search for hot keys deduplicate them again."""
-        rows = self.silver(table)
-        return materialize(rows) if table == "crm_cust_info" and not fits_broadcast(rows) else rows
 
-
-class StoredLayers(Layers):
-    """The tables of a warehouse. All of gold comes from one version, even if a load intervenes."""
+class PublishedLayers(Layers):
+    """Layers whose gold tables are stored."""
 
     is_derived = False
 
-    def __init__(self, warehouse: Warehouse, gold_version: str | None = None) -> None:
-        self.warehouse = warehouse
-        self.bronze: Tables = partial(warehouse.table, "bronze")
-        self.silver: Tables = partial(warehouse.table, "silver")
-        version = gold_version or warehouse.current_version("gold", "fact_sales")
-        self.gold: Tables = partial(warehouse.table, "gold", version=version)
-
     @cached_property
     def customers(self) -> StoredDimension:
         """The customer dimension."""
@@ -105,6 +92,28 @@ class StoredLayers(Layers):
         """The star, for analyses."""
         return Star(self.gold("fact_sales"), self.customers, self.products)
 
+
+class LiveLayers(PublishedLayers):
+    """The tables of a warehouse that follows deliveries, as they were when it was opened."""
+
+    def __init__(self, warehouse: LiveWarehouse) -> None:
+        self.as_of = warehouse.as_of
+        self.bronze, self.silver, self.gold = (
+            partial(warehouse.table, layer, after=warehouse.last_delivery())
+            for layer in ("bronze", "silver", "gold")
+        )
+
+
+class StoredLayers(PublishedLayers):
+    """The tables of a warehouse. All of gold comes from one version, even if a load intervenes."""
+
+    def __init__(self, warehouse: Warehouse, gold_version: str | None = None) -> None:
+        self.warehouse = warehouse
+        self.bronze: Tables = partial(warehouse.table, "bronze")
+        self.silver: Tables = partial(warehouse.table, "silver")
+        version = gold_version or warehouse.current_version("gold", "fact_sales")
+        self.gold: Tables = partial(warehouse.table, "gold", version=version)
+
     @cached_property
     def as_of(self) -> datetime:
         """The run time of the load that last published gold, or else of the latest load."""
@@ -114,8 +123,10 @@ class StoredLayers(Layers):
 
 
 def open_layers(spark: SparkSession, folder: str) -> Layers:
-    """Open a folder: as a warehouse if loads have been run on it, otherwise as a data folder."""
-    warehouse = Warehouse(spark, folder)
+    """Open a folder: as a warehouse if loads or deliveries have filled it, else as a data folder."""
+    warehouse, live = Warehouse(spark, folder), LiveWarehouse(spark, folder)
+    if live.exists():
+        return LiveLayers(live)
     if has_log(warehouse):
         return StoredLayers(warehouse)
     return DerivedLayers(partial(read_input, spark, folder), DEFAULT_AS_OF)

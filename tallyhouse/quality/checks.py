@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import is_recent
 from tallyhouse.functions.text import match_key
 from tallyhouse.operators.joins import Lookup, join_lookups, without_match
+from tallyhouse.operators.shaping import union_all
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.scratch import materialize
 
@@ -114,7 +115,7 @@ def check_join_fanout(
     """
     counts = [f"_matches_{index}" for index in range(len(lookups))]
     counted = [
-        Lookup(table.groupBy(match_key(name).alias(_KEY)).agg(F.count("*").alias(count)), _KEY)
+        Lookup.unique(table.groupBy(match_key(name)).count().toDF(_KEY, count), _KEY)
         for (table, name), count in zip(lookups, counts)
     ]
     row_count = reduce(mul, (F.coalesce(count, F.lit(1)) for count in counts))
@@ -125,6 +126,31 @@ def check_join_fanout(
     )
 
 
+def audit_link(left: DataFrame, left_key: str, right: DataFrame, right_key: str) -> DataFrame:
+    """The key values that are null, that one side lacks, or that would multiply the left rows.
+
+    Keys are compared as text, ignoring case and trailing spaces. Rows are counted, never joined.
+    """
+    sides = (
+        rows.select(match_key(F.col(key).cast("string")).alias("key_value"), F.lit(side).alias("side"))
+        for side, rows, key in (("left", left, left_key), ("right", right, right_key))
+    )
+    counts = (F.count_if(F.col("side") == side).alias(f"{side}_rows") for side in ("left", "right"))
+    finding = (
+        F.when(F.col("key_value").isNull(), "null_key")
+        .when(F.col("right_rows") == 0, "left_only")
+        .when(F.col("left_rows") == 0, "right_only")
+        .when(F.col("right_rows") > 1, "multiplied")
+    )
+    return (
+        union_all(sides)
+        .groupBy("key_value")
+        .agg(*counts)
+        .select("key_value", finding.alias("finding"), "left_rows", "right_rows")
+        .dropna(subset=["finding"])
+    )
+
+
 def lacks(key: str) -> Column:
     """In a result of :func:`find_orphans`: whether the row has no dimension row for ``key``."""
     return F.col(f"_lacks_{key}")
@@ -142,7 +168,7 @@ def find_orphans(
 
     def dangling(key: str) -> Lookup:
         unknown = fact.select(key).distinct().join(dimensions[key], key, "left_anti")
-        return Lookup(materialize(unknown.withColumn(f"_lacks_{key}", F.lit(True))), key)
+        return Lookup.unique(materialize(unknown.withColumn(f"_lacks_{key}", F.lit(True))), key)
 
     markers = {f"_lacks_{key}": F.col(key).isNull() for key in dimensions}
     if not trust_keys:
@@ -156,6 +182,6 @@ def check_foreign_keys(
 ) -> DataFrame:
     """The rows of :func:`find_orphans`, with what the other dimensions know about them."""
     attributes = [name for key, rows in dimensions.items() for name in rows.columns if name != key]
-    lookups = [Lookup(rows, key) for key, rows in dimensions.items()]
+    lookups = [Lookup.unique(rows, key) for key, rows in dimensions.items()]
     described = join_lookups(find_orphans(fact, dimensions, trust_keys), *lookups)
     return described.select(*fact.columns, *attributes)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -104,3 +104,36 @@ def reconcile_sales(layers: Mapping[str, DataFrame]) -> DataFrame:
         .withColumns({"row_change": change("row_count"), "sales_change": change("total_sales")})
         .drop("_position")
     )
+
+
+def key_profile(gold: Callable[[str], DataFrame]) -> DataFrame:
+    """Each surrogate key with its source, its number of fact rows and its report's main figures.
+
+    A null key stands for the fact rows that miss the dimension, if there are any.
+    """
+
+    def profile(subject: str, orders: str) -> DataFrame:
+        def keyed(table: str, **columns: str) -> DataFrame:
+            named = (F.col(source).alias(name) for name, source in columns.items())
+            return gold(table).select(F.struct(f"{subject}_key").alias("key"), *named)
+
+        sources = keyed(f"dim_{subject}s", source_id=f"{subject}_id", source_number=f"{subject}_number")
+        figures = keyed(
+            f"report_{subject}s",
+            name=f"{subject}_name",
+            segment=f"{subject}_segment",
+            total_orders=orders,
+            total_sales="total_sales",
+            last_order_date="last_order_date",
+        )
+        counts = keyed("fact_sales").groupBy("key").agg(F.count("*").alias("fact_rows"))
+        return (
+            sources.join(counts, "key", "full")
+            .join(figures, "key", "left")
+            .fillna(0, ["fact_rows"])
+            .withColumn("key", F.col("key")[f"{subject}_key"])
+            .withColumnRenamed("key", "surrogate_key")
+        )
+
+    customers, products = profile("customer", "total_orders"), profile("product", "total_order")
+    return union_labelled("table_name", {"dim_customers": customers, "dim_products": products})

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.shaping import union_labelled
+from tallyhouse.operators.versions import current_rows
 from tallyhouse.plans.gold import SALES_COLUMNS, with_demographics
 from tallyhouse.plans.layers import open_layers
 from tallyhouse.plans.silver import SALES_AMOUNTS
 from tallyhouse.quality import checks, profiles, rules, suites
 from tallyhouse.sources.schemas import LAYERS
-from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.scratch import materialize, scratch_folder
 
 CODED_COLUMNS = {
     "erp_px_cat_g1v2": ("maintenance",),
@@ -93,6 +94,22 @@ def gold_quality_suite(spark: SparkSession, folder: str, findings: str | None =
     return suites.run_gold_suite(spark, open_layers(spark, folder), findings)
 
 
+def source_link_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The keys that either side of a link between the source tables lacks or has too often."""
+    silver = open_layers(spark, folder).silver
+    sales, customers = silver("crm_sales_details"), materialize(silver("crm_cust_info"))
+    products = materialize(current_rows(silver("crm_prd_info"), "prd_end_dt"))
+    links = {
+        "sales_customer": (sales, "sls_cust_id", customers, "cst_id"),
+        "sales_product": (sales, "sls_prd_key", products, "prd_key"),
+        "customer_demographics": (customers, "cst_key", silver("erp_cust_az12"), "cid"),
+        "customer_location": (customers, "cst_key", silver("erp_loc_a101"), "cid"),
+        "product_category": (products, "cat_id", silver("erp_px_cat_g1v2"), "id"),
+    }
+    audits = {name: checks.audit_link(*link) for name, link in links.items()}
+    return union_labelled("link_name", audits)
+
+
 def source_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """The combinations of CRM and ERP gender that occur, and the value that wins in each."""
     silver = open_layers(spark, folder).silver

@@ -29,3 +29,8 @@ def read_input(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def read_feed(spark: SparkSession, folder: str, table: str) -> tuple[DataFrame, DataFrame]:
     """The first load of a source table, and its later deliveries."""
     return read_input(spark, folder, table), read_input(spark, folder, DELIVERY_TABLES[table])
+
+
+def read_deliveries(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The later deliveries of each source table that has any."""
+    return {table: read_input(spark, folder, delta) for table, delta in DELIVERY_TABLES.items()}

@@ -8,25 +8,30 @@ running query. Old versions can be listed, but removing them is left to their ow
 from __future__ import annotations
 
 import re
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.shaping import conform_schema
 from tallyhouse.sources import files
-from tallyhouse.sources.schemas import BRONZE, LAYERS, REJECTED_LINE, ddl
+from tallyhouse.sources.schemas import BRONZE, LAYERS, REJECTED_LINE, ddl, quoted
 from tallyhouse.sources.scratch import scratch_folder
 
 # A bronze table and its rejected lines are the two partitions of a single write.
 _EXTRACT_LAYERS = ("bronze", "quarantine")
 
+# The tables of these layers point at each other by keys that are only valid within one version.
+_JOINT_LAYERS = ("gold", "deduplicated", "master")
+
+# Each file of order lines is sorted by date, so that a date filter skips most of its pages.
+_ORDER_DATES = ("sls_order_dt", "order_date")
+
 # The table property by which a warehouse recognises its own names in the catalog.
 _OWNER = "'tallyhouse.root'"
 
 
 class Warehouse:
-    """The bronze, quarantine, silver and gold tables under one root folder.
+    """The tables of all layers under one root folder.
 
     In the catalog each layer is a database, such as ``gold``. Give warehouses that share a catalog
     different values of ``prefix``. Only one load may write to a warehouse at a time.
@@ -56,9 +61,9 @@ class Warehouse:
     def current_version(self, layer: str, table: str) -> str | None:
         """The newest finished version of a table.
 
-        Gold keys are only valid together, so a gold version counts once all its tables have it.
+        In a layer like gold, a version counts only once all its tables have it.
         """
-        tables = LAYERS[layer] if layer == "gold" else [table]
+        tables = LAYERS[layer] if layer in _JOINT_LAYERS else [table]
         finished = [set(files.finished_folders(self.spark, self._folder(layer, t))) for t in tables]
         return max(set.intersection(*finished), default=None)
 
@@ -73,6 +78,8 @@ class Warehouse:
         if _from_extract(layer, table):
             raise ValueError(f"{layer}.{table} can only be written by replace_extract.")
         declared = conform_schema(rows, LAYERS[layer][table])
+        if dates := [name for name in _ORDER_DATES if name in declared.columns]:
+            declared = declared.sortWithinPartitions(*dates)
         return files.write_counted(declared, self._location(layer, table, version))["rows"]
 
     def full_refresh(self, layer: str, table: str, rows: DataFrame) -> int:
@@ -123,13 +130,13 @@ class Warehouse:
 
     def _bind_name(self, layer: str, table: str, version: str) -> None:
         sql, name = self.spark.sql, self.name(layer, table)
-        location = f"LOCATION {_quoted(self._location(layer, table, version))}"
+        location = f"LOCATION {quoted(self._location(layer, table, version))}"
         if not self.spark.catalog.tableExists(name):
-            home = _quoted(f"{self.root}/{layer}")
+            home = quoted(f"{self.root}/{layer}")
             sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}{layer} LOCATION {home}")
             sql(
                 f"CREATE TABLE {name} ({ddl(LAYERS[layer][table])}) USING parquet {location} "
-                f"TBLPROPERTIES ({_OWNER} = {_quoted(self.root)})"
+                f"TBLPROPERTIES ({_OWNER} = {quoted(self.root)})"
             )
         elif sql(f"SHOW TBLPROPERTIES {name} ({_OWNER})").first()["value"] == self.root:
             sql(f"ALTER TABLE {name} SET {location}")
@@ -145,15 +152,18 @@ class Warehouse:
 
 
 class TrialWarehouse(Warehouse):
-    """A warehouse in scratch space. Its names are temporary views, so it leaves nothing behind."""
+    """A warehouse in scratch space. Its names are temporary views, so it leaves nothing behind.
+
+    Gold tables go by their own names, such as ``fact_sales``, and the others by names such as
+    ``silver_crm_cust_info``. In a session, each name means what was last published under it.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
-        root = root or scratch_folder(spark, "warehouse")
-        super().__init__(spark, root, f"trial_{uuid4().hex[:12]}_")
+        super().__init__(spark, root or scratch_folder(spark, "warehouse"))
 
     def name(self, layer: str, table: str) -> str:
         """The name under which SQL finds a table in this session."""
-        return f"{self.prefix}{layer}_{table}"
+        return table if layer == "gold" else f"{layer}_{table}"
 
     def _bind_name(self, layer: str, table: str, version: str) -> None:
         self.table(layer, table, version).createOrReplaceTempView(self.name(layer, table))
@@ -161,7 +171,3 @@ class TrialWarehouse(Warehouse):
 
 def _from_extract(layer: str, table: str) -> bool:
     return layer in _EXTRACT_LAYERS and table in BRONZE
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,6 +1,7 @@
 """Every ready-made query against its SQL definition, and against rules for all plans."""
 
 import re
+from itertools import takewhile
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -12,16 +13,23 @@ from tallyhouse.plans.layers import DerivedLayers
 from tallyhouse.session import with_settings
 from tallyhouse.sources.inputs import DEFAULT_AS_OF, read_input
 from tallyhouse.sources.schemas import GOLD
-from tests.support import assert_matches_sql, compute_ahead, physical_plan, run_sql
+from tests.support import (
+    assert_matches_sql,
+    compute_ahead,
+    physical_plan,
+    run_sql,
+    steps_above_scan,
+)
 
 DEFINED = [name for name in QUERIES if name in definitions()]
 
-# Estimates and models have no exact answer; their own tests measure them instead.
+# Estimates, models and keys that depend on history are stated by no SQL, but by tests of their own.
 UNDEFINED = {
     "approx_distinct_customers",
     "approx_heavy_keys",
     "approx_order_value_quantiles",
     "fuzzy_customer_matching",
+    "refresh_gold_incrementally",
     *TOPICS["models"],
 }
 
@@ -31,6 +39,8 @@ ON_A_WAREHOUSE = [
     "report_customers",
     "report_products",
     "key_metrics",
+    "sales_by_month",
+    "customer_segments",
     "category_share",
     "top_customers",
     "top_products_per_country",
@@ -119,6 +129,16 @@ def test_gold_is_the_same_for_scattered_input_and_salted_joins(
     assert_matches_sql(scattered_layers.gold(name).toArrow(), awkward_folder, standalone_sql(name))
 
 
+@pytest.mark.parametrize(
+    ("name", "shuffles"),
+    [("total_sales", 1), ("sales_by_month", 1), ("customer_segments", 1), ("report_products", 2)],
+)
+def test_lines_are_aggregated_before_they_are_shuffled_again(large_scale, awkward_folder, name, shuffles):
+    steps = steps_above_scan(QUERIES[name](large_scale, awkward_folder), "sls_sales")
+    unaggregated = list(takewhile(lambda step: "Aggregate" not in step, steps))
+    assert (unaggregated.count("Exchange"), unaggregated.count("Expand")) == (shuffles, 0)
+
+
 @pytest.mark.parametrize("name", SORTED_BY)
 def test_rows_come_in_the_defined_order(outcomes, awkward_folder, name):
     expected = run_sql(awkward_folder, standalone_sql(name)).select(SORTED_BY[name])
