@@ -105,7 +105,9 @@ def _messages(log: DataFrame) -> DataFrame:
 def _positions(messages: DataFrame, part_turns: int) -> DataFrame:
     """Each distinct message's ``position`` from 0 and ``part``, and its chat's ``n_turns``."""
     numbered = surrogate_key(messages.select(*_MESSAGE).distinct(), _MESSAGE, "number")
-    chats = numbered.groupBy("chat").agg(F.min("number").alias("first"), F.count("*").alias("n_turns"))
+    chats = numbered.groupBy("chat").agg(
+        F.min("number").alias("first"), F.count("*").alias("n_turns")
+    )
     positions = join_lookups(numbered, Lookup.unique(chats, "chat")).selectExpr(
         *_MESSAGE, "n_turns", "number - first AS position", f"position DIV {part_turns} AS part"
     )
@@ -113,7 +115,7 @@ def _positions(messages: DataFrame, part_turns: int) -> DataFrame:
 
 
 def _with_prefix_hashes(positions: DataFrame) -> DataFrame:
-    """Add ``prefix``: the exclusive or of the hashes of all messages so far, each with its position.
+    """Add ``prefix``: the exclusive or of the hashes of all messages so far and their positions.
 
     A part rolls through its own messages, starting from the totals of the parts before it.
     """
@@ -132,7 +134,9 @@ def _with_prefix_hashes(positions: DataFrame) -> DataFrame:
 
 def _maximal(positions: DataFrame) -> DataFrame:
     is_last = (F.col("position") == F.col("n_turns") - 1).alias("is_last")
-    hashed = materialize(_with_prefix_hashes(positions).select("chat", "n_turns", "prefix", is_last))
+    hashed = materialize(
+        _with_prefix_hashes(positions).select("chat", "n_turns", "prefix", is_last)
+    )
     wholes = (
         hashed.where("is_last")
         .groupBy("prefix", "n_turns")

@@ -73,7 +73,7 @@ def fixed_width(text: Column) -> Column:
 
 
 def excerpt(wide: Column, start: Column, end: Column) -> Column:
-    """The code points of a :func:`fixed_width` text from ``start`` up to ``end``, counted from 0."""
+    """The code points of a :func:`fixed_width` text from ``start`` to before ``end``, from 0."""
     # The decoder swallows one byte order mark, which must not be one that belongs to the text.
     marked = F.concat(F.lit(_BYTE_ORDER_MARK), F.substring(wide, 4 * start + 1, 4 * (end - start)))
     return F.decode(marked, "UTF-32")

@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-_LANE = 256
+_LANE = 64
 
 
 class Posterior(NamedTuple):
@@ -39,7 +39,9 @@ class Posterior(NamedTuple):
         return self.moves * ((before * (~self.first[1:] / total)) @ after.T)
 
 
-def forward_backward(evidence: np.ndarray, transitions: np.ndarray, bounds: np.ndarray) -> Posterior:
+def forward_backward(
+    evidence: np.ndarray, transitions: np.ndarray, bounds: np.ndarray
+) -> Posterior:
     """Infer the labels of chains that lie between ``bounds``.
 
     ``evidence`` holds each label's :func:`potentials` at each position, and ``transitions`` the

@@ -2,8 +2,8 @@
 
 Texts are compared as words: runs of ASCII letters, digits and characters beyond ASCII, with A-Z in
 lower case. A match counts once it reaches a length limit or covers enough of a shorter item; such a
-run of an item is a *window*. Items without words match nothing. Items that share an id count as one,
-and those with a null id are matched but not listed.
+run of an item is a *window*. Items without words match nothing. Items that share an id count as
+one, and those with a null id are matched but not listed.
 
 The items become a suffix automaton, through which every task streams its own texts. The corpus is
 not shuffled unless the benchmark is too large for one automaton.

@@ -110,7 +110,9 @@ def train_language_model(labelled: DataFrame, training: Training = Training()) -
     languages = sorted({row.lang for row in sample})
     words = TextBlock.of(pa.array([row.text for row in sample], pa.string())).letter_words()
     vocabulary, numbers = words._replace(strings=pc.utf8_lower(words.strings)).encoded()
-    labels = np.array([languages.index(row.lang) for row in sample], int)[blocks.owners(words.bounds)]
+    labels = np.array([languages.index(row.lang) for row in sample], int)[
+        blocks.owners(words.bounds)
+    ]
     model = _untrained(languages, vocabulary, numbers, labels, training.lexicon_words)
     if len(numbers):
         _fit(model, vocabulary, numbers, labels, training)
@@ -118,7 +120,7 @@ def train_language_model(labelled: DataFrame, training: Training = Training()) -
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred``, the language that most words are expected in, and their share as ``score``.
+    """Add ``lang_pred``, the language of most words, and their expected share as ``score``.
 
     ``segments`` lists the stretches of words of one ``lang``, from ``start`` to the exclusive
     ``end`` in code points. Ties go to the first language by name. A text without a letter, like any

@@ -68,7 +68,7 @@ class Settings(NamedTuple):
 
 
 def duplicate_classes(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """Each row's ``doc_id``, and as ``class_id`` the smallest of its class: null only if all are."""
+    """Each row's ``doc_id``, and as ``class_id`` the smallest of its class, nulls aside."""
     classes = Lookup.unique(materialize(_classes(docs, settings).drop("leads")), "fingerprint")
     keyed = docs.select("doc_id", fingerprint(whole_text()).alias("fingerprint"))
     return join_lookups(materialize(keyed), classes).drop("fingerprint")
@@ -144,7 +144,9 @@ def _every_slice(slices: str) -> Column:
 def _seats_at_hubs(nodes: DataFrame, settings: Settings) -> DataFrame:
     """Each ``node`` in one ``tile`` of each of its hubs, and each hub in all of its own."""
     loads = nodes.select("node", "load")
-    members = materialize(link_to_hubs(_in_buckets(nodes, settings), "node", "bucket").join(loads, "node"))
+    members = materialize(
+        link_to_hubs(_in_buckets(nodes, settings), "node", "bucket").join(loads, "node")
+    )
     hubs = members.groupBy("hub").agg(F.ceil(F.sum("load") / settings.tile_bytes).alias("tiles"))
     split = Lookup.unique(materialize(hubs.where("tiles > 1")), "hub")
     guests = join_lookups(members, split).fillna(1, ["tiles"])
@@ -179,8 +181,12 @@ def _tiles_across(crowd: DataFrame, components: DataFrame, settings: Settings) -
         )
         .where("rows > 0")
     )
-    down = F.transform(_every_slice("rows"), lambda i: F.xxhash64("bucket", i, _own_slice("columns")))
-    along = F.transform(_every_slice("columns"), lambda j: F.xxhash64("bucket", _own_slice("rows"), j))
+    down = F.transform(
+        _every_slice("rows"), lambda i: F.xxhash64("bucket", i, _own_slice("columns"))
+    )
+    along = F.transform(
+        _every_slice("columns"), lambda j: F.xxhash64("bucket", _own_slice("rows"), j)
+    )
     tiles = F.when(F.col("part") == F.col("largest"), down).otherwise(F.array_union(down, along))
     unsettled = join_lookups(members, Lookup.unique(materialize(grids), "bucket")).where("rows > 0")
     return unsettled.withColumn("tile", F.explode(tiles))

@@ -123,7 +123,7 @@ def find_personal_data(
 def redact(
     docs: DataFrame, seeds: DataFrame | None = None, settings: Bootstrapping = Bootstrapping()
 ) -> DataFrame:
-    """Replace what :func:`find_personal_data` finds by tags such as ``[EMAIL]``, and nothing else."""
+    """Replace what :func:`find_personal_data` finds by tags such as ``[EMAIL]``."""
     rows, name = _with_spans(docs, seeds, settings)
     masked = replace_spans(
         F.col("text"), F.col(name), lambda span: F.format_string("[%s]", F.upper(span.kind))
@@ -169,9 +169,13 @@ def _bootstrap(mentions: DataFrame, seeds: DataFrame | None, settings: Bootstrap
     if seeds is not None:
         certain = certain.union(seeds.select("value"))
     certain = materialize(certain.distinct().withColumn("score", F.lit(_CERTAIN).cast("bigint")))
-    contexts = join_lookups(mentions.select("value", "patterns").distinct(), Lookup.unique(certain, "value"))
+    contexts = join_lookups(
+        mentions.select("value", "patterns").distinct(), Lookup.unique(certain, "value")
+    )
     context = F.xxhash64("patterns").alias("context")
-    edges = materialize(contexts.select("value", "score", context, F.explode("patterns").alias("pattern")))
+    edges = materialize(
+        contexts.select("value", "score", context, F.explode("patterns").alias("pattern"))
+    )
 
     # What the seeds say about a pattern never changes, so only the other edges take part in turns.
     links = edges.select("pattern", "value", "score").distinct()
@@ -184,7 +188,9 @@ def _bootstrap(mentions: DataFrame, seeds: DataFrame | None, settings: Bootstrap
         before, count = count, found.count()
         if count == before:
             break
-        links = join_lookups(edges, Lookup.unique(found, "value")).drop("context").dropna().distinct()
+        links = join_lookups(
+            edges, Lookup.unique(found, "value")
+        ).drop("context").dropna().distinct()
         evidence = tallies.union(_tally(links, F.lit(0)))
     return certain.union(found)
 
@@ -228,7 +234,9 @@ def _mentions(text: Column) -> Column:
 
     def unshadowed(found: Column, reach: Column) -> Column:
         def stands(mention: Column, i: Column) -> Column:
-            overlaps = (F.get(reach, i - 1) > mention.start) | (F.get(found, i + 1).start < mention.end)
+            overlaps = (F.get(reach, i - 1) > mention.start) | (
+                F.get(found, i + 1).start < mention.end
+            )
             return (mention.detector < len(DETECTORS)) | ~F.coalesce(overlaps, F.lit(False))
 
         return F.filter(found, stands)

@@ -75,7 +75,9 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page is allowed, and by which site ``rule`` or blocked ``pattern``, if any."""
-    sites = files.small_table(spark, dict.fromkeys(("verdict", "host", "path"), "string"), SITE_RULES)
+    sites = files.small_table(
+        spark, dict.fromkeys(("verdict", "host", "path"), "string"), SITE_RULES
+    )
     blocked = [(url_filter.BLOCK, pattern) for pattern in BLOCKED_PATTERNS]
     patterns = files.small_table(spark, dict.fromkeys(("verdict", "pattern"), "string"), blocked)
     rules = url_filter.site_rules(sites).union(url_filter.wildcard_rules(patterns))
@@ -137,7 +139,7 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's stored measurements, and the verdicts of the minimal and standard policies."""
+    """Each document's stored measurements, judged by the minimal and the standard policy."""
     docs = read_table(spark, folder, "documents")
     ledger = quality_rules.write_ledger(docs, scratch_folder(spark, "ledger"))
     return quality_rules.apply_policy(ledger).select(

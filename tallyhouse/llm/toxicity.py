@@ -34,17 +34,17 @@ from tallyhouse.sources.scratch import materialize
 # Votes are the bits of one number.
 _MOST_VOTERS = 63
 
-_STEPS = 600
+_STEPS = 400
 
 
 class Training(NamedTuple):
     """How the model is fitted.
 
     At most ``labelled_rows`` labels are used, half of them toxic, and the classifier is fitted on
-    these and at most ``voted_rows`` more documents, half of them with a vote for toxic. Of all their
-    terms, the ``terms`` most telling are considered. A term enters one of the ``lexicons`` learned
-    voters if it explains ``support`` toxic documents and is at least ``precision`` toxic. ``l1``
-    and ``l2`` penalise the classifier's weights.
+    these and at most ``voted_rows`` more documents, half of them with a vote for toxic. Of all
+    their terms, the ``terms`` most telling are considered. A term enters one of the ``lexicons``
+    learned voters if it explains ``support`` toxic documents and is at least ``precision`` toxic.
+    ``l1`` and ``l2`` penalise the classifier's weights.
     """
 
     labelled_rows: int = 8000
@@ -54,7 +54,7 @@ class Training(NamedTuple):
     support: int = 3
     precision: float = 0.85
     l1: float = 0.2
-    l2: float = 0.02
+    l2: float = 0.2
 
 
 class ToxicityModel(NamedTuple):
@@ -191,24 +191,36 @@ def _surely_at_least(hits: Column, trials: Column) -> Column:
 
 
 def _learn_lexicons(labelled: DataFrame, training: Training) -> list[Voter]:
+    terms = _telling_terms(labelled, training)
+    chosen = _covering_terms(_Examples.of(labelled, (), terms), terms, training)
+    lexicons = range(min(training.lexicons, len(chosen)))
+    return [Voter(f"learned_{i + 1}", chosen[i :: training.lexicons]) for i in lexicons]
+
+
+def _covering_terms(examples: _Examples, terms: Sequence[str], training: Training) -> list[str]:
     """Take terms, best first, that are precise on the documents which those before leave open.
 
-    A toxic document is settled by two terms. So a word that merely keeps bad company, such as any
-    word of a much copied toxic text, is passed over.
+    A toxic document is settled by two words. So one that merely keeps bad company, such as any
+    word of a much copied toxic text, is passed over. A word and its stems count as one.
     """
-    terms = _telling_terms(labelled, training)
-    examples, rows_of = _Examples.of(labelled, (), terms), defaultdict(list)
+    rows_of = defaultdict(set)
     for row, feature in zip(examples.row.tolist(), examples.feature.tolist()):
-        rows_of[terms[feature]].append(row)
+        rows_of[terms[feature]].add(row)
     hits, chosen = np.zeros(len(examples.toxic), int), []
     for term in terms:
-        rows = rows_of[term]
+        related = (
+            rows_of[other] for other in chosen if _covers(term, other) or _covers(other, term)
+        )
+        rows = sorted(rows_of[term].difference(*related))
         explained, wrong = examples.toxic[rows] @ (hits[rows] < 2), (1 - examples.toxic[rows]).sum()
         if explained >= max(training.support, training.precision * (explained + wrong)):
             hits[rows] += 1
             chosen.append(term)
-    lexicons = range(min(training.lexicons, len(chosen)))
-    return [Voter(f"learned_{i + 1}", chosen[i :: training.lexicons]) for i in lexicons]
+    return chosen
+
+
+def _covers(stem: str, term: str) -> bool:
+    return stem.endswith("*") and term.startswith(stem[:-1])
 
 
 def _with_votes(texts: DataFrame, voters: Sequence[Voter]) -> DataFrame:
@@ -224,7 +236,8 @@ def _with_votes(texts: DataFrame, voters: Sequence[Voter]) -> DataFrame:
 def _model_votes(ballots: DataFrame, voters: Sequence[Voter]) -> tuple[LabelModel, DataFrame]:
     """The label model, and how likely it finds each combination of ``votes`` to be ``toxic``.
 
-    One row is collected per combination that occurs, which the voters bound and the corpus does not.
+    One row is collected per combination that occurs, which the voters bound and the corpus does
+    not.
     """
     totals = F.count("*").alias("texts"), F.round(F.sum("weight"), 6).alias("weight")
     tally = ballots.groupBy("votes", "toxic").agg(*totals).toArrow()
@@ -243,7 +256,7 @@ def _model_votes(ballots: DataFrame, voters: Sequence[Voter]) -> tuple[LabelMode
 
 
 def _fit_classifier(examples: _Examples, training: Training) -> tuple[np.ndarray, float]:
-    """Penalised logistic regression on soft labels, by proximal AdaGrad with momentum.
+    """Penalised logistic regression on soft labels, by resilient propagation (Rprop).
 
     The sample is fitted as drawn, with its many toxic rows. The bias is then moved to the corpus.
     """
@@ -251,15 +264,16 @@ def _fit_classifier(examples: _Examples, training: Training) -> tuple[np.ndarray
     # The last feature is the bias, which every row has.
     row = np.concatenate([row, np.arange(len(toxic))])
     feature = np.concatenate([feature, np.full(len(toxic), features)])
-    weights, ahead, squares = np.zeros(features + 1), np.zeros(features + 1), 1.0
+    weights, steps, before = np.zeros(features + 1), np.full(features + 1, 0.1), 0
     for _ in range(_STEPS):
-        errors = _logistic(np.bincount(row, ahead[feature])) - toxic
-        gradient = np.bincount(feature, errors[row], features + 1) + training.l2 * ahead
-        squares += gradient**2
-        rate = 0.5 / np.sqrt(squares)
-        moved = ahead - rate * gradient
-        before, weights = weights, np.sign(moved) * np.maximum(abs(moved) - rate * training.l1, 0)
-        ahead = weights + 0.95 * (weights - before)
+        errors = _logistic(np.bincount(row, weights[feature])) - toxic
+        slope = np.bincount(feature, errors[row], features + 1) + training.l2 * weights
+        # A weight leaves zero only if that gains more than its penalty, and stops on its way back.
+        at_zero = np.clip(-slope, -training.l1, training.l1)
+        direction = -np.sign(slope + np.where(weights, training.l1 * np.sign(weights), at_zero))
+        steps = np.clip(steps * np.where(direction * before > 0, 1.2, 0.6), 1e-4, 1)
+        moved, before = weights + direction * steps, direction
+        weights = np.where(moved * weights < 0, 0, moved)
 
     def log_odds(weight: np.ndarray) -> float:
         return np.log((weight @ toxic + 1) / (weight @ (1 - toxic) + 1))

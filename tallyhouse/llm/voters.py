@@ -67,7 +67,9 @@ def cast_votes(
     keys = [np.repeat(text, fired.value_lengths()) * width + fired.values.to_numpy()]
     for i, voter in enumerate(voters):
         if voter.pattern:
-            keys.append(np.flatnonzero(pc.match_substring_regex(lowered, voter.pattern)) * width + i)
+            keys.append(
+                np.flatnonzero(pc.match_substring_regex(lowered, voter.pattern)) * width + i
+            )
     return np.divmod(_distinct(np.concatenate(keys)), width)
 
 

@@ -20,10 +20,10 @@ ODD_TEXTS = [
     "a",
     "twice twice",
     "twice twice",
-    "﻿mark first",
+    "\ufeffmark first",
     "nul\x00byte\x1c and \x0b tabs\t\r\nend\r\n",
-    "no break   wide　space \u0085",
-    "naïve café ÉCOLE İstanbul straße",
+    "no\u00a0break \u2028 wide\u3000space \u0085",
+    "naïve cafe\u0301 ÉCOLE İstanbul straße",
     "数据 😀😀 𝒳 ½ ٣",
 ]
 

@@ -15,8 +15,8 @@ from tests.llm.support import ODD_TEXTS, by_id, documents, jumbles, stored, with
 from tests.support import physical_plan
 
 PARTS = [
-    *("a", "the", "s", "ll", "re", "'", "'s", "'ve", "1", "42", "!", "...", "é", "😀", "́"),
-    *(" ", "  ", "\n", "\t", " ", "　", "\x1c", "<|endoftext|>", "<|", "endoftext|>"),
+    *("a", "the", "s", "ll", "re", "'", "'s", "'ve", "1", "42", "!", "...", "é", "😀", "\u0301"),
+    *(" ", "  ", "\n", "\t", "\u00a0", "\u3000", "\x1c", "<|endoftext|>", "<|", "endoftext|>"),
 ]
 
 
@@ -84,7 +84,9 @@ def test_tables_go_there_and_back(spark, vocabulary, library):
     found = by_id(bpe.decode(bpe.encode(docs, vocabulary), vocabulary))
     for doc_id, text in enumerate(texts):
         row = found[doc_id]
-        assert (row.decoded, row.n_tokens, row["_result"]) == (text or "", len(row.token_ids), "mine")
+        assert (row.decoded, row.n_tokens, row["_result"]) == (
+            text or "", len(row.token_ids), "mine"
+        )
     assert bpe.round_trip(documents(spark, []), vocabulary).collect() == []
 
 

@@ -70,7 +70,9 @@ def test_automaton_tracks_the_longest_match(seed):
 def test_hits_equal_a_search_for_every_window(large_scale, limits):
     parts = ["a ", "A, ", "b-", "é\n"]
     long_enough = [text for text in jumbles(parts, 30, 16, seed=1) if len(text) > 10]
-    items = [*enumerate(long_enough), (3, "b b b b"), (None, "twice"), (90, None), (91, "?"), (92, "½")]
+    items = [
+        *enumerate(long_enough), (3, "b b b b"), (None, "twice"), (90, None), (91, "?"), (92, "½")
+    ]
     texts = [*ODD_TEXTS, *jumbles([*parts * 6, "other "], 400, 60), "b " * 50_000]
     benchmark = table(large_scale, ITEMS, items + items[:3])
     found = by_id(find_contamination(documents(large_scale, texts), benchmark, limits))
@@ -84,7 +86,7 @@ def test_removal_cuts_spans_and_leaves_no_match(spark):
     item, own = prose(1, 12), " ".join(prose(2, 40))
     leak = " ".join(item)
     texts = [
-        f"😀 {own} ({leak.upper()}) ﻿é",
+        f"😀 {own} ({leak.upper()}) \ufeffé",
         f"{own} {' '.join(item[:6])} {leak} {' '.join(item[6:])}",
         f"{own} {' '.join(item[:9])}",
         None,
@@ -95,7 +97,7 @@ def test_removal_cuts_spans_and_leaves_no_match(spark):
     cleaned = remove_contamination(docs, items)
     assert cleaned.columns == docs.columns
     assert {doc_id: row.text for doc_id, row in by_id(cleaned).items()} == {
-        0: f"😀 {own} (…) ﻿é",
+        0: f"😀 {own} (…) \ufeffé",
         1: f"{own} {' '.join(item[:6])} … {' '.join(item[6:])}",
         2: texts[2],
         3: None,

@@ -15,10 +15,12 @@ from tests.support import assert_rows, table
 
 @pytest.fixture(scope="module")
 def model(spark, medium_folder):
-    return train_language_model(queries.read_table(spark, medium_folder, "documents").where("doc_id >= 200"))
+    return train_language_model(
+        queries.read_table(spark, medium_folder, "documents").where("doc_id >= 200")
+    )
 
 
-@pytest.mark.parametrize("lane", [2, 3, 256])
+@pytest.mark.parametrize("lane", [2, 3, 64])
 def test_forward_backward_equals_summing_over_all_labellings(monkeypatch, lane):
     monkeypatch.setattr(crf, "_LANE", lane)
     chance, bounds = np.random.default_rng(0), np.array([0, 1, 1, 8, 12])
@@ -47,7 +49,7 @@ def test_switches_of_language_are_located(spark, medium_folder, model):
 
 
 def test_odd_texts(spark, model):
-    texts = [*ODD_TEXTS, "123 ́", "x" * 300_000, "der und die das " * 100_000]
+    texts = [*ODD_TEXTS, "123 \u0301", "x" * 300_000, "der und die das " * 100_000]
     docs = with_clashing_columns(documents(spark, texts), "score", "lang")
     found = by_id(identify_languages(docs, model))
     for doc_id, text in enumerate(texts):
@@ -59,7 +61,9 @@ def test_odd_texts(spark, model):
 
 
 def test_nothing_to_learn_from(spark):
-    labelled = table(spark, "lang string, text string", [(None, "words"), ("en", None), ("en", "1")])
+    labelled = table(
+        spark, "lang string, text string", [(None, "words"), ("en", None), ("en", "1")]
+    )
     found = identify_languages(documents(spark, ["words"]), train_language_model(labelled))
     assert found.select("lang_pred", "score").collect() == [("und", 0)]
 

@@ -41,11 +41,15 @@ def plain_spans(text):
 
 def discovered(found):
     rows = found.collect()
-    return {r.text[span.start : span.end] for r in rows for span in r.spans if span.kind == DISCOVERED}
+    return {
+        r.text[span.start : span.end] for r in rows for span in r.spans if span.kind == DISCOVERED
+    }
 
 
 def test_detectors_equal_plain_expressions(large_scale):
-    parts = ["a@b.c", "@", "x", "_", "+", ".", "-", " ", "(", "1.2", "0255.", "256.", "0000", "42", "😀"]
+    parts = [
+        "a@b.c", "@", "x", "_", "+", ".", "-", " ", "(", "1.2", "0255.", "256.", "0000", "42", "😀"
+    ]
     texts = [*ODD_TEXTS, "a@b.c_d@e.f+g@h.i", "1.2.3.4.5.6.7.8", *jumbles(parts, 600, 40)]
     texts += jumbles(["+1", "0000 ", "4242", "-", "18", ".", "é"], 300, 20)
     found = by_id(find_personal_data(documents(large_scale, texts)))
@@ -84,13 +88,13 @@ def test_given_seeds_start_patterns_of_their_own(spark):
 
 
 def test_redaction_changes_only_the_spans(spark):
-    mail, overlapping = "😀 a@example.org﻿, 10.0.0.1", "+4242 4242 4242."
+    mail, overlapping = "😀 a@example.org\ufeff, 10.0.0.1", "+4242 4242 4242."
     rows = [(1, mail), (1, mail), (1, overlapping), (None, "version 3"), (2, None), (3, "")]
     docs = with_clashing_columns(table(spark, "doc_id bigint, text string", rows), "spans", "value")
     masked = redact(docs)
     assert masked.columns == docs.columns
     assert "Python" not in physical_plan(masked)
-    expected = [*[(1, "😀 [EMAIL]﻿, [IP]")] * 2, (1, "[PHONE]."), *rows[3:]]
+    expected = [*[(1, "😀 [EMAIL]\ufeff, [IP]")] * 2, (1, "[PHONE]."), *rows[3:]]
     assert_rows(masked.select("doc_id", "text", "spans"), [(*row, "mine") for row in expected])
 
 

@@ -30,7 +30,9 @@ def folder(tmp_path_factory):
 def test_every_decision_takes_effect(spark, folder):
     library = Tokenizer.from_str(read_tokenizer())
     rows = corpus_pipeline.run(spark, folder).collect()
-    assert sorted((row.doc_id, library.decode(row.token_ids)) for row in rows) == [*SURVIVORS.items()]
+    assert sorted((row.doc_id, library.decode(row.token_ids)) for row in rows) == [
+        *SURVIVORS.items()
+    ]
 
 
 @pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES])

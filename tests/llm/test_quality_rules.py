@@ -49,7 +49,7 @@ def measurements(text):
 def test_measurements_equal_plain_counting(spark):
     texts = [
         *ODD_TEXTS,
-        *jumbles(["a ", "b ", "ab", "\n", "\r\n", "\t", "# ", "é "], 300, 40),
+        *jumbles(["a ", "b ", "ab", "\n", "\r\n", "\t", "# ", "é\u00a0"], 300, 40),
         " ".join(prose(2, 150_000, "ab")),
         "x" * 500_000 + " " * 500_000,
     ]
@@ -60,7 +60,9 @@ def test_measurements_equal_plain_counting(spark):
 
 
 def test_each_rule_catches_its_own_damage(spark):
-    verdicts = by_id(rules.apply_policy(rules.measure(documents(spark, [*FAILING.values(), CLEAN]))))
+    verdicts = by_id(
+        rules.apply_policy(rules.measure(documents(spark, [*FAILING.values(), CLEAN])))
+    )
     assert [verdicts[i].failed_rules for i in sorted(verdicts)] == [*FAILING, ""]
     assert [i for i in verdicts if verdicts[i].kept] == [len(FAILING)]
 
@@ -81,7 +83,9 @@ def test_policies_and_ablations_need_only_the_ledger(spark, tmp_path):
 
 def test_filter_keeps_rows_as_they_are_without_shuffle_or_python(spark):
     docs = with_clashing_columns(
-        spark.createDataFrame([(None, CLEAN), (None, CLEAN), (1, None)], "doc_id long, text string"),
+        spark.createDataFrame(
+            [(None, CLEAN), (None, CLEAN), (1, None)], "doc_id long, text string"
+        ),
         "failures",
         "n_words",
     )

@@ -32,7 +32,9 @@ def test_site_rules_equal_trying_them_all(large_scale):
     chance = random.Random(0)
     hosts = ["com", "a.com", "b.a.com", "ba.com", "a.com.org", "a-com", "é.com", "é", "a.com:80"]
     paths = ["", "/", "/en", "/en/", "/english", "/EN/", "/a.b(", "/aXb(", "/x.a.com/", "/\n"]
-    sites = [(chance.choice(["allow", "block"]), h, p) for h in hosts for p in chance.sample(paths, 3)]
+    sites = [
+        (chance.choice(["allow", "block"]), h, p) for h in hosts for p in chance.sample(paths, 3)
+    ]
     urls = [None, "", "a.com/en/", "://", "x://?://a.com/", "http://" + "a." * 50_000 + "com/en/"]
     urls += [f"https://{h}{p}{rest}" for h in hosts for p in paths for rest in ("", "?/en/", "#x")]
     urls += [f"ftp://{url}" for url in jumbles([*hosts, *paths, ".", "A.COM", "É", "\n"], 300, 4)]
