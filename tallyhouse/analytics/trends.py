@@ -76,7 +76,9 @@ def revenue_bridge(star: Star, attribute: str) -> DataFrame:
     """
     year = F.col("order_year")
     sold = star.dated().where(F.col("sales_amount").isNotNull() & (F.col("quantity") > 0))
-    yearly = sold.totals([attribute, "product_key", "order_year"], sales="sales_amount", units="quantity")
+    yearly = sold.totals(
+        [attribute, "product_key", "order_year"], sales="sales_amount", units="quantity"
+    )
     now, before = (F.max(F.when(F.col("age") == age, F.struct("sales", "units"))) for age in (0, 1))
     # Each year of a product is looked at twice: as itself, and as the one before the next.
     paired = (

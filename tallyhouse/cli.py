@@ -120,7 +120,7 @@ def _merge(options: Namespace) -> int:
 
 
 def _follow(options: Namespace) -> int:
-    """Carry a data folder's new deliveries through all layers of a warehouse, under lasting keys."""
+    """Carry a data folder's new deliveries through a whole warehouse, under lasting keys."""
     spark = get_session()
     first_load = partial(read_input, spark, options.folder)
     deliveries = read_deliveries(spark, options.folder)

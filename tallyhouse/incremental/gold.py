@@ -72,7 +72,9 @@ class LastingDimension:
         only = None if lines is None else lines.select(never_null(self.link).alias(FILED_AS))
         rows = self.table.read(only=only).where("present")
         link = self._design.natural_key.alias(self.link)
-        return Lookup(rows.select(link, self.key, F.col("position").alias(f"{self.key}_at")), self.link)
+        return Lookup(
+            rows.select(link, self.key, F.col("position").alias(f"{self.key}_at")), self.link
+        )
 
     def _identified(self, rows: DataFrame) -> DataFrame:
         marks = {"present": F.lit(True), "relinked": F.lit(True)}
@@ -92,7 +94,9 @@ class LastingFact:
 
     def start(self, lines: Callable[[], DataFrame]) -> None:
         """Store the fact of all order lines."""
-        self.table.start(lambda: self._keyed(_filed(lines()), [d.lookup() for d in self._dimensions]))
+        self.table.start(
+            lambda: self._keyed(_filed(lines()), [d.lookup() for d in self._dimensions])
+        )
 
     def apply(self, number: int, delivered: DataFrame) -> None:
         """Replace the delivered orders, and rewrite those whose lines gain or lose a match."""

@@ -50,13 +50,17 @@ class LiveWarehouse:
             self._silver[name] = BatchedTable(spark, f"{root}/silver/{name}", schema, FILED_AS)
 
         place = spark, f"{root}/gold"
-        customers, products = gold.customer_dimension(self._merged), gold.product_dimension(self._merged)
+        customers, products = gold.customer_dimension(
+            self._merged
+        ), gold.product_dimension(self._merged)
         self._customers = LastingDimension(*place, "dim_customers", customers)
         self._products = LastingDimension(*place, "dim_products", products)
         self._fact = LastingFact(*place, [self._products, self._customers])
         self._reports = [
             LastingReport(*place, report.__name__, dimension, partial(self._report, report))
-            for report, dimension in [(report_customers, self._customers), (report_products, self._products)]
+            for report, dimension in [
+                (report_customers, self._customers), (report_products, self._products)
+            ]
         ]
         parts = self._customers, self._products, self._fact, *self._reports
         self._gold = {name: part.table for name, part in zip(GOLD, parts)}
@@ -86,19 +90,23 @@ class LiveWarehouse:
         return _published(name, table) if layer == "gold" else table.read()
 
     def catch_up(
-        self, first_load: Callable[[str], DataFrame], deliveries: Mapping[str, DataFrame], as_of: datetime
+        self, first_load: Callable[[str], DataFrame], deliveries: Mapping[
+            str, DataFrame
+        ], as_of: datetime
     ) -> None:
         """Store the first load if it is missing, and apply the deliveries not applied yet.
 
-        ``first_load`` returns each raw table by name, and ``deliveries`` holds the later raw rows of
-        the three CRM tables. A warehouse that exists keeps its run time.
+        ``first_load`` returns each raw table by name, and ``deliveries`` holds the later raw rows
+        of the three CRM tables. A warehouse that exists keeps its run time.
         """
         if not self.exists():
             self.as_of = as_of
             self._start(first_load)
         numbers = union_all(rows.select(DELIVERY_NO) for rows in deliveries.values())
         for number, _ in merges.each_delivery(numbers):
-            delivery = {t: rows.where(F.col(DELIVERY_NO) == number) for t, rows in deliveries.items()}
+            delivery = {
+                t: rows.where(F.col(DELIVERY_NO) == number) for t, rows in deliveries.items()
+            }
             self._record.apply(number, partial(self._apply, number, delivery))
         tables = *self._bronze.values(), *self._silver.values(), *self._gold.values()
         for table in *tables, self._history.ids:
@@ -141,7 +149,9 @@ class LiveWarehouse:
         in_parallel(self.spark, lambda step: step(), steps)
         self._fact.apply(number, gold.order_lines(sales))
         star = self._star()
-        in_parallel(self.spark, lambda report: report.apply(number, self._fact, star), self._reports)
+        in_parallel(
+            self.spark, lambda report: report.apply(number, self._fact, star), self._reports
+        )
         return self._run_time()
 
     def _apply_customers(self, number: int, records: DataFrame) -> None:
@@ -177,7 +187,9 @@ class LiveWarehouse:
 
 
 def _cleaned(name: str, stored: DataFrame) -> DataFrame:
-    return silver.standardize_products(stored) if name == _PRODUCTS else stored.select(*CLEANED[name])
+    return silver.standardize_products(stored) if name == _PRODUCTS else stored.select(
+        *CLEANED[name]
+    )
 
 
 def _published(name: str, table: BatchedTable) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Every job takes a target folder, the raw first load, and raw later rows with a ``delivery_no``. It
 stores the first load if the target is empty, then applies the deliveries it has not applied yet,
-in order. Each shuffles and writes only its own changes: the stored rows are bucketed, and stay where
-they are. Call a job again when more arrive, or after a stop.
+in order. Each shuffles and writes only its own changes: the stored rows are bucketed, and stay
+where they are. Call a job again when more arrive, or after a stop.
 """
 
 from __future__ import annotations

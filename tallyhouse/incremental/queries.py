@@ -60,7 +60,9 @@ def refresh_gold_incrementally(spark: SparkSession, folder: str) -> DataFrame:
 def customer_history(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return every state that a customer has had, with the sales made in it."""
     records, later_records = read_feed(spark, folder, "crm_cust_info")
-    lines = replace_by_key(*read_feed(spark, folder, "crm_sales_details"), "sls_ord_num", DELIVERY_NO)
+    lines = replace_by_key(
+        *read_feed(spark, folder, "crm_sales_details"), "sls_ord_num", DELIVERY_NO
+    )
     versions = history.customer_versions(merges.as_first_load(records).unionByName(later_records))
     warehouse = TrialWarehouse(spark)
     credited = history.with_sales(materialize(versions), clean_sales(lines))

@@ -20,12 +20,15 @@ WITH records AS (
         lead(valid_from) OVER own - 1 AS valid_to
     FROM (
         SELECT * FROM daily
-        QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY cst_id ORDER BY valid_from NULLS FIRST)
+        QUALIFY state IS DISTINCT FROM
+            lag(state) OVER (PARTITION BY cst_id ORDER BY valid_from NULLS FIRST)
     )
     WINDOW own AS (PARTITION BY cst_id ORDER BY valid_from NULLS FIRST)
 )
-SELECT versions.*, count(sls_order_dt) AS line_count, coalesce(sum(sls_sales), 0)::BIGINT AS total_sales
+SELECT versions.*, count(sls_order_dt) AS line_count,
+    coalesce(sum(sls_sales), 0)::BIGINT AS total_sales
 FROM versions
 LEFT JOIN merge_sales_deliveries ON sls_cust_id = cst_id AND sls_order_dt IS NOT NULL
-    AND (version_no = 1 OR sls_order_dt >= valid_from) AND (valid_to IS NULL OR sls_order_dt <= valid_to)
+    AND (version_no = 1 OR sls_order_dt >= valid_from)
+    AND (valid_to IS NULL OR sls_order_dt <= valid_to)
 GROUP BY ALL

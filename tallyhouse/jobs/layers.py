@@ -62,7 +62,8 @@ def load_silver(load: Load, bronze: Tables | None = None, strict: bool = False)
     """Replace the six silver tables by cleaned rows, stamped with the run time.
 
     They are made from the warehouse's bronze layer, or from the tables ``bronze`` returns by name.
-    With ``strict``, a table with overlong text or an impossible date fails before any of it is stored.
+    With ``strict``, a table with overlong text or an impossible date fails before any of it is
+    stored.
     """
     bronze = bronze or StoredLayers(load.warehouse).bronze
 

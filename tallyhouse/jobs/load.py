@@ -84,7 +84,9 @@ class Load:
         finally:
             self._save()
 
-    def publish(self, layer: str, build: Callable[[str, Callable[[str], DataFrame]], DataFrame]) -> None:
+    def publish(
+        self, layer: str, build: Callable[[str, Callable[[str], DataFrame]], DataFrame]
+    ) -> None:
         """Store a layer's tables as one new version, and only then move their names to it.
 
         ``build`` gets a table's name, and a function that reads the new tables stored so far.

@@ -90,7 +90,7 @@ def publish_gold(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_star(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the star without repeated dimension rows, and return its fact with main attributes."""
+    """Publish the star without repeated dimension rows, and return its described fact."""
     source, warehouse = open_layers(spark, folder), TrialWarehouse(spark)
     jobs.publish_deduplicated_star(Load(warehouse, source.as_of), source.silver)
     return stored_star(partial(warehouse.table, "deduplicated")).sales(

@@ -23,7 +23,8 @@ WITH checked (place, texts, dates) AS (
         count(*) FILTER (bad_dates > 0) AS bad_date_rows,
         count(bad_dates) AS cleaned_rows
     FROM (VALUES (1, 'crm_cust_info'), (2, 'crm_prd_info'), (3, 'crm_sales_details'),
-        (4, 'erp_cust_az12'), (5, 'erp_loc_a101'), (6, 'erp_px_cat_g1v2')) AS load (place, table_name)
+        (4, 'erp_cust_az12'), (5, 'erp_loc_a101'), (6, 'erp_px_cat_g1v2')
+    ) AS load (place, table_name)
     LEFT JOIN measured USING (place)
     GROUP BY ALL
 )
@@ -32,6 +33,7 @@ SELECT
     too_long_rows,
     longest_text,
     bad_date_rows,
-    CASE WHEN place = stop THEN 'failed' WHEN place > stop THEN 'skipped' ELSE 'loaded' END AS status,
+    CASE WHEN place = stop THEN 'failed' WHEN place > stop THEN 'skipped' ELSE 'loaded' END
+        AS status,
     if(status = 'loaded', cleaned_rows, NULL) AS row_count
 FROM (SELECT *, min(place) FILTER (too_long_rows + bad_date_rows > 0) OVER () AS stop FROM counted)

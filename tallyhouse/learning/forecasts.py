@@ -67,5 +67,7 @@ def _whole_years(star: Star, attribute: str, year: int) -> DataFrame:
         .where(F.col("first_year") < year)
         .withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
         .withColumn("sales", F.zeroifnull(F.try_element_at("by_month", "month")))
-        .withColumn("known", F.when(period.between(began, year * 12), F.greatest("sales", F.lit(0))))
+        .withColumn(
+            "known", F.when(period.between(began, year * 12), F.greatest("sales", F.lit(0)))
+        )
     )

@@ -34,7 +34,9 @@ def master_records(accounts: DataFrame, customers: DataFrame, sales: DataFrame)
         .groupBy("person_id", "account_count")
         .agg(*map(_latest_known, _MERGED), F.min("create_date").alias("create_date"))
     )
-    lines = sales.selectExpr("sls_cust_id AS customer_id", "sls_ord_num", "sls_order_dt", "sls_sales")
+    lines = sales.selectExpr(
+        "sls_cust_id AS customer_id", "sls_ord_num", "sls_order_dt", "sls_sales"
+    )
     spend = F.sum("sls_sales")
     activity = (
         join_lookups(lines, people)

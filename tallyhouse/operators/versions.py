@@ -68,7 +68,9 @@ def replace_by_key(
         marks, wanted = marks.union(only.select(key, F.lit(None), F.lit(True))), F.col("_wanted")
     keys = marks.groupBy(key).agg(F.max(batch).alias("_newest"), F.max("_wanted").alias("_wanted"))
     return (
-        join_lookups(stored.unionByName(changes, allowMissingColumns=True), Lookup.unique(keys, key))
+        join_lookups(
+            stored.unionByName(changes, allowMissingColumns=True), Lookup.unique(keys, key)
+        )
         .where(wanted & (F.col("_newest").isNull() | (F.col(batch) == F.col("_newest"))))
         .select(*stored.columns)
     )

@@ -42,7 +42,7 @@ def customer_versions(records: DataFrame) -> DataFrame:
 
 
 def with_sales(versions: DataFrame, sales: DataFrame) -> DataFrame:
-    """Add each version's dated order lines and their sales; the first also gets all earlier ones."""
+    """Add each version's dated order lines and their sales; the first gets earlier ones too."""
     days = (
         sales.groupBy(F.col("sls_cust_id").alias("cst_id"), F.col("sls_order_dt").alias("day"))
         .agg(F.count("*").alias("line_count"), F.sum("sls_sales").alias("total_sales"))

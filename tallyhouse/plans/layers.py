@@ -123,7 +123,7 @@ class StoredLayers(PublishedLayers):
 
 
 def open_layers(spark: SparkSession, folder: str) -> Layers:
-    """Open a folder: as a warehouse if loads or deliveries have filled it, else as a data folder."""
+    """Open a folder: as a warehouse if one has been stored there, otherwise as a data folder."""
     warehouse, live = Warehouse(spark, folder), LiveWarehouse(spark, folder)
     if live.exists():
         return LiveLayers(live)

@@ -132,7 +132,9 @@ def audit_link(left: DataFrame, left_key: str, right: DataFrame, right_key: str)
     Keys are compared as text, ignoring case and trailing spaces. Rows are counted, never joined.
     """
     sides = (
-        rows.select(match_key(F.col(key).cast("string")).alias("key_value"), F.lit(side).alias("side"))
+        rows.select(
+            match_key(F.col(key).cast("string")).alias("key_value"), F.lit(side).alias("side")
+        )
         for side, rows, key in (("left", left, left_key), ("right", right, right_key))
     )
     counts = (F.count_if(F.col("side") == side).alias(f"{side}_rows") for side in ("left", "right"))

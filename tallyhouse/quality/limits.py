@@ -29,7 +29,9 @@ def misfits(table: str, raw: DataFrame, as_of: datetime) -> DataFrame:
         dates = map(F.col, SALES_DATES)
         rows = raw
         bad_date = reduce(or_, (has_eight_digits(d) & parse_int_date(d).isNull() for d in dates))
-    longest = F.greatest(*(F.length(name) for name, kind in CLEANED[table].items() if kind == "string"))
+    longest = F.greatest(
+        *(F.length(name) for name, kind in CLEANED[table].items() if kind == "string")
+    )
     return rows.agg(
         F.count_if(longest > MAX_TEXT_LENGTH).alias("too_long_rows"),
         F.max(longest).alias("longest_text"),

@@ -117,7 +117,9 @@ def key_profile(gold: Callable[[str], DataFrame]) -> DataFrame:
             named = (F.col(source).alias(name) for name, source in columns.items())
             return gold(table).select(F.struct(f"{subject}_key").alias("key"), *named)
 
-        sources = keyed(f"dim_{subject}s", source_id=f"{subject}_id", source_number=f"{subject}_number")
+        sources = keyed(
+            f"dim_{subject}s", source_id=f"{subject}_id", source_number=f"{subject}_number"
+        )
         figures = keyed(
             f"report_{subject}s",
             name=f"{subject}_name",

@@ -118,7 +118,9 @@ class BatchedTable:
 
     def brought_by(self, batch: int) -> DataFrame:
         """The rows that a batch has added."""
-        own = (f.path for f in self._folders() if (f.kind, f.batch, f.level) == (_CHANGES, batch, 0))
+        own = (
+            f.path for f in self._folders() if (f.kind, f.batch, f.level) == (_CHANGES, batch, 0)
+        )
         rows = files.read_parquet(self.spark, {**self.schema, _REMOVED: "boolean"}, *own)
         return rows.where(F.col(_REMOVED).isNull()).drop(_REMOVED)
 

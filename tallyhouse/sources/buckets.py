@@ -25,7 +25,7 @@ _ROWS_PER_BUCKET = 4_000_000
 
 
 class Bucketed(NamedTuple):
-    """The ``ordinary`` rows of a table in their buckets, and those of its ``hot`` keys ``apart``."""
+    """A table's ``ordinary`` rows in their buckets, and those of its ``hot`` keys ``apart``."""
 
     ordinary: DataFrame
     apart: DataFrame

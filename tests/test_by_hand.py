@@ -1,4 +1,4 @@
-"""Analyses, previews and loads on a few rows with nulls and ties, against answers worked out by hand."""
+"""Analyses, previews and loads on a few rows with nulls and ties, worked out by hand."""
 
 from datetime import date
 
@@ -35,17 +35,23 @@ def sales_of(spark, columns, *rows):
 
 
 def test_discarded_and_kept_records_add_up_to_all(spark, folder_of):
-    records = [(1, "old", JANUARY), (1, "new", MARCH), (2, "x", None), (2, " x", None), (2, "x", None)]
+    records = [
+        (1, "old", JANUARY), (1, "new", MARCH), (2, "x", None), (2, " x", None), (2, "x", None)
+    ]
     records += [(None, "no id", MARCH), (3, "only", None)]
     folder = folder_of(crm_cust_info=named("cst_id cst_firstname cst_create_date", *records))
-    discarded = previews.latest_per_key(spark, folder).select("cst_id", "cst_firstname", "row_count")
+    discarded = previews.latest_per_key(spark, folder).select(
+        "cst_id", "cst_firstname", "row_count"
+    )
     assert_rows(discarded, [(1, "old", 1), (2, "x", 2), (None, "no id", 1)])
     assert loads.silver_customers(spark, folder).count() == len(records) - 4
 
 
 def test_value_previews_count_each_raw_value(spark, folder_of):
     folder = folder_of(erp_loc_a101=[("K-1", " de"), ("K-1", " de"), (None, ""), ("-", None)])
-    assert_rows(previews.strip_chars(spark, folder), [("K-1", "K1", 2), (None, None, 1), ("-", "", 1)])
+    assert_rows(
+        previews.strip_chars(spark, folder), [("K-1", "K1", 2), (None, None, 1), ("-", "", 1)]
+    )
     countries = previews.normalize_values(spark, folder)
     assert_rows(countries, [(" de", "Germany", 2), ("", "n/a", 1), (None, "n/a", 1)])
 
@@ -85,10 +91,14 @@ def test_sales_go_to_the_customer_version_of_their_day(spark, folder_of):
     folder = folder_of(
         crm_cust_info=named("cst_id cst_key cst_create_date", (1, "A", JANUARY), (1, "Z", MARCH)),
         crm_cust_delta=named(
-            "cst_id cst_key cst_create_date delivery_no", (1, "A", date(2024, 2, 1), 1), (1, None, MARCH, 1)
+            "cst_id cst_key cst_create_date delivery_no", (1, "A", date(2024, 2, 1), 1), (
+                1, None, MARCH, 1
+            )
         ),
         crm_sales_details=named(
-            "sls_cust_id sls_order_dt sls_sales", (1, 20200101, 1), (1, 20240229, 2), (1, 20240301, None), (1, 0, 8)
+            "sls_cust_id sls_order_dt sls_sales", (1, 20200101, 1), (1, 20240229, 2), (
+                1, 20240301, None
+            ), (1, 0, 8)
         ),
     )
     history = customer_history(spark, folder)
@@ -103,15 +113,24 @@ def test_link_audit_gives_the_first_finding_of_each_key(spark):
     right = table(spark, "b string", [("FINE",), ("many",), ("MANY",), ("",), ("",)])
     assert_rows(
         checks.audit_link(left, "a", right, "b"),
-        [(None, "null_key", 1, 0), ("LOST", "left_only", 1, 0), ("", "right_only", 0, 2), ("MANY", "multiplied", 1, 2)],
+        [
+            (None, "null_key", 1, 0),
+            ("LOST", "left_only", 1, 0),
+            ("", "right_only", 0, 2),
+            ("MANY", "multiplied", 1, 2),
+        ],
     )
 
 
 def test_bridge_splits_a_change_into_its_causes(spark):
-    sold = [(1, 2023, 10, 3), (1, 2024, 30, 5), (2, 2023, 7, 1), (3, 2024, 4, 1), (None, 2020, 1, 1)]
+    sold = [
+        (1, 2023, 10, 3), (1, 2024, 30, 5), (2, 2023, 7, 1), (3, 2024, 4, 1), (None, 2020, 1, 1)
+    ]
     lines = [(key, date(year, 1, 1), sales, units) for key, year, sales, units in sold]
     star = star_of(spark, named("product_key order_date sales_amount quantity", *lines))
-    assert_rows(trends.revenue_bridge(star, "product_categories"), [(None, 2024, 17, 4, 7, 6, 14, 34)])
+    assert_rows(
+        trends.revenue_bridge(star, "product_categories"), [(None, 2024, 17, 4, 7, 6, 14, 34)]
+    )
 
 
 def test_cube_counts_an_order_once_in_the_total_over_its_years(spark):
@@ -124,8 +143,17 @@ def test_cube_counts_an_order_once_in_the_total_over_its_years(spark):
 
 
 def test_cohorts_count_a_customer_once_a_month(spark):
-    lines = [(1, JANUARY, 1), (1, JANUARY, 2), (2, JANUARY, 4), (1, MARCH, None), (None, MARCH, 8), (3, None, 8)]
-    cohorts = segments.cohort_retention(sales_of(spark, "sls_cust_id sls_order_dt sls_sales", *lines))
+    lines = [
+        (1, JANUARY, 1),
+        (1, JANUARY, 2),
+        (2, JANUARY, 4),
+        (1, MARCH, None),
+        (None, MARCH, 8),
+        (3, None, 8),
+    ]
+    cohorts = segments.cohort_retention(
+        sales_of(spark, "sls_cust_id sls_order_dt sls_sales", *lines)
+    )
     assert_rows(cohorts, [(JANUARY, 0, 2, 2, 1.0, 7), (JANUARY, 2, 2, 1, 0.5, None)])
 
 
@@ -145,13 +173,23 @@ def test_customers_keep_their_segment_through_a_quiet_year(spark):
 
 
 def test_margin_takes_the_cost_of_the_day_and_the_higher_of_two(spark):
-    versions = [("P", JANUARY, date(2024, 2, 29), 3, "Road"), ("P", MARCH, None, 4, "Road"), ("p", MARCH, None, 5, "Road")]
+    versions = [
+        ("P", JANUARY, date(2024, 2, 29), 3, "Road"),
+        ("P", MARCH, None, 4, "Road"),
+        ("p", MARCH, None, 5, "Road"),
+    ]
     versions = named("prd_key prd_start_dt prd_end_dt prd_cost prd_line", *versions)
-    lines = [("P", JANUARY, 10, 2), ("p ", MARCH, 10, 1), ("P", MARCH, None, 1), (None, MARCH, 7, 1)]
+    lines = [
+        ("P", JANUARY, 10, 2), ("p ", MARCH, 10, 1), ("P", MARCH, None, 1), (None, MARCH, 7, 1)
+    ]
     sales = sales_of(spark, "sls_prd_key sls_order_dt sls_sales sls_quantity", *lines)
     assert_rows(
         operations.margin_at_order_date(sales, table(spark, CLEANED["crm_prd_info"], versions)),
-        [(JANUARY, "Road", 1, 10, 6, 4), (MARCH, "Road", 1, 10, 5, 5), (MARCH, None, 1, 7, None, None)],
+        [
+            (JANUARY, "Road", 1, 10, 6, 4),
+            (MARCH, "Road", 1, 10, 5, 5),
+            (MARCH, None, 1, 7, None, None),
+        ],
     )
 
 

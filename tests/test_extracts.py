@@ -54,7 +54,9 @@ def test_a_rejected_line_is_numbered_within_its_file(spark, tmp_path, monkeypatc
         lines = ["damaged" if n == bad else f"key,{n}" * (n % 7 > 0) for n in range(1, 201)]
         (tmp_path / name).write_text("\n".join(lines))
     rejected = read_extract(spark, PAIR, str(tmp_path)).dropna(subset=["reason"])
-    assert_rows(rejected.selectExpr("right(file_path, 5)", "line_no"), [("a.csv", 190), ("b.csv", 2)])
+    assert_rows(
+        rejected.selectExpr("right(file_path, 5)", "line_no"), [("a.csv", 190), ("b.csv", 2)]
+    )
     with pytest.raises(PySparkException, match="field_count in line 190 of .*a.csv"):
         extracts.fail_on_rejected(read_extract(spark, PAIR, str(tmp_path / "a.csv"))).collect()
 

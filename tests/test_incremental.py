@@ -92,9 +92,13 @@ class TestBatchedTable:
         for result in replaced, stored.read():
             assert "Exchange" not in steps_above_scan(result, "Bucketed: true")
         assert_rows(replaced, [row for row in rows if row[0] in (1, 2)])
-        assert_rows(stored.read(), [(1, "new"), (2, "new"), *(r for r in rows if r[0] not in (1, 2))])
+        assert_rows(
+            stored.read(), [(1, "new"), (2, "new"), *(r for r in rows if r[0] not in (1, 2))]
+        )
 
-    def test_a_growing_table_stays_in_few_folders_and_lists_none(self, spark, tmp_path, monkeypatch):
+    def test_a_growing_table_stays_in_few_folders_and_lists_none(
+        self, spark, tmp_path, monkeypatch
+    ):
         stored = BatchedTable(spark, str(tmp_path), PAIRS)
         for batch in range(7):
             stored.apply(batch, partial(table, spark, PAIRS, [(batch, "new")]))

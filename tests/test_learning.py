@@ -134,7 +134,9 @@ class TestForecast:
 
     def test_a_series_that_triples_is_expected_to_triple_again(self, spark):
         sold = [(date(2021 + n, m, 1), m * 3**n) for n in range(4) for m in range(1, 13)]
-        lines = [{"order_date": day, "sales_amount": a} for day, a in [*sold, (date(1021, 1, 1), 5)]]
+        lines = [
+            {"order_date": day, "sales_amount": a} for day, a in [*sold, (date(1021, 1, 1), 5)]
+        ]
         forecast = forecast_monthly_sales(star_of(spark, lines).derive(shop=F.lit(1)), "shop", 2025)
         by_month = forecast.select(F.month("order_month"), "forecast_sales")
         assert_rows(by_month, [(m, m * 81) for m in range(1, 13)])
@@ -194,7 +196,9 @@ class TestRecommendations:
 
         def confidence(given, other):
             together = sum({given, other} <= products for _, products in orders)
-            share = together / (sum(given in products for _, products in orders) + settings.prior_orders)
+            share = together / (
+                sum(given in products for _, products in orders) + settings.prior_orders
+            )
             return round(share, 7) if together >= 3 and share >= settings.min_confidence else 0
 
         expected = {}

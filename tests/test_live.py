@@ -1,4 +1,4 @@
-"""A warehouse that follows deliveries, stopped halfway through one, against keys worked out by hand."""
+"""A warehouse that follows deliveries, stopped halfway through one and restarted."""
 
 from datetime import datetime
 
@@ -30,7 +30,9 @@ def line(order, cst_id, product, amount, **more):
 RAW = {
     "crm_cust_info": [customer(5, "TWICE"), customer(7, "K7")],
     "erp_loc_a101": [("TWICE", "DE"), ("TWICE", "US")],
-    "crm_prd_info": [version(1, "AA-BB-P", 2020), version(2, "AA-BB-Q", 2021), version(9, None, 2022)],
+    "crm_prd_info": [
+        version(1, "AA-BB-P", 2020), version(2, "AA-BB-Q", 2021), version(9, None, 2022)
+    ],
     "crm_sales_details": [
         *[line("A", 5, "p", 1)] * 2,
         line("B", 3, "Q", 10),
@@ -57,7 +59,7 @@ RAW = {
 
 @pytest.fixture(scope="module")
 def followed(spark, tmp_path_factory):
-    """The warehouse's folder, and what its fact showed by name while the last delivery was stuck."""
+    """The warehouse's folder, and what its fact showed while the last delivery was stuck."""
     root = str(tmp_path_factory.mktemp("live"))
     apply = LastingReport.apply
 
@@ -77,7 +79,9 @@ def followed(spark, tmp_path_factory):
         patch.setattr(LastingReport, "apply", failing)
         catch_up()
     LiveWarehouse(spark, root, "stuck_").register()
-    stuck = rows_of(spark.sql("SELECT customer_key, product_key, sales_amount FROM stuck_fact_sales"))
+    stuck = rows_of(
+        spark.sql("SELECT customer_key, product_key, sales_amount FROM stuck_fact_sales")
+    )
     catch_up()
     return root, stuck
 
@@ -114,7 +118,9 @@ def test_gold_equals_a_rebuild_but_for_its_keys(spark, followed):
     live = open_layers(spark, followed[0])
     rebuilt = DerivedLayers(live.bronze, live.as_of, live.silver)
     for name in GOLD:
-        assert_rows(*(layers.gold(name).drop("customer_key", "product_key") for layers in (live, rebuilt)))
+        assert_rows(
+            *(layers.gold(name).drop("customer_key", "product_key") for layers in (live, rebuilt))
+        )
 
 
 def test_analyses_read_it_like_any_warehouse(spark, followed):

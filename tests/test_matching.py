@@ -42,7 +42,7 @@ def test_each_kind_of_slip_is_found_and_strangers_are_not(spark):
     people = [
         *(person(1, "Ann Dropped"), person(2, "Ann Droped"), person(2, "Ann Droped", country=None)),
         *(person(3, "Bea Swapped"), person(4, "Bae Swapped")),
-        *(person(5, "Zoë O'Hara"), person(6, ' "Zo" zoe OHARA\t')),
+        *(person(5, "Zoë O'Hara"), person(6, '\u00a0"Zo" zoe OHARA\t')),
         *(person(7, "Dee Digit"), person(8, "Dee Digit", date(1930, 3, 4))),
         *(person(9, "Eve Order"), person(10, "Eve Order", date(1980, 4, 3))),
         *(person(11, "Fay Blank", date(1900, 1, 1)), person(12, "Fay Blank")),
@@ -86,7 +86,7 @@ def edits(one, other):
 
 
 def score(a, b):
-    """The points of two records of number, first name, last name, birth date, country and gender."""
+    """The points of two records of number, both names, birth date, country and gender."""
 
     def points(one, other, same, different):
         return 0 if None in (one, other) else same if one == other else different

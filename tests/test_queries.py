@@ -133,7 +133,9 @@ def test_gold_is_the_same_for_scattered_input_and_salted_joins(
     ("name", "shuffles"),
     [("total_sales", 1), ("sales_by_month", 1), ("customer_segments", 1), ("report_products", 2)],
 )
-def test_lines_are_aggregated_before_they_are_shuffled_again(large_scale, awkward_folder, name, shuffles):
+def test_lines_are_aggregated_before_they_are_shuffled_again(
+    large_scale, awkward_folder, name, shuffles
+):
     steps = steps_above_scan(QUERIES[name](large_scale, awkward_folder), "sls_sales")
     unaggregated = list(takewhile(lambda step: "Aggregate" not in step, steps))
     assert (unaggregated.count("Exchange"), unaggregated.count("Expand")) == (shuffles, 0)

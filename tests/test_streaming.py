@@ -66,7 +66,9 @@ def restarted_streams(request, spark, awkward_folder, awkward_warehouse, tmp_pat
         arrive(range(FILES - 1))
         doomed = job()
         with pytest.raises(StreamingQueryException, match="power cut"):
-            crashing = CrashingTable(spark, doomed.table.root, doomed.table.schema, doomed.table.key)
+            crashing = CrashingTable(
+                spark, doomed.table.root, doomed.table.schema, doomed.table.key
+            )
             replace(doomed, table=crashing).catch_up()
         arrive([FILES - 1])
         os.utime(landing / f"{FILES - 1}.parquet", (LONG_AGO, LONG_AGO))
