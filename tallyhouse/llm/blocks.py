@@ -117,9 +117,18 @@ class TextBlock(NamedTuple):
         found = strings(bounds_of(ends - starts), self.data[inside])
         return Words(found, starts, ends, np.searchsorted(starts, self.bounds))
 
-    def plain_words(self) -> Words:
-        """Runs of ASCII letters, digits and any characters beyond ASCII, with A-Z in lower case."""
+    def plain_words(self, lone_signs: bool = False) -> Words:
+        """Runs of ASCII letters, digits and any characters beyond ASCII, with A-Z in lower case.
+
+        With ``lone_signs``, punctuation that stands alone between spaces is a word too.
+        """
         folded = translate(self.data, _WORD_BYTES)
+        if lone_signs:
+            signs = self.runs((folded == 0) & (self.data > ord(" ")))
+            opens = np.isin(signs.starts, self.bounds) | (folded[signs.starts - 1] == 0)
+            closes = np.isin(signs.ends, self.bounds) | (folded.take(signs.ends, mode="clip") == 0)
+            alone = ranges(signs.starts, (signs.ends - signs.starts) * (opens & closes))
+            folded[alone] = self.data[alone]
         return TextBlock(folded, self.bounds).runs(folded != 0)
 
     def letter_words(self) -> Words:

@@ -1,8 +1,8 @@
 """Classes of near-duplicate documents, by ProbMinHash, banding and exact verification.
 
 Two texts are linked if the probability Jaccard similarity of their weighted word shingles reaches
-the threshold, and a class is what links connect. Case, white space and ASCII punctuation do not
-count. Texts without words are alike only if they are equal, null being empty.
+the threshold, and a class is what links connect. Case and white space do not count, nor does ASCII
+punctuation unless it stands alone. Blank texts are alike only if they are equal, null being empty.
 
 1. Copies collapse into one *node*, whose signature puts it into one bucket per band.
 2. A bucket's members meet in a *tile* named after its smallest node, the hub. A task verifies the

@@ -43,7 +43,7 @@ class Shingles(NamedTuple):
     @classmethod
     def of(cls, texts: pa.Array, size: int, weighting: str) -> Shingles:
         """Runs of ``size`` lower-cased words. A text with fewer words, but some, is one run."""
-        words = TextBlock.of(pc.utf8_lower(texts)).plain_words()
+        words = TextBlock.of(pc.utf8_lower(texts)).plain_words(lone_signs=True)
         # Zeros after each text keep its last run from reaching into the next text.
         spaced = np.insert(_hash_words(words.strings), np.repeat(words.bounds[1:], size), 0)
         runs = np.zeros(max(len(spaced) - size, 0), np.uint64)

@@ -13,12 +13,13 @@ import pytest
 from tallyhouse.llm import near_duplicates
 from tallyhouse.llm.near_duplicates import Settings, drop_near_duplicates, duplicate_classes
 from tallyhouse.llm.probminhash import Shingles
-from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, by_id, documents, jumbles, prose, with_clashing_columns
 from tests.support import table
 
 
 def shingle_weights(text, size=5, weight=lambda count: 1 + math.log(count)):
-    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower())
+    tokens = re.findall(r"[^\x00-\x20]+", (text or "").lower())
+    words = [w for t in tokens for w in re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", t) or [t]]
     runs = (tuple(words[i : i + size]) for i in range(max(len(words) - size + 1, bool(words))))
     return {run: weight(count) for run, count in Counter(runs).items()}
 
@@ -65,6 +66,14 @@ def test_similarity_is_exact_and_signatures_estimate_it(seed):
     assert np.mean(first == second) == pytest.approx(exact, abs=0.03)
 
 
+def test_shingles_are_those_of_plain_splitting():
+    texts = jumbles(["a", "B", "|", ".", " ", " ", "\n", "É"], 2000, 12)
+    shingles = Shingles.of(pa.array(texts), 2, "count")
+    for text, weights in zip(texts, np.split(shingles.weights, shingles.bounds[1:-1])):
+        counts = sorted(shingle_weights(text, 2, float).values())
+        assert sorted(weights * sum(counts)) == pytest.approx(counts), repr(text)
+
+
 def test_a_signature_does_not_depend_on_the_neighbouring_texts():
     texts = ["one", "", *family(1, 200), " ".join(prose(2, 30_000))]
     together = Settings().shingles(pa.array(texts)).signatures(160)
