@@ -61,7 +61,7 @@ class LastingDimension:
                 .withColumn("relinked", F.col("present") != F.col("was_present"))
             )
             is_new = F.col(self.key).isNull()
-            given = self.table.read(self.key).agg(F.max(self.key)).first()[0] or 0
+            given = self.table.stored().agg(F.max(self.key)).first()[0] or 0
             numbered = self._numbered(merged.where(is_new).drop(self.key), after=given)
             return merged.where(~is_new).unionByName(numbered)
 
@@ -79,7 +79,7 @@ class LastingDimension:
     def _identified(self, rows: DataFrame) -> DataFrame:
         marks = {"present": F.lit(True), "relinked": F.lit(True)}
         filed = rows.withColumns({FILED_AS: never_null(self._design.natural_key), **marks})
-        return position_in_group(filed, FILED_AS, self._design.key_order, "position")
+        return position_in_group(materialize(filed), FILED_AS, self._design.key_order, "position")
 
     def _numbered(self, rows: DataFrame, after: int) -> DataFrame:
         return surrogate_key(rows, [*self._design.key_order, "position"], self.key, after)
@@ -113,7 +113,8 @@ class LastingFact:
 
     def _relinked(self, number: int, dimension: LastingDimension) -> DataFrame:
         changed = dimension.table.brought_by(number).where("relinked").select(FILED_AS)
-        links = self.table.read().select(FILED_AS, never_null(dimension.link).alias("link"))
+        # Rows that have since been replaced do no harm here: their orders are merely rewritten.
+        links = self.table.stored().select(FILED_AS, never_null(dimension.link).alias("link"))
         return with_match(links, changed.toDF("link"), "link").select(FILED_AS)
 
     def _keyed(self, lines: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import match_key, never_null
+from tallyhouse.operators.joins import without_match
 from tallyhouse.operators.ordering import surrogate_key
 from tallyhouse.operators.shaping import split_composite_key
-from tallyhouse.operators.versions import replace_by_key
 from tallyhouse.plans.silver import (
     PRODUCT_KEY_PARTS,
     clean_customers,
@@ -109,8 +109,8 @@ class ProductHistory:
         def histories() -> DataFrame:
             keys = self.touched(number, delivery) if touched is None else touched
             stored = self.versions.read(only=keys).drop("prd_end_dt")
-            delivered = _filed(delivery).select(*stored.columns, DELIVERY_NO)
-            merged = replace_by_key(stored, delivered, "prd_id", DELIVERY_NO)
+            delivered = _filed(delivery).select(*stored.columns)
+            merged = without_match(stored, delivered, "prd_id").union(delivered)
             return replacing(keys, close_product_versions(merged))
 
         self.versions.apply(number, histories)
@@ -159,7 +159,7 @@ def extend_customer_keys(target: str, first_load: DataFrame, deliveries: DataFra
     def changes(delivery: DataFrame) -> DataFrame:
         known = table.read("customer_id", only=ids(delivery))
         new_ids = ids(delivery).join(known, "customer_id", "left_anti")
-        return surrogate_key(new_ids, ["customer_id"], "customer_key", after=table.stored_rows())
+        return surrogate_key(new_ids, ["customer_id"], "customer_key", after=table.stored().count())
 
     first_ids = ids(as_first_load(first_load))
     table.start(lambda: surrogate_key(first_ids, ["customer_id"], "customer_key"))

@@ -29,7 +29,7 @@ class Lookup(NamedTuple):
         """A table with one row per key."""
         return cls(table, on, {})
 
-    def surveyed(self) -> Lookup:
+    def with_hot_keys(self) -> Lookup:
         """The lookup with its hot keys found, for as many joins as follow."""
         if self.hot is not None or fits_broadcast(self.table):
             return self._replace(hot=self.hot or {})
@@ -55,7 +55,7 @@ def join_lookups(
     ``salt`` names a column to add, which is 0 unless the last join has split the row's key.
     Grouping by that key and the salt then takes no further shuffle.
     """
-    lookups = in_parallel(rows.sparkSession, Lookup.surveyed, lookups)
+    lookups = in_parallel(rows.sparkSession, Lookup.with_hot_keys, lookups)
     large = [not fits_broadcast(lookup.table) for lookup in lookups]
     row_keys = [lookup.on for lookup, wanted in zip(lookups, large) if wanted and not even_rows]
     rows = cheap_to_reread(rows) if row_keys else rows
@@ -109,17 +109,20 @@ def _row_hash(rows: DataFrame) -> Column:
 
 def with_match(rows: DataFrame, others: DataFrame, on: str) -> DataFrame:
     """The rows whose key occurs in ``others``: a semi join for hot keys."""
-    return _marked(rows, others, on).where("_found").select(*rows.columns)
+    return _filtered_by_keys(rows, others.select(on), on, "semi")
 
 
 def without_match(rows: DataFrame, others: DataFrame, on: str) -> DataFrame:
     """The rows whose key is null or does not occur in ``others``: an anti join for hot keys."""
-    return _marked(rows, others, on).where("_found IS NULL").select(*rows.columns)
+    return _filtered_by_keys(rows, others.select(on), on, "anti")
 
 
-def _marked(rows: DataFrame, others: DataFrame, on: str) -> DataFrame:
-    known = others.select(on).distinct().withColumn("_found", F.lit(True))
-    return join_lookups(rows, Lookup.unique(known, on))
+def _filtered_by_keys(rows: DataFrame, keys: DataFrame, on: str, how: str) -> DataFrame:
+    if fits_broadcast(keys):
+        return rows.join(keys, on, how).select(*rows.columns)
+    known = Lookup.unique(keys.distinct().withColumn("_found", F.lit(True)), on)
+    wanted = F.col("_found").isNotNull() == (how == "semi")
+    return join_lookups(rows, known).where(wanted).select(*rows.columns)
 
 
 def as_of_join(rows: DataFrame, versions: DataFrame, on: str, day: str) -> DataFrame:

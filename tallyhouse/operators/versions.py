@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import Lookup, join_lookups
+from tallyhouse.operators.joins import with_match, without_match
 from tallyhouse.operators.ordering import top_n_per_group
 
 # The versions that a key has on one day are split into at most this many groups.
@@ -54,23 +54,19 @@ def current_rows(rows: DataFrame, end: str) -> DataFrame:
     return rows.where(F.col(end).isNull())
 
 
-def replace_by_key(
-    stored: DataFrame, changes: DataFrame, key: str, batch: str, only: DataFrame | None = None
-) -> DataFrame:
+def replace_by_key(stored: DataFrame, changes: DataFrame, key: str, batch: str) -> DataFrame:
     """Apply batches of changes, each of which replaces all earlier rows of the keys it holds.
 
     ``changes`` has the columns of ``stored`` and the ascending number ``batch``. Rows with a null
-    key replace nothing and are never replaced. With ``only``, the same join also leaves out all
-    keys that do not occur in that table.
+    key replace nothing and are never replaced.
     """
-    marks, wanted = changes.select(key, batch, F.lit(False).alias("_wanted")), F.lit(True)
-    if only is not None:
-        marks, wanted = marks.union(only.select(key, F.lit(None), F.lit(True))), F.col("_wanted")
-    keys = marks.groupBy(key).agg(F.max(batch).alias("_newest"), F.max("_wanted").alias("_wanted"))
-    return (
-        join_lookups(
-            stored.unionByName(changes, allowMissingColumns=True), Lookup.unique(keys, key)
-        )
-        .where(wanted & (F.col("_newest").isNull() | (F.col(batch) == F.col("_newest"))))
-        .select(*stored.columns)
-    )
+    newest = last_batch_per_key(changes, key, batch).select(*stored.columns)
+    return without_match(stored, changes, key).union(newest)
+
+
+def last_batch_per_key(changes: DataFrame, key: str, batch: str) -> DataFrame:
+    """Each key's rows of the last ``batch`` that has any, and all rows with a null key."""
+    groups = changes.groupBy(key, F.when(F.col(key).isNull(), F.col(batch)))
+    version = F.struct(key, batch).alias("_version")
+    newest = groups.agg(F.max(batch).alias(batch)).select(version)
+    return with_match(changes.select("*", version), newest, "_version").drop("_version")

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from copy import copy
+from functools import lru_cache, partial
 from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import with_match
 from tallyhouse.operators.shaping import conform_schema
-from tallyhouse.operators.versions import replace_by_key
+from tallyhouse.operators.versions import last_batch_per_key
 from tallyhouse.sources import files
-from tallyhouse.sources.buckets import Bucketed, read_bucketed, write_bucketed
+from tallyhouse.sources.buckets import read_bucketed, write_bucketed
 from tallyhouse.sources.schemas import Schema
 
 # As a point in a table's history, this lies before all batches.
@@ -56,7 +58,7 @@ class BatchedTable:
         self.key = key
         self._until = float("inf")
         self._known: tuple[int, list[_Folder]] | None = None
-        self._base: tuple[str, Bucketed] | None = None
+        self._bucketed = lru_cache(maxsize=1)(partial(read_bucketed, spark, schema))
 
     def after(self, batch: float) -> BatchedTable:
         """The table, for reading, as it was after a batch or the :data:`FIRST_LOAD`."""
@@ -96,25 +98,21 @@ class BatchedTable:
         """The current rows with the named columns or all; with ``only``, just that table's keys."""
         columns, live = columns or tuple(self.schema), self._live()
         if not self.key or not live:
-            paths = (folder.path for folder in live)
-            return files.read_parquet(self.spark, self.schema, *paths).select(*columns)
+            return self.stored().select(*columns)
         marked = {**self.schema, _BATCH: "bigint", _REMOVED: "boolean"}
         changes = [folder.path for folder in live if folder.kind == _CHANGES]
         changed = files.read_parquet(self.spark, marked, *changes)
-        stored, untouched = changed.limit(0), changed.limit(0)
-        if live[0].kind == _FULL:
-            base = self._bucketed(live[0].path)
-            if only is not None:
-                stored = base.matching(only)
-            else:
-                untouched = base.matching(changed, "anti") if changes else base.rows()
-        if changes:
-            needed = list(dict.fromkeys([self.key, *columns]))
-            stored = stored.select(*needed, F.lit(None).cast("boolean").alias(_REMOVED))
-            changed = changed.select(*needed, _REMOVED, _BATCH)
-            stored = replace_by_key(stored, changed, self.key, _BATCH, only)
-            stored = stored.where(F.col(_REMOVED).isNull())
-        return untouched.select(*columns).union(stored.select(*columns))
+        current = last_batch_per_key(changed, self.key, _BATCH) if len(changes) > 1 else changed
+        if changes and only is not None:
+            current = with_match(current, only, self.key)
+        current = current.where(F.col(_REMOVED).isNull()).select(*columns)
+        if live[0].kind != _FULL:
+            return current
+        base = self._bucketed(live[0].path)
+        base = base if only is None else base.matching(only)
+        if not changes:
+            return base.rows().select(*columns)
+        return base.matching(changed, "anti").rows().select(*columns).union(current)
 
     def brought_by(self, batch: int) -> DataFrame:
         """The rows that a batch has added."""
@@ -124,14 +122,13 @@ class BatchedTable:
         rows = files.read_parquet(self.spark, {**self.schema, _REMOVED: "boolean"}, *own)
         return rows.where(F.col(_REMOVED).isNull()).drop(_REMOVED)
 
-    def stored_rows(self) -> int:
-        """How many rows the live folders hold, replaced ones included. No data is read."""
-        return sum(
-            self._bucketed(folder.path).rows().count()
-            if self.key and folder.kind == _FULL
-            else files.read_parquet(self.spark, self.schema, folder.path).count()
-            for folder in self._live()
-        )
+    def stored(self) -> DataFrame:
+        """Everything in the live folders, even rows that have been replaced. It takes no join."""
+        live = self._live()
+        if not self.key or not live or live[0].kind != _FULL:
+            return files.read_parquet(self.spark, self.schema, *(folder.path for folder in live))
+        changes = files.read_parquet(self.spark, self.schema, *(folder.path for folder in live[1:]))
+        return self._bucketed(live[0].path).rows().union(changes)
 
     def compact(self, min_batches: int = 1) -> None:
         """Fold folders of changes together, once ``min_batches`` of them have piled up.
@@ -155,11 +152,6 @@ class BatchedTable:
         live = self._live()
         return [folder.path.rpartition("/")[0] for folder in self._folders() if folder not in live]
 
-    def _bucketed(self, path: str) -> Bucketed:
-        if self._base is None or self._base[0] != path:
-            self._base = path, read_bucketed(self.spark, self.schema, path)
-        return self._base[1]
-
     def _listing(self) -> tuple[int, list[_Folder]]:
         """The next free serial and the finished folders.
 

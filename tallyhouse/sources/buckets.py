@@ -15,7 +15,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import Lookup, join_lookups
+from tallyhouse.operators.joins import Lookup, fits_broadcast, join_lookups
 from tallyhouse.operators.skew import Heat, HotKeys, cheap_to_reread, hot_keys, salts_of
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources import files
@@ -37,14 +37,16 @@ class Bucketed(NamedTuple):
         """All rows."""
         return self.ordinary.union(self.apart)
 
-    def matching(self, keys: DataFrame, how: str = "semi") -> DataFrame:
+    def matching(self, keys: DataFrame, how: str = "semi") -> Bucketed:
         """The rows whose key occurs in ``keys`` or, with ``anti``, all others."""
-        keys = keys.select(self.key).distinct()
-        rows = self.ordinary.join(keys.repartition(self.buckets, self.key), self.key, how)
-        if self.hot:
-            few = F.broadcast(keys.where(_is_among(self.key, self.hot)))
-            rows = rows.union(self.apart.join(few, self.key, how))
-        return rows.select(*self.ordinary.columns)
+        placed = few = keys.select(self.key)
+        if not fits_broadcast(placed):
+            few = F.broadcast(placed.where(_is_among(self.key, self.hot)).distinct())
+            placed = placed.distinct().repartition(self.buckets, self.key)
+        return self._replace(
+            ordinary=self.ordinary.join(placed, self.key, how),
+            apart=self.apart.join(few, self.key, how),
+        )
 
     def look_up(self, rows: DataFrame) -> DataFrame:
         """Left-join the table to ``rows``. Of its own rows, only those of hot keys move."""
@@ -62,10 +64,12 @@ class Bucketed(NamedTuple):
 def write_bucketed(rows: DataFrame, folder: str, key: str) -> None:
     """Write rows to a new folder, with one file per bucket, sorted by the key."""
     spark, rows = rows.sparkSession, cheap_to_reread(rows)
-    busy = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    allowed = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-    buckets = min(max(busy, rows.count() // _ROWS_PER_BUCKET), allowed)
-    hot = hot_keys(rows, [key], buckets)[key]
+    buckets, hot = 1, {}
+    if not fits_broadcast(rows):
+        busy = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        allowed = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        buckets = min(max(busy, rows.count() // _ROWS_PER_BUCKET), allowed)
+        hot = hot_keys(rows, [key], buckets)[key]
     with _passing_name(spark) as name:
         writer = rows.where(~_is_among(key, hot)).repartition(buckets, key).write
         path = files.qualified(spark, f"{folder}/ordinary")
