@@ -110,9 +110,8 @@ def train_language_model(labelled: DataFrame, training: Training = Training()) -
     languages = sorted({row.lang for row in sample})
     words = TextBlock.of(pa.array([row.text for row in sample], pa.string())).letter_words()
     vocabulary, numbers = words._replace(strings=pc.utf8_lower(words.strings)).encoded()
-    labels = np.array([languages.index(row.lang) for row in sample], int)[
-        blocks.owners(words.bounds)
-    ]
+    of_passage = np.array([languages.index(row.lang) for row in sample], int)
+    labels = of_passage[blocks.owners(words.bounds)]
     model = _untrained(languages, vocabulary, numbers, labels, training.lexicon_words)
     if len(numbers):
         _fit(model, vocabulary, numbers, labels, training)

@@ -188,10 +188,8 @@ def _bootstrap(mentions: DataFrame, seeds: DataFrame | None, settings: Bootstrap
         before, count = count, found.count()
         if count == before:
             break
-        links = join_lookups(
-            edges, Lookup.unique(found, "value")
-        ).drop("context").dropna().distinct()
-        evidence = tallies.union(_tally(links, F.lit(0)))
+        links = join_lookups(edges.drop("context"), Lookup.unique(found, "value"))
+        evidence = tallies.union(_tally(links.dropna().distinct(), F.lit(0)))
     return certain.union(found)
 
 
@@ -234,9 +232,8 @@ def _mentions(text: Column) -> Column:
 
     def unshadowed(found: Column, reach: Column) -> Column:
         def stands(mention: Column, i: Column) -> Column:
-            overlaps = (F.get(reach, i - 1) > mention.start) | (
-                F.get(found, i + 1).start < mention.end
-            )
+            earlier_end, later_start = F.get(reach, i - 1), F.get(found, i + 1).start
+            overlaps = (earlier_end > mention.start) | (later_start < mention.end)
             return (mention.detector < len(DETECTORS)) | ~F.coalesce(overlaps, F.lit(False))
 
         return F.filter(found, stands)

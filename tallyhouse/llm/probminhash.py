@@ -90,9 +90,7 @@ class Shingles(NamedTuple):
             won = np.flatnonzero(times.ravel() == earliest[slots])
             winners[slots[won]] = seeds[won % len(seeds)] >> 48
             racing = np.flatnonzero(clock < earliest.reshape(texts, registers).max(axis=1)[text])
-            seeds, weights, text, clock = seeds[
-                racing
-            ], weights[racing], text[racing], clock[racing]
+            seeds, weights, text, clock = (each[racing] for each in (seeds, weights, text, clock))
             drawn += draws
         return winners.reshape(texts, registers)
 

@@ -22,8 +22,8 @@ _SPACE = r"[\x20\x09-\x0D]"
 _NOT_SPACE = r"[^\x20\x09-\x0D]"
 
 # When a document fails each rule, given its measurements. A rule's position is its bit in stored
-# ledgers, so new rules go at the end. Most limits follow Rae et al., "Scaling Language Models",
-# 2021.
+# ledgers, so new rules go at the end. Several limits are those of Rae et al., "Scaling Language
+# Models", 2021.
 RULES = {
     "too_few_words": lambda m: m.n_words < 50,
     "repeated_words": lambda m: 2 * m.n_repeat_words > m.n_words,

@@ -2,8 +2,7 @@
 
 Each rule is filed under the one of its literal tokens that the fewest URLs contain. A URL fetches
 the rules filed under its own tokens, and only their regular expressions run. Rules and URLs are
-both tables and meet in a join, so a block list of millions of sites costs little more than a short
-one.
+both tables and meet in a join, so a block list may hold millions of sites.
 
 The host is what follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z in lower case, and
 the path goes on from there to ``?`` or ``#``. Both are empty if the URL is null or has no ``://``.
@@ -66,12 +65,11 @@ def _rules(
     whole = f"(?<![a-z0-9*]){_TOKEN}++(?!\\*)"
     tokens = F.regexp_extract_all(_lower(literals), F.lit(whole), 0)
     refused = F.raise_error(F.lit(f"A rule's verdict must be {ALLOW} or {BLOCK}."))
+    verdict = F.when(F.col("verdict").isin(ALLOW, BLOCK), F.col("verdict")).otherwise(refused)
     return rows.where(name.isNotNull()).select(
         name.alias("rule"),
         F.lit(kind).alias("rule_kind"),
-        F.when(
-            F.col("verdict").isin(ALLOW, BLOCK), F.col("verdict")
-        ).otherwise(refused).alias("verdict"),
+        verdict.alias("verdict"),
         priority.alias("priority"),
         regex.alias("regex"),
         F.when(F.size(tokens) > 0, tokens).otherwise(F.array(F.lit(_ANY_URL))).alias("tokens"),

@@ -28,9 +28,8 @@ def test_store_holds_the_ids_of_whole_texts_in_order(large_scale, tmp_path, file
     texts = [*ODD_TEXTS, *jumbles(parts, 300, 12), " ".join(prose(1, 30_000))]
     docs = with_clashing_columns(documents(large_scale, texts), "tie", "source", "shard")
     write_tokens(docs, str(tmp_path), end_id=7, tokenizer_path=path)
-    found, library, start = by_id(
-        read_tokens(large_scale, str(tmp_path))
-    ), Tokenizer.from_file(path), 0
+    found = by_id(read_tokens(large_scale, str(tmp_path)))
+    library, start = Tokenizer.from_file(path), 0
     assert len(list(tmp_path.glob("tokens/*.orc"))) > 1
     for doc_id, text in enumerate(texts):
         ids = [*library.encode(text or "", add_special_tokens=False).ids, 7]
