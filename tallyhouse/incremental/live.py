@@ -50,17 +50,14 @@ class LiveWarehouse:
             self._silver[name] = BatchedTable(spark, f"{root}/silver/{name}", schema, FILED_AS)
 
         place = spark, f"{root}/gold"
-        customers, products = gold.customer_dimension(
-            self._merged
-        ), gold.product_dimension(self._merged)
+        customers = gold.customer_dimension(self._merged)
+        products = gold.product_dimension(self._merged)
         self._customers = LastingDimension(*place, "dim_customers", customers)
         self._products = LastingDimension(*place, "dim_products", products)
         self._fact = LastingFact(*place, [self._products, self._customers])
         self._reports = [
-            LastingReport(*place, report.__name__, dimension, partial(self._report, report))
-            for report, dimension in [
-                (report_customers, self._customers), (report_products, self._products)
-            ]
+            LastingReport(*place, "report_customers", self._customers, self._now(report_customers)),
+            LastingReport(*place, "report_products", self._products, self._now(report_products)),
         ]
         parts = self._customers, self._products, self._fact, *self._reports
         self._gold = {name: part.table for name, part in zip(GOLD, parts)}
@@ -90,9 +87,10 @@ class LiveWarehouse:
         return _published(name, table) if layer == "gold" else table.read()
 
     def catch_up(
-        self, first_load: Callable[[str], DataFrame], deliveries: Mapping[
-            str, DataFrame
-        ], as_of: datetime
+        self,
+        first_load: Callable[[str], DataFrame],
+        deliveries: Mapping[str, DataFrame],
+        as_of: datetime,
     ) -> None:
         """Store the first load if it is missing, and apply the deliveries not applied yet.
 
@@ -138,6 +136,7 @@ class LiveWarehouse:
 
     def _apply(self, number: int, delivery: Mapping[str, DataFrame]) -> DataFrame:
         """Bring a delivery into every table, and return the row that records it."""
+        # Until this one is recorded, the names show the one before.
         self.register()
         sales = silver.clean_sales(delivery[_SALES])
         steps = [
@@ -179,17 +178,17 @@ class LiveWarehouse:
     def _star(self) -> Star:
         return stored_star(lambda name: _published(name, self._gold[name]))
 
-    def _report(self, build: Callable[[Star, datetime], DataFrame], star: Star) -> DataFrame:
-        return build(star, self.as_of)
+    def _now(self, report: Callable[[Star, datetime], DataFrame]) -> Callable[[Star], DataFrame]:
+        return lambda star: report(star, self.as_of)
 
     def _run_time(self) -> DataFrame:
         return small_table(self.spark, _RUN, [[self.as_of.isoformat(" ")]])
 
 
 def _cleaned(name: str, stored: DataFrame) -> DataFrame:
-    return silver.standardize_products(stored) if name == _PRODUCTS else stored.select(
-        *CLEANED[name]
-    )
+    if name == _PRODUCTS:
+        return silver.standardize_products(stored)
+    return stored.select(*CLEANED[name])
 
 
 def _published(name: str, table: BatchedTable) -> DataFrame:

@@ -57,9 +57,11 @@ def recommend_products(
         _rule_candidates(without_rule, customers, _bought_next(purchases, settings), popularity)
     )
     # A customer's own products join the candidates only to mark them, which saves an anti join.
-    candidates = suggested.unionByName(
-        _popular_candidates(customers, popularity, n), allowMissingColumns=True
-    ).unionByName(owned.withColumn("owned", F.lit(True)), allowMissingColumns=True)
+    candidates = (
+        _popular_candidates(customers, popularity, n)
+        .unionByName(suggested, allowMissingColumns=True)
+        .unionByName(owned.withColumn("owned", F.lit(True)), allowMissingColumns=True)
+    )
     affinity = F.zeroifnull(F.sum("confidence").cast("double") / F.max("products"))
     scored = (
         candidates.groupBy("customer_id", "product_number")

@@ -24,9 +24,11 @@ def merged(totals: Totals) -> list[Column]:
 
 
 def totals_per_match(
-    rows: DataFrame, lookups: Sequence[Lookup], key: str, totals: Totals, distinct: Mapping[
-        str, str
-    ]
+    rows: DataFrame,
+    lookups: Sequence[Lookup],
+    key: str,
+    totals: Totals,
+    distinct: Mapping[str, str],
 ) -> DataFrame:
     """Join the lookups, and aggregate by ``key``, which tells the rows of the last one apart.
 

@@ -1,7 +1,7 @@
 """The two reports of the gold layer: one row per customer, and one per product.
 
 Both aggregate the fact by surrogate key first and fetch the descriptive columns afterwards, so no
-name travels through the large shuffle. Lines without a key form one row with a null key.
+name travels through a large shuffle. Lines without a key form one row with a null key.
 """
 
 from __future__ import annotations

@@ -96,9 +96,8 @@ def test_sales_go_to_the_customer_version_of_their_day(spark, folder_of):
             )
         ),
         crm_sales_details=named(
-            "sls_cust_id sls_order_dt sls_sales", (1, 20200101, 1), (1, 20240229, 2), (
-                1, 20240301, None
-            ), (1, 0, 8)
+            "sls_cust_id sls_order_dt sls_sales",
+            *((1, 20200101, 1), (1, 20240229, 2), (1, 20240301, None), (1, 0, 8)),
         ),
     )
     history = customer_history(spark, folder)
