@@ -21,20 +21,10 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import blocks
 from tallyhouse.llm.blocks import TextBlock
 from tallyhouse.llm.columns import with_fields
-from tallyhouse.llm.pieces import PieceEncoder, is_plain_byte_level, read_tokenizer
+from tallyhouse.llm.pieces import PieceEncoder, byte_alphabet, is_plain_byte_level, read_tokenizer
 from tallyhouse.llm.workers import per_text, ship_library
 
 
-def _byte_alphabet() -> dict[str, int]:
-    """The byte that each character of a vocabulary stands for.
-
-    Visible Latin-1 characters stand for themselves, and those from U+0100 on for the other bytes.
-    """
-    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = sorted(set(range(256)).difference(visible))
-    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
-
-
 class Vocabulary:
     """The tokens and merges of a tokenizer file, as arrays."""
 
@@ -42,7 +32,7 @@ class Vocabulary:
         tokenizer = json.loads(read_tokenizer(path))
         if not is_plain_byte_level(tokenizer):
             raise ValueError("Only byte-level BPE without further options is supported.")
-        ids, alphabet = tokenizer["model"]["vocab"], _byte_alphabet()
+        ids, alphabet = tokenizer["model"]["vocab"], byte_alphabet()
         self.specials = {token["content"]: token["id"] for token in tokenizer["added_tokens"]}
         ordinary = {token: i for token, i in ids.items() if token not in self.specials}
         spelling = {i: bytes(map(alphabet.get, token)) for token, i in ordinary.items()}

@@ -22,7 +22,7 @@ from tallyhouse.llm.blocks import TextBlock
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
 # A task forgets the pieces that it has encoded once they take this much memory.
-_MEMORY_BYTES = 32 << 20
+_MEMORY_BYTES = 48 << 20
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -45,6 +45,16 @@ def is_plain_byte_level(tokenizer: Mapping) -> bool:
     )
 
 
+def byte_alphabet() -> dict[str, int]:
+    """The byte that each character of a vocabulary stands for.
+
+    Visible Latin-1 characters stand for themselves, and those from U+0100 on for the other bytes.
+    """
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = sorted(set(range(256)).difference(visible))
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+
+
 def piece_bounds(block: TextBlock, specials: Iterable[str] = ()) -> np.ndarray:
     """Where the pieces of a block begin, and where the last one ends.
 

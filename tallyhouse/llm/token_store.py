@@ -15,7 +15,7 @@ import json
 import os
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,21 +23,20 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyhouse.llm import blocks
 from tallyhouse.llm.blocks import TextBlock
 from tallyhouse.llm.columns import whole_text
-from tallyhouse.llm.pieces import PieceEncoder, is_plain_byte_level, read_tokenizer
-from tallyhouse.llm.workers import BLOCK_BYTES, ship_library
+from tallyhouse.llm.pieces import PieceEncoder, byte_alphabet, is_plain_byte_level, read_tokenizer
+from tallyhouse.llm.workers import ship_library
 from tallyhouse.operators.ordering import running_totals
 from tallyhouse.sources import files
 
 _TOKENS = "doc_id bigint, shard int, offset bigint, n_tokens bigint, token_ids array<int>"
 _SHARDS = "shard int, shard_start bigint"
 
-# The library keeps about a hundred bytes per token, so it gets only this many pieces per call.
-_PIECES_PER_CALL = 1024
+# Every block searches all the pieces that its worker remembers, so blocks are larger than usual.
+_BLOCK_BYTES = 4 << 20
 
 
 def write_tokens(
@@ -61,7 +60,7 @@ def write_tokens(
         encoder, shard, offset = _encoder(definition.value), TaskContext.get().partitionId(), 0
         for batch in batches:
             texts = batch["text"].cast(pa.string())
-            for part in blocks.slices_by_size(texts, BLOCK_BYTES):
+            for part in blocks.slices_by_size(texts, _BLOCK_BYTES):
                 ids = _ending_with(encoder(texts[part]), end_id)
                 bounds = ids.offsets.to_numpy().astype(np.int64) + offset
                 offset = bounds[-1]
@@ -76,6 +75,7 @@ def write_tokens(
 
     options = {
         "compression": "zstd",
+        "orc.compression.zstd.level": 1,
         "orc.write.format": "0.12",
         "orc.stripe.size": stripe_bytes,
         # Rows are long, so the writer must look at a stripe's size more often than it would.
@@ -154,22 +154,20 @@ def _encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
 
 def _piece_by_piece(tokenizer: Tokenizer) -> PieceEncoder:
     """Give the library each distinct piece once, which yields the same ids several times faster."""
-    tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
-    specials = {i: token.content for i, token in tokenizer.get_added_tokens_decoder().items()}
-    sizes = {i: len(token) for token, i in tokenizer.get_vocab().items()}
-    sizes |= {i: len(token.encode()) for i, token in specials.items()}
-    bytes_of = np.array([sizes.get(i, 0) for i in range(max(sizes) + 1)])
-
-    def encode_some(pieces: pa.Array) -> list[int]:
-        (encoding,) = tokenizer.encode_batch_fast(
-            [pieces.to_pylist()], is_pretokenized=True, add_special_tokens=False
-        )
-        return encoding.ids
+    specials = {token.content: [i] for i, token in tokenizer.get_added_tokens_decoder().items()}
+    letters = {byte: letter for letter, byte in byte_alphabet().items()}
+    tokenize = tokenizer.model.tokenize
+
+    def spelled(data: bytes) -> str:
+        return data.decode("latin-1").translate(letters)
+
+    special_ids = {spelled(token.encode()): ids for token, ids in specials.items()}
 
     def encode_pieces(pieces: pa.Array) -> pa.Array:
-        calls = (pieces[i : i + _PIECES_PER_CALL] for i in range(0, len(pieces), _PIECES_PER_CALL))
-        ids = np.fromiter(chain.from_iterable(map(encode_some, calls)), np.int32)
-        token_bounds = blocks.bounds_of(bytes_of[ids])
-        return blocks.lists(token_bounds.searchsorted(TextBlock.of(pieces).bounds), ids)
+        data, bounds = TextBlock.of(pieces)
+        text = spelled(data.tobytes())
+        words = (text[start:end] for start, end in pairwise(bounds.tolist()))
+        ids = [special_ids.get(word) or [token.id for token in tokenize(word)] for word in words]
+        return pa.array(ids, pa.list_(pa.int32()))
 
-    return PieceEncoder(encode_pieces, specials.values())
+    return PieceEncoder(encode_pieces, specials)
