@@ -1,6 +1,6 @@
 """Analyses, previews and loads on a few rows with nulls and ties, worked out by hand."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -47,13 +47,52 @@ def test_discarded_and_kept_records_add_up_to_all(spark, folder_of):
     assert loads.silver_customers(spark, folder).count() == len(records) - 4
 
 
-def test_value_previews_count_each_raw_value(spark, folder_of):
-    folder = folder_of(erp_loc_a101=[("K-1", " de"), ("K-1", " de"), (None, ""), ("-", None)])
-    assert_rows(
-        previews.strip_chars(spark, folder), [("K-1", "K1", 2), (None, None, 1), ("-", "", 1)]
-    )
-    countries = previews.normalize_values(spark, folder)
-    assert_rows(countries, [(" de", "Germany", 2), ("", "n/a", 1), (None, "n/a", 1)])
+TWELVE, ELEVEN = date(2014, 2, 1), date(2014, 2, 2)
+START, LATER = datetime(2024, 1, 1), datetime(2024, 3, 1)
+
+RAW_VALUES = {
+    "crm_cust_info": [(1, "K", " Al ", "\tBo", " s", "?", None)],
+    "crm_prd_info": [
+        (1, "AA-BB-P-1", None, None, "r ", START, None),
+        (2, "AA-BB-P-1", None, -3, "r ", LATER, START),
+    ],
+    "crm_sales_details": [(None, None, None, 20240301, 20230229, 0, 7, 2, -5)] * 2,
+    "erp_cust_az12": [("nasK", TWELVE, "male"), ("NASNASK", ELEVEN, "male")],
+    "erp_loc_a101": [("K-1", " de"), ("K-1", " de"), (None, ""), ("-", None)],
+}
+PREVIEWS = {
+    "trim_columns": [("cst_firstname", " Al ", "Al", 1), ("cst_lastname", "\tBo", "\tBo", 1)],
+    "decode_codes": [
+        ("cst_marital_status", " s", "Single", 1),
+        ("cst_gndr", "?", "n/a", 1),
+        ("prd_line", "r ", "Road", 2),
+        ("gen", "male", "Male", 2),
+    ],
+    "normalize_values": [(" de", "Germany", 2), ("", "n/a", 1), (None, "n/a", 1)],
+    "fill_default": [(None, 0, 1), (-3, -3, 1)],
+    "parse_int_date": [
+        ("sls_order_dt", 20240301, MARCH, 2),
+        ("sls_ship_dt", 20230229, None, 2),
+        ("sls_due_dt", 0, None, 2),
+    ],
+    "strip_prefix": [("nasK", "K", 1), ("NASNASK", "NASK", 1)],
+    "strip_chars": [("K-1", "K1", 2), (None, None, 1), ("-", "", 1)],
+    "null_recent_date": [(TWELVE, TWELVE, 1), (ELEVEN, None, 1)],
+    "repair_amount": [(7, 2, -5, 10, 2)],
+    "repair_price": [(7, 2, -5, 3, 2)],
+    "split_composite_key": [("AA-BB-P-1", 2, "AA_BB", "P-1")],
+    "prefer_source": [(1, "Male", 1)],
+    "derive_validity": [
+        (1, "AA-BB-P-1", START, None, date(2024, 2, 29)),
+        (2, "AA-BB-P-1", LATER, START, None),
+    ],
+    "current_rows": [(2, "AA-BB-P-1", LATER, START)],
+}
+
+
+@pytest.mark.parametrize("name", PREVIEWS)
+def test_preview_shows_what_becomes_of_raw_values(spark, folder_of, name):
+    assert_rows(getattr(previews, name)(spark, folder_of(**RAW_VALUES)), PREVIEWS[name])
 
 
 def test_publishing_again_replaces_all_five_names(spark, folder_of):

@@ -6,6 +6,7 @@ import pytest
 
 from tallyhouse.catalog import QUERIES
 from tallyhouse.cli import main
+from tallyhouse.incremental.live import LiveWarehouse
 from tallyhouse.incremental.merges import order_lines_table
 from tests.sample_extracts import write_extracts
 from tests.support import assert_rows
@@ -47,4 +48,14 @@ def test_stream_processes_what_has_arrived(awkward_folder, tmp_path):
     command = ["stream", "monitor", str(landing), str(target)]
     assert main(command) == 2
     assert main([*command, "--lookups", awkward_folder]) == 0
-    assert list(target.glob("*.full.0/_SUCCESS"))
+    assert list(target.glob("*/full.0/_SUCCESS"))
+
+
+def test_follow_hands_a_folder_to_a_live_warehouse(test_data, tmp_path, monkeypatch):
+    calls = []
+    monkeypatch.setattr(LiveWarehouse, "catch_up", lambda _, *given: calls.append(given))
+    assert main(["follow", str(test_data / "sf0.001"), str(tmp_path), "--as-of", "2026-02-01"]) == 0
+    ((first_load, deliveries, as_of),) = calls
+    assert as_of.year == 2026
+    for name, rows in deliveries.items():
+        assert rows.columns == [*first_load(name).columns, "delivery_no"]

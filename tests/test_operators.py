@@ -13,7 +13,9 @@ from tallyhouse.operators import joins, ordering, shaping, versions
 from tallyhouse.operators.components import connected_components, link_to_hubs
 from tallyhouse.operators.itemsets import Baskets
 from tallyhouse.operators.joins import Lookup, join_lookups
+from tallyhouse.plans.gold import describe_customers
 from tallyhouse.session import with_settings
+from tallyhouse.sources.schemas import CLEANED
 from tests.support import assert_rows, physical_plan, rows_of, table
 
 
@@ -68,10 +70,13 @@ class TestLookupJoin:
     def test_spreads_half_a_percent_over_many_tasks_in_chained_joins(self, large_scale):
         session = with_settings(large_scale, {"spark.sql.shuffle.partitions": 300})
         ids = session.range(40_000, numPartitions=1)
-        rows = ids.selectExpr("if(id % 200 = 0, 0, id) AS k", "id")
-        lookups = [Lookup(ids.selectExpr("id AS k", f"id AS {name}"), "k") for name in "ab"]
-        placed = rows_of(join_lookups(rows, *lookups).select("k", F.spark_partition_id()))
-        tasks = Counter(task for key, task in placed if key == 0)
+        customers = ids.selectExpr("if(id % 200 = 0, '', string(id)) AS cst_key", "id AS cst_id")
+        for name in CLEANED["crm_cust_info"].keys() - set(customers.columns):
+            customers = customers.withColumn(name, F.lit(""))
+        erp = ids.selectExpr("string(id) AS cid", "'' AS bdate", "'' AS gen", "'' AS cntry")
+        described = describe_customers(customers, erp, erp)
+        placed = rows_of(described.select("customer_number", F.spark_partition_id()))
+        tasks = Counter(task for number, task in placed if number == "")
         assert (len(placed), tasks.total()) == (40_000, 200)
         assert max(tasks.values()) < 50
 
