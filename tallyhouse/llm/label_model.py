@@ -5,22 +5,28 @@ in either class, which makes its accuracy, is estimated by expectation maximisat
 of the strongest correlations that remain within a class (Chow and Liu, 1968), by which voters that
 echo each other are not counted twice (Ratner et al., "Data Programming", 2016).
 
-The model sees only how often each combination of votes occurs, which Spark counts.
+Each step needs only how many documents of either class two voters fire on. These counts add up over
+any split of the corpus, so they can be taken in one place or on the executors.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
-# Fitting ends when no probability moves by more than this, or else after so many iterations.
+# Fitting ends when no count moves by more than this share, or else after so many iterations.
 _TOLERANCE, _ITERATIONS = 1e-5, 1000
 
 # Before any evidence, a voter is taken to fire this often in the class that it votes for and in
 # the other one. That belief weighs as much as one document.
 _BELIEVED_RATES = 0.3, 0.01
 
+# From rows of votes to the probability of class 1.
+Belief = Callable[[np.ndarray], np.ndarray]
+
 
 class LabelModel(NamedTuple):
     """``rates[c, v, p]`` is how often voter v fires in class c if its parent does (p = 1) or not.
@@ -50,28 +56,42 @@ def fit_label_model(
     ``labels`` fixes the class of a row, or is NaN. ``votes_for`` is the class, 0 or 1, that each
     voter means by firing. A voter's accuracy is how often that is right.
     """
+    return fit_to_pair_counts(partial(pair_counts, votes, counts, labels), votes_for)
+
+
+def pair_counts(
+    votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, belief: Belief
+) -> np.ndarray:
+    """Documents by class, voter, other voter, and whether each of the two fires.
+
+    Rows without a label are shared between the classes according to ``belief``.
+    """
+    share = np.where(np.isnan(labels), belief(votes), labels)
+    masses = counts * np.array([1 - share, share])
+    states = np.stack([~votes, votes], axis=2).astype(float)
+    weighted = masses[:, :, None, None] * states
+    return np.tensordot(weighted, states, axes=(1, 0)).swapaxes(2, 3)
+
+
+def fit_to_pair_counts(count: Callable[[Belief], np.ndarray], votes_for: np.ndarray) -> LabelModel:
+    """Fit the model to a corpus whose :func:`pair_counts` are what ``count`` returns."""
     believed = np.where(np.arange(2)[:, None] == votes_for, *_BELIEVED_RATES)
-    belief = 1 / (1 + np.exp(2 - 3 * (votes @ (2 * votes_for - 1))))
+    pairs = count(lambda votes: 1 / (1 + np.exp(2 - 3 * (votes @ (2 * votes_for - 1)))))
     for _ in range(_ITERATIONS):
-        share = np.where(np.isnan(labels), belief, labels)
-        model = _best_fit(votes, counts * np.array([1 - share, share]), believed, votes_for)
-        before, belief = belief, model.posterior(votes)
-        if np.allclose(before, belief, rtol=0, atol=_TOLERANCE):
+        model = _best_fit(pairs, believed, votes_for)
+        before, pairs = pairs, count(model.posterior)
+        if np.allclose(before, pairs, rtol=_TOLERANCE, atol=_TOLERANCE):
             break
     return model
 
 
-def _best_fit(
-    votes: np.ndarray, masses: np.ndarray, believed: np.ndarray, votes_for: np.ndarray
-) -> LabelModel:
-    """The likeliest model if ``masses`` of each row's documents are in either class."""
-    voters = np.arange(votes.shape[1])
-    states = np.stack([~votes, votes], axis=2).astype(float)
+def _best_fit(pairs: np.ndarray, believed: np.ndarray, votes_for: np.ndarray) -> LabelModel:
+    """The likeliest model for the given :func:`pair_counts`."""
+    voters = np.arange(len(votes_for))
     prior = np.stack([1 - believed, believed], axis=2)
-    # Documents by class, voter, other voter, and whether each of the two fires.
-    joint = np.einsum("cr,rva,rwb->cvwab", masses, states, states, optimize=True)
-    joint += np.einsum("cva,cwb->cvwab", prior, prior)
-    single, sizes = joint[:, :, 0].sum(axis=3), masses.sum(axis=1) + 1
+    joint = pairs + np.einsum("cva,cwb->cvwab", prior, prior)
+    single = joint[:, :, 0].sum(axis=3)
+    sizes = single[:, 0].sum(axis=1)
     apart = np.einsum("cva,cwb,c->cvwab", single, single, 1 / sizes)
 
     # A dependency adds two rates, and must gain what the information criterion charges for them.

@@ -25,10 +25,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import blocks
 from tallyhouse.llm.columns import whole_text, with_fields
-from tallyhouse.llm.label_model import LabelModel, fit_label_model
+from tallyhouse.llm.label_model import LabelModel
 from tallyhouse.llm.sampling import balanced_sample
+from tallyhouse.llm.tallies import model_votes, unpack_votes
 from tallyhouse.llm.voters import ENGLISH_VOTERS, STEM_LENGTHS, Voter, cast_votes, term_occurrences
 from tallyhouse.llm.workers import BLOCK_BYTES, per_text, ship_library
+from tallyhouse.operators.ordering import top_n_per_group
 from tallyhouse.sources.scratch import materialize
 
 # Votes are the bits of one number.
@@ -76,7 +78,8 @@ def train_toxicity_model(
     """Fit a model on a corpus and, if given, on ``labels`` of ``doc_id`` and ``toxic`` (0 or 1).
 
     Null labels and those of unknown documents are left out. Copies of a text count once, with the
-    mean of their labels. The same rows give the same model.
+    mean of their labels. Of different texts that share an id, the one with the lowest hash gets
+    its label. The same rows give the same model.
     """
     ship_library(docs.sparkSession)
     texts = docs.select("doc_id", whole_text().alias("text")).withColumn("key", F.xxhash64("text"))
@@ -87,9 +90,8 @@ def train_toxicity_model(
 
     ballots = materialize(_with_votes(texts, voters).select("key", "votes").distinct())
     ballots = ballots.join(F.broadcast(labelled.drop("text")), "key", "left")
-    label_model, posteriors = _model_votes(ballots, voters)
-    voted = _voted_sample(ballots.where("toxic IS NULL"), voters, training.voted_rows)
-    voted = voted.join(posteriors, "votes").select("key", "toxic", "weight")
+    label_model = model_votes(ballots, np.array([int(voter.toxic) for voter in voters]))
+    voted = _voted_sample(ballots.where("toxic IS NULL"), voters, label_model, training.voted_rows)
     voted = texts.drop("doc_id").join(F.broadcast(voted), "key").dropDuplicates(["key"])
 
     sample = labelled.unionByName(materialize(voted))
@@ -146,17 +148,24 @@ def _labelled_sample(texts: DataFrame, labels: DataFrame | None, size: int) -> D
     if labels is None:
         labels = texts.select("doc_id", F.lit(0).alias("toxic")).limit(0)
     labels = labels.select("doc_id", F.col("toxic").cast("boolean").cast("int")).dropna()
+    drawn = texts.join(F.broadcast(balanced_sample(labels, "toxic", size)), "doc_id")
     return (
-        texts.join(F.broadcast(balanced_sample(labels, "toxic", size)), "doc_id")
+        top_n_per_group(drawn, ["doc_id", "toxic"], ["key"], 1, "rank")
         .groupBy("key", "text")
         .agg(F.avg("toxic").alias("toxic"), F.min("weight").alias("weight"))
     )
 
 
-def _voted_sample(ballots: DataFrame, voters: Sequence[Voter], size: int) -> DataFrame:
+def _voted_sample(
+    ballots: DataFrame, voters: Sequence[Voter], model: LabelModel, size: int
+) -> DataFrame:
+    """``key`` and ``weight`` of at most ``size`` texts, and how likely each is to be ``toxic``."""
     accusing = sum(1 << i for i, voter in enumerate(voters) if voter.toxic)
     accused = (F.col("votes").bitwiseAND(accusing) != 0).alias("accused")
-    return balanced_sample(ballots.select("key", "votes", accused), "accused", size)
+    drawn = balanced_sample(ballots.select("key", "votes", accused), "accused", size).toArrow()
+    toxic = model.posterior(unpack_votes(np.asarray(drawn["votes"]), len(voters)))
+    judged = pa.table({"key": drawn["key"], "toxic": toxic, "weight": drawn["weight"]})
+    return ballots.sparkSession.createDataFrame(judged)
 
 
 def _telling_terms(sample: DataFrame, training: Training) -> list[str]:
@@ -233,28 +242,6 @@ def _with_votes(texts: DataFrame, voters: Sequence[Voter]) -> DataFrame:
     return with_fields(texts, per_text(texts.sparkSession, vote, "votes bigint"))
 
 
-def _model_votes(ballots: DataFrame, voters: Sequence[Voter]) -> tuple[LabelModel, DataFrame]:
-    """The label model, and how likely it finds each combination of ``votes`` to be ``toxic``.
-
-    One row is collected per combination that occurs, which the voters bound and the corpus does
-    not.
-    """
-    totals = F.count("*").alias("texts"), F.round(F.sum("weight"), 6).alias("weight")
-    tally = ballots.groupBy("votes", "toxic").agg(*totals).toArrow()
-    tally = tally.sort_by([("votes", "ascending"), ("toxic", "ascending")])
-    masks, labels, texts, weights = map(np.asarray, tally.columns)
-    known = ~np.isnan(labels)
-    counts = np.where(known, weights, texts)
-    if known.any():
-        # However large the corpus, it may not outweigh the labels that tell the classes apart.
-        for rows in known, ~known:
-            counts[rows] *= min(1, texts[known].sum() / max(counts[rows].sum(), 1))
-    votes = (masks[:, None] >> np.arange(len(voters))) & 1 == 1
-    model = fit_label_model(votes, counts, labels, np.array([int(v.toxic) for v in voters]))
-    posteriors = pa.table({"votes": masks[~known], "toxic": model.posterior(votes[~known])})
-    return model, ballots.sparkSession.createDataFrame(posteriors)
-
-
 def _fit_classifier(examples: _Examples, training: Training) -> tuple[np.ndarray, float]:
     """Penalised logistic regression on soft labels, by resilient propagation (Rprop).
 
