@@ -10,8 +10,8 @@ ignored. Messages follow ``turn``, nulls last, and within a turn go system, user
 then by their hash. Only this order is compared, not the numbers. A repeated row counts once. A null
 role is ``unknown``, a null text is empty, and the rows with a null id form one conversation.
 
-All comparing is done on hashes. Long conversations are handled and rendered in parts, so that none
-is ever gathered in one task.
+All comparing is done on hashes, and texts are shuffled once. Long conversations are hashed and
+rendered in parts, so that none is ever gathered in one task; only they need a sort of their own.
 """
 
 from __future__ import annotations
@@ -23,9 +23,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.columns import fingerprint, let, running, whole_text
-from tallyhouse.operators.joins import Lookup, join_lookups
-from tallyhouse.operators.ordering import surrogate_key
+from tallyhouse.llm.columns import let, running, whole_text
+from tallyhouse.operators.joins import Lookup, join_lookups, with_match
+from tallyhouse.operators.ordering import position_in_group
 from tallyhouse.sources.scratch import materialize
 
 PART_TURNS = 256
@@ -33,7 +33,7 @@ PART_TURNS = 256
 _ROLE_ORDER = "system", "user", "assistant"
 _MESSAGE = "chat", "place", "digest"
 
-# The two halves of a 128-bit rolling hash.
+# The two halves of a 128-bit hash.
 _HALVES = "low", "high"
 
 
@@ -55,7 +55,7 @@ PLAIN = Template("%s: ", "\n\n")
 
 def maximal_conversations(log: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     """``conv_id`` and ``n_turns`` of the conversations that stay, and their ``n_copies``."""
-    kept = _maximal(_positions(_messages(log), part_turns))
+    kept = _maximal(_in_parts(_messages(log), part_turns), part_turns)
     return kept.select("chat.conv_id", "n_turns", "n_copies")
 
 
@@ -68,21 +68,15 @@ def format_chats(
     ``assistant_spans`` tells what a model should learn to write: each answer with its closing, as
     ``start`` and exclusive ``end`` in code points of the part.
     """
-    messages = _messages(log)
-    positions = _positions(messages, part_turns)
+    messages = _in_parts(_messages(log), part_turns)
     parts = F.sequence(F.lit(0).cast("bigint"), F.expr(f"(n_turns - 1) DIV {part_turns}"))
-    wanted = _maximal(positions).withColumn("part", F.explode(parts))
+    wanted = _maximal(messages, part_turns).withColumn("part", F.explode(parts))
 
-    # Nearly all messages are in part 0, so the few others are what is looked up.
-    later = positions.where("part > 0").select(F.struct(*_MESSAGE).alias("message"), "part")
-    keyed = messages.withColumn("message", F.struct(*_MESSAGE))
-    turns = F.sort_array(F.collect_set(F.struct("place", F.hex("digest"), "role", "text")))
-    gathered = (
-        join_lookups(keyed, Lookup.unique(materialize(later), "message"))
-        .fillna(0, ["part"])
-        .groupBy("chat", "part")
-        .agg(turns.alias("turns"))
-    )
+    def sortable(turn: Column) -> Column:
+        return F.struct(turn.place, _digest(turn.role, turn.text), turn.alias("turn"))
+
+    turns = F.sort_array(F.transform(F.collect_set(F.struct("place", "role", "text")), sortable))
+    gathered = messages.groupBy("chat", "part").agg(turns["turn"].alias("turns"))
     return gathered.join(wanted, ["chat", "part"]).select(
         "chat.conv_id", "part", "n_turns", "n_copies", F.inline(F.array(_render(template)))
     )
@@ -96,53 +90,73 @@ def _messages(log: DataFrame) -> DataFrame:
     return log.select(
         F.struct("conv_id").alias("chat"),
         place.alias("place"),
-        fingerprint(F.concat_ws(":", F.length(role), role, whole_text())).alias("digest"),
+        _digest(role, whole_text()).alias("digest"),
         role.alias("role"),
         whole_text().alias("text"),
     )
 
 
-def _positions(messages: DataFrame, part_turns: int) -> DataFrame:
-    """Each distinct message's ``position`` from 0 and ``part``, and its chat's ``n_turns``."""
-    numbered = surrogate_key(messages.select(*_MESSAGE).distinct(), _MESSAGE, "number")
-    chats = numbered.groupBy("chat").agg(
-        F.min("number").alias("first"), F.count("*").alias("n_turns")
-    )
-    positions = join_lookups(numbered, Lookup.unique(chats, "chat")).selectExpr(
-        *_MESSAGE, "n_turns", "number - first AS position", f"position DIV {part_turns} AS part"
+def _digest(*values: Column) -> Column:
+    return F.struct(*(F.xxhash64(F.lit(half), *values).alias(half) for half in _HALVES))
+
+
+def _exclusive_or(one: Column, other: Column) -> Column:
+    return F.struct(*(one[half].bitwiseXOR(other[half]).alias(half) for half in _HALVES))
+
+
+def _in_parts(messages: DataFrame, part_turns: int) -> DataFrame:
+    """Add each message's ``part``. Only conversations too long for one part are numbered."""
+    sizes = messages.groupBy("chat").count()
+    long_chats = materialize(sizes.where(F.col("count") > part_turns))
+    if long_chats.isEmpty():
+        return messages.withColumn("part", F.lit(0).cast("bigint"))
+    theirs = with_match(messages.select(*_MESSAGE), long_chats, "chat").distinct()
+    later = (
+        position_in_group(theirs, "chat", ["place", "digest"], "position")
+        .where(F.col("position") > part_turns)
+        .select(F.struct(*_MESSAGE), F.expr(f"(position - 1) DIV {part_turns}"))
+        .toDF("message", "part")
     )
-    return materialize(positions)
+    keyed = messages.withColumn("message", F.struct(*_MESSAGE))
+    return join_lookups(keyed, Lookup.unique(materialize(later), "message")).fillna(0, ["part"])
 
 
-def _with_prefix_hashes(positions: DataFrame) -> DataFrame:
-    """Add ``prefix``: the exclusive or of the hashes of all messages so far and their positions.
+def _prefix_hashes(messages: DataFrame, part_turns: int) -> DataFrame:
+    """Each part's ``prefixes``, one per message, and whether it ``is_last`` in its conversation.
 
-    A part rolls through its own messages, starting from the totals of the parts before it.
+    A prefix is the exclusive or of the hashes of all messages so far and their positions. Every
+    part rolls through its own messages, and then takes in the totals of the parts before it.
     """
-    terms = {half: F.xxhash64(F.lit(half), "position", "digest") for half in _HALVES}
-    earlier = Window.partitionBy("chat").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        positions.groupBy("chat", "part")
-        .agg(*(F.bit_xor(term).alias(half) for half, term in terms.items()))
-        .withColumns({half: F.bit_xor(half).over(earlier) for half in _HALVES})
-        .fillna(0, list(_HALVES))
+    digests = F.sort_array(F.collect_set(F.struct("place", "digest")))["digest"]
+    terms = F.transform(digests, lambda digest, i: _digest(F.col("part") * part_turns + i, digest))
+    parts = materialize(
+        messages.groupBy("chat", "part").agg(running(terms, _exclusive_or).alias("prefixes"))
     )
-    so_far = Window.partitionBy("chat", "part").orderBy("position")
-    halves = (F.bit_xor(t).over(so_far).bitwiseXOR(F.col(h)).alias(h) for h, t in terms.items())
-    return positions.join(carried, ["chat", "part"]).withColumn("prefix", F.struct(*halves))
+    stands_alone = (F.col("part") == 0) & (F.size("prefixes") < part_turns)
+    chained = parts.where(~stands_alone)
+
+    in_order = Window.partitionBy("chat").orderBy("part")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    links = chained.select("chat", "part", F.element_at("prefixes", -1).alias("total")).select(
+        *("chat", "part"),
+        *(F.zeroifnull(F.bit_xor(f"total.{half}").over(earlier)).alias(half) for half in _HALVES),
+        F.lead("part").over(in_order).isNull().alias("is_last"),
+    )
+    carried = F.transform("prefixes", lambda prefix: _exclusive_or(prefix, F.struct(*_HALVES)))
+    linked = chained.join(links, ["chat", "part"]).select("chat", "part", carried, "is_last")
+    return parts.where(stands_alone).withColumn("is_last", F.lit(True)).union(linked)
 
 
-def _maximal(positions: DataFrame) -> DataFrame:
-    is_last = (F.col("position") == F.col("n_turns") - 1).alias("is_last")
-    hashed = materialize(
-        _with_prefix_hashes(positions).select("chat", "n_turns", "prefix", is_last)
-    )
+def _maximal(messages: DataFrame, part_turns: int) -> DataFrame:
+    parts = _prefix_hashes(messages, part_turns)
+    n_turns = F.col("part") * part_turns + F.size("prefixes")
     wholes = (
-        hashed.where("is_last")
-        .groupBy("prefix", "n_turns")
+        parts.where("is_last")
+        .groupBy(F.element_at("prefixes", -1).alias("prefix"), n_turns.alias("n_turns"))
         .agg(F.min("chat").alias("chat"), F.count("*").alias("n_copies"))
     )
-    continued = hashed.where("NOT is_last").select("prefix").distinct()
+    inner = F.slice("prefixes", 1, F.size("prefixes") - F.col("is_last").cast("int"))
+    continued = parts.select(F.explode(inner).alias("prefix")).distinct()
     return wholes.join(continued, "prefix", "anti").drop("prefix")
 
 
