@@ -26,6 +26,8 @@ def spark(tmp_path_factory):
         # A zone far from UTC, with summer time, would expose any result that depends on it.
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.sql.ui.explainMode": "simple",
+        # Some tests lose shuffle output far more often than any cluster does.
+        "spark.stage.maxConsecutiveAttempts": "1000",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
+from threading import Event
 
 import duckdb
 import pyarrow as pa
@@ -114,6 +116,29 @@ def compute_ahead(request, compute: Callable[[str], object]) -> dict[str, Future
         return {name: pool.submit(compute, name) for name in names}
 
 
+@contextmanager
+def losing_shuffle_output(spark: SparkSession) -> Iterator[None]:
+    """Have Spark forget all shuffle output again and again, as it does when executors are lost.
+
+    The pauses grow, so that a job comes to its end on a machine of any speed.
+    """
+    tracker, finished = spark.sparkContext._jsc.sc().env().mapOutputTracker(), Event()
+
+    def keep_losing() -> None:
+        pause = 1.0
+        while not finished.wait(pause):
+            tracker.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+            pause *= 1.1
+
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        losses = pool.submit(keep_losing)
+        try:
+            yield
+        finally:
+            finished.set()
+        losses.result()
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
