@@ -26,6 +26,7 @@ from tallyhouse.sources.inputs import read_deliveries, read_feed, read_input
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import jobs as streams
 from tallyhouse.streaming.runner import read_arrivals
+from tallyhouse.streaming.warehouse import follow_landing
 
 # For each table that can be kept current: its source table and its job.
 MERGES = {
@@ -120,12 +121,18 @@ def _merge(options: Namespace) -> int:
 
 
 def _follow(options: Namespace) -> int:
-    """Carry a data folder's new deliveries through a whole warehouse, under lasting keys."""
-    spark = get_session()
+    """Carry new deliveries or arriving files through a whole warehouse, under lasting keys."""
+    if options.every and not options.landing:
+        print("--every needs --landing", file=sys.stderr)
+        return 2
+    spark, as_of = get_session(), options.as_of or datetime.now()
     first_load = partial(read_input, spark, options.folder)
-    deliveries = read_deliveries(spark, options.folder)
     warehouse = LiveWarehouse(spark, options.warehouse)
-    warehouse.catch_up(first_load, deliveries, options.as_of or datetime.now())
+    if options.landing:
+        warehouse.start(first_load, as_of)
+        follow_landing(warehouse, options.landing, options.every).awaitTermination()
+    else:
+        warehouse.catch_up(first_load, read_deliveries(spark, options.folder), as_of)
     return 0
 
 
@@ -184,6 +191,8 @@ def _parser() -> ArgumentParser:
     follow.add_argument("folder", help="data folder with the first load and the deliveries")
     follow.add_argument("warehouse", help="folder of the stored layers; not one that refresh fills")
     follow.add_argument("--as-of", type=datetime.fromisoformat, help="run time of the first load")
+    follow.add_argument("--landing", help="take deliveries from this folder's three CRM subfolders")
+    follow.add_argument("--every", help="keep watching the landing at this interval")
 
     stream = command("stream", _stream)
     stream.add_argument("table", choices=STREAMS)

@@ -23,7 +23,7 @@ from tallyhouse.plans.reports import report_customers, report_products
 from tallyhouse.plans.star import Star, stored_star
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.batches import FIRST_LOAD, BatchedTable
-from tallyhouse.sources.files import small_table
+from tallyhouse.sources.files import exists, small_table
 from tallyhouse.sources.schemas import BRONZE, CLEANED, DELIVERY_NO, GOLD
 
 _CUSTOMERS, _PRODUCTS, _SALES, *_ERP = BRONZE
@@ -35,6 +35,7 @@ class LiveWarehouse:
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = "") -> None:
         self.spark, self.prefix = spark, prefix
+        self.stream_progress = f"{root}/_progress"
         self._record = BatchedTable(spark, f"{root}/deliveries", _RUN)
         self._bronze = {
             name: BatchedTable(spark, f"{root}/bronze/{name}", BRONZE[name]) for name in BRONZE
@@ -95,17 +96,30 @@ class LiveWarehouse:
         """Store the first load if it is missing, and apply the deliveries not applied yet.
 
         ``first_load`` returns each raw table by name, and ``deliveries`` holds the later raw rows
-        of the three CRM tables. A warehouse that exists keeps its run time.
+        of the three CRM tables. A warehouse that a stream feeds is refused, because the numbers of
+        its deliveries are the stream's.
         """
+        if exists(self.spark, self.stream_progress):
+            raise ValueError("This warehouse follows a stream; put deliveries into its landing.")
+        self.start(first_load, as_of)
+        numbers = union_all(rows.select(DELIVERY_NO) for rows in deliveries.values())
+        for number, _ in merges.each_delivery(numbers):
+            is_own = F.col(DELIVERY_NO) == number
+            self.deliver(number, {name: rows.where(is_own) for name, rows in deliveries.items()})
+        self.publish()
+
+    def start(self, first_load: Callable[[str], DataFrame], as_of: datetime) -> None:
+        """Store the first load, unless the warehouse exists; then it keeps its run time."""
         if not self.exists():
             self.as_of = as_of
             self._start(first_load)
-        numbers = union_all(rows.select(DELIVERY_NO) for rows in deliveries.values())
-        for number, _ in merges.each_delivery(numbers):
-            delivery = {
-                t: rows.where(F.col(DELIVERY_NO) == number) for t, rows in deliveries.items()
-            }
-            self._record.apply(number, partial(self._apply, number, delivery))
+
+    def deliver(self, number: int, delivery: Mapping[str, DataFrame]) -> None:
+        """Apply one delivery of the three CRM tables, unless it has been applied before."""
+        self._record.apply(number, partial(self._apply, number, delivery))
+
+    def publish(self) -> None:
+        """Compact the tables on which deliveries have piled up, and move the gold names on."""
         tables = *self._bronze.values(), *self._silver.values(), *self._gold.values()
         for table in *tables, self._history.ids:
             table.compact(merges.COMPACT_AFTER)

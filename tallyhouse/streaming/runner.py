@@ -22,6 +22,24 @@ def read_arrivals(
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
 
+def start_batches(
+    stream: DataFrame,
+    store: Callable[[DataFrame, int], None],
+    progress: str,
+    every: str | None = None,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Hand each micro-batch and its number to ``store``, at an interval or until none is left."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return (
+        stream.writeStream.outputMode(output_mode)
+        .foreachBatch(store)
+        .option("checkpointLocation", progress)
+        .trigger(**trigger)
+        .start()
+    )
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream and the table that it keeps current.
@@ -41,14 +59,8 @@ class StreamJob:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start the job: for good at an interval such as ``1 minute``, or for what has arrived."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.stream.writeStream.outputMode(self.output_mode)
-            .foreachBatch(self._store)
-            .option("checkpointLocation", f"{self.table.root}/_progress")
-            .trigger(**trigger)
-            .start()
-        )
+        progress = f"{self.table.root}/_progress"
+        return start_batches(self.stream, self._store, progress, every, self.output_mode)
 
     def catch_up(self) -> DataFrame:
         """Process all files that have arrived, stop, and return the stored table."""

@@ -1,8 +1,9 @@
-"""A warehouse that follows deliveries, stopped halfway through one and restarted."""
+"""A warehouse that follows deliveries or a stream, stopped halfway through one and restarted."""
 
 from datetime import datetime
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tallyhouse.analytics import queries
 from tallyhouse.incremental.gold import LastingReport
@@ -11,6 +12,7 @@ from tallyhouse.plans.layers import DerivedLayers, open_layers
 from tallyhouse.quality.profiles import key_profile
 from tallyhouse.sources.inputs import DEFAULT_AS_OF, DELIVERY_TABLES
 from tallyhouse.sources.schemas import GOLD, INPUTS
+from tallyhouse.streaming.warehouse import follow_landing
 from tests.support import assert_rows, rows_of, table
 
 
@@ -53,29 +55,53 @@ RAW = {
     "crm_sales_delta": [
         line("C", None, "P", 2000, delivery_no=1),
         line(None, 3, "R", 200, delivery_no=4),
+        line("B", 3, "Q", 10, delivery_no=4),
     ],
 }
 
+# Files that land just before the last delivery, which corrects every row of them.
+OVERRULED = {
+    "crm_cust_info": [customer(5, "WRONG")],
+    "crm_prd_info": [version(3, "ZZ-ZZ-Z", 2023)],
+    "crm_sales_details": [line("B", 7, "P", 999)],
+}
+
 
-@pytest.fixture(scope="module")
-def followed(spark, tmp_path_factory):
-    """The warehouse's folder, and what its fact showed while the last delivery was stuck."""
-    root = str(tmp_path_factory.mktemp("live"))
+@pytest.fixture(scope="module", params=["numbered", "streamed"])
+def followed(request, spark, tmp_path_factory):
+    """The warehouse's folder, and what its fact showed while the last delivery was stuck.
+
+    That delivery comes either under its number, like the first, or as files in a landing folder.
+    """
+    root, landing = str(tmp_path_factory.mktemp("live")), str(tmp_path_factory.mktemp("landing"))
     apply = LastingReport.apply
 
     def raw(name):
         return table(spark, INPUTS[name], RAW.get(name, []))
 
-    def catch_up():
-        deliveries = {source: raw(delta) for source, delta in DELIVERY_TABLES.items()}
+    def numbered(which="true"):
+        deliveries = {source: raw(delta).where(which) for source, delta in DELIVERY_TABLES.items()}
         LiveWarehouse(spark, root, "live_").catch_up(raw, deliveries, DEFAULT_AS_OF)
 
+    def streamed():
+        follow_landing(LiveWarehouse(spark, root, "live_"), landing).awaitTermination()
+        with pytest.raises(ValueError, match="follows a stream"):
+            numbered()
+
     def failing(report, number, *more):
-        if number == 4:
+        if number > 1:
             raise OSError("power cut")
         apply(report, number, *more)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="power cut"):
+    catch_up = streamed if request.param == "streamed" else numbered
+    if catch_up is streamed:
+        numbered("delivery_no = 1")
+        for source, delta in DELIVERY_TABLES.items():
+            arriving = raw(delta).where("delivery_no = 4").drop("delivery_no")
+            for rows in table(spark, INPUTS[source], OVERRULED[source]), arriving:
+                rows.write.parquet(f"{landing}/{source}", mode="append")
+    stopped = pytest.raises((OSError, StreamingQueryException), match="power cut")
+    with pytest.MonkeyPatch.context() as patch, stopped:
         patch.setattr(LastingReport, "apply", failing)
         catch_up()
     LiveWarehouse(spark, root, "stuck_").register()
