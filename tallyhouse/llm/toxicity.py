@@ -13,8 +13,7 @@ steps 1 and 3, and 16 bytes of votes per document.
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -38,15 +37,22 @@ _MOST_VOTERS = 63
 
 _STEPS = 400
 
+# Errors are whole numbers of this many parts, so that sums do not depend on their order.
+_ERROR_PARTS = 2**32
+
 
 class Training(NamedTuple):
     """How the model is fitted.
 
     At most ``labelled_rows`` labels are used, half of them toxic, and the classifier is fitted on
-    these and at most ``voted_rows`` more documents, half of them with a vote for toxic. Of all
-    their terms, the ``terms`` most telling are considered. A term enters one of the ``lexicons``
-    learned voters if it explains ``support`` toxic documents and is at least ``precision`` toxic.
-    ``l1`` and ``l2`` penalise the classifier's weights.
+    these and at most ``voted_rows`` more documents, half of them with a vote for toxic. All their
+    telling terms are considered. A term enters one of the ``lexicons`` learned voters if it
+    explains ``support`` toxic documents and is at least ``precision`` toxic. ``l1`` and ``l2``
+    penalise the classifier's weights.
+
+    Two settings bound memory and do not change the model. Lexicons are learned from ``terms`` terms
+    at a time. If the sample has more than ``collected`` pairs of a text and a feature, they stay on
+    the executors, and each step of the fit is a job.
     """
 
     labelled_rows: int = 8000
@@ -57,6 +63,7 @@ class Training(NamedTuple):
     precision: float = 0.85
     l1: float = 0.2
     l2: float = 0.2
+    collected: int = 16_000_000
 
 
 class ToxicityModel(NamedTuple):
@@ -96,7 +103,8 @@ def train_toxicity_model(
 
     sample = labelled.unionByName(materialize(voted))
     terms = _telling_terms(sample, training)
-    weights, bias = _fit_classifier(_Examples.of(sample, voters, terms), training)
+    featured = _with_features(sample, voters, terms)
+    weights, bias = _fit_classifier(featured, len(voters) + len(terms), training)
     used = np.flatnonzero(weights[len(voters) :])
     weights = np.concatenate([weights[: len(voters)], weights[len(voters) + used]])
     return ToxicityModel(voters, label_model, [terms[i] for i in used], weights, bias)
@@ -128,19 +136,37 @@ class _Examples(NamedTuple):
     weight: np.ndarray
     row: np.ndarray
     feature: np.ndarray
-    features: int
 
     @classmethod
-    def of(cls, sample: DataFrame, voters: Sequence[Voter], terms: Sequence[str]) -> _Examples:
-        def find(texts: pa.Array) -> Sequence[pa.Array]:
-            text, feature = cast_votes(texts, voters, terms)
-            return [blocks.lists(text.searchsorted(np.arange(len(texts) + 1)), feature)]
-
-        found = with_fields(sample, per_text(sample.sparkSession, find, "features array<int>"))
-        rows = found.drop("text").toArrow().sort_by("key")
+    def of(cls, featured: pa.Table) -> _Examples:
+        rows = featured.sort_by("key")
         features = rows["features"].combine_chunks()
         columns = rows["toxic"], rows["weight"], features.value_parent_indices(), features.flatten()
-        return cls(*map(np.asarray, columns), len(voters) + len(terms))
+        return cls(*map(np.asarray, columns))
+
+    def gradient(self, weights: np.ndarray) -> np.ndarray:
+        """The slope of the log loss. The last weight is the bias, which every row has."""
+        margins = np.bincount(self.row, weights[self.feature], len(self.toxic)) + weights[-1]
+        errors = np.round((_logistic(margins) - self.toxic) * _ERROR_PARTS) / _ERROR_PARTS
+        slopes = np.bincount(self.feature, errors[self.row], len(weights) - 1)
+        return np.append(slopes, errors.sum())
+
+
+def _with_features(sample: DataFrame, voters: Sequence[Voter], terms: Sequence[str]) -> DataFrame:
+    """The sample, stored, with the numbers of each text's voters and terms in place of the text."""
+
+    def find(texts: pa.Array) -> Sequence[pa.Array]:
+        text, feature = cast_votes(texts, voters, terms)
+        return [blocks.lists(text.searchsorted(np.arange(len(texts) + 1)), feature)]
+
+    found = with_fields(sample, per_text(sample.sparkSession, find, "features array<int>"))
+    return materialize(found.drop("text"))
+
+
+def _collect_examples(featured: DataFrame, start: int, stop: int) -> _Examples:
+    """All rows, with only the features from ``start`` to before ``stop``."""
+    wanted = F.filter("features", lambda feature: (feature >= start) & (feature < stop))
+    return _Examples.of(featured.withColumn("features", wanted).toArrow())
 
 
 def _labelled_sample(texts: DataFrame, labels: DataFrame | None, size: int) -> DataFrame:
@@ -169,7 +195,7 @@ def _voted_sample(
 
 
 def _telling_terms(sample: DataFrame, training: Training) -> list[str]:
-    """The terms that are most surely more toxic than the sample as a whole, best first."""
+    """All terms that are surely more toxic than the sample as a whole, best first."""
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -189,9 +215,8 @@ def _telling_terms(sample: DataFrame, training: Training) -> list[str]:
         .where(F.col("share") > F.round(sample.agg(F.avg("toxic")).scalar(), 6))
         .where(F.col("texts") >= training.support)
         .orderBy(F.desc("share"), F.col("term").endswith("*"), "term")
-        .limit(training.terms)
     )
-    return [row.term for row in best.collect()]
+    return best.select("term").toArrow()["term"].to_pylist()
 
 
 def _surely_at_least(hits: Column, trials: Column) -> Column:
@@ -200,32 +225,34 @@ def _surely_at_least(hits: Column, trials: Column) -> Column:
 
 
 def _learn_lexicons(labelled: DataFrame, training: Training) -> list[Voter]:
-    terms = _telling_terms(labelled, training)
-    chosen = _covering_terms(_Examples.of(labelled, (), terms), terms, training)
+    chosen = _covering_terms(labelled, _telling_terms(labelled, training), training)
     lexicons = range(min(training.lexicons, len(chosen)))
     return [Voter(f"learned_{i + 1}", chosen[i :: training.lexicons]) for i in lexicons]
 
 
-def _covering_terms(examples: _Examples, terms: Sequence[str], training: Training) -> list[str]:
+def _covering_terms(labelled: DataFrame, terms: Sequence[str], training: Training) -> list[str]:
     """Take terms, best first, that are precise on the documents which those before leave open.
 
     A toxic document is settled by two words. So one that merely keeps bad company, such as any
     word of a much copied toxic text, is passed over. A word and its stems count as one.
     """
-    rows_of = defaultdict(set)
-    for row, feature in zip(examples.row.tolist(), examples.feature.tolist()):
-        rows_of[terms[feature]].add(row)
-    hits, chosen = np.zeros(len(examples.toxic), int), []
-    for term in terms:
-        related = (
-            rows_of[other] for other in chosen if _covers(term, other) or _covers(other, term)
-        )
-        rows = sorted(rows_of[term].difference(*related))
-        explained, wrong = examples.toxic[rows] @ (hits[rows] < 2), (1 - examples.toxic[rows]).sum()
-        if explained >= max(training.support, training.precision * (explained + wrong)):
-            hits[rows] += 1
-            chosen.append(term)
-    return chosen
+    featured = _with_features(labelled, (), terms)
+    hits, chosen = np.zeros(featured.count(), int), {}
+    for start in range(0, len(terms), training.terms):
+        stop = min(start + training.terms, len(terms))
+        toxic, _, row, feature = _collect_examples(featured, start, stop)
+        order = feature.argsort(kind="stable")
+        rows_of = np.split(row[order], feature[order].searchsorted(np.arange(start + 1, stop)))
+        for term, all_rows in zip(terms[start:stop], rows_of, strict=True):
+            rows = all_rows
+            for other, its_rows in chosen.items():
+                if _covers(term, other) or _covers(other, term):
+                    rows = np.setdiff1d(rows, its_rows)
+            explained, wrong = toxic[rows] @ (hits[rows] < 2), (1 - toxic[rows]).sum()
+            if explained >= max(training.support, training.precision * (explained + wrong)):
+                hits[rows] += 1
+                chosen[term] = all_rows.copy()
+    return list(chosen)
 
 
 def _covers(stem: str, term: str) -> bool:
@@ -242,19 +269,36 @@ def _with_votes(texts: DataFrame, voters: Sequence[Voter]) -> DataFrame:
     return with_fields(texts, per_text(texts.sparkSession, vote, "votes bigint"))
 
 
-def _fit_classifier(examples: _Examples, training: Training) -> tuple[np.ndarray, float]:
+def _gradient(featured: DataFrame, training: Training) -> Callable[[np.ndarray], np.ndarray]:
+    """The slope of the whole sample's log loss, as a function of the weights."""
+    if (featured.agg(F.sum(F.size("features"))).first()[0] or 0) <= training.collected:
+        return _Examples.of(featured.toArrow()).gradient
+
+    def on_executors(weights: np.ndarray) -> np.ndarray:
+        def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            slopes = (_Examples.of(pa.table(batch)).gradient(weights) for batch in batches)
+            slope = sum(slopes, np.zeros(len(weights)))
+            yield pa.record_batch({"feature": np.flatnonzero(slope), "slope": slope[slope != 0]})
+
+        parts = featured.mapInArrow(of_task, "feature bigint, slope double")
+        total = parts.groupBy("feature").agg(F.sum("slope").alias("slope")).toArrow()
+        return np.bincount(total["feature"], total["slope"], len(weights))
+
+    return on_executors
+
+
+def _fit_classifier(
+    featured: DataFrame, features: int, training: Training
+) -> tuple[np.ndarray, float]:
     """Penalised logistic regression on soft labels, by resilient propagation (Rprop).
 
     The sample is fitted as drawn, with its many toxic rows. The bias is then moved to the corpus.
     """
-    toxic, weight, row, feature, features = examples
-    # The last feature is the bias, which every row has.
-    row = np.concatenate([row, np.arange(len(toxic))])
-    feature = np.concatenate([feature, np.full(len(toxic), features)])
+    toxic, weight, *_ = _collect_examples(featured, 0, 0)
+    gradient = _gradient(featured, training)
     weights, steps, before = np.zeros(features + 1), np.full(features + 1, 0.1), 0
     for _ in range(_STEPS):
-        errors = _logistic(np.bincount(row, weights[feature])) - toxic
-        slope = np.bincount(feature, errors[row], features + 1) + training.l2 * weights
+        slope = gradient(weights) + training.l2 * weights
         # A weight leaves zero only if that gains more than its penalty, and stops on its way back.
         at_zero = np.clip(-slope, -training.l1, training.l1)
         direction = -np.sign(slope + np.where(weights, training.l1 * np.sign(weights), at_zero))

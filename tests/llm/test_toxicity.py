@@ -4,14 +4,15 @@ The abusive phrases here are made up for the tests.
 """
 
 import random
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import queries, toxicity
 from tallyhouse.llm.label_model import fit_label_model
-from tallyhouse.llm.toxicity import score_toxicity, train_toxicity_model
+from tallyhouse.llm.toxicity import Training, score_toxicity, train_toxicity_model
 from tallyhouse.llm.voters import Voter, cast_votes
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, stored, with_clashing_columns
 from tests.support import table
@@ -26,6 +27,10 @@ def corpus(insults, count=400):
     ]
 
 
+def learned_terms(model):
+    return {t for voter in model.voters if voter.name.startswith("learned") for t in voter.terms}
+
+
 def test_label_model_finds_accuracies_and_an_echo_without_labels():
     chance = np.random.default_rng(0)
     truth = (chance.random(40_000) < 0.2).astype(int)
@@ -71,6 +76,30 @@ def test_labels_teach_the_insults_of_another_language(spark):
     assert all((found[n].score > 0.5) == (n % 5 == 0) for n in range(200, 400))
 
 
+def test_near_copies_of_a_long_toxic_text_do_not_displace_insults(spark):
+    insults = ["zorq", "vexk", "quzz", "wyrx"]
+    filler = ["x" + "".join(letters) for letters in product("bcdfghjklmnpqr", repeat=3)]
+    copies = [" ".join(["grxx", *filler[:n], *filler[n + 1 :]]) for n in range(300)]
+    docs = documents(spark, corpus(insults) + copies)
+    labels = [(n, int(n % 5 == 0)) for n in range(200)] + [(n, 1) for n in range(400, 700)]
+    model = train_toxicity_model(docs, table(spark, "doc_id bigint, toxic int", labels))
+    assert learned_terms(model) & set(insults) == set(insults)
+    assert set(insults) <= set(model.terms)
+    found = by_id(score_toxicity(docs, model))
+    assert all((found[n].score > 0.5) == (n % 5 == 0) for n in range(200, 400))
+
+
+def test_memory_bounds_do_not_change_the_model(spark, monkeypatch):
+    # On the executors each step is a job, and a few show whether both ways agree.
+    monkeypatch.setattr(toxicity, "_STEPS", 8)
+    docs = documents(spark, corpus(["zorqing", "zorqish", "vexk", "quzz", "wyrx"]))
+    labels = table(spark, "doc_id bigint, toxic int", [(n, int(n % 5 == 0)) for n in range(200)])
+    at_once = train_toxicity_model(docs, labels)
+    in_parts = train_toxicity_model(docs, labels, training=Training(terms=3, collected=0))
+    assert (in_parts.voters, in_parts.terms) == (at_once.voters, at_once.terms)
+    assert [*in_parts.weights, in_parts.bias] == [*at_once.weights, at_once.bias]
+
+
 def test_empty_corpus(spark):
     model = train_toxicity_model(documents(spark, []))
     assert score_toxicity(documents(spark, []), model).collect() == []
