@@ -8,7 +8,7 @@
    that no voter knows, and it alone scores documents.
 
 Only texts are evidence. The corpus is read but never shuffled: what moves is the bounded samples of
-steps 1 and 3, and 16 bytes of votes per document.
+steps 1 and 3, and per document 16 bytes of id and hash and 16 bytes of votes.
 """
 
 from __future__ import annotations
@@ -170,16 +170,17 @@ def _collect_examples(featured: DataFrame, start: int, stop: int) -> _Examples:
 
 
 def _labelled_sample(texts: DataFrame, labels: DataFrame | None, size: int) -> DataFrame:
-    """``key``, ``text``, ``toxic`` and ``weight`` of at most ``size`` labelled texts."""
+    """``key``, ``text``, ``toxic`` and ``weight`` of at most ``size`` distinct labelled texts."""
     if labels is None:
         labels = texts.select("doc_id", F.lit(0).alias("toxic")).limit(0)
     labels = labels.select("doc_id", F.col("toxic").cast("boolean").cast("int")).dropna()
-    drawn = texts.join(F.broadcast(balanced_sample(labels, "toxic", size)), "doc_id")
-    return (
-        top_n_per_group(drawn, ["doc_id", "toxic"], ["key"], 1, "rank")
-        .groupBy("key", "text")
-        .agg(F.avg("toxic").alias("toxic"), F.min("weight").alias("weight"))
+    keys = texts.groupBy("doc_id").agg(F.min("key").alias("key"))
+    by_text = materialize(
+        labels.distinct().join(keys, "doc_id").groupBy("key").agg(F.avg("toxic").alias("toxic"))
     )
+    drawn = balanced_sample(by_text.withColumn("mostly", F.col("toxic") >= 0.5), "mostly", size)
+    sample = texts.join(F.broadcast(drawn), "key").select("key", "text", "toxic", "weight")
+    return sample.dropDuplicates(["key"])
 
 
 def _voted_sample(

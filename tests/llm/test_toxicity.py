@@ -89,6 +89,16 @@ def test_near_copies_of_a_long_toxic_text_do_not_displace_insults(spark):
     assert all((found[n].score > 0.5) == (n % 5 == 0) for n in range(200, 400))
 
 
+def test_copies_take_one_place_in_the_labelled_sample(large_scale):
+    insults = ["zorq", "vexk", "quzz", "wyrx"]
+    texts = corpus(insults, 200)
+    docs = documents(large_scale, texts + texts[:1] * 2000)
+    labels = [(n, int(n % 5 == 0 or n >= 200)) for n in range(2200)]
+    labels = table(large_scale, "doc_id bigint, toxic int", labels)
+    model = train_toxicity_model(docs, labels, training=Training(labelled_rows=80))
+    assert learned_terms(model) == set(insults)
+
+
 def test_memory_bounds_do_not_change_the_model(spark, monkeypatch):
     # On the executors each step is a job, and a few show whether both ways agree.
     monkeypatch.setattr(toxicity, "_STEPS", 8)
