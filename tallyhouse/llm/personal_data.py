@@ -80,11 +80,22 @@ DETECTORS = {
     "phone": Detector(r"\+[0-9][\x20().0-9-]+[0-9]", "+", _is_phone),
 }
 
-# What could be an identifier: six or more characters without a space, among them a digit or an @.
-_CANDIDATE = Detector(
-    r"(?<![A-Za-z_.+-])[A-Za-z_.+-]*+[0-9@][A-Za-z0-9_.+:/@-]*(?<=[A-Za-z0-9@])",
-    valid=lambda value: F.length(value) >= 6,
-)
+# A group ends where its word does, and is not the beginning of an address or a decimal number.
+_GROUP = r"[A-Za-z0-9]++(?:[/-][A-Za-z0-9]++)*+(?!@|\.[0-9])"
+_BRACKETED = r"\(\+?[0-9]++\)[\x20-]?"
+_JOINT = rf"(?<=[0-9])(?:[\x20-]?{_BRACKETED}|\x20(?:-\x20)?)"
+
+# What could be an identifier, if it has six or more characters in all: a run without a space that
+# has a digit or an @, or groups whose digits are joined by single spaces, brackets or dashes. A run
+# among such groups is a candidate too, so that a number beside it does not hide it.
+_CANDIDATES = [
+    Detector(regex, valid=lambda value: F.length(value) >= 6)
+    for regex in (
+        r"(?<![A-Za-z_.+-])[A-Za-z_.+-]*+[0-9@][A-Za-z0-9_.+:/@-]*(?<=[A-Za-z0-9@])",
+        r"(?<![A-Za-z0-9])(?<![A-Za-z0-9][/-]|[0-9]\.)"
+        rf"(?:{_BRACKETED}|\+?{_GROUP}{_JOINT})(?=[0-9]){_GROUP}(?:{_JOINT}(?=[0-9]){_GROUP})*+",
+    )
+]
 
 _KINDS = (*DETECTORS, DISCOVERED)
 
@@ -227,20 +238,15 @@ def _mentions(text: Column) -> Column:
     """What the detectors find in a text, and the candidates that overlap none of that."""
 
     def all_matches(text: Column) -> Column:
-        detectors = enumerate([*DETECTORS.values(), _CANDIDATE])
-        return F.sort_array(F.concat(*(_matches(text, *numbered) for numbered in detectors)))
+        def with_candidates(detected: Column) -> Column:
+            kinds = (_matches(text, len(DETECTORS), kind) for kind in _CANDIDATES)
+            return F.concat(detected, *(_unshadowed(candidates, detected) for candidates in kinds))
 
-    def unshadowed(found: Column, reach: Column) -> Column:
-        def stands(mention: Column, i: Column) -> Column:
-            earlier_end, later_start = F.get(reach, i - 1), F.get(found, i + 1).start
-            overlaps = (earlier_end > mention.start) | (later_start < mention.end)
-            return (mention.detector < len(DETECTORS)) | ~F.coalesce(overlaps, F.lit(False))
-
-        return F.filter(found, stands)
+        detected = (_matches(text, *numbered) for numbered in enumerate(DETECTORS.values()))
+        return let(F.concat(*detected), with_candidates)
 
     def with_patterns(found: Column, wide: Column) -> Column:
-        standing = let(running(found["end"], F.greatest), lambda reach: unshadowed(found, reach))
-        return F.transform(standing, lambda one: one.withField("patterns", _patterns(wide, one)))
+        return F.transform(found, lambda one: one.withField("patterns", _patterns(wide, one)))
 
     def of_text(text: Column) -> Column:
         return let(
@@ -253,6 +259,23 @@ def _mentions(text: Column) -> Column:
     return let(text, of_text)
 
 
+def _unshadowed(candidates: Column, detected: Column) -> Column:
+    """Of candidates that do not overlap each other, those that overlap nothing detected."""
+
+    def standing(found: Column, reach: Column) -> Column:
+        def stands(mention: Column, i: Column) -> Column:
+            earlier_end, later_start = F.get(reach, i - 1), F.get(found, i + 1).start
+            overlaps = (earlier_end > mention.start) | (later_start < mention.end)
+            return (mention.detector == len(DETECTORS)) & ~F.coalesce(overlaps, F.lit(False))
+
+        return F.filter(found, stands)
+
+    return let(
+        F.sort_array(F.concat(detected, candidates)),
+        lambda found: let(running(found["end"], F.greatest), lambda reach: standing(found, reach)),
+    )
+
+
 def _matches(text: Column, number: int, detector: Detector) -> Column:
     """Spark reports no positions of matches, so they are summed from the gaps in between."""
 

@@ -80,6 +80,36 @@ def test_patterns_lead_from_seeds_to_unseen_identifiers(spark):
     assert discovered(find_personal_data(docs, settings=Bootstrapping(0.6))) == {*local, "X7-4410"}
 
 
+def test_identifiers_written_in_groups_are_discovered_whole(spark):
+    grouped = [
+        "020 7946 0958",
+        "(020) 7946 0959",
+        "0044 (0)20 7946-0960",
+        "(202)555-0161",
+        "202-555 0162",
+        "12 34 56",
+        "XY12 3456 78",
+    ]
+    texts = [f"Please ring {number}." for number in grouped]
+    texts += ["Please ring 020 7946 0963 (24 hours)", "Please ring 020 7946 0965 10.0.0.1"]
+    untouched = ["Please ring 1 2 3.", "Harvests of 2019 2020 2021 were poor"]
+    seeded = [f"Please ring +1 202 555 01{n:02} today" for n in range(60)]
+    masked = by_id(redact(documents(spark, texts + untouched + seeded)))
+    assert [masked[n].text for n in range(len(masked))] == [
+        *["Please ring [IDENTIFIER]."] * len(grouped),
+        "Please ring [IDENTIFIER] (24 hours)",
+        "Please ring [IDENTIFIER] [IP]",
+        *untouched,
+        *["Please ring [PHONE] today"] * len(seeded),
+    ]
+
+
+def test_a_number_beside_a_known_identifier_does_not_hide_it(spark):
+    docs = documents(spark, ["Badge EMP0001 12 times", "Gate 7 550-123 10.0.0.1"])
+    seeds = table(spark, "value string", [("EMP0001",), ("550-123",)])
+    assert discovered(find_personal_data(docs, seeds)) == {"EMP0001", "550-123"}
+
+
 def test_given_seeds_start_patterns_of_their_own(spark):
     badges = [f"EMP{n:04}" for n in range(10)]
     docs = documents(spark, [f"Staff badge {badge} was used" for badge in badges])
