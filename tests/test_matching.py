@@ -61,6 +61,8 @@ def test_each_kind_of_slip_is_found_and_strangers_are_not(spark):
         pairs.select("customer_id_a", "customer_id_b", "name_match", "birthdate_match", "score"),
         [
             (1, 2, "similar", "same", 90),
+            (1, 33, "partly", "same", 70),
+            (2, 33, "partly", "same", 70),
             (3, 4, "similar", "same", 90),
             (5, 6, "same", "same", 100),
             (7, 8, "same", "similar", 80),
@@ -77,6 +79,22 @@ def test_each_kind_of_slip_is_found_and_strangers_are_not(spark):
     assert_rows(pairs.where("ambiguous").select("customer_id_a"), [(20,), (21,)])
 
 
+def test_one_name_part_and_the_birth_date_need_no_shared_number(spark):
+    days = [date(1950 + 11 * n, 1 + n, 13 + n) for n in range(5)]
+    people = [
+        *(person(1, "Ann Blank", days[0]), person(2, " Blank", days[0])),
+        *(person(3, "Gia Maiden", days[1]), person(4, "Gia Wedded", days[1])),
+        *(person(5, "Uma Maiden", days[2]), person(6, "Uma Wedded", days[2], country=None)),
+        *(person(7, "Jo Home", days[3]), person(8, "Jo Abroad", days[3], country="Chile")),
+        person(9, "Gia Stranger", days[4]),
+    ]
+    pairs = probable_duplicates(table(spark, PERSON, people))
+    assert_rows(
+        pairs.select("customer_id_a", "customer_id_b", "score"),
+        [(1, 2, 70), (3, 4, 70), (5, 6, 60)],
+    )
+
+
 @cache
 def edits(one, other):
     if not one or not other:
@@ -95,7 +113,7 @@ def score(a, b):
     names = [None if None in record[1:3] else " ".join(record[1:3]) for record in (a, b)]
     if None not in names and edits(*names) <= (2 if max(map(len, names)) >= 6 else 1):
         name = points(*names, 45, 35)
-    elif number and (points(a[1], b[1], 1, 0) or points(a[2], b[2], 1, 0)):
+    elif points(a[1], b[1], 1, 0) or points(a[2], b[2], 1, 0):
         name = 15
     elif number and None in names:
         name = 0
