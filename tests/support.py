@@ -110,7 +110,8 @@ def compute_ahead(request, compute: Callable[[str], object]) -> dict[str, Future
 
     Small Spark jobs mostly wait, so this is several times faster than one test after the other.
     """
-    users = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    own = (item for item in request.session.items if item.module is request.module)
+    users = (item for item in own if request.fixturename in item.fixturenames)
     names = dict.fromkeys(item.callspec.params["name"] for item in users)
     with ThreadPoolExecutor(max_workers=6) as pool:
         return {name: pool.submit(compute, name) for name in names}
