@@ -18,7 +18,7 @@ from tallyhouse.plans.silver import silver_table
 from tallyhouse.plans.star import stored_star
 from tallyhouse.quality.limits import enforce_limits
 from tallyhouse.sources.extracts import EXTRACT_FILES, fail_on_rejected, find_extracts, read_extract
-from tallyhouse.sources.schemas import BRONZE, GOLD, MASTER
+from tallyhouse.sources.schemas import BRONZE, GOLD, MASTER, described_schema
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -97,7 +97,8 @@ def publish_gold(load: Load, silver: Tables | None = None) -> None:
 def publish_deduplicated_star(load: Load, silver: Tables | None = None) -> None:
     """Publish a second star, with one row per customer id and per product number.
 
-    Its fact has exactly one row per order line, so its totals are those of silver.
+    Its fact has exactly one row per order line, so its totals are those of silver. The joins that
+    give a line its keys also bring the dimension columns that are stored with it.
     """
     star = deduplicated_star(silver or StoredLayers(load.warehouse).silver)
     builders = {
@@ -105,7 +106,8 @@ def publish_deduplicated_star(load: Load, silver: Tables | None = None) -> None:
         "dim_products": star.products.select,
         "fact_sales": star.sales,
     }
-    load.publish("deduplicated", lambda table, _: builders[table](*GOLD[table]))
+    layer = "deduplicated"
+    load.publish(layer, lambda table, _: builders[table](*described_schema(layer, table)))
 
 
 def publish_master_customers(load: Load, source: Layers | None = None) -> None:

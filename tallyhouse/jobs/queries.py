@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +10,6 @@ from tallyhouse.jobs import layers as jobs
 from tallyhouse.jobs.load import Load, LoadError
 from tallyhouse.operators.shaping import union_labelled
 from tallyhouse.plans.layers import open_layers
-from tallyhouse.plans.star import stored_star
 from tallyhouse.quality import limits
 from tallyhouse.quality.profiles import table_profile
 from tallyhouse.sources.extracts import rejected_lines
@@ -93,11 +91,7 @@ def deduplicated_star(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the star without repeated dimension rows, and return its described fact."""
     source, warehouse = open_layers(spark, folder), TrialWarehouse(spark)
     jobs.publish_deduplicated_star(Load(warehouse, source.as_of), source.silver)
-    return stored_star(partial(warehouse.table, "deduplicated")).sales(
-        *GOLD["fact_sales"],
-        *("customer_id", "country", "gender", "birthdate"),
-        *("product_id", "product_number", "product_categories", "subcategories"),
-    )
+    return warehouse.table("deduplicated", "fact_sales", described=True)
 
 
 def master_customers(spark: SparkSession, folder: str) -> DataFrame:
