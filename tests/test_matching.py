@@ -6,9 +6,10 @@ from itertools import combinations
 from random import Random
 
 from tallyhouse.definitions import standalone_sql
-from tallyhouse.matching import queries
+from tallyhouse.matching import fuzzy, queries
 from tallyhouse.matching.fuzzy import probable_duplicates
 from tallyhouse.matching.identity import identity_clusters
+from tallyhouse.sources.scratch import materialize
 from tests.support import assert_rows, rows_of, run_sql, table
 
 PERSON = (
@@ -141,6 +142,28 @@ def test_pairs_equal_scoring_all_distinct_records(large_scale):
     assert_rows(pairs, [pair for pair in scores if pair[2] >= 55])
 
 
+def test_edits_at_any_place_are_found_without_storing_every_remainder(spark, monkeypatch):
+    sizes = []
+
+    def counted(rows):
+        stored = materialize(rows)
+        sizes.append(stored.count())
+        return stored
+
+    def edited(places, letter):
+        return "".join(letter if n in places else own for n, own in enumerate(name))
+
+    monkeypatch.setattr(fuzzy, "materialize", counted)
+    name = "abcdef ghijkl"
+    places = list(combinations((n for n, letter in enumerate(name) if letter != " "), 2))
+    names = [edited(pair, letter) for pair in places for letter in ("", "z")]
+    others = [person(n, other, country=f"Land {n}") for n, other in enumerate(names, start=1)]
+    people = [person(0, name, date(1980, 3, 5), country=None), *others]
+    pairs = probable_duplicates(table(spark, PERSON, people)).where("customer_id_a = 0")
+    assert_rows(pairs.select("customer_id_b", "score"), [(other[0], 60) for other in others])
+    assert max(sizes) < 50 * len(people)
+
+
 def test_many_copies_of_a_person_give_one_pair_each(spark):
     people = table(spark, PERSON, [person(n, "Walk In") for n in range(3000)])
     pairs = probable_duplicates(people).select("customer_id_a", "customer_id_b")
