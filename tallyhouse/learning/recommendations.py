@@ -13,17 +13,20 @@ from datetime import date
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.baskets import products_bought_together
 from tallyhouse.functions.text import match_key
 from tallyhouse.operators.joins import Lookup, join_lookups
 from tallyhouse.operators.ordering import surrogate_key, top_n_per_group
-from tallyhouse.operators.shaping import repeat_rows
+from tallyhouse.operators.skew import deal_by, tasks_for
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.scratch import materialize
 
+# More than floating-point arithmetic can add to a score.
+_ROUNDING = 1e-9
+
 
 class RuleSettings(NamedTuple):
     """Which rules are believed, and how much.
@@ -48,45 +51,55 @@ def recommend_products(
         subset=["sls_cust_id", "sls_prd_key"]
     )
     learners = partial(_association_rules, settings=settings), _ownership
-    rules, (purchases, customers, popularity) = in_parallel(
+    rules, (owned, catalogue) = in_parallel(
         sales.sparkSession, lambda learn: learn(history), learners
     )
-    owned = purchases.drop("first_bought")
-    without_rule = _without_rule(owned, rules)
-    suggested = _rule_candidates(owned, customers, rules, popularity).unionByName(
-        _rule_candidates(without_rule, customers, _bought_next(purchases, settings), popularity)
-    )
-    # A customer's own products join the candidates only to mark them, which saves an anti join.
+    offers = _offers(rules, catalogue)
+    purchases = _purchases(owned, catalogue, offers, n)
+    size, customers, most_without_rule = purchases.agg(
+        F.count("*"), F.count_if("is_last"), F.max(F.when(~F.col("has_rule"), F.col("products")))
+    ).first()
+    share = F.col("buyers") / max(customers, 1)
+    # However many of the best sellers a customer without a rule owns, n remain up to this one.
+    last_resort = catalogue.where(F.col("rank") == (most_without_rule or 0) + n)
+    least_score = last_resort.agg(F.max(share)).first()[0] or 0.0
+    bought_next = _bought_next(purchases.where("NOT starts_rule"), settings)
+    weak_offers = _contenders(bought_next, catalogue.withColumn("share", share), least_score)
     candidates = (
-        _popular_candidates(customers, popularity, n)
-        .unionByName(suggested, allowMissingColumns=True)
-        .unionByName(owned.withColumn("owned", F.lit(True)), allowMissingColumns=True)
+        _rule_candidates(purchases, offers)
+        .unionByName(_weak_candidates(purchases.where("NOT has_rule"), weak_offers))
+        .unionByName(_popular_candidates(purchases, catalogue), allowMissingColumns=True)
     )
+    suggestions = offers.agg(F.sum(F.col("buyers") * F.size("offers"))).first()[0] or 0
+    tasks = tasks_for(sales.sparkSession, size + suggestions + n * customers)
     affinity = F.zeroifnull(F.sum("confidence").cast("double") / F.max("products"))
     scored = (
-        candidates.groupBy("customer_id", "product_number")
-        .agg(
-            (F.max("buyers") / customers.count() + affinity).alias("score"),
-            F.max("owned").alias("owned"),
-        )
-        .where(F.col("owned").isNull())
+        deal_by(candidates, tasks, "customer_id")
+        .select("customer_id", "products", F.inline_outer("offers"))
+        .groupBy("customer_id", "product")
+        .agg((F.max(share) + affinity).alias("score"), F.max(F.isnull("buyers")).alias("owned"))
+        .where("NOT owned")
+        .drop("owned")
     )
-    best_first = [F.desc("score"), "product_number"]
-    best = top_n_per_group(scored, ["customer_id"], best_first, n, "list_rank")
-    return best.select("customer_id", "list_rank", "product_number", "score")
+    best = top_n_per_group(scored, ["customer_id"], [F.desc("score"), "product"], n, "list_rank")
+    numbers = Lookup.unique(catalogue.select("product", "product_number"), "product")
+    return join_lookups(best, numbers).select("customer_id", "list_rank", "product_number", "score")
 
 
-def _ownership(history: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Who bought what, how many ``products`` each did, and the products ranked by ``buyers``."""
+def _ownership(history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Who bought what, and the catalogue with each product's ``rank`` by ``buyers``.
+
+    ``product`` ascends with the product number, and stands for it because it is cheaper to shuffle.
+    """
     owned = materialize(
         history.groupBy(
             F.col("sls_cust_id").alias("customer_id"),
             match_key("sls_prd_key").alias("product_number"),
         ).agg(F.min("sls_order_dt").alias("first_bought"))
     )
-    customers = materialize(owned.groupBy("customer_id").agg(F.count("*").alias("products")))
     buyers = owned.groupBy("product_number").agg(F.count("*").alias("buyers"))
-    return owned, customers, surrogate_key(buyers, [F.desc("buyers"), "product_number"], "rank")
+    numbered = surrogate_key(buyers, ["product_number"], "product")
+    return owned, surrogate_key(numbered, [F.desc("buyers"), "product"], "rank")
 
 
 def _association_rules(history: DataFrame, settings: RuleSettings) -> DataFrame:
@@ -109,46 +122,112 @@ def _association_rules(history: DataFrame, settings: RuleSettings) -> DataFrame:
     return materialize(rules.where(F.col("confidence") >= settings.min_confidence))
 
 
+def _offer(product: str, buyers: Column, confidence: Column) -> Column:
+    return F.struct(
+        F.col(product).alias("product"),
+        buyers.cast("bigint").alias("buyers"),
+        confidence.cast("decimal(8,7)").alias("confidence"),
+    )
+
+
+def _offers(rules: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Each ``product`` that starts a rule, with its ``buyers`` and all its rules as ``offers``."""
+    products = catalogue.select("product_number", "product", "buyers")
+    numbered = join_lookups(
+        rules,
+        Lookup.unique(products.toDF("suggested", "target", "target_buyers"), "suggested"),
+        Lookup.unique(products, "product_number"),
+    )
+    offers = F.collect_list(_offer("target", F.col("target_buyers"), F.col("confidence")))
+    return materialize(numbered.groupBy("product", "buyers").agg(offers.alias("offers")))
+
+
+def _purchases(owned: DataFrame, catalogue: DataFrame, offers: DataFrame, n: int) -> DataFrame:
+    """Each purchase with all that depends on the customer's others, from one shuffle by customer.
+
+    ``gaps`` holds the ranks around it that are among the first ``n`` which the customer does not
+    own. The catalogue bounds the windows, whoever the customer.
+    """
+    starts = offers.select("product", F.lit(True).alias("starts_rule"))
+    products = catalogue.drop("buyers").join(starts, "product", "left").fillna(False)
+    ranked = join_lookups(owned, Lookup.unique(materialize(products), "product_number"))
+    customer = Window.partitionBy("customer_id")
+    by_date, by_rank = customer.orderBy("first_bought", "product"), customer.orderBy("rank")
+    rank, place = F.col("rank"), F.row_number().over(by_rank)
+    is_last = F.lead("rank").over(by_rank).isNull()
+    before = _span(F.lag("rank", 1, 0).over(by_rank) + 1, F.least(rank, place + n) - 1)
+    after = _span(rank + 1, F.when(is_last, place + n))
+    tasks = tasks_for(owned.sparkSession, owned.count())
+    return materialize(
+        deal_by(ranked.drop("product_number"), tasks, "customer_id").select(
+            "customer_id",
+            "product",
+            "starts_rule",
+            F.lead("product").over(by_date).alias("next"),
+            F.count("*").over(customer).alias("products"),
+            F.max("starts_rule").over(customer).alias("has_rule"),
+            is_last.alias("is_last"),
+            F.concat(before, after).alias("gaps"),
+        )
+    )
+
+
+def _span(first: Column, last: Column) -> Column:
+    """The whole numbers from ``first`` to ``last``; none if that is lower or null."""
+    return F.when(first <= last, F.sequence(first, last)).otherwise(F.array())
+
+
 def _bought_next(purchases: DataFrame, settings: RuleSettings) -> DataFrame:
     """Rules from each product to those that its buyers tried next; at most one per purchase.
 
-    The catalogue bounds both windows, whoever the customer.
+    The catalogue bounds the window, however many buyers a product has.
     """
-    in_order = Window.partitionBy("customer_id").orderBy("first_bought", "product_number")
-    buyers = F.sum("count").over(Window.partitionBy("product_number"))
+    buyers = F.sum("count").over(Window.partitionBy("product"))
     confidence = (F.col("count") / (buyers + settings.prior_buyers)).cast("decimal(8,7)")
-    return (
-        purchases.withColumn("suggested", F.lead("product_number").over(in_order))
-        .groupBy("product_number", "suggested")
+    return materialize(
+        purchases.groupBy("product", "next")
         .count()
-        .select("product_number", "suggested", confidence.alias("confidence"))
-        .dropna(subset=["suggested"])
+        .select("product", "next", confidence.alias("confidence"))
+        .dropna(subset=["next"])
     )
 
 
-def _without_rule(owned: DataFrame, rules: DataFrame) -> DataFrame:
-    """The purchases of the customers none of whose products starts a rule."""
-    starts = rules.select("product_number", F.lit(True).alias("starts_rule")).distinct()
-    has_rule = F.max("starts_rule").over(Window.partitionBy("customer_id"))
-    marked = join_lookups(owned, Lookup.unique(starts, "product_number"))
-    return marked.withColumn("has_rule", has_rule).where("has_rule IS NULL").select(*owned.columns)
+def _contenders(rules: DataFrame, catalogue: DataFrame, least_score: float) -> DataFrame:
+    """As ``offers``, the rules to products that could rise from their ``share`` to ``least_score``.
 
+    A mean of confidences is at most the greatest of them, so no other product can enter a list.
+    """
+    best = rules.groupBy("next").agg(F.max("confidence").cast("double").alias("best"))
+    products = catalogue.select(F.col("product").alias("next"), "buyers", "share")
+    in_reach = F.col("share") + F.col("best") + _ROUNDING >= least_score
+    hopeful = materialize(products.join(best, "next").where(in_reach).select("next", "buyers"))
+    kept = join_lookups(rules, Lookup.unique(hopeful, "next")).dropna(subset=["buyers"])
+    offers = F.array(_offer("next", F.col("buyers"), F.col("confidence")))
+    return materialize(kept.select("product", offers.alias("offers")))
 
-def _rule_candidates(
-    owned: DataFrame, customers: DataFrame, rules: DataFrame, popularity: DataFrame
-) -> DataFrame:
-    """One row for each rule that leads from a product of the customer's."""
-    buyers = popularity.select(F.col("product_number").alias("suggested"), "buyers")
-    rules = materialize(join_lookups(rules, Lookup(buyers, "suggested")))
-    return (
-        join_lookups(owned, Lookup(customers, "customer_id"), Lookup(rules, "product_number"))
-        .dropna(subset=["suggested"])
-        .drop("product_number")
-        .withColumnRenamed("suggested", "product_number")
-    )
 
+def _rule_candidates(purchases: DataFrame, offers: DataFrame) -> DataFrame:
+    """One row per purchase, with the ``offers`` of its product.
 
-def _popular_candidates(customers: DataFrame, popularity: DataFrame, n: int) -> DataFrame:
-    """Enough of the most popular products for ``n`` to remain, whichever the customer owns."""
-    ranks = materialize(repeat_rows(customers, F.col("products") + n, "rank").drop("products"))
-    return join_lookups(ranks, Lookup(popularity, "rank")).dropna().drop("rank")
+    The product itself joins them without buyers, which marks it as owned and saves an anti join.
+    """
+    owned = purchases.select("customer_id", "product", "products")
+    itself = F.array(_offer("product", F.lit(None), F.lit(None)))
+    marked = F.coalesce(F.concat(itself, "offers"), itself)
+    joined = join_lookups(owned, Lookup.unique(offers.drop("buyers"), "product"))
+    return joined.select("customer_id", "products", marked.alias("offers"))
+
+
+def _weak_candidates(purchases: DataFrame, offers: DataFrame) -> DataFrame:
+    """One row for each weak rule that leads from a purchase."""
+    owned = purchases.select("customer_id", "product", "products")
+    return join_lookups(owned, Lookup(offers, "product")).dropna().drop("product")
+
+
+def _popular_candidates(purchases: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The most popular products that each customer does not own, as many as a list holds."""
+    ranks = purchases.select("customer_id", F.explode("gaps").alias("rank"))
+    needed = materialize(catalogue.join(ranks.select("rank").distinct(), "rank", "semi"))
+    popular = join_lookups(ranks, Lookup.unique(needed, "rank")).dropna(subset=["product"])
+    offers = F.array(_offer("product", F.col("buyers"), F.lit(None)))
+    return popular.select("customer_id", offers.alias("offers"))

@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.definitions import standalone_sql
-from tallyhouse.learning import queries
+from tallyhouse.learning import queries, recommendations
 from tallyhouse.learning.categories import infer_categories
 from tallyhouse.learning.clusters import BEHAVIOUR, cluster_customers
 from tallyhouse.learning.forecasts import forecast_monthly_sales
 from tallyhouse.learning.queries import DEFAULT_CUTOFF
 from tallyhouse.learning.recommendations import RuleSettings, recommend_products
 from tallyhouse.learning.repeat_purchases import repeat_purchase_scores
+from tallyhouse.operators.skew import deal_by
 from tallyhouse.plans.layers import open_sales
 from tallyhouse.sources.schemas import CLEANED, GOLD
 from tests.support import assert_rows, rows_of, run_sql, star_of, table
@@ -227,6 +228,21 @@ class TestRecommendations:
         lists = recommend_products(table(spark, LINES, order_lines(orders)), DEFAULT_CUTOFF, n=1)
         assert_rows(lists.where("customer_id = 3").select("product_number"), [("Y",)])
 
+    def test_next_purchases_that_cannot_make_a_list_are_not_shuffled(self, spark, monkeypatch):
+        sizes = []
+
+        def counted(rows, *layout):
+            sizes.append(rows.count())
+            return deal_by(rows, *layout)
+
+        monkeypatch.setattr(recommendations, "deal_by", counted)
+        orders = [(n, [product]) for n in range(100) for product in ("A", f"RARE{n}")]
+        orders += [(n, "BC"[n % 2]) for n in range(100, 200)]
+        lists = recommend_products(table(spark, LINES, order_lines(orders)), DEFAULT_CUTOFF, n=1)
+        expected = [(n, 1, "B", 0.25) if n < 100 else (n, 1, "A", 0.5) for n in range(200)]
+        assert_rows(lists, expected)
+        assert max(sizes) == len(orders) + len(expected)
+
 
 class TestCategories:
     def test_held_out_products_are_mostly_placed_right(self, spark, medium_folder):
