@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.jobs import layers
+from tallyhouse.jobs import layers, queries
 from tallyhouse.jobs.load import Load
 from tallyhouse.plans.layers import open_layers
 from tallyhouse.session import with_settings
@@ -45,3 +45,7 @@ def test_a_silver_load_sorts_no_input_file_whole(small_tasks, one_file):
     warehouse = TrialWarehouse(small_tasks)
     layers.load_silver(Load(warehouse), open_layers(small_tasks, one_file).bronze)
     assert_sorted_in_pieces(warehouse.table("silver", "crm_sales_details"))
+
+
+def test_sales_stored_on_their_own_are_sorted_in_pieces_too(small_tasks, one_file):
+    assert_sorted_in_pieces(queries.silver_sales(small_tasks, one_file))
