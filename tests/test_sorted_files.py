@@ -1,5 +1,7 @@
 """Stored order lines are sorted by date in pieces, however much one task has read."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tallyhouse.plans.layers import open_layers
 from tallyhouse.session import with_settings
 from tallyhouse.sources.schemas import BRONZE
 from tallyhouse.sources.warehouse import TrialWarehouse
-from tests.support import rows_of, table
+from tests.support import assert_rows, rows_of, table
 
 LINES = [{"sls_order_dt": 20240101 + n % 12 * 100 + n % 23, "sls_cust_id": n} for n in range(2000)]
 
@@ -41,6 +43,19 @@ def assert_sorted_in_pieces(stored):
     assert all(own == sorted(own) and len(own) < len(LINES) / 3 for own in days.values())
 
 
+def largest_file(stored):
+    return max(Counter(rows_of(stored.select(F.input_file_name()))).values())
+
+
+def assert_crowded_date_is_cut(spark, folder, day):
+    lines = [{**line, "sls_order_dt": day} for line in LINES] * 2 + LINES[:200]
+    raw = table(spark, BRONZE["crm_sales_details"], lines)
+    raw.coalesce(1).write.parquet(f"{folder}/crm_sales_details.parquet")
+    stored = queries.silver_sales(spark, folder)
+    assert_rows(stored, open_layers(spark, folder).silver("crm_sales_details"))
+    assert largest_file(stored) < len(lines) / 3
+
+
 def test_a_silver_load_sorts_no_input_file_whole(small_tasks, one_file):
     warehouse = TrialWarehouse(small_tasks)
     layers.load_silver(Load(warehouse), open_layers(small_tasks, one_file).bronze)
@@ -49,3 +64,25 @@ def test_a_silver_load_sorts_no_input_file_whole(small_tasks, one_file):
 
 def test_sales_stored_on_their_own_are_sorted_in_pieces_too(small_tasks, one_file):
     assert_sorted_in_pieces(queries.silver_sales(small_tasks, one_file))
+
+
+@pytest.mark.parametrize("day", [20241129, 0])
+def test_a_crowded_or_missing_date_is_sorted_by_several_tasks(small_tasks, tmp_path, day):
+    assert_crowded_date_is_cut(small_tasks, str(tmp_path), day)
+
+
+def test_the_pieces_need_no_adaptive_execution(small_tasks, one_file):
+    session = with_settings(small_tasks, {"spark.sql.adaptive.enabled": "false"})
+    assert_sorted_in_pieces(queries.silver_sales(session, one_file))
+
+
+def test_more_lines_make_more_pieces_rather_than_larger_ones(small_tasks, one_file, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.warehouse._LINES_PER_FILE", 50)
+    stored = queries.silver_sales(small_tasks, one_file)
+    assert_sorted_in_pieces(stored)
+    assert largest_file(stored) <= 75
+
+
+def test_a_crowded_date_is_cut_in_a_table_too_long_for_ranges(small_tasks, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.warehouse._LINES_PER_FILE", 1)
+    assert_crowded_date_is_cut(small_tasks, str(tmp_path), 20241129)
