products_bought_together: size tasks by their lines and pairs

Symptom: Memory per task grew with the sales table, so listing and counting product pairs spilled to disk on large inputs.
Evidence: On 4.8 million lines, the aggregation before the first shuffle held 84 MB per task to drop 3% of the rows, and orders and pairs were always grouped in the session's 12 partitions.
Fix: Deal lines and pairs to a number of tasks that follows their count before aggregating them, and size each order where it is gathered; hot orders, best-seller pairs and small catalogues are still summed in parts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 695 -> 678 s, shuffle 2.85 -> 2.18 GB, spill 0.13 -> 0.00 GB, read 1.08 -> 0.94 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 570 -> 537 MB; at 6 GB of input CPU 3756 -> 3257 s, shuffle 25.28 -> 22.73 GB, spill 1.78 -> 0.00 GB, read 8.34 -> 8.54 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 1242 -> 436 MB; with hot keys, at 1 GB of input CPU 678 -> 632 s, shuffle 2.57 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.88 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 403 -> 336 MB.

@@ -3,16 +3,23 @@
 Items that are rare by themselves are dropped first, and the others are ranked from the rarest, so
 that larger sets can be looked up through their rarest member. Only baskets of bounded size are ever
 gathered in one row. Of bulk baskets, the largest are searched for known pairs instead of paired.
+
+Lines, and the pairs of a large catalogue, seldom repeat, so aggregating them before a shuffle would
+hold nearly all of them in memory. They are dealt out first, to as many tasks as they call for.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+import math
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import Lookup, join_lookups
 from tallyhouse.operators.ordering import surrogate_key, top_n_per_group
 from tallyhouse.operators.shaping import union_all
+from tallyhouse.operators.skew import cheap_to_reread, hot_keys, salts_of, tasks_for
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
 # Up to this size a basket's pairs are listed, which bounds the pairs per input row.
@@ -21,6 +28,13 @@ BLOCK_SIZE = 256
 # The largest limit per group that Spark applies before a shuffle by default.
 _MOST_HELD_BACK = 1000
 
+# A task gathers so many lines into baskets, or counts so many pairs, in under 100 MB of memory.
+_ROWS_PER_TASK = 250_000
+
+# Spark buffers rows that it deals to more partitions than this, so tasks get fuller before that.
+_WIDEST_SHUFFLE = 200
+_MOST_ROWS_PER_TASK = 500_000
+
 
 class Baskets:
     """The distinct items of each of ``count`` baskets, from rows that may repeat or lack either."""
@@ -28,17 +42,42 @@ class Baskets:
     def __init__(
         self, rows: DataFrame, basket: Column, item: Column, block_size: int = BLOCK_SIZE
     ) -> None:
-        contents = rows.select(basket.alias("basket"), item.alias("item")).dropna().distinct()
-        self._contents = materialize(contents)
+        lines = cheap_to_reread(rows.select(basket.alias("basket"), item.alias("item")))
+        line_count = lines.count()
+        self._tasks = _tasks_to_hold(rows.sparkSession, line_count)
         self._block_size = block_size
-        census, is_bulk = Observation(), F.col("size") > block_size
+        hot = hot_keys(lines, ["basket"], self._tasks, line_count)["basket"]
+        lines, is_hot = lines.dropna(), salts_of("basket", hot) > 1
+
+        # Ordinary baskets are counted as they are gathered, hot and bulk ones from the stored rows.
+        ordinary, large, is_bulk = Observation(), Observation(), F.col("size") > block_size
+        census = (
+            F.count_if(~is_bulk).alias("listed"),
+            F.count_if(is_bulk).alias("bulk"),
+            _pair_total(F.when(~is_bulk, F.col("size"))).alias("pairs"),
+        )
+        gathered = (
+            lines.where(~is_hot)
+            .repartition(self._tasks, "basket")
+            .groupBy("basket")
+            .agg(F.collect_set("item").alias("items"))
+            .withColumn("size", F.size("items"))
+            .observe(ordinary, *census)
+            .select("basket", F.explode("items").alias("item"), is_bulk.alias("is_large"))
+        )
+        spread = lines.where(is_hot).distinct().withColumn("is_large", F.lit(True))
+        contents = materialize(gathered.unionByName(spread))
+        self._contents = contents.drop("is_large")
         self._bulk_sizes = materialize(
-            self._contents.groupBy("basket")
+            contents.where("is_large")
+            .groupBy("basket")
             .agg(F.count("*").alias("size"))
-            .observe(census, F.count("*").alias("all"), F.count_if(is_bulk).alias("bulk"))
+            .observe(large, *census)
             .where(is_bulk)
         )
-        self.count, self._bulk_count = census.get["all"], census.get["bulk"]
+        self._bulk_count = large.get["bulk"]
+        self._listed_pair_count = ordinary.get["pairs"] + large.get["pairs"]
+        self.count = ordinary.get["listed"] + large.get["listed"] + self._bulk_count
 
     def frequent_sets(self, min_baskets: int, max_size: int) -> DataFrame:
         """Every set of 2 to ``max_size`` items that at least ``min_baskets`` baskets hold.
@@ -57,48 +96,81 @@ class Baskets:
         )
         if max_size > 2:
             ranked = materialize(ranked)
-        pairs = materialize(
-            self._pair_counts(ranked, min_baskets)
-            .where(F.col("baskets") >= min_baskets)
-            .select(F.array("a", "b").alias("ranks"), "baskets")
-        )
+        counts = self._pair_counts(ranked, items, min_baskets)
+        pairs = materialize(counts.select(F.array("a", "b").alias("ranks"), "baskets"))
         return _with_members(union_all(_grow(pairs, ranked, min_baskets, max_size)), items)
 
-    def _pair_counts(self, ranked: DataFrame, min_baskets: int) -> DataFrame:
-        """The exact count of every pair ``a`` < ``b`` that could be frequent.
+    def _pair_counts(self, ranked: DataFrame, items: DataFrame, min_baskets: int) -> DataFrame:
+        """The exact count of every frequent pair ``a`` < ``b``.
 
         Each item's ``min_baskets`` - 1 largest bulk baskets are held back from pairing. A frequent
         pair still meets in the smallest basket that it shares, while the very largest baskets
         yield no pairs at all. They are only searched for the pairs that have met elsewhere.
         """
+        listed = self._listed_pair_count
+        tasks = max(self._tasks, tasks_for(ranked.sparkSession, listed))
         if not self._bulk_count:
-            return _count_pairs(_listed_pairs(ranked))
+            return _count_pairs([_listed_pairs(ranked, tasks)], listed, min_baskets, items)
         sized = materialize(join_lookups(ranked, Lookup(self._bulk_sizes, "basket")))
         bulk, largest_first = sized.where("size IS NOT NULL"), [F.desc("size"), "basket"]
         how_many = min(min_baskets - 1, _MOST_HELD_BACK)
         held = materialize(top_n_per_group(bulk, ["rank"], largest_first, how_many, "place"))
         exposed = materialize(bulk.join(held, ["basket", "rank"], "left_anti"))
-        met = _count_pairs(
-            _listed_pairs(sized.where("size IS NULL")), _blocked_pairs(exposed, self._block_size)
+        blocked = exposed.groupBy("basket").count().agg(_pair_total(F.col("count"))).first()[0]
+        met = [
+            _listed_pairs(sized.where("size IS NULL"), tasks),
+            _blocked_pairs(exposed, self._block_size),
+        ]
+        candidates = materialize(
+            _count_pairs(met, listed + blocked, min_baskets - self._bulk_count, items)
         )
-        candidates = materialize(met.where(F.col("baskets") >= min_baskets - self._bulk_count))
         # A shared basket that was not paired is held back for a, or else is held back for b.
-        return _count_pairs(
+        sightings = [
             candidates,
             _sightings(candidates, "a", held, "b", bulk),
             _sightings(candidates, "b", held, "a", exposed),
-        )
+        ]
+        return _count_pairs(sightings, candidates.count(), min_baskets, items)
+
+
+def _tasks_to_hold(spark: SparkSession, size: int) -> int:
+    """How many tasks should share ``size`` lines or pairs that each keeps in memory."""
+    small = min(math.ceil(size / _ROWS_PER_TASK), _WIDEST_SHUFFLE)
+    return max(shuffle_partitions(spark), small, math.ceil(size / _MOST_ROWS_PER_TASK))
+
 
+def _pair_total(size: Column) -> Column:
+    """Aggregate: the number of pairs in baskets of these sizes."""
+    return F.zeroifnull(F.sum(F.floor(size / 2 * (size - 1))))
 
-def _count_pairs(*sightings: DataFrame) -> DataFrame:
-    return union_all(sightings).groupBy("a", "b").agg(F.sum("baskets").alias("baskets"))
+
+def _count_pairs(sightings: list[DataFrame], size: int, least: int, items: DataFrame) -> DataFrame:
+    """Of at most ``size`` pairs of ``items``, those whose ``baskets`` add up to ``least`` or more.
+
+    If there could be too many different pairs for the session's partitions, they are dealt to more
+    tasks, which drop the rare ones. A pair could fill a task only if even its rarer member is in
+    that many baskets, and is then counted in parts.
+    """
+    rows, spark = union_all(sightings), items.sparkSession
+    total, is_enough = F.sum("baskets").alias("baskets"), F.col("baskets") >= least
+    ranks, modest = items.agg(F.count("*"), F.count_if(F.col("baskets") <= _ROWS_PER_TASK)).first()
+    if _tasks_to_hold(spark, min(size, math.comb(ranks, 2))) > shuffle_partitions(spark):
+        is_split = F.col("a") > modest
+        rows = (
+            rows.withColumn("part", F.when(is_split, F.spark_partition_id()))
+            .repartition(_tasks_to_hold(spark, size), "a", "b", "part")
+            .groupBy("a", "b", "part")
+            .agg(total)
+            .where(is_enough | is_split)
+        )
+    return rows.groupBy("a", "b").agg(total).where(is_enough)
 
 
-def _listed_pairs(ranked: DataFrame) -> DataFrame:
+def _listed_pairs(ranked: DataFrame, tasks: int) -> DataFrame:
     """One row for each pair in each basket. The baskets must be of bounded size."""
     later = F.slice("ranks", F.col("position") + 2, F.size("ranks"))
     return (
-        ranked.repartition("basket")
+        ranked.repartition(tasks, "basket")
         .groupBy("basket")
         .agg(F.sort_array(F.collect_list("rank")).alias("ranks"))
         .select("ranks", F.posexplode("ranks").alias("position", "a"))
