@@ -7,12 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import Lookup, join_lookups
+from tallyhouse.operators.ordering import surrogate_key
+from tallyhouse.operators.skew import tasks_for
 from tallyhouse.plans.star import Star
 from tallyhouse.sources.scratch import materialize
 
 AXES = ("order_year", "country", "product_categories")
 LEVEL = "rolled_up"
 
+# Spark judges a lookup by the size of its files, and many tiny ones make a few cells look large.
+_CELLS_PER_FILE = 100_000
+
 
 def _at_every_level(rows: DataFrame, axes: Sequence[str]) -> DataFrame:
     """Repeat each row for every subset of the axes, with the axes outside it blanked."""
@@ -24,23 +30,28 @@ def _at_every_level(rows: DataFrame, axes: Sequence[str]) -> DataFrame:
     return rows.withColumn(LEVEL, F.explode(levels)).withColumns(kept)
 
 
-def _members_per_cell(lines: DataFrame, axes: Sequence[str], member: str, name: str) -> DataFrame:
+def _members_per_cell(
+    lines: DataFrame, cells: DataFrame, axes: Sequence[str], member: str, name: str, tasks: int
+) -> DataFrame:
     """The number of distinct members in every cell of the cube.
 
     A built-in cube would shuffle each line once per level. Here a member is first reduced to the
-    set of finest cells that it occurs in, which even for a hot member cannot outgrow the cube.
-    Members with the same set are counted together, and only those groups go up the levels.
+    numbers of the finest ``cells`` that it occurs in, which even for a hot member cannot outgrow
+    the cube. Members with the same set are counted together, and only those groups go up the
+    levels. They do so after they are dealt to ``tasks`` tasks, so no shuffle carries the repeats.
     """
     alike = (
         lines.dropna(subset=[member])
         .groupBy(member)
-        .agg(F.sort_array(F.collect_set(F.struct(*axes))).alias("cells"))
+        .agg(F.sort_array(F.collect_set("cell")).alias("cells"))
         .groupBy("cells")
         .agg(F.min(member).alias("group"), F.count("*").alias("members"))
-        .select("group", "members", F.inline("cells"))
+        .repartition(tasks, "group")
+        .select("group", "members", F.explode("cells").alias("cell"))
     )
-    cells = _at_every_level(alike, axes).distinct()
-    return cells.groupBy(LEVEL, *axes).agg(F.sum("members").alias(name))
+    described = join_lookups(alike, Lookup.unique(cells.select("cell", *axes), "cell"))
+    groups = _at_every_level(described.drop("cell"), axes).distinct()
+    return groups.groupBy(LEVEL, *axes).agg(F.sum("members").alias(name))
 
 
 def sales_cube(star: Star, axes: Sequence[str] = AXES) -> DataFrame:
@@ -53,12 +64,22 @@ def sales_cube(star: Star, axes: Sequence[str] = AXES) -> DataFrame:
         star.with_periods().sales(*axes, "order_number", "customer_key", "sales_amount", "quantity")
     )
     sums = lines.groupBy(*axes).agg(
-        F.sum("sales_amount").alias("sales"), F.sum("quantity").alias("units")
+        F.sum("sales_amount").alias("sales"),
+        F.sum("quantity").alias("units"),
+        F.count("*").alias("lines"),
     )
-    orders = _members_per_cell(lines, axes, "order_number", "orders")
-    customers = _members_per_cell(lines, axes, "customer_key", "customers")
+    cells = surrogate_key(sums, axes, "cell").withColumn("cell", F.col("cell").cast("int"))
+    cell_count, line_count = cells.agg(F.count("*"), F.zeroifnull(F.sum("lines"))).first()
+    cells = materialize(cells.coalesce(cell_count // _CELLS_PER_FILE + 1))
+    # As fields of a struct, unknown values match each other.
+    place = F.struct(*axes).alias("place")
+    numbers = Lookup.unique(cells.select(place, "cell"), "place")
+    placed = join_lookups(lines.select(place, "order_number", "customer_key"), numbers)
+    tasks = tasks_for(lines.sparkSession, line_count * 2 ** len(axes))
+    orders = _members_per_cell(placed, cells, axes, "order_number", "orders", tasks)
+    customers = _members_per_cell(placed, cells, axes, "customer_key", "customers", tasks)
     return (
-        _at_every_level(sums, axes)
+        _at_every_level(cells, axes)
         .unionByName(orders, allowMissingColumns=True)
         .unionByName(customers, allowMissingColumns=True)
         .groupBy(LEVEL, *axes)
