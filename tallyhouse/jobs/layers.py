@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 
@@ -86,10 +86,12 @@ def publish_gold(load: Load, silver: Tables | None = None) -> None:
     """
     stored = StoredLayers(load.warehouse)
     derived = DerivedLayers(stored.bronze, load.as_of, silver or stored.silver)
+    # Both reports get the same star, so the fact is searched for hot keys only once.
+    star = cache(stored_star)
 
-    def build(table: str, new: Tables) -> DataFrame:
+    def build(table: str, new: Tables, sizes: Mapping[str, int]) -> DataFrame:
         report = _REPORTS.get(table)
-        return report(stored_star(new), load.as_of) if report else derived.gold(table)
+        return report(star(new, sizes["fact_sales"]), load.as_of) if report else derived.gold(table)
 
     load.publish("gold", build)
 
@@ -107,7 +109,7 @@ def publish_deduplicated_star(load: Load, silver: Tables | None = None) -> None:
         "fact_sales": star.sales,
     }
     layer = "deduplicated"
-    load.publish(layer, lambda table, _: builders[table](*described_schema(layer, table)))
+    load.publish(layer, lambda table, *_: builders[table](*described_schema(layer, table)))
 
 
 def publish_master_customers(load: Load, source: Layers | None = None) -> None:
@@ -115,7 +117,7 @@ def publish_master_customers(load: Load, source: Layers | None = None) -> None:
     source = source or StoredLayers(load.warehouse)
     customers = materialize(source.customers.select(*list(GOLD["dim_customers"])[1:]))
 
-    def build(table: str, new: Tables) -> DataFrame:
+    def build(table: str, new: Tables, _: Mapping[str, int]) -> DataFrame:
         if table == "accounts":
             return identity_clusters(customers).toDF(*MASTER["accounts"])
         return master_records(new("accounts"), customers, source.silver("crm_sales_details"))

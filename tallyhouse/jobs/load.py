@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
@@ -85,18 +85,23 @@ class Load:
             self._save()
 
     def publish(
-        self, layer: str, build: Callable[[str, Callable[[str], DataFrame]], DataFrame]
+        self,
+        layer: str,
+        build: Callable[[str, Callable[[str], DataFrame], Mapping[str, int]], DataFrame],
     ) -> None:
         """Store a layer's tables as one new version, and only then move their names to it.
 
-        ``build`` gets a table's name, and a function that reads the new tables stored so far.
+        ``build`` gets a table's name, a function that reads the new tables stored so far, and
+        their numbers of rows.
         """
         warehouse = self.warehouse
         version = warehouse.new_version(layer)
         stored = partial(warehouse.table, layer, version=version)
+        sizes: dict[str, int] = {}
 
         def load_table(table: str) -> Counts:
-            return Counts(warehouse.write(layer, table, version, build(table, stored)))
+            sizes[table] = warehouse.write(layer, table, version, build(table, stored, sizes))
+            return Counts(sizes[table])
 
         self.run_layer(layer, load_table, keep_finished=False)
         for table in LAYERS[layer]:
